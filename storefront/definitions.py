@@ -2,7 +2,7 @@
 
 The files lie in the ``sql`` folders beside the queries' code. They are written for clarity and
 not for scale, share nothing with the Spark code, and the tests compare the two. They read the raw
-tables by name, and may use the named subqueries of `SHARED`.
+tables by name, and the shared views in ``sources/views``.
 """
 
 from __future__ import annotations
@@ -12,19 +12,22 @@ from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 
-SHARED = _PACKAGE / "sources" / "views"
-
 
 def sql_definitions() -> dict[str, str]:
     """One self-contained statement per query name."""
-    return {path.stem: _standalone(path) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}
+    return {name: standalone(query) for name, query in _sql_files("*/sql").items()}
 
 
-def _standalone(path: Path) -> str:
-    query = path.read_text(encoding="utf-8")
-    used = [
-        f"{view.stem} AS (\n{_standalone(view)})"
-        for view in sorted(SHARED.glob("*.sql"))
-        if view != path and re.search(rf"\b(FROM|JOIN) {view.stem}\b", query)
+def standalone(query: str) -> str:
+    """The query, preceded by the shared views that it reads."""
+    views = [
+        f"{name} AS (\n{standalone(view)})"
+        for name, view in _sql_files("sources/views").items()
+        if re.search(rf"\b(FROM|JOIN) {name}\b", query)
     ]
-    return f"WITH {', '.join(used)}\nSELECT * FROM (\n{query})\n" if used else query
+    return f"WITH {', '.join(views)}\nSELECT * FROM (\n{query}\n)\n" if views else query
+
+
+def _sql_files(folder: str) -> dict[str, str]:
+    paths = sorted(_PACKAGE.glob(f"{folder}/*.sql"))
+    return {path.stem: path.read_text(encoding="utf-8") for path in paths}

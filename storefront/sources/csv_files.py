@@ -10,8 +10,9 @@ from storefront.sources.folders import Folder
 from storefront.sources.shop import read_table
 from storefront.sources.store import StoredTable
 
-# A file is named after its table, like events.csv or events_00017.csv.gz.
-_TABLE_IN_NAME = rf"\A({'|'.join(table.name for table in SHOP_TABLES)})[._-]"
+# A file or its folder is named after its table: events.csv, events_17.csv.gz or events/part-0.csv.
+_TABLE_NAME = f"({'|'.join(table.name for table in SHOP_TABLES)})"
+_TABLE_IN_PATH = rf"/{_TABLE_NAME}[._/-][^/]*\z"
 
 
 def delivered_lines(spark: SparkSession, input_dir: str, intake_dir: str) -> DataFrame:
@@ -33,9 +34,10 @@ def take_in_files(spark: SparkSession, input_dir: str, intake_dir: str) -> DataF
         stored.append(_numbered(lines, last_id), f"files-{batch_id}")
 
     (
-        spark.readStream.text(input_dir, lineSep="\n", pathGlobFilter="*.{csv,csv.gz,csv.bz2}")
+        spark.readStream.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz,csv.bz2}")
+        .text(input_dir, lineSep="\n")
         .select(
-            "_metadata.file_name",
+            F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             F.col("value").alias("line_text"),
         )
@@ -68,7 +70,7 @@ def _numbered(lines: DataFrame, last_id: int) -> DataFrame:
             {
                 "line_id": last_id + F.col("in_all") + in_split,
                 "line_no": F.col("in_file") + in_split,
-                "target_table": F.regexp_extract("file_name", _TABLE_IN_NAME, 1),
+                "target_table": F.regexp_extract("file_name", _TABLE_IN_PATH, 1),
             }
         )
     )

@@ -18,6 +18,16 @@ from storefront.schema import MONEY, Field, Table
 
 NULL_TEXT = r"\N"
 
+# The options with which Spark's own CSV writer produces this format.
+WRITER_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "nullValue": NULL_TEXT,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 # A field is wrapped in quotes, with inner ones doubled, or it holds no quote and no comma.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 

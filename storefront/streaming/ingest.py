@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from storefront.operators.constraints import ORPHAN, broken_column_rule
 from storefront.operators.facts import earliest_copies, events_of
 from storefront.operators.skew import salted_join, union_all
-from storefront.schema import EVENTS
+from storefront.schema import EVENTS, USERS
 from storefront.sources.deliveries import newest_delivery
-from storefront.sources.shop import open_shop
 from storefront.sources.store import StoredTable
 from storefront.streaming.job import StreamJob
 
@@ -22,6 +21,8 @@ class EventIngest(StreamJob):
     those that a batch brings for the first time, so the stored table is never read.
     """
 
+    lookups = (USERS,)
+
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str, users: DataFrame) -> None:
         super().__init__(spark, inbox, output_dir)
         self.users = users
@@ -65,4 +66,4 @@ def run_stream_event_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the events into a table of clean, valid events without repeats."""
-    return EventIngest.backfill(spark, data_dir, output_dir, users=open_shop(spark, data_dir).users)
+    return EventIngest.backfill(spark, data_dir, output_dir)

@@ -40,6 +40,8 @@ class StreamJob(ABC):
     """
 
     sources: ClassVar[tuple[Table, ...]] = (EVENTS,)
+    # The static tables that the job takes after its folders, in this order.
+    lookups: ClassVar[tuple[Table, ...]] = ()
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str) -> None:
         self.spark = spark
@@ -84,12 +86,11 @@ class StreamJob(ABC):
         self.start().awaitTermination()
 
     @classmethod
-    def backfill(
-        cls, spark: SparkSession, data_dir: str, output_dir: str | None, **static: DataFrame
-    ) -> DataFrame:
+    def backfill(cls, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
         """Deliver the stored tables in several parts, catching up after each."""
         output_dir = output_dir or work_folder(spark, "stream")
-        job = cls(spark, f"{output_dir}/inbox", output_dir, **static)
+        lookups = (read_table(spark, data_dir, table) for table in cls.lookups)
+        job = cls(spark, f"{output_dir}/inbox", output_dir, *lookups)
         feeds = [
             split_deliveries(read_table(spark, data_dir, table), ARRIVAL_ORDER[table]).items()
             for table in cls.sources

@@ -10,8 +10,7 @@ from storefront.functions.numbers import dollars, total
 from storefront.operators.channels import return_on_spend
 from storefront.operators.facts import distinct_orders
 from storefront.operators.skew import all_present
-from storefront.schema import ORDERS
-from storefront.sources.shop import open_shop
+from storefront.schema import AD_SPEND, ORDERS
 from storefront.streaming.job import UpsertJob
 
 
@@ -19,6 +18,7 @@ class DailyChannelRoas(UpsertJob):
     """Orders, revenue, spend and return for every day and channel with an order."""
 
     sources = (ORDERS,)
+    lookups = (AD_SPEND,)
     name = "daily_channel_roas"
     schema = (
         "order_date date, channel string, orders bigint, revenue double, spend double, roas double"
@@ -58,5 +58,4 @@ def run_stream_daily_channel_roas(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the orders into each channel's daily revenue and return on that day's spend."""
-    ad_spend = open_shop(spark, data_dir).ad_spend
-    return DailyChannelRoas.backfill(spark, data_dir, output_dir, ad_spend=ad_spend)
+    return DailyChannelRoas.backfill(spark, data_dir, output_dir)
