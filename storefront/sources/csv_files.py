@@ -12,7 +12,7 @@ from storefront.sources.store import StoredTable
 
 # A file or its folder is named after its table: events.csv, events_17.csv.gz or events/part-0.csv.
 _TABLE_NAME = f"({'|'.join(table.name for table in SHOP_TABLES)})"
-_TABLE_IN_PATH = rf"/{_TABLE_NAME}[._/-][^/]*\z"
+_TABLE_IN_PATH = rf".*/{_TABLE_NAME}[._/-][^/]*\z"
 
 
 def delivered_lines(spark: SparkSession, input_dir: str, intake_dir: str) -> DataFrame:

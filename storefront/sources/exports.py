@@ -13,6 +13,7 @@ from storefront.sources.folders import Folder
 _FORMAT = {
     "header": True,
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -39,4 +40,6 @@ class Exports:
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read an export as text under its own header, or with a schema that the header matches."""
         reader = self.spark.read.options(**_FORMAT, enforceSchema=False, multiLine=True)
-        return reader.csv(self.folder.child(name), schema, mode="FAILFAST")
+        # An empty field is null under any null text; with the default one, "" would be null too.
+        unused_text = uuid.uuid4().hex
+        return reader.csv(self.folder.child(name), schema, nullValue=unused_text, mode="FAILFAST")

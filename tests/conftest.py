@@ -1,13 +1,20 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
 from storefront.session import build_session
+from storefront.sources.folders import Folder
 from tests.awkward import awkward_shop
 from tests.tables import Frames, write_tables
 
+QUICK_STARTING_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,6 +22,8 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_STARTING_JVM,
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone whose clocks skip an hour at midnight, since no result may depend on the zone.
@@ -59,3 +68,50 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def with_settings(spark):
+    """Call it with session settings that shall hold until the test ends."""
+    changed = []
+
+    def apply(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            changed.append((key, spark.conf.get(key, None)))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in reversed(changed):
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_large(with_settings):
+    """Plan as for big tables: nothing is small enough to broadcast or to merge into one task."""
+    with_settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """``stop_at(pattern)`` makes the job fail once, just before it records a matching write."""
+
+    def arm(pattern: str) -> None:
+        mark, armed = Folder.mark, [True]
+
+        def failing(folder: Folder, name: str) -> None:
+            if re.search(pattern, folder.child(name)) and armed:
+                armed.clear()
+                raise InterruptedError("stopped by the test")
+            mark(folder, name)
+
+        monkeypatch.setattr(Folder, "mark", failing)
+
+    return arm

@@ -121,3 +121,11 @@ def assert_same_rows(actual, expected) -> None:
 
 def files_in(folder: str) -> set[str]:
     return {str(path) for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def assert_close_counts(estimates, exact: list[tuple]) -> None:
+    """The same rows, except that the last column may be off by 5% or by 2."""
+    estimated = rows(estimates)
+    assert len(estimated) == len(exact) > 0
+    expected = {row[:-1]: pytest.approx(row[-1], rel=0.05, abs=2) for row in exact}
+    assert {row[:-1]: row[-1] for row in estimated} == expected

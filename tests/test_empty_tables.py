@@ -1,0 +1,23 @@
+"""A new shop has no rows yet, and every query must cope with that."""
+
+import pytest
+
+from storefront.registry import all_queries
+
+ROWS_WITHOUT_DATA = {
+    "analysis_export": 15,
+    "cart_abandonment": 1,
+    "date_range": 1,
+    "executive_kpis": 1,
+    "files_to_dashboard": 1,
+    "one_time_buyer_share": 1,
+    "ordered_funnel": 5,
+    "required_value_check": 31,
+    "revenue_summary": 1,
+    "row_counts": 6,
+}
+
+
+@pytest.mark.parametrize("name", all_queries())
+def test_only_fixed_rows_are_returned(spark, empty_dir, name):
+    assert len(all_queries()[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
