@@ -84,7 +84,7 @@ def _generate(options: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("storefront", description="Online-shop analytics on Spark.")
-    parser.add_argument("--master", help="Spark master; by default the one that Spark is set up with")
+    parser.add_argument("--master", help="Spark master, if not the one that Spark is set up with")
     commands = parser.add_subparsers(required=True)
 
     commands.add_parser("list", help="name and describe all queries").set_defaults(command=_list)

@@ -18,7 +18,7 @@ GOOD_SPREAD = 0.45
 
 
 def buyer_clusters(orders: DataFrame, clusters: int = 4) -> DataFrame:
-    """Every buyer with their ``cluster``. Orders and spend enter as logarithms, all standardised."""
+    """Every buyer with their ``cluster``, by standardised recency, log orders and log spend."""
     buyers = checkpointed(recency_frequency_spend(orders).withColumn("spend", dollars("spend")))
     axes = [F.col("recency_days"), F.log("orders"), F.log1p(F.greatest("spend", F.lit(0.0)))]
     count, *moments = buyers.agg(

@@ -32,35 +32,33 @@ def forecast_revenue(daily: DataFrame, today: Column, days: int = HORIZON_DAYS)
 
     Only `daily_revenue` up to ``today`` is used. Days without a row count as 0.
     """
+    history = (
+        daily.withColumn("today", today)
+        .withColumn("age", F.datediff("today", "day"))
+        .where(F.col("age") >= 0)
+        .withColumn("span", F.max("age").over(Window.partitionBy()) + 1)
+    )
     keep = 0.5 ** (1 / HALF_LIFE_DAYS)
-    everything, age, span = Window.partitionBy(), F.col("age"), F.col("span")
     # The weights of all days since the shop's first order add up to 1.
-    weight = (1 - keep) * F.pow(keep, age) / (1 - F.pow(keep, span))
-    in_whole_weeks = age < F.floor(span / 7) * 7
-    by_weekday = [
-        F.coalesce(
-            F.sum(F.when(in_whole_weeks & (F.weekday("day") == weekday), F.col("orders"))).over(
-                everything
-            ),
-            F.lit(0),
-        )
-        + PRIOR_WEEKDAY_ORDERS
-        for weekday in range(7)
-    ]
-    rhythm = F.get("by_weekday", F.weekday("day")) * 7 / sum(F.get("by_weekday", i) for i in range(7))
+    weight = (1 - keep) * F.pow(keep, "age") / (1 - F.pow(keep, "span"))
+    whole_week = F.aggregate("weekday_orders", F.lit(0.0), lambda before, orders: before + orders)
+    rhythm = 7 * F.get("weekday_orders", F.weekday("day")) / whole_week
     return (
-        daily.withColumn("today", today)
-        .withColumn("age", F.datediff("today", "day"))
-        .where(age >= 0)
-        .withColumn("span", F.max(age).over(everything) + 1)
-        .withColumn("by_weekday", F.array(*by_weekday))
-        .groupBy("channel", "today", "by_weekday")
+        history.withColumn("weekday_orders", F.array(*map(_orders_on_weekday, range(7))))
+        .groupBy("channel", "today", "weekday_orders")
         .agg(F.greatest(F.sum(weight * F.col("revenue")), F.lit(0.0)).alias("level"))
         .withColumn("day", F.explode(F.sequence(F.date_add("today", 1), F.date_add("today", days))))
         .select("channel", "day", (F.col("level") * rhythm).alias("forecast"))
     )
 
 
+def _orders_on_weekday(weekday: int) -> Column:
+    """The orders of all channels on this weekday, over the history's whole weeks."""
+    counted = (F.weekday("day") == weekday) & (F.col("age") < F.floor(F.col("span") / 7) * 7)
+    orders = F.when(counted, F.col("orders")).otherwise(0)
+    return F.sum(orders).over(Window.partitionBy()) + PRIOR_WEEKDAY_ORDERS
+
+
 def backtest_revenue_forecast(orders: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
     """The forecast of the last ``days`` days as made before them, beside the ``actual`` revenue."""
     daily = daily_revenue(orders)
@@ -73,6 +71,12 @@ def backtest_revenue_forecast(orders: DataFrame, days: int = HORIZON_DAYS) -> Da
     )
 
 
+def run_revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each channel's daily revenue for the four weeks after the latest order."""
+    daily = daily_revenue(open_shop(spark, data_dir).orders)
+    return forecast_revenue(daily, daily.agg(F.max("day")).scalar())
+
+
 def run_daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each channel's last four weeks from the time before, and show what really came."""
     return backtest_revenue_forecast(open_shop(spark, data_dir).orders)

@@ -9,6 +9,7 @@ one matrix gives the effects of all channels.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,9 +22,12 @@ from storefront.operators.skew import all_present, salted_join, time_block, unio
 from storefront.session import checkpointed
 from storefront.sources.shop import open_shop
 
-# A chain with up to this many kinds of step is solved by one matrix inverse of at most 32 MB.
-MAX_INVERTED_STEPS = 2_000
-TOLERANCE = 1e-12
+# No matrix of more than this many channels is ever collected or inverted.
+MAX_INVERTED_CHANNELS = 256
+TOLERANCE = 1e-15
+
+# The columns of a sparse matrix.
+_ENTRY = ["channel", "next", "chance"]
 
 
 def journey_steps(events: DataFrame) -> DataFrame:
@@ -47,61 +51,90 @@ def journey_steps(events: DataFrame) -> DataFrame:
     )
 
 
-def markov_attribution(events: DataFrame, max_inverted: int = MAX_INVERTED_STEPS) -> DataFrame:
+def markov_attribution(events: DataFrame, max_inverted: int = MAX_INVERTED_CHANNELS) -> DataFrame:
     """Each channel's removal effect, and the conversions shared out in proportion to it."""
-    leaving = Window.partitionBy("channel")
     chain = checkpointed(
         journey_steps(events)
-        .withColumn("visits", F.sum("count").over(leaving))
+        .withColumn("visits", F.sum("count").over(Window.partitionBy("channel")))
         .withColumn("chance", ratio("count", "visits"))
     )
-    solve = _solve_by_inverse if chain.count() <= max_inverted else _solve_by_joins
-    conversions = chain.agg(total(F.when(F.col("converted"), F.col("count")))).scalar()
-    share = ratio("lost", F.sum("lost").over(Window.partitionBy()))
-    return solve(chain).select(
+    converted = F.col("converted")
+    channels = chain.groupBy("channel").agg(
+        F.max("visits").alias("visits"), total(F.when(converted, F.col("chance"))).alias("convert")
+    )
+    moves = chain.where(all_present("next")).select(*_ENTRY)
+    if channels.count() <= max_inverted:
+        prospects = _prospects(_inverted(moves, channels), channels)
+    else:
+        busiest = channels.orderBy(F.desc("visits"), "channel").limit(max_inverted)
+        prospects = _prospects_through_hubs(moves, channels, checkpointed(busiest))
+
+    conversions = chain.agg(total(F.when(converted, F.col("count")))).scalar()
+    lost = F.col("visits") / F.col("returns") * F.col("convert")
+    return prospects.join(channels.drop("convert"), "channel").select(
         "channel",
-        ratio("lost", conversions).alias("removal_effect"),
-        (share * conversions).alias("attributed_conversions"),
+        ratio(lost, conversions).alias("removal_effect"),
+        (ratio(lost, F.sum(lost).over(Window.partitionBy())) * conversions).alias(
+            "attributed_conversions"
+        ),
+    )
+
+
+def _prospects(expected: DataFrame, channels: DataFrame) -> DataFrame:
+    """From expected visits: their diagonal, ``returns``, and the chance to ``convert``."""
+    ends = channels.select(F.col("channel").alias("next"), "convert")
+    return (
+        expected.join(ends, "next")
+        .groupBy("channel")
+        .agg(
+            total(F.when(F.col("channel") == F.col("next"), F.col("chance"))).alias("returns"),
+            F.sum(F.col("chance") * F.col("convert")).alias("convert"),
+        )
     )
 
 
-def _solve_by_inverse(chain: DataFrame) -> DataFrame:
-    """The conversions ``lost`` without each channel, for a chain of checked size."""
-    steps = chain.collect()
-    index = {channel: i for i, channel in enumerate(sorted({step.channel for step in steps}))}
-    size = len(index)
-    moves, convert, visits = np.zeros((size, size)), np.zeros(size), np.zeros(size)
-    for step in steps:
-        origin = index[step.channel]
-        visits[origin] = step.visits
-        if step.converted:
-            convert[origin] = step.chance
-        elif step.next is not None:
-            moves[origin, index[step.next]] = step.chance
-    expected = np.linalg.inv(np.eye(size) - moves)
-    lost = visits / np.diag(expected) * np.maximum(expected @ convert, 0)
-    channels = pa.array(list(index), pa.string())
-    return chain.sparkSession.createDataFrame(pa.table({"channel": channels, "lost": lost}))
-
-
-def _solve_by_joins(chain: DataFrame) -> DataFrame:
-    """The same for any size: sums the powers of the moves, doubling their number in each pass."""
-    power = chain.where(all_present("next")).select("channel", "next", "chance")
-    expected = chain.select("channel", F.col("channel").alias("next"), F.lit(1.0).alias("chance"))
-    expected = expected.distinct()
+def _inverted(moves: DataFrame, channels: DataFrame) -> DataFrame:
+    """``N`` for the moves among a checked, small number of channels."""
+    names = pd.Index([row.channel for row in channels.collect()], dtype=object)
+    entries = moves.toArrow().to_pandas()
+    matrix = np.eye(len(names))
+    matrix[names.get_indexer(entries.channel), names.get_indexer(entries.next)] -= entries.chance
+    expected = np.linalg.inv(matrix)
+    rows, columns = np.nonzero(expected > 0)
+    ends = [pa.array(names[indices], pa.string()) for indices in (rows, columns)]
+    return moves.sparkSession.createDataFrame(pa.table([*ends, expected[rows, columns]], _ENTRY))
+
+
+def _prospects_through_hubs(moves: DataFrame, channels: DataFrame, hubs: DataFrame) -> DataFrame:
+    """`_prospects` for a chain with a long tail of rare labels, without ever forming its ``N``.
+
+    ``detours`` holds the expected visits before the next hub, and ``onward`` the chance of each
+    hub to be that one. Both stay sparse, and ``N = detours + onward · N(hubs) · detours``.
+    """
+
+    def at_hub(matrix: DataFrame, end: str, how: str = "left_semi") -> DataFrame:
+        return matrix.join(F.broadcast(hubs.select("channel").toDF(end)), end, how).select(*_ENTRY)
+
+    detours = channels.select("channel", "channel", F.lit(1.0)).toDF(*_ENTRY)
+    power = at_hub(moves, "next", "left_anti")
     while not power.where(F.col("chance") > TOLERANCE).isEmpty():
-        expected = checkpointed(_added(union_all([expected, _products(expected, power)])))
+        detours = checkpointed(_added(union_all([detours, _products(detours, power)])))
         power = checkpointed(_added(_products(power, power)))
-
-    ends = chain.groupBy(F.col("channel").alias("next")).agg(
-        F.max("visits").alias("visits"),
-        total(F.when(F.col("converted"), F.col("chance"))).alias("convert"),
+    onward = checkpointed(_added(_products(detours, at_hub(moves, "next"))))
+    among_hubs = _inverted(at_hub(onward, "channel"), hubs)
+
+    before_hubs = checkpointed(_prospects(detours, channels))
+    converts_later = _prospects(onward, _prospects(among_hubs, before_hubs)).drop("returns")
+    returns_later = (
+        onward.toDF("channel", "entered", "there")
+        .join(at_hub(detours, "channel").toDF("left", "channel", "back"), "channel")
+        .join(F.broadcast(among_hubs.toDF("entered", "left", "between")), ["entered", "left"])
+        .select("channel", (F.col("there") * F.col("between") * F.col("back")).alias("returns"))
     )
-    entering = F.max(F.when(F.col("channel") == F.col("next"), ratio("visits", "chance")))
     return (
-        salted_join(expected, ends, ["next"], ["channel"])
+        union_all([before_hubs, converts_later, returns_later])
         .groupBy("channel")
-        .agg((entering * F.sum(F.col("chance") * F.col("convert"))).alias("lost"))
+        .agg(F.sum("returns").alias("returns"), F.sum("convert").alias("convert"))
     )
 
 

@@ -36,9 +36,10 @@ _TIE_BLOCKS = 1024
 def purchases(orders: DataFrame, items: DataFrame) -> DataFrame:
     """``user_id``, ``day``, ``product_id`` and ``category`` of the lines of known orders."""
     lines = items.where(all_present("product_id")).select("order_id", "product_id", "category")
-    return salted_join(
-        clean_labels(lines, ORDER_ITEMS).distinct(), user_orders(orders), ["order_id"], ["product_id"]
-    ).select("user_id", date_of("order_ts").alias("day"), "product_id", "category")
+    distinct = clean_labels(lines, ORDER_ITEMS).distinct()
+    return salted_join(distinct, user_orders(orders), ["order_id"], ["product_id"]).select(
+        "user_id", date_of("order_ts").alias("day"), "product_id", "category"
+    )
 
 
 def recommend(history: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
@@ -73,14 +74,14 @@ def recommend(history: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
 
 
 def _shelves(owned: DataFrame) -> DataFrame:
-    """Each product's ``position`` from 0 and ``share`` of buyers, in its usual category and in all."""
+    """Each product's ``position`` from 0 and ``share`` of buyers, in its category and overall."""
     category = F.concat_ws(":", F.lit("category"), "usual.category")
     listed = (
         owned.groupBy("product_id", "category")
         .count()
         .groupBy("product_id")
         .agg(F.sum("count").alias("buyers"), F.max(F.struct("count", "category")).alias("usual"))
-        .select("product_id", "buyers", F.explode(F.array(category, F.lit(_CATALOGUE))).alias("shelf"))
+        .withColumn("shelf", F.explode(F.array(category, F.lit(_CATALOGUE))))
     )
     totals = listed.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
     # Most of a catalogue ties at a few buyers; a hash breaks these ties and spreads the ranking.
@@ -98,7 +99,7 @@ def _shelves(owned: DataFrame) -> DataFrame:
 
 
 def run_next_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest five new products per buyer as of 90 days ago, so that later orders can judge them."""
+    """Suggest five new products per buyer as of 90 days ago, to be checked against later orders."""
     shop = open_shop(spark, data_dir)
     bought = checkpointed(purchases(shop.orders, shop.order_items))
     cutoff = bought.agg(F.date_sub(F.max("day"), HOLDOUT_DAYS)).scalar()

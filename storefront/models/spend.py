@@ -99,9 +99,9 @@ def channel_days(ad_spend: DataFrame, orders: DataFrame, events: DataFrame) -> D
 def response_curves(days: DataFrame) -> DataFrame:
     """Per channel, the best fit of ``base + effect * pressure ** elasticity + tide * demand``.
 
-    ``pressure`` is a mean of recent spend whose weights fall by ``carryover`` per day. All candidate
-    curves are fitted side by side on the earlier days; ``holdout_error_pct`` is the winner's mean
-    absolute error on the later days, as a percentage of their visitors.
+    ``pressure`` is a mean of recent spend whose weights fall by ``carryover`` per day. All
+    candidate curves are fitted side by side on the earlier days. ``holdout_error_pct`` is the
+    winner's mean absolute error on the later days, as a percentage of their visitors.
     """
     curve = ["channel", "carryover", "elasticity"]
     candidates = _with_exposures(days)

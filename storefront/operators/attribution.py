@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.functions.calendar import DAY, seconds
+from storefront.functions.calendar import DAY, seconds, time_slot
 from storefront.functions.numbers import dollars, ratio, total
 from storefront.functions.stages import VISIT
 from storefront.operators.facts import distinct_orders, user_events
@@ -57,18 +57,25 @@ def _sales(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sales.where(traceable), sales.where(~traceable)
 
 
-def _along_timeline(visits: DataFrame, marks: DataFrame, **measures: Running) -> DataFrame:
+def _sweep(visits: DataFrame, marks: DataFrame, read_at: Column, **measures: Running) -> DataFrame:
+    """Walk along each user's touches and marks, and return the measures so far at some rows."""
     timeline = union_all([visits.withColumn("kind", F.lit(_TOUCH)), marks])
-    return with_preceding(timeline, ["user_id"], time_block("moment"), ["moment", "kind"], measures)
+    block, order = time_block("moment"), ["moment", "kind"]
+    return with_preceding(timeline, ["user_id"], block, order, measures, only=read_at)
 
 
 def first_last_touch_attribution(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """Orders and revenue by the channel of the first touch, and of the last one before the order."""
+    """Orders and revenue by the channel of the first touch, and of the last before the order."""
     traceable, untraceable = _sales(orders)
-    touch = F.when(F.col("kind") == _TOUCH, F.struct("moment", "channel"))
-    traced = _along_timeline(
-        touches(events), traceable, first_touch=running_min(touch), last_touch=running_max(touch)
-    ).where(F.col("kind") == _ORDER)
+    is_touch = F.col("kind") == _TOUCH
+    touch = F.when(is_touch, F.struct("moment", "channel"))
+    traced = _sweep(
+        touches(events),
+        traceable,
+        read_at=~is_touch,
+        first_touch=running_min(touch),
+        last_touch=running_max(touch),
+    )
 
     models = ("first_touch", "last_touch")
     credits = F.array(*(F.struct(F.lit(m).alias("model"), F.col(f"{m}.channel")) for m in models))
@@ -94,14 +101,12 @@ def linear_attribution(
     each touch the shares of all windows that are open at that moment.
     """
     traceable, untraceable = _sales(orders)
-    visits = touches(events)
+    visits = _near_orders(touches(events), traceable, lookback_days)
     is_touch, sign = F.col("kind") == _TOUCH, F.col("sign")
 
+    ends = _window_ends(traceable, lookback_days)
     counted = (
-        _along_timeline(
-            visits, _window_ends(traceable, lookback_days), seen=running_sum(is_touch.cast("int"))
-        )
-        .where(~is_touch)
+        _sweep(visits, ends, read_at=~is_touch, seen=running_sum(is_touch.cast("int")))
         .groupBy("order_id", "user_id", "amount")
         .agg(F.max("moment").alias("moment"), F.sum(-sign * F.col("seen")).alias("touches"))
     )
@@ -112,14 +117,15 @@ def linear_attribution(
         }
     )
     credited = (
-        _along_timeline(
+        _sweep(
             visits,
             shares,
+            read_at=is_touch,
             open_windows=running_sum(sign),
             orders=running_sum(F.col("order_share")),
             revenue=running_sum(F.col("revenue_share")),
         )
-        .where(is_touch & (F.col("open_windows") > 0))
+        .where(F.col("open_windows") > 0)
         .select("channel", "orders", "revenue")
     )
     uncredited = union_all([counted.where(F.col("touches") == 0), untraceable]).select(
@@ -135,11 +141,23 @@ def linear_attribution(
     )
 
 
+def _near_orders(visits: DataFrame, sales: DataFrame, lookback_days: int) -> DataFrame:
+    """The touches in the weeks that their user's order windows reach into. No other can count."""
+    week, opens = 7 * DAY, F.col("moment") - seconds(lookback_days * DAY)
+    weeks = F.sequence(time_slot(opens, week), time_slot("moment", week))
+    reached = sales.select("user_id", F.explode(weeks).alias("week"))
+    return visits.withColumn("week", time_slot("moment", week)).join(
+        reached, ["user_id", "week"], "left_semi"
+    )
+
+
 def _window_ends(sales: DataFrame, lookback_days: int) -> DataFrame:
     """Two rows per order: ``sign`` 1 where its window opens, and -1 at the order itself."""
 
     def end(kind: int, moment: Column, sign: int) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), moment.alias("moment"), F.lit(sign).alias("sign"))
+        return F.struct(
+            F.lit(kind).alias("kind"), moment.alias("moment"), F.lit(sign).alias("sign")
+        )
 
     placed = F.col("moment")
     ends = [end(_WINDOW_OPENS, placed - seconds(lookback_days * DAY), 1), end(_ORDER, placed, -1)]

@@ -117,7 +117,11 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
     begins, and every buyer is compared with these few thresholds.
     """
     buyers = recency_frequency_spend(orders)
-    merits = {"r_score": -F.col("recency_days"), "f_score": F.col("orders"), "m_score": F.col("spend")}
+    merits = {
+        "r_score": -F.col("recency_days"),
+        "f_score": F.col("orders"),
+        "m_score": F.col("spend"),
+    }
     measures = F.array(
         *(
             F.struct(F.lit(name).alias("measure"), merit.cast("decimal(22,2)").alias("merit"))

@@ -17,6 +17,8 @@ TRACKED_WEEKS = 12
 # The cohorts shown in the retention heatmap, from top to bottom.
 HEATMAP_COHORTS = ("January", "February", "March")
 
+_WEEK_COLUMNS = [f"w{week}" for week in range(TRACKED_WEEKS)]
+
 
 def active_weeks(dates: str = "visit_dates", weeks: int = TRACKED_WEEKS) -> Column:
     """Which of the first ``weeks`` weeks hold one of the sorted dates, counted from the first."""
@@ -29,14 +31,24 @@ def cohort_size(*cohort: str) -> Column:
     return F.max("active_users").over(Window.partitionBy(*cohort))
 
 
-def _weekly_activity(events: DataFrame) -> DataFrame:
-    """Active users by week and by the month name of their first visit, whatever the year."""
+def _weekly_retention(events: DataFrame) -> DataFrame:
+    """Retention by week and by the month name of the first visit, whatever the year."""
     return (
         visit_calendars(events)
-        .select(month_name("first_visit_date").alias("cohort_month"), "visit_dates")
-        .select("cohort_month", F.explode(active_weeks()).alias("week_number"))
-        .groupBy("cohort_month", "week_number")
-        .agg(F.count("*").alias("active_users"))
+        .withColumn("week_number", F.explode(active_weeks()))
+        .groupBy(F.month("first_visit_date").alias("month"), "week_number")
+        .agg(
+            month_name(F.min("first_visit_date")).alias("cohort_month"),
+            F.count("*").alias("active_users"),
+        )
+        .withColumn("cohort_size", cohort_size("cohort_month"))
+        .select(
+            "cohort_month",
+            "week_number",
+            "active_users",
+            "cohort_size",
+            percent("active_users", "cohort_size", 1).alias("retention_pct"),
+        )
     )
 
 
@@ -46,37 +58,29 @@ def _heatmap_position(cohorts: Sequence[str]) -> Column:
 
 def cohort_retention_long(events: DataFrame) -> DataFrame:
     """Retention of every cohort, with a row for each tracked week that has a visit."""
-    return (
-        _weekly_activity(events)
-        .withColumn("cohort_size", cohort_size("cohort_month"))
-        .withColumn("retention_pct", percent("active_users", "cohort_size", 1))
-        .orderBy(_heatmap_position(HEATMAP_COHORTS), "cohort_month", "week_number")
+    return _weekly_retention(events).orderBy(
+        _heatmap_position(HEATMAP_COHORTS), "cohort_month", "week_number"
     )
 
 
 def cohort_retention_wide(events: DataFrame, cohorts: Sequence[str] = HEATMAP_COHORTS) -> DataFrame:
     """Retention of the named cohorts with a column per week; an empty week shows 0."""
-
-    def users_in(week: int) -> Column:
-        return total(F.when(F.col("week_number") == week, F.col("active_users")))
-
-    weeks = range(TRACKED_WEEKS)
-    shares = F.transform("users", lambda users: percent(users, "cohort_size", 1))
     return (
-        _weekly_activity(events)
+        _weekly_retention(events)
         .where(F.col("cohort_month").isin(*cohorts))
-        .groupBy("cohort_month")
-        .agg(users_in(0).alias("cohort_size"), F.array(*map(users_in, weeks)).alias("users"))
-        .withColumn("shares", shares)
-        .select("cohort_month", "cohort_size", *(F.get("shares", w).alias(f"w{w}") for w in weeks))
+        .groupBy("cohort_month", "cohort_size")
+        .pivot("week_number", list(range(TRACKED_WEEKS)))
+        .max("retention_pct")
+        .toDF("cohort_month", "cohort_size", *_WEEK_COLUMNS)
+        .fillna(0)
         .orderBy(_heatmap_position(cohorts))
     )
 
 
 def unpivot_retention(heatmap: DataFrame) -> DataFrame:
     """One row per cell of `cohort_retention_wide`."""
-    weeks = [f"w{week}" for week in range(TRACKED_WEEKS)]
-    return heatmap.unpivot(["cohort_month", "cohort_size"], weeks, "week", "retention_pct").select(
+    cells = heatmap.unpivot(["cohort_month", "cohort_size"], _WEEK_COLUMNS, "week", "retention_pct")
+    return cells.select(
         "cohort_month",
         F.substr("week", F.lit(2)).cast("int").alias("week_number"),
         F.replace("week", F.lit("w"), F.lit("W")).alias("week_label"),

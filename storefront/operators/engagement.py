@@ -30,7 +30,7 @@ def stickiness(events: DataFrame) -> DataFrame:
     A user's month is one integer with a bit per day, so one shuffle serves both grains.
     """
     day_bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth("day") - 1)
-    daily_users = F.array(*(F.sum(F.bit_get("days", F.lit(bit))) for bit in range(31)))
+    daily_users = [F.expr(f"sum(bit_get(days, {bit}))") for bit in range(31)]
     return (
         visits(events)
         .groupBy(period_start("day", "month").alias("start"), "user_id")
@@ -40,7 +40,7 @@ def stickiness(events: DataFrame) -> DataFrame:
             F.count("*").alias("mau"),
             F.sum(F.bit_count("days")).alias("user_days"),
             F.bit_count(F.bit_or("days")).alias("open_days"),
-            F.array_max(daily_users).alias("peak_dau"),
+            F.greatest(*daily_users).alias("peak_dau"),
         )
         .select(
             year_month("start").alias("month"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -149,21 +148,25 @@ def funnel_by(events: DataFrame, dimension: str) -> DataFrame:
 def funnel_cube(events: DataFrame) -> DataFrame:
     """Stage users by month, channel and device, with all subtotals.
 
-    ``rolled_up`` has a bit for each dimension left out: 4 month, 2 channel, 1 device. Only the
-    per-user flags are multiplied by the eight groupings, not the events.
+    ``rolled_up`` has a bit for each dimension left out: 4 month, 2 channel, 1 device. A user's few
+    rows of flags are brought together first and only then copied to the eight groupings, so that,
+    unlike with ``cube``, the copies are never shuffled.
     """
-    dimensions = ["month", "channel", "device_type"]
-    subsets = [subset for size in range(4) for subset in combinations(dimensions, size)]
+    bits = {"month": 4, "channel": 2, "device_type": 1}
+    kept = {
+        name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
+        for name, bit in bits.items()
+    }
     monthly = user_events(events, *STAGES).withColumn("month", period_start("event_ts", "month"))
     flags = (
-        _stage_flags(monthly, dimensions, STAGES)
-        .groupingSets([["user_id", *subset] for subset in subsets], "user_id", *dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            *(F.bool_or(stage).alias(stage) for stage in STAGES),
-        )
+        _stage_flags(monthly, list(bits), STAGES)
+        .repartition("user_id")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(bits))))))
+        .withColumns(kept)
+        .groupBy("user_id", "rolled_up", *bits)
+        .agg(*(F.bool_or(stage).alias(stage) for stage in STAGES))
     )
-    return _count_flags(flags, ["rolled_up", *dimensions], STAGES).select(
+    return _count_flags(flags, ["rolled_up", *bits], STAGES).select(
         "rolled_up",
         year_month("month").alias("year_month"),
         "channel",

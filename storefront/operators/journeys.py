@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +31,7 @@ def time_to_purchase(events: DataFrame) -> DataFrame:
     The percentiles are exact. They are read off a running count over the histogram of waits, so
     no task holds the waits of a whole channel.
     """
+    # The channel is wrapped in a struct so that a null channel joins like any other.
     arrivals = first_per_key(
         user_events(events, VISIT), ["user_id"], ["event_ts", F.asc_nulls_last("channel")]
     ).select("user_id", F.col("event_ts").alias("arrived"), F.struct("channel").alias("source"))
@@ -46,20 +45,25 @@ def time_to_purchase(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("users"))
     )
     ranked = with_preceding(
-        histogram, ["source"], value_block("wait"), ["wait"], {"faster": running_sum(F.col("users"))}
+        histogram,
+        keys=["source"],
+        block=value_block("wait"),
+        order=["wait"],
+        measures={"faster": running_sum(F.col("users"))},
     ).join(histogram.groupBy("source").agg(F.sum("users").alias("buyers")), "source")
 
     def percentile(share: int) -> Column:
         covered = (F.col("faster") + F.col("users")) * 100 >= F.col("buyers") * share
         return F.min(F.when(covered, F.col("wait")))
 
+    waited = F.col("wait").cast("decimal(14,0)") * F.col("users")
     return (
         union_all([arrivals.select("source", "arrived"), ranked])
         .groupBy(F.col("source.channel").alias("channel"))
         .agg(
             F.count("arrived").alias("visitors"),
             total("users").alias("buyers"),
-            ratio(F.sum(F.col("wait") * F.col("users")), F.sum("users")).alias("mean_sec"),
+            ratio(F.sum(waited), F.sum("users")).alias("mean_sec"),
             percentile(50).alias("median_sec"),
             percentile(90).alias("p90_sec"),
         )
@@ -133,11 +137,11 @@ def abandoned_cart_recovery(events: DataFrame) -> DataFrame:
     )
 
 
-def due_reminders(hours: DataFrame, now: Column, delays: Sequence[int] = REMINDER_HOURS) -> DataFrame:
-    """From `cart_hours`: each cart and delay in hours for which it was left alone, as of ``now``."""
+def due_reminders(hours: DataFrame, now: Column) -> DataFrame:
+    """From `cart_hours`: each cart and delay for which it was left alone, as of ``now``."""
     return (
         _open_carts(hours)
-        .withColumn("delay_hours", F.explode(F.lit(list(delays))))
+        .withColumn("delay_hours", F.explode(F.lit(list(REMINDER_HOURS))))
         .withColumn("due_ts", _hours_after_cart(F.col("delay_hours")))
         .where(_left_alone_until(F.col("due_ts"), now))
         .select("user_id", "cart_ts", "delay_hours", "due_ts")

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefront.functions.calendar import date_of, seconds_between
 from storefront.functions.numbers import dollars
-from storefront.functions.text import clean_labels
 from storefront.operators.constraints import is_too_long
 from storefront.operators.facts import distinct_lines, distinct_orders
 from storefront.operators.skew import all_present, union_all
-from storefront.schema import EVENTS, SHOP_TABLES, Field, Table
+from storefront.schema import SHOP_TABLES, Field, Table
 from storefront.sources.shop import Shop, open_shop
 
 _BLANK = r"\A[ \t\r\n]*\z"
-_IGNORING_CASE_AND_ACCENTS = "UNICODE_CI_AI"
 
 
 def _table_name(table: Table) -> Column:
@@ -115,25 +113,6 @@ def length_limit_violations(shop: Shop) -> DataFrame:
     )
 
 
-def label_spelling_variants(rows: DataFrame, table: Table = EVENTS) -> DataFrame:
-    """Every spelling in the table's label columns, and the commonest one that is alike.
-
-    Spellings are alike if they differ only in case or accents.
-    """
-    alike = Window.partitionBy("column_name", F.collate("spelling", _IGNORING_CASE_AND_ACCENTS))
-    commonest = F.min_by("spelling", F.struct(-F.col("row_count"), "spelling"))
-    return (
-        clean_labels(rows.groupBy(*table.labels).count(), table)
-        .unpivot("count", table.labels, "column_name", "spelling")
-        .where(all_present("spelling"))
-        .groupBy("column_name", "spelling")
-        .agg(F.sum("count").alias("row_count"))
-        .withColumns(
-            {"canonical": commonest.over(alike), "merged_rows": F.sum("row_count").over(alike)}
-        )
-    )
-
-
 def order_total_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every order id of either table, with its total set against the sum of its lines."""
     complete = F.count("line_total") == F.count("*")
@@ -203,11 +182,6 @@ def run_length_limit_violations(spark: SparkSession, data_dir: str) -> DataFrame
     return length_limit_violations(open_shop(spark, data_dir))
 
 
-def run_label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose one spelling for event labels that differ only in case or accents."""
-    return label_spelling_variants(open_shop(spark, data_dir).events)
-
-
 def run_order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each order's total against its lines, and name the kind of difference."""
     shop = open_shop(spark, data_dir)

@@ -115,6 +115,7 @@ def with_preceding(
     block: Column,
     order: Sequence[Column | str],
     measures: Mapping[str, Running],
+    only: Column | None = None,
 ) -> DataFrame:
     """Add to each row the ``measures`` over all rows of its key that come before it.
 
@@ -122,13 +123,16 @@ def with_preceding(
     Each block is summed up on its own, the blocks' last rows meet to accumulate these subtotals,
     and every block then adds what came before it. A task so sees one block of a key, or one row
     per block, but never the whole key.
+
+    With ``only``, just the rows that meet it are returned, and the others are let go early.
     """
+    wanted = F.lit(True) if only is None else only
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
     earlier_rows = in_block.rowsBetween(Window.unboundedPreceding, -1)
     earlier_blocks = _across_blocks(keys).rowsBetween(Window.unboundedPreceding, -1)
     whole_block = Window.partitionBy(*keys, "_block")
 
-    within, carried, merged = {"_lane": F.lead("_block").over(in_block)}, {}, {}
+    within, carried, merged = {}, {}, {}
     for name, measure in measures.items():
         carry = f"_carry_{name}"
         subtotal = measure.merge(F.col(name), measure.value)
@@ -137,10 +141,15 @@ def with_preceding(
         merged[name] = measure.merge(F.col(name), F.max(carry).over(whole_block))
     return (
         _in_blocks(rows, keys, block)
+        .withColumn("_lane", F.lead("_block").over(in_block))
+        .withColumn("_needs_carry", F.bool_or(wanted).over(in_block))
         .withColumns(within)
+        .where(wanted | _ends_block())
         .withColumns(carried)
+        .where("_needs_carry")
         .withColumns(merged)
-        .drop("_block", "_lane", *carried)
+        .where(wanted)
+        .drop("_block", "_lane", "_needs_carry", *carried)
     )
 
 
@@ -152,7 +161,7 @@ def with_next(
     value: str,
     name: str,
 ) -> DataFrame:
-    """Add ``value`` of the key's next row as ``name``: ``lead`` in the blocks of `with_preceding`."""
+    """Add ``value`` of the key's next row as ``name``, working in blocks like `with_preceding`."""
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
     from_next_block = F.lead("_opening").over(_across_blocks(keys))
     return (

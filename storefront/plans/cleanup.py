@@ -70,5 +70,6 @@ def clean_copies(spark: SparkSession, shop: Shop, output_dir: str) -> DataFrame:
 def run_carriage_return_cleanup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Take the carriage returns out of the labels in copies of the tables, and count the changes."""
-    return clean_copies(spark, open_shop(spark, data_dir), output_dir or work_folder(spark, "clean"))
+    """Take the carriage returns out of the labels in copies of the tables, and count changes."""
+    output_dir = output_dir or work_folder(spark, "clean")
+    return clean_copies(spark, open_shop(spark, data_dir), output_dir)

@@ -131,7 +131,7 @@ class Warehouse:
         return list(deliveries)
 
     def outcomes(self) -> DataFrame:
-        """``line_id``, ``target_table`` and ``outcome`` of every record, read from where it went."""
+        """``line_id``, ``target_table`` and ``outcome`` of every record, read from the tables."""
         loaded = [
             self.table(table)
             .read()
@@ -195,7 +195,7 @@ def append_ad_spend(ad_spend: DataFrame, lines: DataFrame, output_dir: str) -> D
 def run_csv_load_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load all six kinds of CSV file under the declared rules, and tell what became of each line."""
+    """Load all six kinds of CSV file under the declared rules, and give each line's outcome."""
     output_dir = output_dir or work_folder(spark, "warehouse")
     warehouse = Warehouse(spark, output_dir)
     warehouse.load(delivered_lines(spark, data_dir, f"{output_dir}/intake"))

@@ -15,7 +15,7 @@ from storefront.sources.store import publish
 def run_sessionize_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write a session table from the events, with a new session after every half hour of silence."""
+    """Write a session table from the events; over half an hour of silence ends a session."""
     output_dir = output_dir or work_folder(spark, "sessions")
     return publish(sessionize(open_shop(spark, data_dir).events), f"{output_dir}/sessions")
 

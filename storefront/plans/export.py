@@ -68,7 +68,8 @@ def export_analyses(shop: Shop, exports: Exports, section: str | None = None) ->
             F.count("*").alias("row_count"),
         )
 
-    return union_all(concurrently(exports.spark, export, SECTIONS[section] if section else ANALYSES))
+    names = SECTIONS[section] if section else ANALYSES
+    return union_all(concurrently(exports.spark, export, names))
 
 
 def run_analysis_export(

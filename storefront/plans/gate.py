@@ -14,7 +14,7 @@ from storefront.operators.constraints import (
 from storefront.operators.skew import union_all
 from storefront.schema import LOAD_ORDER, SHOP_TABLES, Table
 from storefront.session import concurrently, work_folder
-from storefront.sources.shop import Shop, read_table
+from storefront.sources.shop import Shop, open_shop
 from storefront.sources.store import StoredTable
 
 ACCEPTED = "accepted"
@@ -42,13 +42,13 @@ class Gate:
     def shop(self) -> Shop:
         return Shop(lambda table: self.trusted(table).read().drop(*_ORIGIN))
 
-    def publish(self, data_dir: str) -> None:
-        """Check the raw tables as they are, parents first, and replace the outputs.
+    def publish(self, raw: Shop) -> None:
+        """Check Parquet tables as they are, parents first, and replace the outputs.
 
         Of several sound rows with one key, the first in the files is kept.
         """
         for tables in LOAD_ORDER:
-            concurrently(self.spark, lambda table: self._publish_table(data_dir, table), tables)
+            concurrently(self.spark, lambda table: self._publish_table(raw, table), tables)
 
     def summary(self) -> DataFrame:
         """The stored rows per table and outcome."""
@@ -64,9 +64,9 @@ class Gate:
             .agg(F.count("*").alias("row_count"))
         )
 
-    def _publish_table(self, data_dir: str, table: Table) -> None:
+    def _publish_table(self, raw: Shop, table: Table) -> None:
         origin = list(_ORIGIN)
-        checked = read_table(self.spark, data_dir, table).select(
+        checked = raw.read(table).select(
             "*",
             *(F.col(source).alias(name) for name, source in _ORIGIN.items()),
             broken_column_rule(table.fields).alias("outcome"),
@@ -83,5 +83,5 @@ def run_constraint_gate(
 ) -> DataFrame:
     """Split the raw tables into trusted and quarantined rows, and count them by outcome."""
     gate = Gate(spark, output_dir or work_folder(spark, "gate"))
-    gate.publish(data_dir)
+    gate.publish(open_shop(spark, data_dir))
     return gate.summary()

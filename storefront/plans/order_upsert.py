@@ -11,7 +11,7 @@ from storefront.schema import ORDER_REVISIONS, ORDERS
 from storefront.session import work_folder
 from storefront.sources.deliveries import split_deliveries
 from storefront.sources.shop import read_table
-from storefront.sources.store import COMPACT_AFTER_BATCHES, StoredTable
+from storefront.sources.store import StoredTable
 
 
 class OrderBook:
@@ -39,7 +39,7 @@ class OrderBook:
     def apply(self, revisions: DataFrame, name: str) -> None:
         """Update, insert and cancel orders by one batch of revisions."""
         self.versions.append(_latest(clean_labels(revisions, ORDERS)), name)
-        if len(self.versions.batches()) > COMPACT_AFTER_BATCHES:
+        if self.versions.needs_compaction():
             self.compact()
 
     def compact(self) -> None:

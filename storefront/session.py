@@ -20,6 +20,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # These three cut the fixed cost of a query: code is compiled once and reused across queries
     # and micro-batches, and building an expression doesn't record its Python call site.

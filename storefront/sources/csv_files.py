@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storefront.schema import CSV_LINES, SHOP_TABLES
+from storefront.sources.deliveries import INBOX_OPTIONS
 from storefront.sources.folders import Folder
 from storefront.sources.shop import read_table
 from storefront.sources.store import StoredTable
@@ -34,7 +35,7 @@ def take_in_files(spark: SparkSession, input_dir: str, intake_dir: str) -> DataF
         stored.append(_numbered(lines, last_id), f"files-{batch_id}")
 
     (
-        spark.readStream.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz,csv.bz2}")
+        spark.readStream.options(**INBOX_OPTIONS, pathGlobFilter="*.{csv,csv.gz,csv.bz2}")
         .text(input_dir, lineSep="\n")
         .select(
             F.col("_metadata.file_path").alias("file_name"),

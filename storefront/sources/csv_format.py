@@ -56,13 +56,7 @@ def parse_records(lines: DataFrame, table: Table) -> DataFrame:
     """
     fields = table.file_fields
     texts = {field: f"_text_{field.name}" for field in fields}
-    record, cells = F.col("_record"), F.col("_cells")
-    split = F.when(
-        ~record.contains('"'), F.split(record, ",")
-    ).when(
-        record.rlike(rf"\A(?:(?:{_FIELD}),)*+(?:{_FIELD})\z"),
-        F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),")),
-    )
+    cells = F.col("_cells")
     unreadable = reduce(
         or_,
         (
@@ -77,7 +71,7 @@ def parse_records(lines: DataFrame, table: Table) -> DataFrame:
     )
     return (
         lines.withColumn("_record", _without_line_end(F.col("line_text")))
-        .withColumn("_cells", split)
+        .withColumn("_cells", _split(F.col("_record")))
         .withColumns({text: _unquoted(F.get(cells, i)) for i, text in enumerate(texts.values())})
         .withColumns({field.name: _value(F.col(text), field) for field, text in texts.items()})
         .withColumn("outcome", outcome)
@@ -89,6 +83,13 @@ def _without_line_end(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
+def _split(record: Column) -> Column:
+    """The record's cells, still quoted; null if its quoting is broken."""
+    well_quoted = record.rlike(rf"\A(?:(?:{_FIELD}),)*+(?:{_FIELD})\z")
+    cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(~record.contains('"'), F.split(record, ",")).when(well_quoted, cells)
+
+
 def _unquoted(cell: Column) -> Column:
     inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(cell.startswith('"'), inner).otherwise(cell)

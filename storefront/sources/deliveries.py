@@ -16,6 +16,9 @@ Deliveries = dict[str, DataFrame]
 
 REPLAY_DELIVERIES = 3
 
+# By default, a file stream skips files that are dated a week before the newest one it has seen.
+INBOX_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def inbox_deliveries(spark: SparkSession, inbox: str, table: Table) -> Deliveries:
     """Each Parquet file or folder in ``inbox`` as one delivery, in the order of their names."""
@@ -30,24 +33,19 @@ def newest_delivery(spark: SparkSession, inbox: str, table: Table) -> DataFrame
 
 
 def split_deliveries(rows: DataFrame, by: str, count: int = REPLAY_DELIVERIES) -> Deliveries:
-    """Cut all rows into deliveries of about equal size, along rising values of the column ``by``.
+    """Cut all rows into deliveries that cover equal, successive ranges of the column ``by``.
 
-    Rows where it is null come first. A delivery is named after its place and its borders.
+    Rows where it is null come first. A delivery is named after its place and its borders, so the
+    same rows always give the same names.
     """
-    quantiles = F.percentile_approx(by, [index / count for index in range(1, count + 1)], 100)
-    borders = rows.agg(quantiles.cast("array<string>")).first()[0]
-    if borders is None:
-        return {"1": rows}
     value, kind = F.col(by), rows.schema[by].dataType
+    cuts = (F.min(by) + (F.max(by) - F.min(by)) / count * place for place in range(count))
+    borders = rows.agg(*(cut.cast(kind).cast("string") for cut in (*cuts, F.max(by)))).first()
     deliveries = {}
-    for place, (low, high) in enumerate(pairwise([None, *borders[:-1], None]), 1):
-        delivery = rows
-        if low is not None:
-            delivery = delivery.where(value > F.lit(low).cast(kind))
-        if high is not None:
-            delivery = delivery.where(value.isNull() | (value <= F.lit(high).cast(kind)))
-        name = f"{place}-{low or 'start'}-to-{high or 'end'}"
-        deliveries[re.sub(r"[^\w-]", "_", name)] = delivery
+    for place, (low, high) in enumerate(pairwise(borders), 1):
+        up_to = value <= F.lit(high).cast(kind)
+        inside = value.isNull() | up_to if place == 1 else (value > F.lit(low).cast(kind)) & up_to
+        deliveries[re.sub(r"[^\w-]", "_", f"{place:04d}-{low}-to-{high}")] = rows.where(inside)
     return deliveries
 
 

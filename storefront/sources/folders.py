@@ -10,22 +10,30 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def exists(self) -> bool:
+        return self._files.exists(self._root)
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._resolve(name))
 
     def names(self) -> list[str]:
         """The visible files and folders in it, sorted; none if it doesn't exist yet."""
-        if not self._files.exists(self._root):
+        if not self.exists():
             return []
-        found = (status.getPath().getName() for status in self._files.listStatus(self._root))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        # Joined in the JVM, since fetching the entries one by one takes a call for each.
+        entries = self._files.listStatus(self._root)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        found = (path.rpartition("/")[2] for path in listing.split("\0"))
+        return sorted(name for name in found if name and not name.startswith(("_", ".")))
 
     def create(self) -> None:
         self._files.mkdirs(self._root)

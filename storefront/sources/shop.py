@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storefront import schema
 from storefront.schema import Table
+from storefront.sources.store import StoredTable
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -17,8 +18,14 @@ def table_path(data_dir: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read a Parquet file or folder with its declared schema; nothing is inferred."""
-    return spark.read.schema(table.stored_ddl).parquet(table_path(data_dir, table))
+    """Read a table with its declared schema; nothing is inferred.
+
+    It is either a plain Parquet file or folder, or a stored table that one of the jobs wrote.
+    """
+    stored = StoredTable(spark, f"{data_dir}/{table.name}", table.stored_ddl)
+    if stored.exists():
+        return stored.read()
+    return spark.read.schema(stored.schema).parquet(table_path(data_dir, table))
 
 
 @dataclass(frozen=True)
@@ -53,5 +60,5 @@ class Shop:
 
 
 def open_shop(spark: SparkSession, data_dir: str) -> Shop:
-    """The shop whose Parquet tables lie in ``data_dir``."""
+    """The shop whose tables lie in ``data_dir``."""
     return Shop(partial(read_table, spark, data_dir))

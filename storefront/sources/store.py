@@ -66,6 +66,9 @@ class StoredTable:
         self.partition_by = list(partition_by)
         self._markers = Folder(spark, f"{self.path}/_batches")
 
+    def exists(self) -> bool:
+        return self._markers.exists()
+
     def create(self) -> None:
         """Create the empty table, unless it exists."""
         self._markers.create()
@@ -109,6 +112,10 @@ class StoredTable:
         """Put the rows in the place of all batches, or of those from ``since`` on."""
         return self._write(rows, label, since.number if since else 0)
 
+    def needs_compaction(self) -> bool:
+        """Whether so many batches have piled up that they should be replaced by one."""
+        return len(self.batches()) >= COMPACT_AFTER_BATCHES
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced batches and stopped writes, for a retention policy to clear."""
         table = Folder(self.spark, self.path)
@@ -155,7 +162,7 @@ class KeyedTable(StoredTable):
 
     def upsert(self, changes: DataFrame, label: str) -> Batch:
         """Insert or update a row per key, or delete it if its ``deleted`` column is true."""
-        if len(self.batches()) >= COMPACT_AFTER_BATCHES:
+        if self.needs_compaction():
             self.compact()
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))

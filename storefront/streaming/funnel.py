@@ -31,7 +31,9 @@ class HourlyStageCounts(UpsertJob):
 
     def changes(self) -> DataFrame:
         events = events_of(self.arrivals(EVENTS).where(all_present("event_ts")), *STAGES)
-        staged = events.withColumns({"hour_start": hour_start("event_ts"), "stage": F.col("event_type")})
+        staged = events.withColumns(
+            {"hour_start": hour_start("event_ts"), "stage": F.col("event_type")}
+        )
         # Users come from every copy, since a redelivery may name one where the first copy didn't.
         users = staged.select(*self.keys, "user_id")
         new_events = staged.select(*self.keys, "event_id").dropDuplicates()

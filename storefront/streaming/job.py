@@ -5,7 +5,6 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from itertools import zip_longest
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storefront.schema import EVENTS, ORDERS, Table
 from storefront.session import cached, work_folder
-from storefront.sources.deliveries import deliver, split_deliveries
+from storefront.sources.deliveries import INBOX_OPTIONS, deliver, split_deliveries
 from storefront.sources.folders import Folder
 from storefront.sources.shop import read_table
 from storefront.sources.store import KeyedTable
@@ -65,8 +64,8 @@ class StreamJob(ABC):
 
     def arrivals(self, table: Table) -> DataFrame:
         Folder(self.spark, self.inbox_of(table)).create()
-        reader = self.spark.readStream.schema(table.stored_ddl)
-        return reader.parquet(self.inbox_of(table), recursiveFileLookup=True)
+        reader = self.spark.readStream.schema(table.stored_ddl).options(**INBOX_OPTIONS)
+        return reader.parquet(self.inbox_of(table))
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as '1 minute', or else only once."""
@@ -95,10 +94,9 @@ class StreamJob(ABC):
             split_deliveries(read_table(spark, data_dir, table), ARRIVAL_ORDER[table]).items()
             for table in cls.sources
         ]
-        for deliveries in zip_longest(*feeds):
-            for table, delivery in zip(cls.sources, deliveries):
-                if delivery:
-                    deliver(job.inbox_of(table), *delivery)
+        for deliveries in zip(*feeds):
+            for table, (name, rows) in zip(cls.sources, deliveries):
+                deliver(job.inbox_of(table), name, rows)
             job.catch_up()
         return job.result()
 
@@ -110,7 +108,7 @@ class StreamJob(ABC):
 
 
 class UpsertJob(StreamJob):
-    """A job whose result is one keyed table. Unless overridden, its changes are that table's rows."""
+    """A job whose result is one keyed table. By default, its changes are rows of that table."""
 
     name: ClassVar[str]
     schema: ClassVar[str]

@@ -66,7 +66,7 @@ class PurchaseOrderMismatches(UpsertJob):
             purchases.select(F.lit(LONE_PURCHASE), "event_id", "user_id", "event_ts"),
             orders.select(F.lit(LONE_ORDER), "order_id", "user_id", "order_ts"),
         ]
-        return union_all(side.toDF("problem", "record_id", "user_id", "record_ts") for side in sides)
+        return union_all(s.toDF("problem", "record_id", "user_id", "record_ts") for s in sides)
 
 
 def _is_unmatched(record: Column) -> Column:

@@ -44,6 +44,8 @@ class CartReminders(UpsertJob):
         return user_events(self.arrivals(EVENTS)).select("user_id", "event_type", "event_ts")
 
     def write(self, changes: DataFrame, label: str) -> None:
+        if self.hours.needs_compaction():
+            self.hours.replace(merge_cart_hours(self.hours.read()).orderBy("hour"))
         before, now = self._advance_clock(changes, label)
         new_hours = self.hours.read([self.hours.append(cart_hours(changes), label)])
         touched = new_hours.groupBy("user_id").agg(F.min("hour").alias("touched"))

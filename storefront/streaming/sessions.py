@@ -85,10 +85,11 @@ class LiveSessions(UpsertJob):
         if retimed.isEmpty():
             return sessions.withColumn("events", F.col("sightings"))
         first, last = (time_slot(end, SESSION_GAP_SECONDS) for end in self.keys[1:])
+        covered_slots = sessions.withColumn("slot", F.explode(F.sequence(first, last)))
         repeats = (
             retimed.withColumn("event_ts", F.explode("times"))
             .select("user_id", "event_id", session_slot(SESSION_GAP_SECONDS))
-            .join(sessions.withColumn("slot", F.explode(F.sequence(first, last))), ["user_id", "slot"])
+            .join(covered_slots, ["user_id", "slot"])
             .groupBy(*self.keys)
             .agg((F.count("*") - F.count_distinct("event_id")).alias("repeats"))
         )

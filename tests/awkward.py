@@ -37,10 +37,9 @@ def awkward_shop(seed: int) -> dict:
 
     def label(choices) -> str:
         text = pick(choices)
-        corrupted = (
-            f"{text}\r", f" {text} \r\r", f"{text[:2]}\r{text[2:]}", f"{text}\t\r", f" {text}", "\r",
-            "", text.upper(), text.replace("e", "é"), "\U0001f600" * 30, "j" * 31,
-        )
+        with_returns = (f"{text}\r", f" {text} \r\r", f"{text[:2]}\r{text[2:]}", f"{text}\t\r")
+        misspelled = (f" {text}", "\r", "", text.upper(), text.replace("e", "é"))
+        corrupted = (*with_returns, *misspelled, "\U0001f600" * 30, "j" * 31)
         return pick(corrupted) if random.random() < 0.2 else text
 
     def identifier(prefix: str, count: int) -> str:
@@ -142,10 +141,11 @@ def awkward_shop(seed: int) -> dict:
     ]
     revisions = [
         order(identifier("O", 180))
-        | {"revision_id": number, "revised_ts": pick(ANCHORS[:3]), "cancelled": random.random() < 0.3}
+        | {"revision_id": number, "revised_ts": pick(ANCHORS[:3])}
+        | {"cancelled": random.random() < 0.3}
         for number in range(200)
     ]
-    return {
+    tables = {
         schema.USERS: with_copies(users),
         schema.SESSIONS: with_copies(sessions),
         schema.EVENTS: with_copies(events),
@@ -154,3 +154,26 @@ def awkward_shop(seed: int) -> dict:
         schema.AD_SPEND: spend,
         schema.ORDER_REVISIONS: with_copies(revisions),
     }
+    return tables | {schema.CSV_LINES: _as_csv_lines(tables, random)}
+
+
+def _as_csv_lines(tables: dict, random: Random) -> list[dict]:
+    """Some rows of each table as shuffled lines, with mixed quoting, line ends and damage."""
+
+    def cell(value) -> str:
+        text = random.choice(("", "\\N")) if value is None else str(value)
+        needs_quotes = '"' in text or "," in text or random.random() < 0.2
+        return '"' + text.replace('"', '""') + '"' if needs_quotes else text
+
+    lines = [("products", "p1,Toys")]
+    for table in schema.SHOP_TABLES:
+        for row in random.choices(tables[table], k=150):
+            text = ",".join(cell(row.get(field.name, "2021-01-01")) for field in table.file_fields)
+            damaged = (text[: len(text) // 2], f"{text},extra", f'"{text}', "")
+            text = random.choice(damaged) if random.random() < 0.1 else text
+            lines.append((table.name, text + random.choice(("", "\r"))))
+    random.shuffle(lines)
+    return [
+        {"line_id": 7 * number, "line_no": number % 50 + 1, "target_table": name, "line_text": text}
+        for number, (name, text) in enumerate(lines)
+    ]

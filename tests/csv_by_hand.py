@@ -42,7 +42,7 @@ def value(text: str, field: Field):
     raise ValueError(text)
 
 
-def judge(text: str, table: Table) -> tuple[str | None, dict]:
+def check_line(text: str, table: Table) -> tuple[str | None, dict]:
     cells, fields = split(text), table.file_fields
     if cells is None or len(cells) != len(fields):
         return "malformed", {}
@@ -62,7 +62,7 @@ def load_table(lines: list[dict], table: Table, parents: set | None = None):
     outcomes, loaded = {}, {}
     for line in sorted(lines, key=lambda line: line["line_id"]):
         if line["target_table"] == table.name and line["line_no"] != 1:
-            outcome, record = judge(line["line_text"], table)
+            outcome, record = check_line(line["line_text"], table)
             key = record.get(table.key, line["line_id"])
             if not outcome and parents is not None and record[table.parent.key] not in parents:
                 outcome = "orphan"
@@ -78,12 +78,15 @@ def load_warehouse(lines: list[dict]):
     outcomes, tables = {}, {}
     for table in (table for group in LOAD_ORDER for table in group):
         parents = table.parent and {row[table.parent.key] for row in tables[table.parent]}
-        judged, loaded = load_table(records, table, parents)
+        checked, loaded = load_table(records, table, parents)
         if table.generated_key:
             loaded = [{table.key: number} | row for number, row in enumerate(loaded, 1)]
         tables[table] = loaded
-        outcomes |= judged
-    rows = [(x["line_id"], x["target_table"], outcomes.get(x["line_id"], "malformed")) for x in records]
+        outcomes |= checked
+    rows = [
+        (line["line_id"], line["target_table"], outcomes.get(line["line_id"], "malformed"))
+        for line in records
+    ]
     return rows, tables
 
 

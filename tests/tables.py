@@ -52,7 +52,8 @@ def arrow_table(table: Table, rows: list[dict]) -> pa.Table:
             row.get(field.name, f"{number:04d}" if field.name == table.key else filler)
             for number, row in enumerate(rows, 1)
         ]
-        columns[field.name] = pa.array([parse(v) if isinstance(v, str) else v for v in values], kind)
+        parsed = [parse(value) if isinstance(value, str) else value for value in values]
+        columns[field.name] = pa.array(parsed, kind)
     return pa.table(columns)
 
 
@@ -113,7 +114,10 @@ def assert_same_rows(actual, expected) -> None:
         return exact, [value for value in row if isinstance(value, float)]
 
     def loosely(row: tuple) -> tuple:
-        return tuple(pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in row)
+        return tuple(
+            pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
+            for value in row
+        )
 
     actual = actual if isinstance(actual, list) else rows(actual)
     assert sorted(actual, key=order) == [loosely(row) for row in sorted(expected, key=order)]

@@ -5,7 +5,8 @@ from tests.tables import assert_same_rows, at, rows
 
 
 def test_segment_borders(make):
-    orders = make.orders("user_id", *((f"u{n}",) for n in (1, 2, 3, 5, 6) for _ in range(n)), (None,))
+    placed = [(f"u{count}",) for count in (1, 2, 3, 5, 6) for _ in range(count)]
+    orders = make.orders("user_id", *placed, (None,))
     assert rows(buyers.buyer_segments(orders)) == [
         ("6+ orders (VIP)", 1, 20.0, 60.0),
         ("3-5 orders", 2, 40.0, 40.0),

@@ -13,7 +13,11 @@ def test_return_and_cost_labels(make):
         ("credited", "purchase"),
     )
     orders = make.orders(
-        "channel total_amount", ("paid", "109.50"), ("phone", "5"), ("credited", "0.10"), (None, "5")
+        "channel total_amount",
+        ("paid", "109.50"),
+        ("phone", "5"),
+        ("credited", "0.10"),
+        (None, "5"),
     )
     spend = make.ad_spend(
         "channel spend_usd",
@@ -52,7 +56,9 @@ def test_touches_count_at_both_ends_of_the_window(make):
         ("visit", "2024-01-31", "social"),
         ("visit", "2024-01-31 00:00:01", "too_late"),
     )
-    orders = make.orders("order_ts total_amount", ("2024-01-31", "90"), (None, "7"), ("2020-01-01", None))
+    orders = make.orders(
+        "order_ts total_amount", ("2024-01-31", "90"), (None, "7"), ("2020-01-01", None)
+    )
     assert_same_rows(
         attribution.linear_attribution(events, orders),
         [*((name, 1 / 3, 30.0) for name in ("email", "direct", "social")), (None, 2.0, 7.0)],

@@ -52,7 +52,8 @@ def test_the_generated_shop_keeps_every_rule(spark, generated):
 
 def test_the_generated_shop_does_not_depend_on_partitioning(spark, generated, with_settings):
     with_settings({"spark.sql.leafNodeDefaultParallelism": "3"})
-    assert_same_rows(SyntheticShop(600).table(spark, EVENTS), rows(open_shop(spark, generated).events))
+    stored = open_shop(spark, generated).events
+    assert_same_rows(SyntheticShop(600).table(spark, EVENTS), rows(stored))
 
 
 def test_csv_files_give_the_same_headline_as_the_tables(spark, generated, tmp_path, out):

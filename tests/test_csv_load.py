@@ -21,7 +21,7 @@ SOUND = {
     "date": ["2024-02-29", '"0001-01-01"', "1582-10-10", "9999-12-31"],
     "timestamp_ntz": ["2024-02-29 23:59:59", "2021-03-14 00:30:00"],
     "int": ["0", "-2147483648", "000000000000007", '"1"', "-0"],
-    "decimal(10,2)": ["12.345", "-12.345", "99999999.994", "-0.001", "7", "0" * 50 + "1." + "9" * 50],
+    "decimal(10,2)": ["12.345", "-12.345", "99999999.994", "-0.001", "7", f"{1:051}.{'9' * 50}"],
 }
 DOUBTFUL = [
     "", '""', "\\N", '"\\N"', '"', 'a"b', '"a"b', ' "a"', '"a" ', '"""', "a,b", "x" * 21, "x" * 51,
@@ -55,7 +55,7 @@ def test_parsing_random_lines(make, table):
     parsed = parse_records(make.plain(line_text=texts), table).toArrow().to_pylist()
     assert len(parsed) == len(texts)
     for row in parsed:
-        outcome, record = csv_by_hand.judge(row["line_text"], table)
+        outcome, record = csv_by_hand.check_line(row["line_text"], table)
         assert row["outcome"] == outcome, row["line_text"]
         assert {name: row[name] for name in record} == record
 
@@ -72,7 +72,7 @@ def test_warehouse_holds_exactly_the_loaded_records(spark, medium_dir, out):
     assert files_in(out) == written
 
 
-def test_rejections_cascade_and_a_stopped_delivery_is_finished_as_planned(spark, make, out, stop_at):
+def test_rejections_cascade_and_a_stopped_delivery_ends_as_planned(spark, make, out, stop_at):
     first = lines_of(
         make,
         ("order_items", "i1,o1,p,toys,1.00,"),
@@ -112,7 +112,8 @@ def test_events_are_cleaned_and_filed_by_date(spark, small_dir, out):
     expected = [csv_by_hand.cleaned(r, EVENTS) | {"date": r["event_ts"].date()} for r in records]
     events = csv_load.run_csv_load_events(spark, small_dir, out)
     assert_same_rows(events, values(expected))
-    assert all(f"/event_date={day}/" in file for day, file in rows(events, "event_date", F.input_file_name()))
+    filed = rows(events, "event_date", F.input_file_name())
+    assert all(f"/event_date={day}/" in file for day, file in filed)
     assert_same_rows(
         rows(Warehouse(spark, out).quarantine("events").read(), "line_id", "outcome"),
         [item for item in outcomes.items() if item[1] != "loaded"],

@@ -1,31 +1,67 @@
-"""Every query that has an SQL definition returns exactly what the definition says."""
+"""Every query that has an SQL definition returns exactly what the definition says.
+
+A new shop has no rows yet, and every query must cope with that too.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from storefront.definitions import sql_definitions
 from storefront.registry import all_queries
-from tests.tables import assert_same_rows, sql
+from tests.tables import assert_same_rows, rows, sql
 
 DEFINITIONS = sql_definitions()
 QUERIES = all_queries()
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
+ROWS_WITHOUT_DATA = {
+    "analysis_export": 15,
+    "cart_abandonment": 1,
+    "date_range": 1,
+    "executive_kpis": 1,
+    "files_to_dashboard": 1,
+    "one_time_buyer_share": 1,
+    "ordered_funnel": 5,
+    "required_value_check": 31,
+    "revenue_summary": 1,
+    "row_counts": 6,
+}
 
-def assert_matches_definition(spark, name, data_dir):
-    result, expected = QUERIES[name](spark, data_dir), sql(data_dir, DEFINITIONS[name])
-    types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types))
-    expected_rows = expected.fetchall()
-    assert expected_rows
-    assert_same_rows(result, expected_rows)
 
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """Starts the queries of all selected tests side by side, since each one mostly waits."""
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_awkward_rows(spark, name, awkward_dir):
-    assert_matches_definition(spark, name, awkward_dir)
+    def run(name: str, data_dir: str):
+        result = QUERIES[name](spark, data_dir)
+        return result.dtypes, rows(result)
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["name"], item.callspec.params["folder"]) for item in selected]
+    pool = ThreadPoolExecutor(6)
+    started = {
+        (name, folder): pool.submit(run, name, request.getfixturevalue(folder))
+        for name, folder in cases
+    }
+    yield lambda *case: started[case].result()
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_shop_data(spark, name, small_dir):
-    assert_matches_definition(spark, name, small_dir)
+@pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
+def test_the_result_matches_the_definition(request, result_of, name, folder):
+    expected = sql(request.getfixturevalue(folder), DEFINITIONS[name])
+    types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+    columns, found = result_of(name, folder)
+    assert columns == list(zip(expected.columns, types))
+    assert found
+    assert_same_rows(found, expected.fetchall())
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("folder", ["empty_dir"])
+def test_empty_tables_give_only_the_fixed_rows(result_of, name, folder):
+    _, found = result_of(name, folder)
+    assert len(found) == ROWS_WITHOUT_DATA.get(name, 0)

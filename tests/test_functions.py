@@ -35,7 +35,8 @@ def test_zero_and_null_divisors_give_null(make):
 
 def test_only_values_with_a_carriage_return_are_cleaned(make):
     # Deliberately corrupted labels, made up for the test.
-    cases = {" a \r": "a", "a\rb\r\r": "ab", "\r": "", "\ta\t\r ": "\ta\t", " a ": " a ", None: None}
+    cases = {" a \r": "a", "a\rb\r\r": "ab", "\r": "", "\ta\t\r ": "\ta\t"}
+    cases |= {" a ": " a ", None: None}
     frame = make.plain(label=list(cases))
     assert rows(frame.select(clean_label("label"))) == [(value,) for value in cases.values()]
 

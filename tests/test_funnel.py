@@ -72,5 +72,6 @@ def test_subtotals_count_a_user_once(make):
     events = make.events("event_type channel", ("visit", "email"), ("visit", None))
     cube = funnel.funnel_cube(events).where("rolled_up in (5, 7)")
     assert_same_rows(
-        rows(cube, "rolled_up", "channel", "visitors"), [(5, "email", 1), (5, None, 1), (7, None, 1)]
+        rows(cube, "rolled_up", "channel", "visitors"),
+        [(5, "email", 1), (5, None, 1), (7, None, 1)],
     )

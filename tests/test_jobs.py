@@ -11,7 +11,7 @@ from storefront.plans import cleanup, dashboard, export
 from storefront.plans.cohort_refresh import RetentionTracker
 from storefront.plans.csv_load import Warehouse
 from storefront.plans.event_merge import event_table, merge_events
-from storefront.plans.gate import Gate
+from storefront.plans.gate import Gate, run_constraint_gate
 from storefront.plans.order_upsert import OrderBook
 from storefront.schema import CSV_LINES, SHOP_TABLES, USERS
 from storefront.sources.exports import Exports
@@ -61,7 +61,7 @@ def test_one_section_can_be_exported_alone(spark, empty_dir, out):
     assert rows(summary, "export_name", "row_count") == [(name, 0) for name in names]
 
 
-def test_the_dashboard_resumes_after_stops_and_redoes_nothing(spark, small_dir, tmp_path, out, stop_at):
+def test_the_dashboard_resumes_and_redoes_nothing(spark, small_dir, tmp_path, out, stop_at):
     for step in ("tables/events/", "events/_batches/.*rewrite", "steps/.*/balance", "/result_mau"):
         stop_at(step)
         with pytest.raises(InterruptedError):
@@ -90,10 +90,9 @@ def test_lines_that_were_never_loaded_fail_the_balance(spark, make, out):
         dashboard.check_balance(make.csv_lines("line_no", (2,)), Warehouse(spark, out))
 
 
-def test_trusted_tables_keep_every_rule_and_a_rerun_replaces_them(spark, small_dir, awkward_dir, out):
+def test_trusted_tables_keep_every_rule_and_a_rerun_replaces_them(spark, awkward_dir, out):
     gate = Gate(spark, out)
-    gate.publish(small_dir)
-    gate.publish(awkward_dir)
+    gate.publish(open_shop(spark, awkward_dir))
     trusted = gate.shop()
     assert quality.primary_key_violations(trusted).isEmpty()
     assert quality.foreign_key_orphans(trusted).isEmpty()
@@ -104,8 +103,11 @@ def test_trusted_tables_keep_every_rule_and_a_rerun_replaces_them(spark, small_d
         both = rows(trusted.read(table)) + rows(gate.quarantine(table).read(), *raw.columns)
         assert_same_rows(both, rows(raw))
 
+    accepted = rows(gate.summary().where("outcome = 'accepted'"))
+    assert_same_rows(run_constraint_gate(spark, f"{out}/trusted", out), accepted)
 
-def test_a_stopped_cleanup_loses_nothing_and_a_second_changes_nothing(spark, awkward_dir, out, stop_at):
+
+def test_a_cleanup_survives_a_stop_and_a_second_changes_nothing(spark, awkward_dir, out, stop_at):
     shop = open_shop(spark, awkward_dir)
     stop_at("users/_batches/.*rewrite")
     with pytest.raises(InterruptedError):

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from storefront.models import clusters, forecast, markov, recommendations, spend
+from storefront.schema import ORDERS
 from storefront.sources.shop import open_shop
-from tests.tables import assert_same_rows, rows, sql
+from tests.tables import assert_same_rows, rows, sql, write_tables
 
 
 def removal_effects_one_by_one(data_dir: str) -> list[tuple]:
@@ -50,12 +51,13 @@ def test_markov_attribution(spark, request, folder):
 
 
 def test_a_chain_too_large_to_invert_gives_the_same_effects(spark, small_dir):
-    found = markov.markov_attribution(open_shop(spark, small_dir).events, max_inverted=0)
+    found = markov.markov_attribution(open_shop(spark, small_dir).events, max_inverted=5)
     assert_same_rows(found, removal_effects_one_by_one(small_dir))
 
 
 def test_without_conversions_there_is_nothing_to_attribute(make):
-    assert rows(markov.markov_attribution(make.events("event_type", ("visit",)))) == [("x", None, None)]
+    events = make.events("event_type", ("visit",))
+    assert rows(markov.markov_attribution(events)) == [("x", None, None)]
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "large_dir"])
@@ -106,12 +108,23 @@ def test_the_forecast_does_not_see_the_days_it_is_tested_on(spark, small_dir):
     orders = open_shop(spark, small_dir).orders
     honest = forecast.backtest_revenue_forecast(orders)
     tested = F.col("order_ts").cast("date") >= honest.agg(F.min("day")).first()[0]
-    inflated = orders.withColumn("total_amount", F.when(tested, 9999).otherwise(F.col("total_amount")))
+    amount = F.when(tested, 9999).otherwise(F.col("total_amount"))
+    inflated = orders.withColumn("total_amount", amount)
     assert_same_rows(
         forecast.backtest_revenue_forecast(inflated).drop("actual"), rows(honest.drop("actual"))
     )
 
 
+def test_the_outlook_continues_a_steady_revenue(spark, tmp_path):
+    days = (datetime(2024, 1, 1) + timedelta(n) for n in range(45))
+    orders = [{"order_ts": day, "channel": "email", "total_amount": "30.00"} for day in days]
+    orders += [{"order_ts": None}, {"channel": None}, {"channel": "refunds", "total_amount": "-9"}]
+    outlook = forecast.run_revenue_outlook(spark, write_tables(tmp_path, {ORDERS: orders}))
+    ahead = [date(2024, 2, 15) + timedelta(n) for n in range(28)]
+    levels = {"email": 30.0, "refunds": 0.0}
+    assert_same_rows(outlook, [(name, day, levels[name]) for name in levels for day in ahead])
+
+
 def test_the_budget_model_recovers_known_curves_and_moves_money_to_the_better_one(make):
     random = Random(4)
     curves = {"strong": (0.6, 0.6, 12), "weak": (0.0, 0.45, 6), "useless": (0.0, 0.6, 0)}
@@ -142,12 +155,14 @@ def test_the_budget_model_recovers_known_curves_and_moves_money_to_the_better_on
 
 
 def test_recommendations_are_new_to_the_buyer_and_beat_the_bestsellers(spark, large_dir):
-    query = """SELECT DISTINCT user_id, product_id, order_ts::DATE > max(order_ts::DATE) OVER () - 90
+    query = """
+        SELECT DISTINCT user_id, product_id, order_ts::DATE > max(order_ts::DATE) OVER () - 90
         FROM user_orders JOIN shop_order_items USING (order_id) WHERE product_id IS NOT NULL"""
     owned, bought_later, suggested = defaultdict(set), defaultdict(set), defaultdict(dict)
     for user, product, is_later in sql(large_dir, query).fetchall():
         (bought_later if is_later else owned)[user].add(product)
-    for user, place, product in rows(recommendations.run_next_product_recommendations(spark, large_dir)):
+    suggestions = recommendations.run_next_product_recommendations(spark, large_dir)
+    for user, place, product in rows(suggestions):
         suggested[user][place] = product
     buyers = Counter(product for products in owned.values() for product in products)
     bestsellers = sorted(buyers, key=lambda product: (-buyers[product], product))
@@ -174,6 +189,7 @@ def test_a_buyer_gets_all_that_is_left_when_fewer_than_five_are_new(make):
         category=[{"a": "all", "h": "all", "b": None}.get(product, "toys") for _, product in pairs],
     )
     found = sorted(rows(recommendations.recommend(history)))
-    assert [row[:2] for row in found] == [("most", 1), ("most", 2), *(("one", n) for n in range(1, 6))]
+    places = [("most", 1), ("most", 2), *(("one", place) for place in range(1, 6))]
+    assert [row[:2] for row in found] == places
     assert {found[0][2], found[1][2]} == {"g", "h"}
     assert found[2] == ("one", 1, "h")

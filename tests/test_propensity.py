@@ -50,7 +50,8 @@ def area_under_curve(cases: list[tuple]) -> float:
 
 @pytest.mark.parametrize("model", HELD_OUT, ids=lambda model: model.__name__)
 def test_held_out_cases_are_ranked_as_well_as_by_the_simple_rule(spark, large_dir, out, model):
-    scored, expected = rows(model(spark, large_dir, out)), sql(large_dir, HELD_OUT[model]).fetchall()
+    scored = rows(model(spark, large_dir, out))
+    expected = sql(large_dir, HELD_OUT[model]).fetchall()
     assert_same_rows([case[:-1] for case in scored], [case[:-1] for case in expected])
     assert all(0 <= case[-1] <= 1 for case in scored)
     assert area_under_curve(scored) >= area_under_curve(expected) - 0.02
@@ -78,7 +79,7 @@ def test_visits_after_day_27_decide_churn_but_are_no_features(make):
     days = {"stays": "2024-02-05", "too_early": "2024-02-04", "too_late": "2024-03-04"}
     visits = [("visit", user, day) for user, later in days.items() for day in ("2024-01-01", later)]
     cases = propensity.churn_cases(make.events("event_type user_id event_ts", *visits))
-    assert dict(rows(cases, "user_id", "churned")) == {"stays": False, "too_early": True, "too_late": True}
+    assert dict(rows(cases, "user_id", "churned")) == {user: user != "stays" for user in days}
     assert len(set(rows(cases, *propensity.CHURN.features))) == 1
 
 

@@ -69,7 +69,8 @@ def test_with_preceding_equals_the_plain_window(series, keys):
 
 
 def test_with_next_equals_lead(series):
-    expected = series.withColumn("n", F.lead("value").over(Window.partitionBy("key").orderBy("time")))
+    in_order = Window.partitionBy("key").orderBy("time")
+    expected = series.withColumn("n", F.lead("value").over(in_order))
     block = F.floor(F.col("time") / 100)
     assert_same_rows(with_next(series, ["key"], block, ["time"], "value", "n"), rows(expected))
 

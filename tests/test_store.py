@@ -2,12 +2,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from storefront.schema import ORDERS
 from storefront.session import shared_folder
 from storefront.sources import store
 from storefront.sources.deliveries import deliver, inbox_deliveries, split_deliveries
 from storefront.sources.exports import Exports
 from storefront.sources.store import KeyedTable, StoredTable, publish
-from storefront.schema import ORDERS
 from tests.tables import assert_same_rows, files_in, rows
 
 
@@ -70,8 +70,8 @@ def test_a_revision_writes_only_what_differs(spark, make, out):
 
 def test_exports_read_back_exactly(spark, make, out):
     # Awkward text, made up for the test.
-    texts = [None, "", " ", " a ", "a,b", '"', '""', 'x "y"', "é\U0001f600", "\\", '\\"', "a\nb", "a\rb"]
-    texts += ["a\r\nb", "#note", "\\N", "null", "\t", "﻿a"]
+    texts = [None, "", " ", " a ", "a,b", '"', '""', 'x "y"', "é\U0001f600", "\\", '\\"']
+    texts += ["a\nb", "a\rb", "a\r\nb", "#note", "\\N", "null", "\t", "\ufeffa"]
     frame = make.plain(text=texts, number=[None, 1e-7, 12345678.91, *range(len(texts) - 3)])
     exports = Exports(spark, out)
     exports.write("sample", frame)
@@ -94,7 +94,8 @@ def test_deliveries_hold_every_row_once_and_in_order(spark, make, out):
     for _ in range(2):
         for name, delivery in split_deliveries(orders, "order_ts").items():
             deliver(out, name, delivery)
-    parts = [sorted(rows(part, "order_id")) for part in inbox_deliveries(spark, out, ORDERS).values()]
+    arrived = inbox_deliveries(spark, out, ORDERS)
+    parts = [sorted(rows(part, "order_id")) for part in arrived.values()]
     assert len(parts) == 3 and all(parts)
     assert sum(parts, []) == rows(orders, "order_id")
 

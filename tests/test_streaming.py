@@ -37,7 +37,9 @@ def test_ingest_stores_the_earliest_valid_copy_once_despite_a_stop(make, open_jo
     stop_at("quarantine/")
     with pytest.raises(StreamingQueryException):
         feed(job, "1", first)
-    again = make.events(columns, ("a", "u", "third", "2024-01-03"), ("b", "u", "mended", "2024-01-03"))
+    again = make.events(
+        columns, ("a", "u", "third", "2024-01-03"), ("b", "u", "mended", "2024-01-03")
+    )
     feed(job, "2", again)
 
     assert_same_rows(rows(job.result(), "event_id", "channel"), [("a", "first"), ("b", "mended")])
@@ -61,7 +63,7 @@ def test_a_batch_that_was_written_before_the_stop_is_not_counted_twice(make, ope
     assert rows(job.result(), "orders", "revenue", "spend", "roas") == [(2, 20.0, 5.0, 4.0)]
 
 
-def test_reminders_fall_due_with_others_events_and_a_late_purchase_withdraws(make, open_job, stop_at):
+def test_any_event_makes_reminders_due_and_a_late_purchase_withdraws_one(make, open_job, stop_at):
     def event(*values):
         return make.events("user_id event_type event_ts", values)
 
@@ -85,7 +87,8 @@ def test_a_late_event_joins_two_sessions_that_share_a_retimed_event(make, open_j
     job = open_job(LiveSessions)
     twice = [("a", "visit", "2024-01-01 10:00"), ("a", "add_to_cart", "2024-01-01 11:00")]
     feed(job, "1", make.events(columns, *twice))
-    assert_same_rows(rows(job.result(), "events", "outcome"), [(1, "browsed"), (1, "abandoned_cart")])
+    apart = rows(job.result(), "events", "outcome")
+    assert_same_rows(apart, [(1, "browsed"), (1, "abandoned_cart")])
 
     stop_at("sessions/_batches")
     with pytest.raises(StreamingQueryException):
