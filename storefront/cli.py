@@ -1,4 +1,4 @@
-"""The command line: ``python -m storefront list | run | stream | generate``."""
+"""The command line: ``python -m storefront list | run | sql | stream | generate``."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from storefront.plans.export import SECTIONS
 from storefront.registry import all_queries
 from storefront.session import build_session
@@ -59,10 +61,18 @@ def _run(options: argparse.Namespace) -> None:
                 raise UsageError(f"{options.name} takes no --{flag}")
             extras[parameter] = value
 
+    _present(query(build_session(options.master), options.data, **extras), options)
+
+
+def _sql(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
-    result = query(spark, options.data, **extras)
+    open_shop(spark, options.data).create_views()
+    _present(spark.sql(options.statement), options)
+
+
+def _present(result: DataFrame, options: argparse.Namespace) -> None:
     if options.csv:
-        Exports(spark, options.csv).write(options.name, result)
+        Exports(result.sparkSession, options.csv).write(options.name, result)
     else:
         result.show(options.rows, truncate=40)
 
@@ -95,8 +105,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of Parquet tables or of CSV files")
     run.add_argument("--output", help="where a job keeps its tables; reuse it to resume")
     run.add_argument("--section", choices=SECTIONS, help="for analysis_export: only this section")
-    run.add_argument("--csv", help="export the result to this folder instead of showing it")
-    run.add_argument("--rows", type=int, default=40, help="rows to show")
+
+    sql = commands.add_parser("sql", help="run Spark SQL on users, sessions, events, orders, ...")
+    sql.set_defaults(command=_sql)
+    sql.add_argument("statement")
+    sql.add_argument("--data", required=True, help="folder of Parquet tables")
+    sql.add_argument("--name", default="result", help="name of the export")
+
+    for command in (run, sql):
+        command.add_argument("--csv", help="export the result to this folder instead of showing it")
+        command.add_argument("--rows", type=int, default=40, help="rows to show")
 
     stream = commands.add_parser("stream", help="keep a table current from arriving files")
     stream.set_defaults(command=_stream)

@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storefront.functions.calendar import date_of
-from storefront.functions.numbers import dollars, total
+from storefront.functions.numbers import dollars, ratio, total
 from storefront.operators.facts import distinct_orders
 from storefront.operators.skew import all_present
 from storefront.sources.shop import open_shop
 
 HORIZON_DAYS = 28
 HALF_LIFE_DAYS = 14
+# The level stays within this share of the recent mean, so that an old spike can't linger in it.
+RECENT_DAYS = 28
+MAX_DEPARTURE = 0.15
 # Each weekday starts with this many orders, so that a thin history gives a flat week.
 PRIOR_WEEKDAY_ORDERS = 200
 
@@ -38,20 +41,27 @@ def forecast_revenue(daily: DataFrame, today: Column, days: int = HORIZON_DAYS)
         .where(F.col("age") >= 0)
         .withColumn("span", F.max("age").over(Window.partitionBy()) + 1)
     )
-    keep = 0.5 ** (1 / HALF_LIFE_DAYS)
-    # The weights of all days since the shop's first order add up to 1.
-    weight = (1 - keep) * F.pow(keep, "age") / (1 - F.pow(keep, "span"))
     whole_week = F.aggregate("weekday_orders", F.lit(0.0), lambda before, orders: before + orders)
     rhythm = 7 * F.get("weekday_orders", F.weekday("day")) / whole_week
     return (
         history.withColumn("weekday_orders", F.array(*map(_orders_on_weekday, range(7))))
         .groupBy("channel", "today", "weekday_orders")
-        .agg(F.greatest(F.sum(weight * F.col("revenue")), F.lit(0.0)).alias("level"))
+        .agg(_level().alias("level"))
         .withColumn("day", F.explode(F.sequence(F.date_add("today", 1), F.date_add("today", days))))
         .select("channel", "day", (F.col("level") * rhythm).alias("forecast"))
     )
 
 
+def _level() -> Column:
+    """Aggregate: a channel's exponentially smoothed daily revenue, never below 0."""
+    keep, revenue = 0.5 ** (1 / HALF_LIFE_DAYS), F.col("revenue")
+    # The weights of all days since the shop's first order add up to 1.
+    smoothed = F.sum(revenue * (1 - keep) * F.pow(keep, "age") / (1 - F.pow(keep, "span")))
+    recent = ratio(total(F.when(F.col("age") < RECENT_DAYS, revenue)), F.lit(RECENT_DAYS))
+    capped = F.least(smoothed, recent * (1 + MAX_DEPARTURE))
+    return F.greatest(capped, recent * (1 - MAX_DEPARTURE), F.lit(0.0))
+
+
 def _orders_on_weekday(weekday: int) -> Column:
     """The orders of all channels on this weekday, over the history's whole weeks."""
     counted = (F.weekday("day") == weekday) & (F.col("age") < F.floor(F.col("span") / 7) * 7)

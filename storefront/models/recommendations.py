@@ -14,12 +14,7 @@ from storefront.functions.calendar import date_of
 from storefront.functions.numbers import ratio
 from storefront.functions.text import clean_labels
 from storefront.operators.facts import user_orders
-from storefront.operators.skew import (
-    all_present,
-    running_sum,
-    salted_join,
-    with_preceding,
-)
+from storefront.operators.skew import all_present, running_sum, salted_join, with_preceding
 from storefront.schema import ORDER_ITEMS
 from storefront.session import checkpointed
 from storefront.sources.shop import open_shop

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storefront.functions.calendar import date_of
-from storefront.functions.numbers import ratio
+from storefront.functions.numbers import percent, ratio
 from storefront.functions.stages import VISIT
 from storefront.models.forecast import daily_revenue
 from storefront.operators.facts import user_events
@@ -28,6 +28,8 @@ TRAINING_SHARE = 0.8
 STEPS_PER_BUDGET = 20
 MAX_BUDGET_MULTIPLE = 2
 
+_CURVE = ["channel", "carryover", "elasticity"]
+
 
 def daily_spend(ad_spend: DataFrame) -> DataFrame:
     return (
@@ -45,9 +47,14 @@ def daily_visitors(events: DataFrame) -> DataFrame:
     )
 
 
+def _varies(value: Column | str) -> Column:
+    """Aggregate: whether the values differ. A variance can be slightly above 0 when they don't."""
+    return F.min(value) < F.max(value)
+
+
 def spend_response_fit(ad_spend: DataFrame, events: DataFrame) -> DataFrame:
     """The least-squares line of daily visitors on daily spend, for channels whose spend varies."""
-    slope = ratio("covariance", "spend_variance")
+    slope = F.coalesce(ratio("covariance", "spend_variance"), F.lit(0.0))
     return (
         daily_spend(ad_spend)
         .join(daily_visitors(events), ["channel", "day"], "left")
@@ -55,12 +62,12 @@ def spend_response_fit(ad_spend: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy("channel")
         .agg(
             F.count("*").alias("days"),
-            (F.min("spend") < F.max("spend")).alias("varies"),
+            _varies("spend").alias("varies"),
             F.avg("spend").alias("mean_spend"),
             F.avg("visitors").alias("mean_visitors"),
             F.var_pop("spend").alias("spend_variance"),
             F.var_pop("visitors").alias("visitor_variance"),
-            F.covar_pop("spend", "visitors").alias("covariance"),
+            F.when(_varies("visitors"), F.covar_pop("spend", "visitors")).alias("covariance"),
         )
         .where("varies")
         .select(
@@ -103,49 +110,48 @@ def response_curves(days: DataFrame) -> DataFrame:
     candidate curves are fitted side by side on the earlier days. ``holdout_error_pct`` is the
     winner's mean absolute error on the later days, as a percentage of their visitors.
     """
-    curve = ["channel", "carryover", "elasticity"]
     candidates = _with_exposures(days)
-    exposure, demand, visitors = F.col("exposure"), F.col("demand"), F.col("visitors")
+    fits = _least_squares(candidates.where("is_training"))
+    best = first_per_key(fits, ["channel"], [F.desc("explained"), "carryover", "elasticity"])
 
-    def net_of_demand(a: Column, b: Column) -> Column:
-        explained = ratio(F.covar_pop(a, demand) * F.covar_pop(b, demand), F.var_pop(demand))
-        return F.covar_pop(a, b) - F.coalesce(explained, F.lit(0))
+    def held_out(value: Column) -> Column:
+        return F.sum(F.when(~F.col("is_training"), value))
 
-    effect = F.greatest(
-        ratio(net_of_demand(exposure, visitors), net_of_demand(exposure, exposure)), F.lit(0.0)
-    )
-    tide = ratio(
-        F.covar_pop(visitors, demand) - effect * F.covar_pop(exposure, demand), F.var_pop(demand)
+    visitors = F.col("visitors")
+    miss = F.abs(F.expr("base + effect * exposure + tide * demand") - visitors)
+    return (
+        candidates.join(best, _CURVE)
+        .groupBy(*_CURVE, "effect")
+        .agg(percent(held_out(miss), held_out(visitors)).alias("holdout_error_pct"))
     )
-    tide = F.coalesce(tide, F.lit(0))
-    fits = (
-        candidates.where("is_training")
-        .groupBy(*curve)
+
+
+def _least_squares(candidates: DataFrame) -> DataFrame:
+    """Per curve, the regression of visitors on exposure and demand, with no negative ``effect``."""
+    demand_variance = F.when(_varies("demand"), F.var_pop("demand"))
+
+    def slope_on_demand(name: str) -> Column:
+        return F.coalesce(ratio(F.covar_pop(name, "demand"), demand_variance), F.lit(0.0))
+
+    def covariance_net_of_demand(name: str) -> Column:
+        through_demand = slope_on_demand(name) * F.covar_pop("exposure", "demand")
+        return F.covar_pop("exposure", name) - through_demand
+
+    with_visitors, with_itself = map(covariance_net_of_demand, ("visitors", "exposure"))
+    effect = F.greatest(ratio(with_visitors, with_itself), F.lit(0.0))
+    tide = slope_on_demand("visitors") - effect * slope_on_demand("exposure")
+    return (
+        candidates.groupBy(*_CURVE)
         .agg(
             effect.alias("effect"),
             tide.alias("tide"),
-            (F.avg(visitors) - effect * F.avg(exposure) - tide * F.avg(demand)).alias("base"),
-            (effect * net_of_demand(exposure, visitors)).alias("explained"),
+            (F.avg("visitors") - effect * F.avg("exposure") - tide * F.avg("demand")).alias("base"),
+            (effect * with_visitors).alias("explained"),
             F.count_if(F.col("spend") > 0).alias("spend_days"),
-            (F.min("spend") < F.max("spend")).alias("varies"),
+            _varies("spend").alias("varies"),
         )
         .where(F.col("varies") & (F.col("spend_days") >= MIN_SPEND_DAYS))
     )
-    best = first_per_key(fits, ["channel"], [F.desc("explained"), "carryover", "elasticity"])
-
-    def held_out(value: Column) -> Column:
-        return F.sum(F.when(~F.col("is_training"), value))
-
-    predicted = F.col("base") + F.col("effect") * exposure + F.col("tide") * demand
-    return (
-        candidates.join(best, curve)
-        .groupBy(*curve, "effect")
-        .agg(
-            (100 * ratio(held_out(F.abs(predicted - visitors)), held_out(visitors))).alias(
-                "holdout_error_pct"
-            )
-        )
-    )
 
 
 def _with_exposures(days: DataFrame) -> DataFrame:

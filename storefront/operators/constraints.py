@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefront.operators.skew import all_present, first_per_key, salted_join
+from storefront.operators.skew import all_present, first_per_key, lookup_join
 from storefront.schema import Field, Table
 
 MALFORMED = "malformed"
@@ -37,12 +37,20 @@ def broken_column_rule(fields: Sequence[Field]) -> Column:
 def flag_orphans(
     checked: DataFrame, table: Table, parents: DataFrame, spread_by: Sequence[str]
 ) -> DataFrame:
-    """Reject the rows whose foreign key isn't in ``parents``, which holds each key once."""
+    """Reject the rows whose foreign key isn't in ``parents``.
+
+    Only the distinct keys are compared with the parents; the rows then look up the unknown ones.
+    """
     key = table.parent.key
-    known = parents.select(key, F.lit(True).alias("_known"))
+    unknown = (
+        checked.select(key)
+        .distinct()
+        .join(parents, key, "left_anti")
+        .withColumn("_orphan", F.lit(ORPHAN))
+    )
     return (
-        salted_join(checked, known, [key], spread_by, "left")
-        .withColumn("outcome", F.coalesce("outcome", F.when(F.col("_known").isNull(), ORPHAN)))
+        lookup_join(checked, unknown, [key], spread_by)
+        .withColumn("outcome", F.coalesce("outcome", "_orphan"))
         .select(*checked.columns)
     )
 

@@ -16,11 +16,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storefront.functions.calendar import time_slot
+from storefront.functions.numbers import total
+from storefront.session import checkpointed
 
 MAX_HOT_KEYS = 10_000
 MIN_SLICE_ROWS = 1_000
 BLOCK_SECONDS = 900
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_ROW = 64
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -71,6 +76,22 @@ def salted_join(
     return sliced.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """A left join to a lookup that is usually small, such as a list of exceptions.
+
+    The lookup is computed now and measured. Within ``MAX_BROADCAST_BYTES`` it is broadcast, and
+    the facts aren't shuffled at all; beyond that, this is a `salted_join`.
+    """
+    lookup = checkpointed(lookup)
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in lookup.columns))
+    size = lookup.agg(total(F.octet_length(text) + _BYTES_PER_ROW)).first()[0]
+    if size <= MAX_BROADCAST_BYTES:
+        return facts.join(F.broadcast(lookup), list(keys), "left")
+    return salted_join(facts, lookup, keys, spread_by, "left")
+
+
 def all_present(*names: str) -> Column:
     """True where none of the columns is null, in a form that reaches the Parquet scan."""
     return reduce(and_, (F.col(name).isNotNull() for name in names))

@@ -7,20 +7,19 @@ The reports compare text exactly, so 'Email' and 'email' are two channels. Many
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storefront.functions.numbers import total
 from storefront.functions.text import clean_labels
 from storefront.operators.channels import channel_performance
-from storefront.operators.skew import all_present, salted_join, union_all
+from storefront.operators.skew import all_present, lookup_join, union_all
 from storefront.schema import AD_SPEND, EVENTS, ORDERS, SHOP_TABLES, Table
 from storefront.session import checkpointed
 from storefront.sources.shop import Shop, open_shop
 
 GROUPING_COLUMNS = ("event_type", "channel", "device_type", "category")
-MAX_BROADCAST_BYTES = 8 * 2**20
 
 _IGNORING_CASE_AND_ACCENTS = "UNICODE_CI_AI"
 
@@ -50,15 +49,10 @@ def spelling_variants(shop: Shop, tables: Sequence[Table]) -> DataFrame:
     )
 
 
-def with_unified_spellings(
-    shop: Shop,
-    tables: Sequence[Table] = SHOP_TABLES,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> Shop:
+def with_unified_spellings(shop: Shop, tables: Sequence[Table] = SHOP_TABLES) -> Shop:
     """The shop with each label cleaned and spelled as is commonest across the given tables."""
     variants = spelling_variants(shop, tables)
     fixes = checkpointed(variants.where(F.col("spelling") != F.col("canonical")))
-    size = fixes.agg(total(F.octet_length("spelling") + F.octet_length("canonical"))).first()[0]
 
     def read(table: Table) -> DataFrame:
         rows = clean_labels(shop.read(table), table)
@@ -66,14 +60,14 @@ def with_unified_spellings(
             lookup = fixes.where(F.col("column_name") == name).select(
                 F.col("spelling").alias(name), "canonical"
             )
-            if size <= max_broadcast_bytes:
-                joined = rows.join(F.broadcast(lookup), name, "left")
-            else:
-                joined = salted_join(rows, lookup, [name], [table.key], "left", shop.read(table))
-            rows = joined.withColumn(name, F.coalesce("canonical", name)).select(*rows.columns)
+            rows = (
+                lookup_join(rows, lookup, [name], [table.key])
+                .withColumn(name, F.coalesce("canonical", name))
+                .select(*rows.columns)
+            )
         return rows
 
-    return Shop(read)
+    return Shop(cache(read))
 
 
 def run_label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

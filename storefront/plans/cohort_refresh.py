@@ -9,9 +9,9 @@ from storefront.functions.calendar import weeks_since, year_month
 from storefront.operators.cohorts import TRACKED_WEEKS, active_weeks, cohort_size
 from storefront.operators.facts import visit_calendars
 from storefront.operators.skew import union_all
+from storefront.schema import EVENTS
 from storefront.session import work_folder
-from storefront.sources.deliveries import Deliveries, split_deliveries
-from storefront.sources.shop import open_shop
+from storefront.sources.deliveries import Deliveries, table_deliveries
 from storefront.sources.store import Batch, KeyedTable, StoredTable
 
 
@@ -88,5 +88,5 @@ def run_cohort_incremental_refresh(
 ) -> DataFrame:
     """Update weekly retention after each delivery, moving users whose first visit came late."""
     tracker = RetentionTracker(spark, output_dir or work_folder(spark, "retention"))
-    tracker.refresh(split_deliveries(open_shop(spark, data_dir).events, "received_ts"))
+    tracker.refresh(table_deliveries(spark, data_dir, EVENTS))
     return tracker.retention.read()

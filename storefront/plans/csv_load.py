@@ -40,7 +40,10 @@ _NUMBERING_BLOCK_BITS = 16
 
 
 def line_deliveries(lines: DataFrame, output_dir: str) -> Deliveries:
-    """The deliveries fixed by earlier runs, and a new one for any lines beyond them."""
+    """The deliveries fixed by earlier runs, and a new one for any lines beyond them.
+
+    ``lines`` may leave out finished deliveries, but must still hold a stopped one.
+    """
     journal = Journal(lines.sparkSession, f"{output_dir}/deliveries")
     last_ids = sorted(map(int, journal.steps()))
     newest = lines.agg(F.max("line_id")).first()[0]

@@ -9,8 +9,7 @@ from storefront.operators.constraints import keys_in_range
 from storefront.operators.facts import earliest_copies, events_of
 from storefront.schema import EVENTS
 from storefront.session import work_folder
-from storefront.sources.deliveries import Deliveries, split_deliveries
-from storefront.sources.shop import open_shop
+from storefront.sources.deliveries import Deliveries, table_deliveries
 from storefront.sources.store import StoredTable
 
 
@@ -40,5 +39,5 @@ def run_events_incremental_merge(
 ) -> DataFrame:
     """Build the event table delivery by delivery, filing late rows under their own date."""
     table = event_table(spark, output_dir or work_folder(spark, "event-merge"))
-    merge_events(split_deliveries(open_shop(spark, data_dir).events, "received_ts"), table)
+    merge_events(table_deliveries(spark, data_dir, EVENTS), table)
     return table.read()

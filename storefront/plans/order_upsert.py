@@ -9,7 +9,7 @@ from storefront.functions.text import clean_labels
 from storefront.operators.skew import first_per_key
 from storefront.schema import ORDER_REVISIONS, ORDERS
 from storefront.session import work_folder
-from storefront.sources.deliveries import split_deliveries
+from storefront.sources.deliveries import table_deliveries
 from storefront.sources.shop import read_table
 from storefront.sources.store import StoredTable
 
@@ -67,8 +67,7 @@ def run_orders_upsert(
     """Bring the orders up to date with their revisions, one batch after another."""
     book = OrderBook(spark, output_dir or work_folder(spark, "order-book"))
     book.open_with(read_table(spark, data_dir, ORDERS))
-    revisions = read_table(spark, data_dir, ORDER_REVISIONS)
-    for name, batch in split_deliveries(revisions, "revision_id", count=2).items():
+    for name, batch in table_deliveries(spark, data_dir, ORDER_REVISIONS).items():
         book.apply(batch, name)
     book.compact()
     return book.orders()

@@ -9,17 +9,30 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.schema import Table
+from storefront.schema import EVENTS, ORDER_REVISIONS, ORDERS, Table
 from storefront.sources.folders import Folder
+from storefront.sources.shop import read_table
 
 Deliveries = dict[str, DataFrame]
 
 REPLAY_DELIVERIES = 3
+ARRIVAL_ORDER = {EVENTS: "received_ts", ORDERS: "order_ts", ORDER_REVISIONS: "revision_id"}
 
 # By default, a file stream skips files that are dated a week before the newest one it has seen.
 INBOX_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 
+def table_deliveries(spark: SparkSession, data_dir: str, table: Table) -> Deliveries:
+    """The deliveries in ``data_dir/inbox/<table name>``, or else a replay of the stored table."""
+    arrived = inbox_deliveries(spark, f"{data_dir}/inbox/{table.name}", table)
+    return arrived or replay(spark, data_dir, table)
+
+
+def replay(spark: SparkSession, data_dir: str, table: Table) -> Deliveries:
+    """A stored table as deliveries in the order in which its rows arrived."""
+    return split_deliveries(read_table(spark, data_dir, table), ARRIVAL_ORDER[table])
+
+
 def inbox_deliveries(spark: SparkSession, inbox: str, table: Table) -> Deliveries:
     """Each Parquet file or folder in ``inbox`` as one delivery, in the order of their names."""
     reader = spark.read.schema(table.stored_ddl)

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from storefront import schema
+from storefront.functions.text import clean_labels
 from storefront.schema import Table
 from storefront.sources.store import StoredTable
 
@@ -58,6 +59,11 @@ class Shop:
     def ad_spend(self) -> DataFrame:
         return self.read(schema.AD_SPEND)
 
+    def create_views(self) -> None:
+        """Offer the tables to Spark SQL as ``users``, ``events`` and so on, with clean labels."""
+        for table in schema.SHOP_TABLES:
+            clean_labels(self.read(table), table).createOrReplaceTempView(table.name)
+
 
 def open_shop(spark: SparkSession, data_dir: str) -> Shop:
     """The shop whose tables lie in ``data_dir``."""

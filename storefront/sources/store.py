@@ -192,7 +192,9 @@ class KeyedTable(StoredTable):
         return rows.where(~F.col(DELETED)).drop(DELETED, "batch")
 
     def compact(self) -> None:
-        self.replace(self.current().withColumn(DELETED, F.lit(False)))
+        """Merge all batches into one, in key order so that filters on the first key can skip."""
+        rows = self.current().withColumn(DELETED, F.lit(False))
+        self.replace(rows.sortWithinPartitions(*self.keys))
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storefront.schema import EVENTS, ORDERS, Table
-from storefront.session import cached, work_folder
-from storefront.sources.deliveries import INBOX_OPTIONS, deliver, split_deliveries
+from storefront.schema import EVENTS, Table
+from storefront.session import cached, is_single_machine, work_folder
+from storefront.sources.deliveries import INBOX_OPTIONS, deliver, replay
 from storefront.sources.folders import Folder
 from storefront.sources.shop import read_table
 from storefront.sources.store import KeyedTable
@@ -27,9 +27,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# The order in which a backfill delivers the rows of each table.
-ARRIVAL_ORDER = {EVENTS: "received_ts", ORDERS: "order_ts"}
-
 
 class StreamJob(ABC):
     """A stream over the files in ``inbox/<table name>``, with its results in ``output_dir``.
@@ -70,7 +67,12 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as '1 minute', or else only once."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _unless_set(self.spark, STATE_SETTINGS):
+        settings = dict(STATE_SETTINGS)
+        if is_single_machine(self.spark):
+            # Each partition is a state store of its own, and Spark never merges them.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        with _unless_set(self.spark, settings):
             return (
                 self.changes()
                 .writeStream.outputMode("update")
@@ -90,10 +92,7 @@ class StreamJob(ABC):
         output_dir = output_dir or work_folder(spark, "stream")
         lookups = (read_table(spark, data_dir, table) for table in cls.lookups)
         job = cls(spark, f"{output_dir}/inbox", output_dir, *lookups)
-        feeds = [
-            split_deliveries(read_table(spark, data_dir, table), ARRIVAL_ORDER[table]).items()
-            for table in cls.sources
-        ]
+        feeds = [replay(spark, data_dir, table).items() for table in cls.sources]
         for deliveries in zip(*feeds):
             for table, (name, rows) in zip(cls.sources, deliveries):
                 deliver(job.inbox_of(table), name, rows)
@@ -126,7 +125,11 @@ class UpsertJob(StreamJob):
 
 
 def time_literal(rows: DataFrame, aggregate: Column) -> Column:
-    """Work out one time now. As a constant in a filter, it lets a scan skip older files."""
+    """Work out one time now, for use as a constant.
+
+    A scan skips older row groups by comparing a date column with it. Spark can't do that for
+    zone-less times, which is why the stored tables carry a date beside them.
+    """
     return F.lit(rows.agg(aggregate.cast("string")).first()[0]).cast("timestamp_ntz")
 
 

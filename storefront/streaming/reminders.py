@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.functions.calendar import HOUR, hour_start, seconds
+from storefront.functions.calendar import HOUR, date_of, hour_start, seconds
 from storefront.operators.facts import user_events
 from storefront.operators.journeys import (
     REMINDER_HOURS,
@@ -17,7 +17,10 @@ from storefront.schema import EVENTS
 from storefront.sources.store import StoredTable
 from storefront.streaming.job import UpsertJob, time_literal
 
-_CART_HOURS = ("hour", "first_cart", "last_cart", "first_purchase", "last_purchase")
+_CART_HOURS = (
+    "user_id string, hour timestamp_ntz, first_cart timestamp_ntz, last_cart timestamp_ntz, "
+    "first_purchase timestamp_ntz, last_purchase timestamp_ntz, day date"
+)
 
 
 class CartReminders(UpsertJob):
@@ -29,13 +32,14 @@ class CartReminders(UpsertJob):
     """
 
     name = "reminders"
-    schema = "user_id string, cart_ts timestamp_ntz, delay_hours int, due_ts timestamp_ntz"
-    keys = ("user_id", "cart_ts", "delay_hours")
+    schema = (
+        "user_id string, cart_ts timestamp_ntz, delay_hours int, due_ts timestamp_ntz, day date"
+    )
+    keys = ("day", "user_id", "cart_ts", "delay_hours")
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str) -> None:
         super().__init__(spark, inbox, output_dir)
-        times = ", ".join(f"{name} timestamp_ntz" for name in _CART_HOURS)
-        self.hours = StoredTable(spark, f"{output_dir}/cart_hours", f"user_id string, {times}")
+        self.hours = StoredTable(spark, f"{output_dir}/cart_hours", _CART_HOURS)
         self.clock = StoredTable(
             spark, f"{output_dir}/clock", "before timestamp_ntz, now timestamp_ntz"
         )
@@ -45,9 +49,9 @@ class CartReminders(UpsertJob):
 
     def write(self, changes: DataFrame, label: str) -> None:
         if self.hours.needs_compaction():
-            self.hours.replace(merge_cart_hours(self.hours.read()).orderBy("hour"))
+            self.hours.replace(_dated(merge_cart_hours(self.hours.read()), "hour").orderBy("hour"))
         before, now = self._advance_clock(changes, label)
-        new_hours = self.hours.read([self.hours.append(cart_hours(changes), label)])
+        new_hours = self.hours.read([self.hours.append(_dated(cart_hours(changes), "hour"), label)])
         touched = new_hours.groupBy("user_id").agg(F.min("hour").alias("touched"))
         earliest = time_literal(new_hours, F.min("hour"))
 
@@ -56,13 +60,17 @@ class CartReminders(UpsertJob):
 
         def unsettled(rows: DataFrame, moment: str) -> DataFrame:
             return (
-                rows.where(F.col(moment) >= since(earliest))
+                rows.where(F.col("day") >= date_of(since(earliest)))
                 .join(touched, "user_id", "left")
                 .where(F.col(moment) >= since(F.col("touched")))
             )
 
         fresh = due_reminders(merge_cart_hours(unsettled(self.hours.read(), "hour")), now)
-        self.table.revise(unsettled(self.table.current(), "cart_ts"), fresh, label)
+        stale = unsettled(self.table.current(), "cart_ts")
+        self.table.revise(stale, _dated(fresh, "cart_ts"), label)
+
+    def result(self) -> DataFrame:
+        return self.table.current().drop("day")
 
     def _advance_clock(self, events: DataFrame, label: str) -> tuple[Column, Column]:
         """The latest event time before this batch, and with it."""
@@ -76,6 +84,10 @@ class CartReminders(UpsertJob):
         return time_literal(times, F.max("before")), time_literal(times, F.max("now"))
 
 
+def _dated(rows: DataFrame, moment: str) -> DataFrame:
+    return rows.withColumn("day", date_of(moment))
+
+
 def run_stream_cart_reminders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

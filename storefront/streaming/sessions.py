@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storefront.functions.calendar import seconds, time_slot
+from storefront.functions.calendar import date_of, seconds, time_slot
 from storefront.functions.stages import ADD_TO_CART, PURCHASE, stage_number
 from storefront.operators.facts import user_events
 from storefront.operators.sessions import SESSION_GAP_SECONDS, session_slot
@@ -32,10 +32,10 @@ class LiveSessions(UpsertJob):
     name = "sessions"
     schema = (
         "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, events bigint, "
-        "outcome string, sightings bigint, progress int"
+        "outcome string, sightings bigint, progress int, end_date date"
     )
-    # With the end in the key, the search for sessions that may go on skips older files.
-    keys = ("user_id", "session_start", "session_end")
+    # With the end date in the key, the search for sessions that may go on skips older ones.
+    keys = ("end_date", "user_id", "session_start")
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str) -> None:
         super().__init__(spark, inbox, output_dir)
@@ -67,14 +67,14 @@ class LiveSessions(UpsertJob):
             self.table.revise(stale, sessions.withColumn("outcome", outcome), label)
 
     def result(self) -> DataFrame:
-        return self.table.current().drop("sightings", "progress")
+        return self.table.current().drop("sightings", "progress", "end_date")
 
     def _sessions_near(self, stretches: DataFrame) -> DataFrame:
         """The stored sessions that reach to within the gap of their user's earliest new event."""
         reach = F.min("session_start") - seconds(SESSION_GAP_SECONDS)
         return (
             self.table.current()
-            .where(F.col("session_end") >= time_literal(stretches, reach))
+            .where(F.col("end_date") >= date_of(time_literal(stretches, reach)))
             .join(stretches.groupBy("user_id").agg(reach.alias("reach")), "user_id")
             .where(F.col("session_end") >= F.col("reach"))
         )
@@ -84,7 +84,8 @@ class LiveSessions(UpsertJob):
         retimed = self.retimed.current()
         if retimed.isEmpty():
             return sessions.withColumn("events", F.col("sightings"))
-        first, last = (time_slot(end, SESSION_GAP_SECONDS) for end in self.keys[1:])
+        first = time_slot("session_start", SESSION_GAP_SECONDS)
+        last = time_slot("session_end", SESSION_GAP_SECONDS)
         covered_slots = sessions.withColumn("slot", F.explode(F.sequence(first, last)))
         repeats = (
             retimed.withColumn("event_ts", F.explode("times"))
@@ -127,6 +128,7 @@ def _merge(stretches: DataFrame) -> DataFrame:
             F.sum("sightings").alias("sightings"),
             F.max("progress").alias("progress"),
         )
+        .withColumn("end_date", date_of("session_end"))
     )
 
 

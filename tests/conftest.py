@@ -25,6 +25,7 @@ def spark():
             "spark.driver.extraJavaOptions": QUICK_STARTING_JVM,
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # A zone whose clocks skip an hour at midnight, since no result may depend on the zone.
             "spark.sql.session.timeZone": "America/Havana",

@@ -42,6 +42,12 @@ def test_a_report_can_be_saved_as_one_csv_file(generated, out):
     assert [line.split(",")[0] for line in file.read_text().splitlines()][:2] == ["stage", "visit"]
 
 
+def test_own_sql_sees_clean_labels(spark, awkward_dir, out):
+    query = "select count_if(contains(channel, chr(13))) dirty, count(*) > 0 filled from events"
+    main(["sql", query, "--data", awkward_dir, "--csv", out])
+    assert rows(Exports(spark, out).read("result")) == [("0", "true")]
+
+
 def test_the_generated_shop_keeps_every_rule(spark, generated):
     shop = open_shop(spark, generated)
     assert quality.primary_key_violations(shop).isEmpty()

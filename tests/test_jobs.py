@@ -10,10 +10,11 @@ from storefront.operators import quality
 from storefront.plans import cleanup, dashboard, export
 from storefront.plans.cohort_refresh import RetentionTracker
 from storefront.plans.csv_load import Warehouse
-from storefront.plans.event_merge import event_table, merge_events
+from storefront.plans.event_merge import event_table, merge_events, run_events_incremental_merge
 from storefront.plans.gate import Gate, run_constraint_gate
 from storefront.plans.order_upsert import OrderBook
 from storefront.schema import CSV_LINES, SHOP_TABLES, USERS
+from storefront.sources.deliveries import deliver
 from storefront.sources.exports import Exports
 from storefront.sources.shop import open_shop
 from tests import csv_by_hand
@@ -141,6 +142,13 @@ def test_late_events_are_filed_under_their_own_date_once(spark, make, out, stop_
     assert [batch.label for batch in table.batches()] == ["monday", "tuesday", "resent"]
 
 
+def test_deliveries_are_taken_from_an_inbox_as_they_come(spark, make, tmp_path, out):
+    for name, ids in (("day-1", "ab"), ("day-2", "bc")):
+        deliver(f"{tmp_path}/inbox/events", name, make.events("event_id", *zip(ids)))
+        merged = run_events_incremental_merge(spark, str(tmp_path), out)
+    assert_same_rows(rows(merged, "event_id"), list(zip("abc")))
+
+
 def test_an_older_revision_neither_overwrites_nor_revives(spark, make, out):
     columns = "revision_id order_id revised_ts cancelled channel"
     newer = make.order_revisions(

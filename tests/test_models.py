@@ -115,6 +115,13 @@ def test_the_forecast_does_not_see_the_days_it_is_tested_on(spark, small_dir):
     )
 
 
+def test_an_old_spike_does_not_linger_in_the_forecast(make):
+    days = [datetime(2024, 1, 1) + timedelta(n) for n in range(60)]
+    orders = make.orders("order_ts total_amount", (days[3], "99999999"), *((d, "10") for d in days))
+    forecasts = rows(forecast.backtest_revenue_forecast(orders), "forecast")
+    assert all(10 <= amount <= 12 for (amount,) in forecasts)
+
+
 def test_the_outlook_continues_a_steady_revenue(spark, tmp_path):
     days = (datetime(2024, 1, 1) + timedelta(n) for n in range(45))
     orders = [{"order_ts": day, "channel": "email", "total_amount": "30.00"} for day in days]
@@ -125,6 +132,14 @@ def test_the_outlook_continues_a_steady_revenue(spark, tmp_path):
     assert_same_rows(outlook, [(name, day, levels[name]) for name in levels for day in ahead])
 
 
+def test_constant_visitors_give_a_flat_line_without_a_fit(make):
+    days = [datetime(2024, 1, 1) + timedelta(n) for n in range(197)]
+    bookings = make.ad_spend("spend_date spend_usd", *((d.date(), f"{d.day}.10") for d in days))
+    visits = (("visit", day, str(user)) for day in days for user in range(7))
+    fit = spend.spend_response_fit(bookings, make.events("event_type event_ts user_id", *visits))
+    assert rows(fit) == [("x", 197, 0.0, 7.0, None)]
+
+
 def test_the_budget_model_recovers_known_curves_and_moves_money_to_the_better_one(make):
     random = Random(4)
     curves = {"strong": (0.6, 0.6, 12), "weak": (0.0, 0.45, 6), "useless": (0.0, 0.6, 0)}

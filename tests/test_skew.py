@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from storefront.operators import skew
 from storefront.operators.skew import (
     running_max,
     running_min,
@@ -53,6 +54,15 @@ def test_salted_join_spreads_hot_and_null_keys(facts, lookup, as_if_large):
     assert max(sizes) < 12_000
 
 
+@pytest.mark.parametrize("limit", [100, 1000])
+def test_a_lookup_is_broadcast_only_within_the_limit(facts, lookup, limit, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
+    joined = skew.lookup_join(facts, lookup, ["key"], ["id"])
+    joined.explain()
+    assert ("_salt" in capsys.readouterr().out) == (limit == 100)
+    assert_same_rows(joined, rows(facts.join(lookup, "key", "left")))
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_with_preceding_equals_the_plain_window(series, keys):
     value = F.col("value")

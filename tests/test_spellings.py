@@ -2,7 +2,7 @@
 
 import pytest
 
-from storefront.operators import spellings
+from storefront.operators import skew, spellings
 from storefront.operators.channels import channel_performance
 from storefront.schema import AD_SPEND, EVENTS, ORDERS
 from storefront.sources.shop import Shop
@@ -20,8 +20,9 @@ def test_case_and_accents_do_not_matter_but_spaces_and_punctuation_do(make):
     assert dict(rows(found.where("column_name = 'channel'"), "spelling", "canonical")) == expected
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [0, spellings.MAX_BROADCAST_BYTES])
-def test_one_spelling_holds_across_tables(make, max_broadcast_bytes):
+@pytest.mark.parametrize("max_broadcast_bytes", [0, skew.MAX_BROADCAST_BYTES])
+def test_one_spelling_holds_across_tables(make, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
     tables = {
         EVENTS: make.events(
             "user_id event_type channel",
@@ -33,7 +34,7 @@ def test_one_spelling_holds_across_tables(make, max_broadcast_bytes):
         ORDERS: make.orders("channel total_amount", ("EMAIL", "80")),
         AD_SPEND: make.ad_spend("channel spend_usd", ("Email", "10")),
     }
-    shop = spellings.with_unified_spellings(Shop(tables.get), list(tables), max_broadcast_bytes)
+    shop = spellings.with_unified_spellings(Shop(tables.get), list(tables))
     report = channel_performance(shop.events, shop.orders, shop.ad_spend)
     assert_same_rows(
         rows(report, "channel", "visitors", "revenue", "ad_spend"),

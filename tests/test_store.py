@@ -59,6 +59,14 @@ def test_upserts_and_deletes_outlast_compaction(spark, make, out, monkeypatch):
     assert len(table.batches()) <= 2
 
 
+def test_a_filter_on_a_key_reaches_the_files(spark, make, out, capsys):
+    table = KeyedTable(spark, out, "day date, n int", ["day"])
+    for number in (1, 2):
+        table.upsert(make.plain(day=["2024-01-01"], n=[number]), str(number))
+    table.current().where("day >= date '2024-02-01'").explain("formatted")
+    assert "GreaterThanOrEqual(day,2024-02-01)" in capsys.readouterr().out
+
+
 def test_a_revision_writes_only_what_differs(spark, make, out):
     table = KeyedTable(spark, out, "key string, n bigint", ["key"])
     table.upsert(make.plain(key=["same", "changed", "gone"], n=[None, 1, 1]), "1")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from storefront.schema import EVENTS, ORDERS
+from storefront.sources import store
 from storefront.sources.deliveries import deliver
 from storefront.streaming.funnel import UserFunnelState, run_stream_hourly_stage_counts
 from storefront.streaming.ingest import EventIngest
@@ -15,10 +16,16 @@ from tests.tables import assert_close_counts, assert_same_rows, at, rows, sql
 
 
 @pytest.fixture
-def open_job(spark, tmp_path, out):
+def open_job(spark, tmp_path, out, monkeypatch):
+    """Opens a job that compacts its tables all the time, so that the tests cover that as well."""
+    monkeypatch.setattr(store, "COMPACT_AFTER_BATCHES", 1)
     return lambda job, *lookups: job(spark, str(tmp_path / "inbox"), out, *lookups)
 
 
+def all_writes(job):
+    return job.table.read([batch for batch in job.table.history() if batch.is_append])
+
+
 def feed(job, name, rows, table=EVENTS):
     deliver(job.inbox_of(table), name, rows)
     job.catch_up()
@@ -79,7 +86,7 @@ def test_any_event_makes_reminders_due_and_a_late_purchase_withdraws_one(make, o
 
     feed(job, "3", event("u", "purchase", "2024-01-04 10:30"))
     assert_same_rows(rows(job.result(), "delay_hours"), [(1,), (24,)])
-    assert job.table.read().where("not deleted").count() == 3
+    assert all_writes(job).where("not deleted").count() == 3
 
 
 def test_a_late_event_joins_two_sessions_that_share_a_retimed_event(make, open_job, stop_at):
@@ -123,7 +130,7 @@ def test_a_running_stream_writes_only_the_users_that_changed(spark, make, open_j
     assert_same_rows(
         rows(job.result(), "user_id", "furthest_stage"), [("a", "purchase"), ("b", "visit")]
     )
-    assert job.table.read().count() == 3
+    assert all_writes(job).count() == 3
     assert spark.conf.getAll == settings
 
 
