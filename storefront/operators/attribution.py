@@ -60,7 +60,7 @@ def _sales(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _sweep(visits: DataFrame, marks: DataFrame, read_at: Column, **measures: Running) -> DataFrame:
     """Walk along each user's touches and marks, and return the measures so far at some rows."""
     timeline = union_all([visits.withColumn("kind", F.lit(_TOUCH)), marks])
-    block, order = time_block("moment"), ["moment", "kind"]
+    block, order = time_block("moment"), ["moment", "kind", "channel", "order_id"]
     return with_preceding(timeline, ["user_id"], block, order, measures, only=read_at)
 
 

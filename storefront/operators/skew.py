@@ -145,6 +145,7 @@ def with_preceding(
     and every block then adds what came before it. A task so sees one block of a key, or one row
     per block, but never the whole key.
 
+    ``order`` must leave no ties, so that a task that is run again picks the same last rows.
     With ``only``, just the rows that meet it are returned, and the others are let go early.
     """
     wanted = F.lit(True) if only is None else only

@@ -5,79 +5,101 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.functions.calendar import seconds, time_slot
+from storefront.functions.calendar import date_of, seconds, time_slot
 from storefront.functions.stages import PURCHASE
 from storefront.operators.facts import user_events
 from storefront.operators.skew import all_present, union_all
 from storefront.schema import EVENTS, ORDERS
-from storefront.sources.store import DELETED
-from storefront.streaming.job import UpsertJob
+from storefront.sources.store import StoredTable
+from storefront.streaming.job import UpsertJob, time_literal
 
 TOLERANCE_SECONDS = 300
 
 LONE_PURCHASE = "purchase_without_order"
 LONE_ORDER = "order_without_purchase"
 
+_COVER = (
+    "user_id string, resolves string, slot bigint, since timestamp_ntz, until timestamp_ntz, "
+    "day date"
+)
+
 
 class PurchaseOrderMismatches(UpsertJob):
     """Purchases and orders with no counterpart of the same user within the tolerance.
 
-    Time is cut into slots as long as the tolerance, and the state is kept per user and slot: the
-    slot's own records, and the nearest times on either side of it. Records in one slot always
-    match, so no pairs are formed, and a late record withdraws the mismatches that it resolves.
+    Records are never paired. A user's orders within one slot as long as the tolerance *cover* one
+    unbroken stretch of time, in which any purchase is matched, and vice versa. Only these
+    stretches are stored. A late record withdraws the mismatches that it covers.
     """
 
     sources = (EVENTS, ORDERS)
     name = "mismatches"
-    schema = (
-        "user_id string, slot bigint, "
-        "records array<struct<problem: string, record_id: string, record_ts: timestamp_ntz>>"
-    )
-    keys = ("user_id", "slot")
+    schema = "problem string, record_id string, user_id string, record_ts timestamp_ntz, day date"
+    keys = ("day", "problem", "record_id", "user_id", "record_ts")
+
+    def __init__(self, spark: SparkSession, inbox: str, output_dir: str) -> None:
+        super().__init__(spark, inbox, output_dir)
+        self.cover = StoredTable(spark, f"{output_dir}/cover", _COVER)
 
     def changes(self) -> DataFrame:
-        shift, moment = F.col("shift"), F.col("record_ts")
-        evidence = []
-        for side, problem in (("purchase", LONE_PURCHASE), ("order", LONE_ORDER)):
-            on_side = F.col("problem") == problem
-            evidence.append(F.max(F.when(on_side & (shift >= 0), moment)).alias(f"{side}_up_to"))
-            evidence.append(F.min(F.when(on_side & (shift < 0), moment)).alias(f"{side}_after"))
-
-        own_record = F.when(shift == 0, F.struct("problem", "record_id", "record_ts"))
+        """Both streams as one. ``problem`` is what a record is called if it stays alone."""
+        purchases = user_events(self.arrivals(EVENTS), PURCHASE)
+        orders = self.arrivals(ORDERS).where(all_present("user_id", "order_ts"))
         return (
-            self._records()
-            .withColumn("shift", F.explode(F.lit([-1, 0, 1])))
-            .groupBy("user_id", (time_slot(moment, TOLERANCE_SECONDS) + shift).alias("slot"))
-            .agg(F.collect_set(own_record).alias("own"), *evidence)
-            .where(F.size("own") > 0)
-            .select(*self.keys, F.filter("own", _is_unmatched).alias("records"))
-            .withColumn(DELETED, F.size("records") == 0)
+            purchases.select(F.lit(LONE_PURCHASE), "event_id", "user_id", "event_ts")
+            .union(orders.select(F.lit(LONE_ORDER), "order_id", "user_id", "order_ts"))
+            .toDF("problem", "record_id", "user_id", "record_ts")
+            .withColumn("day", date_of("record_ts"))
         )
 
+    def write(self, changes: DataFrame, label: str) -> None:
+        if self.cover.needs_compaction():
+            self.cover.replace(self.cover.read().orderBy("until"))
+        self.cover.append(_cover_of(changes), label)
+
+        reach = time_literal(changes, F.min("record_ts") - seconds(TOLERANCE_SECONDS))
+        recent = F.col("day") >= date_of(reach)
+        stale = self.table.current().where(recent)
+        candidates = union_all([stale, changes]).distinct()
+        self.table.revise(stale, _uncovered(candidates, self.cover.read().where(recent)), label)
+
     def result(self) -> DataFrame:
-        records = self.table.current().select("user_id", F.inline("records"))
-        return records.select("problem", "record_id", "user_id", "record_ts")
+        return self.table.current().drop("day")
 
-    def _records(self) -> DataFrame:
-        """Both streams as one. ``problem`` is what a record is called if it stays alone."""
-        purchases = user_events(self.arrivals(EVENTS), PURCHASE)
-        orders = self.arrivals(ORDERS).where(all_present("user_id", "order_ts"))
-        sides = [
-            purchases.select(F.lit(LONE_PURCHASE), "event_id", "user_id", "event_ts"),
-            orders.select(F.lit(LONE_ORDER), "order_id", "user_id", "order_ts"),
-        ]
-        return union_all(s.toDF("problem", "record_id", "user_id", "record_ts") for s in sides)
-
-
-def _is_unmatched(record: Column) -> Column:
-    def near(side: str) -> Column:
-        moment, tolerance = record["record_ts"], seconds(TOLERANCE_SECONDS)
-        return (F.col(f"{side}_up_to") >= moment - tolerance) | (
-            F.col(f"{side}_after") <= moment + tolerance
+
+def _slot() -> Column:
+    return time_slot("record_ts", TOLERANCE_SECONDS)
+
+
+def _cover_of(records: DataFrame) -> DataFrame:
+    """Per user, side and slot, the stretch of time in which the other side's records match."""
+    other_side = F.when(F.col("problem") == LONE_ORDER, LONE_PURCHASE).otherwise(LONE_ORDER)
+    return (
+        records.groupBy("user_id", other_side.alias("resolves"), _slot().alias("slot"))
+        .agg(
+            (F.min("record_ts") - seconds(TOLERANCE_SECONDS)).alias("since"),
+            (F.max("record_ts") + seconds(TOLERANCE_SECONDS)).alias("until"),
         )
+        .withColumn("day", date_of("until"))
+    )
 
-    matched = F.when(record["problem"] == LONE_PURCHASE, near("order")).otherwise(near("purchase"))
-    return ~matched.eqNullSafe(True)
+
+def _uncovered(records: DataFrame, cover: DataFrame) -> DataFrame:
+    """The records in no stretch. A stretch reaches only into the slots beside its own."""
+    reaching = cover.select(
+        F.col("user_id").alias("covered_user"),
+        F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot"),
+        "resolves",
+        "since",
+        "until",
+    )
+    covered = [
+        F.col("user_id") == F.col("covered_user"),
+        F.col("problem") == F.col("resolves"),
+        _slot() == F.col("slot"),
+        F.col("record_ts").between(F.col("since"), F.col("until")),
+    ]
+    return records.join(reaching, covered, "left_anti")
 
 
 def run_stream_purchase_order_mismatches(

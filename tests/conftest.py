@@ -8,7 +8,7 @@ import pytest
 from storefront.session import build_session
 from storefront.sources.folders import Folder
 from tests.awkward import awkward_shop
-from tests.tables import Frames, write_tables
+from tests.tables import AS_IF_LARGE, Frames, write_tables
 
 QUICK_STARTING_JVM = (
     "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
@@ -91,13 +91,7 @@ def with_settings(spark):
 
 @pytest.fixture
 def as_if_large(with_settings):
-    """Plan as for big tables: nothing is small enough to broadcast or to merge into one task."""
-    with_settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    with_settings(AS_IF_LARGE)
 
 
 @pytest.fixture

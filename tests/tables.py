@@ -18,6 +18,12 @@ from storefront.sources.shop import table_path
 
 ALL_TABLES = (*schema.SHOP_TABLES, schema.ORDER_REVISIONS, schema.CSV_LINES)
 
+# Plan as for big tables: nothing is small enough to broadcast or to merge into one task.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _TYPES = {
     "string": (pa.string(), str),
     "int": (pa.int32(), int),

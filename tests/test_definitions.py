@@ -9,7 +9,7 @@ import pytest
 
 from storefront.definitions import sql_definitions
 from storefront.registry import all_queries
-from tests.tables import assert_same_rows, rows, sql
+from tests.tables import AS_IF_LARGE, assert_same_rows, rows, sql
 
 DEFINITIONS = sql_definitions()
 QUERIES = all_queries()
@@ -32,17 +32,25 @@ ROWS_WITHOUT_DATA = {
 
 @pytest.fixture(scope="module")
 def result_of(request, spark):
-    """Starts the queries of all selected tests side by side, since each one mostly waits."""
+    """Starts the queries of all selected tests side by side, since each one mostly waits.
 
-    def run(name: str, data_dir: str):
-        result = QUERIES[name](spark, data_dir)
+    The awkward rows are planned as if they were many, so that they are split among tasks.
+    """
+    sessions = {folder: spark.newSession() for folder in ("awkward_dir", "small_dir", "empty_dir")}
+    for folder, session in sessions.items():
+        session.conf.set("spark.sql.shuffle.partitions", "3" if folder == "awkward_dir" else "1")
+    for key, value in AS_IF_LARGE.items():
+        sessions["awkward_dir"].conf.set(key, value)
+
+    def run(name: str, folder: str, data_dir: str):
+        result = QUERIES[name](sessions[folder], data_dir)
         return result.dtypes, rows(result)
 
     selected = (item for item in request.session.items if item.module is request.module)
     cases = [(item.callspec.params["name"], item.callspec.params["folder"]) for item in selected]
     pool = ThreadPoolExecutor(6)
     started = {
-        (name, folder): pool.submit(run, name, request.getfixturevalue(folder))
+        (name, folder): pool.submit(run, name, folder, request.getfixturevalue(folder))
         for name, folder in cases
     }
     yield lambda *case: started[case].result()
