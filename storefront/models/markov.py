@@ -22,8 +22,8 @@ from storefront.operators.skew import all_present, salted_join, time_block, unio
 from storefront.session import checkpointed
 from storefront.sources.shop import open_shop
 
-# No matrix of more than this many channels is ever collected or inverted.
-MAX_INVERTED_CHANNELS = 256
+# No matrix of more than this many channels is ever collected.
+MAX_DENSE_CHANNELS = 256
 TOLERANCE = 1e-15
 
 # The columns of a sparse matrix.
@@ -51,7 +51,7 @@ def journey_steps(events: DataFrame) -> DataFrame:
     )
 
 
-def markov_attribution(events: DataFrame, max_inverted: int = MAX_INVERTED_CHANNELS) -> DataFrame:
+def markov_attribution(events: DataFrame, max_dense: int = MAX_DENSE_CHANNELS) -> DataFrame:
     """Each channel's removal effect, and the conversions shared out in proportion to it."""
     chain = checkpointed(
         journey_steps(events)
@@ -63,10 +63,10 @@ def markov_attribution(events: DataFrame, max_inverted: int = MAX_INVERTED_CHANN
         F.max("visits").alias("visits"), total(F.when(converted, F.col("chance"))).alias("convert")
     )
     moves = chain.where(all_present("next")).select(*_ENTRY)
-    if channels.count() <= max_inverted:
-        prospects = _prospects(_inverted(moves, channels), channels)
+    if channels.count() <= max_dense:
+        prospects = _prospects(_expected_visits(moves, channels), channels)
     else:
-        busiest = channels.orderBy(F.desc("visits"), "channel").limit(max_inverted)
+        busiest = channels.orderBy(F.desc("visits"), "channel").limit(max_dense)
         prospects = _prospects_through_hubs(moves, channels, checkpointed(busiest))
 
     conversions = chain.agg(total(F.when(converted, F.col("count")))).scalar()
@@ -93,13 +93,17 @@ def _prospects(expected: DataFrame, channels: DataFrame) -> DataFrame:
     )
 
 
-def _inverted(moves: DataFrame, channels: DataFrame) -> DataFrame:
-    """``N`` for the moves among a checked, small number of channels."""
+def _expected_visits(moves: DataFrame, channels: DataFrame) -> DataFrame:
+    """``N`` for the moves among a checked, small number of channels: the sum of their powers.
+
+    It isn't taken as an inverse, since numpy's can deadlock in a process that has started a JVM.
+    """
     names = pd.Index([row.channel for row in channels.collect()], dtype=object)
     entries = moves.toArrow().to_pandas()
-    matrix = np.eye(len(names))
-    matrix[names.get_indexer(entries.channel), names.get_indexer(entries.next)] -= entries.chance
-    expected = np.linalg.inv(matrix)
+    expected, power = np.eye(len(names)), np.zeros((len(names), len(names)))
+    power[names.get_indexer(entries.channel), names.get_indexer(entries.next)] = entries.chance
+    while (power > TOLERANCE).any():
+        expected, power = expected + expected @ power, power @ power
     rows, columns = np.nonzero(expected > 0)
     ends = [pa.array(names[indices], pa.string()) for indices in (rows, columns)]
     return moves.sparkSession.createDataFrame(pa.table([*ends, expected[rows, columns]], _ENTRY))
@@ -121,7 +125,7 @@ def _prospects_through_hubs(moves: DataFrame, channels: DataFrame, hubs: DataFra
         detours = checkpointed(_added(union_all([detours, _products(detours, power)])))
         power = checkpointed(_added(_products(power, power)))
     onward = checkpointed(_added(_products(detours, at_hub(moves, "next"))))
-    among_hubs = _inverted(at_hub(onward, "channel"), hubs)
+    among_hubs = _expected_visits(at_hub(onward, "channel"), hubs)
 
     before_hubs = checkpointed(_prospects(detours, channels))
     converts_later = _prospects(onward, _prospects(among_hubs, before_hubs)).drop("returns")

@@ -22,8 +22,8 @@ from storefront.functions.calendar import date_of
 from storefront.functions.stages import ADD_TO_CART, PRODUCT_VIEW, PURCHASE, is_type
 from storefront.operators.cohorts import active_weeks
 from storefront.operators.facts import user_events, user_orders, visit_calendars
-from storefront.operators.skew import all_present, first_per_key, salted_join
-from storefront.session import cached, checkpointed, work_folder
+from storefront.operators.skew import all_present, first_per_key, salted_join, union_all
+from storefront.session import checkpointed, work_folder
 from storefront.sources.shop import open_shop
 
 HOLDOUT_DAYS = 90
@@ -51,15 +51,15 @@ class Propensity:
         """
         tallies = cases.groupBy(*self.features, F.col(self.label).cast("bigint").alias("label"))
         priors = cases.sparkSession.range(0, 2, 1, 1).toDF("label").withColumn("count", F.lit(1))
-        with cached(tallies.count().unionByName(priors, allowMissingColumns=True)) as training:
-            weight = training.agg(F.sum("count")).first()[0]
-            hasher = FeatureHasher(
-                inputCols=list(self.features), outputCol="features", numFeatures=HASHED_FEATURES
-            )
-            regression = LogisticRegression(
-                weightCol="count", regParam=PRIOR_PRECISION / weight, standardization=False
-            )
-            return Pipeline(stages=[hasher, regression]).fit(training)
+        training = checkpointed(union_all([tallies.count(), priors]))
+        weight = training.agg(F.sum("count")).first()[0]
+        hasher = FeatureHasher(
+            inputCols=list(self.features), outputCol="features", numFeatures=HASHED_FEATURES
+        )
+        regression = LogisticRegression(
+            weightCol="count", regParam=PRIOR_PRECISION / weight, standardization=False
+        )
+        return Pipeline(stages=[hasher, regression]).fit(training)
 
     def score(self, cases: DataFrame, model_path: str) -> DataFrame:
         """The cases with the saved model's ``score`` in the place of their features."""

@@ -16,7 +16,7 @@ from storefront.sources.shop import open_shop
 
 # The candidate curves: the share of a day's effect that lasts into the next, and the exponent
 # by which returns diminish.
-CARRYOVERS = (0.0, 0.2, 0.4, 0.6, 0.8)
+CARRYOVERS = (0.0, 0.15, 0.3, 0.45, 0.6, 0.75)
 ELASTICITIES = (0.3, 0.45, 0.6, 0.75, 0.9)
 MEMORY_DAYS = 21
 

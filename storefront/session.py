@@ -20,7 +20,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # These three cut the fixed cost of a query: code is compiled once and reused across queries
     # and micro-batches, and building an expression doesn't record its Python call site.
@@ -56,9 +55,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="storefront-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="storefront-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -78,9 +76,15 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, and cut its lineage there."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute a frame once into a table in the shared folder, and cut its lineage there.
+
+    ``DataFrame.checkpoint`` would keep the plan's size estimate, which a loop of joins multiplies
+    until planning stalls. A table has its true size, and is read column by column.
+    """
+    spark = frame.sparkSession
+    path = work_folder(spark, "checkpoint")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def concurrently(

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.functions.calendar import hour_start
+from storefront.functions.calendar import date_of, hour_start
 from storefront.functions.stages import STAGES, is_type, stage_name, stage_number
 from storefront.operators.facts import events_of, user_events
 from storefront.operators.sketches import user_sketch
 from storefront.operators.skew import all_present, union_all
 from storefront.schema import EVENTS
-from storefront.streaming.job import UpsertJob
+from storefront.streaming.job import UpsertJob, first_seen, time_literal
 
 FIRST_REACHED = (
     "first_visit_ts",
@@ -23,28 +23,38 @@ FIRST_REACHED = (
 
 
 class HourlyStageCounts(UpsertJob):
-    """Exact events and estimated users per clock hour and funnel stage."""
+    """Exact events and estimated users per clock hour and funnel stage.
+
+    A batch adds its new events to the stored counts, and its users to the stored sketches.
+    """
 
     name = "hourly_stage_counts"
-    schema = "hour_start timestamp_ntz, stage string, events bigint, approx_users bigint"
-    keys = ("hour_start", "stage")
+    schema = (
+        "hour_start timestamp_ntz, stage string, events bigint, approx_users bigint, "
+        "sketch binary, day date"
+    )
+    keys = ("day", "hour_start", "stage")
+    internal = ("sketch", "day")
 
     def changes(self) -> DataFrame:
         events = events_of(self.arrivals(EVENTS).where(all_present("event_ts")), *STAGES)
-        staged = events.withColumns(
-            {"hour_start": hour_start("event_ts"), "stage": F.col("event_type")}
-        )
+        cell = [hour_start("event_ts").alias("hour_start"), F.col("event_type").alias("stage")]
+        new_events = first_seen(events.select(*cell, "event_id"))
         # Users come from every copy, since a redelivery may name one where the first copy didn't.
-        users = staged.select(*self.keys, "user_id")
-        new_events = staged.select(*self.keys, "event_id").dropDuplicates()
-        return (
-            union_all([new_events, users])
-            .groupBy(*self.keys)
-            .agg(
-                F.count("event_id").alias("events"),
-                F.hll_sketch_estimate(user_sketch()).alias("approx_users"),
-            )
+        return union_all([new_events, events.select(*cell, "user_id")])
+
+    def write(self, changes: DataFrame, label: str) -> None:
+        added = changes.groupBy(date_of("hour_start").alias("day"), "hour_start", "stage").agg(
+            F.count("event_id").alias("events"), user_sketch().alias("sketch")
+        )
+        first_day = date_of(time_literal(changes, F.min("hour_start")))
+        totals = self.merged_with_stored(
+            added,
+            F.sum("events").alias("events"),
+            F.hll_union_agg("sketch").alias("sketch"),
+            among=F.col("day") >= first_day,
         )
+        self.table.upsert(totals.withColumn("approx_users", F.hll_sketch_estimate("sketch")), label)
 
 
 class UserFunnelState(UpsertJob):

@@ -11,7 +11,7 @@ from storefront.operators.skew import salted_join, union_all
 from storefront.schema import EVENTS, USERS
 from storefront.sources.deliveries import newest_delivery
 from storefront.sources.store import StoredTable
-from storefront.streaming.job import StreamJob
+from storefront.streaming.job import StreamJob, first_seen
 
 
 class EventIngest(StreamJob):
@@ -33,7 +33,7 @@ class EventIngest(StreamJob):
 
     def changes(self) -> DataFrame:
         checked = self._checked(events_of(self.arrivals(EVENTS)))
-        new_ids = checked.where(F.col("outcome").isNull()).select("event_id").dropDuplicates()
+        new_ids = first_seen(checked.where(F.col("outcome").isNull()).select("event_id"))
         return union_all(
             [checked.withColumn("is_row", F.lit(True)), new_ids.withColumn("is_row", F.lit(False))]
         )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from storefront.operators.skew import union_all
 from storefront.schema import EVENTS, Table
 from storefront.session import cached, is_single_machine, work_folder
 from storefront.sources.deliveries import INBOX_OPTIONS, deliver, replay
@@ -112,6 +113,8 @@ class UpsertJob(StreamJob):
     name: ClassVar[str]
     schema: ClassVar[str]
     keys: ClassVar[tuple[str, ...]]
+    # Columns that are stored for the job's own use and left out of the result.
+    internal: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str) -> None:
         super().__init__(spark, inbox, output_dir)
@@ -121,7 +124,41 @@ class UpsertJob(StreamJob):
         self.table.upsert(changes, label)
 
     def result(self) -> DataFrame:
-        return self.table.current()
+        return self.table.current().drop(*self.internal)
+
+    def merged_with_stored(
+        self, added: DataFrame, *merges: Column, among: Column | None = None
+    ) -> DataFrame:
+        """For the keys of ``added``, the aggregates over their added and their stored row.
+
+        ``among`` may narrow down the stored rows to look at.
+        """
+        stored = self.table.current() if among is None else self.table.current().where(among)
+        return (
+            union_all([stored, added.withColumn("is_added", F.lit(True))])
+            .groupBy(*self.keys)
+            .agg(*merges, F.bool_or("is_added").alias("is_added"))
+            .where("is_added")
+        )
+
+
+def with_batch_time(stream: DataFrame) -> DataFrame:
+    """Add ``batch``: the current time, which is fixed per batch, also when it is run again."""
+    return stream.withColumn("batch", F.current_timestamp())
+
+
+def first_seen(stream: DataFrame) -> DataFrame:
+    """The distinct rows that no earlier batch had.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them first.
+    """
+    return (
+        with_batch_time(stream)
+        .groupBy(*stream.columns)
+        .agg((F.min("batch") == F.max("batch")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 def time_literal(rows: DataFrame, aggregate: Column) -> Column:

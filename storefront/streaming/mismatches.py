@@ -36,6 +36,7 @@ class PurchaseOrderMismatches(UpsertJob):
     name = "mismatches"
     schema = "problem string, record_id string, user_id string, record_ts timestamp_ntz, day date"
     keys = ("day", "problem", "record_id", "user_id", "record_ts")
+    internal = ("day",)
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str) -> None:
         super().__init__(spark, inbox, output_dir)
@@ -63,9 +64,6 @@ class PurchaseOrderMismatches(UpsertJob):
         candidates = union_all([stale, changes]).distinct()
         self.table.revise(stale, _uncovered(candidates, self.cover.read().where(recent)), label)
 
-    def result(self) -> DataFrame:
-        return self.table.current().drop("day")
-
 
 def _slot() -> Column:
     return time_slot("record_ts", TOLERANCE_SECONDS)

@@ -36,6 +36,7 @@ class CartReminders(UpsertJob):
         "user_id string, cart_ts timestamp_ntz, delay_hours int, due_ts timestamp_ntz, day date"
     )
     keys = ("day", "user_id", "cart_ts", "delay_hours")
+    internal = ("day",)
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str) -> None:
         super().__init__(spark, inbox, output_dir)
@@ -69,9 +70,6 @@ class CartReminders(UpsertJob):
         stale = unsettled(self.table.current(), "cart_ts")
         self.table.revise(stale, _dated(fresh, "cart_ts"), label)
 
-    def result(self) -> DataFrame:
-        return self.table.current().drop("day")
-
     def _advance_clock(self, events: DataFrame, label: str) -> tuple[Column, Column]:
         """The latest event time before this batch, and with it."""
         if not self.clock.has(label):

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from storefront.functions.calendar import date_of
 from storefront.functions.numbers import dollars, total
+from storefront.functions.text import clean_labels
 from storefront.operators.channels import return_on_spend
-from storefront.operators.facts import distinct_orders
 from storefront.operators.skew import all_present
 from storefront.schema import AD_SPEND, ORDERS
-from storefront.streaming.job import UpsertJob
+from storefront.streaming.job import UpsertJob, first_seen
 
 
 class DailyChannelRoas(UpsertJob):
@@ -21,9 +21,11 @@ class DailyChannelRoas(UpsertJob):
     lookups = (AD_SPEND,)
     name = "daily_channel_roas"
     schema = (
-        "order_date date, channel string, orders bigint, revenue double, spend double, roas double"
+        "order_date date, channel string, orders bigint, revenue double, spend double, "
+        "roas double, earned decimal(30,2)"
     )
     keys = ("order_date", "channel")
+    internal = ("earned",)
 
     def __init__(
         self, spark: SparkSession, inbox: str, output_dir: str, ad_spend: DataFrame
@@ -33,18 +35,22 @@ class DailyChannelRoas(UpsertJob):
 
     def changes(self) -> DataFrame:
         orders = self.arrivals(ORDERS).where(all_present("order_ts", "channel"))
-        return (
-            distinct_orders(orders, "order_ts", "channel", "total_amount")
+        return first_seen(orders.select("order_id", "order_ts", "channel", "total_amount"))
+
+    def write(self, changes: DataFrame, label: str) -> None:
+        added = (
+            clean_labels(changes, ORDERS)
             .groupBy(date_of("order_ts").alias("order_date"), "channel")
             .agg(F.count("*").alias("orders"), total("total_amount").alias("earned"))
         )
-
-    def write(self, changes: DataFrame, label: str) -> None:
+        totals = self.merged_with_stored(
+            added, F.sum("orders").alias("orders"), F.sum("earned").alias("earned")
+        )
         daily_spend = self.ad_spend.groupBy(F.col("spend_date").alias("order_date"), "channel").agg(
             F.sum("spend_usd").alias("spent")
         )
         revenue, spend = F.col("earned"), F.coalesce("spent", F.lit(0))
-        days = changes.join(daily_spend, list(self.keys), "left").withColumns(
+        days = totals.join(daily_spend, list(self.keys), "left").withColumns(
             {
                 "revenue": dollars(revenue),
                 "spend": dollars(spend),

@@ -13,7 +13,7 @@ from storefront.operators.skew import union_all
 from storefront.schema import EVENTS
 from storefront.session import cached
 from storefront.sources.store import KeyedTable
-from storefront.streaming.job import UpsertJob, time_literal
+from storefront.streaming.job import UpsertJob, time_literal, with_batch_time
 
 # How a session ended, by its progress: neither of the two steps, a cart, or a purchase.
 OUTCOMES = ("browsed", "abandoned_cart", "purchased")
@@ -36,6 +36,7 @@ class LiveSessions(UpsertJob):
     )
     # With the end date in the key, the search for sessions that may go on skips older ones.
     keys = ("end_date", "user_id", "session_start")
+    internal = ("sightings", "progress", "end_date")
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str) -> None:
         super().__init__(spark, inbox, output_dir)
@@ -50,9 +51,7 @@ class LiveSessions(UpsertJob):
         copy = F.struct("batch", "event_ts", stage_number(_STEPS).alias("progress"))
         earlier = F.filter("copies", lambda seen: seen["batch"] < F.array_max("copies.batch"))
         return (
-            user_events(self.arrivals(EVENTS))
-            # In a stream, the current time is fixed per batch, also when the batch is run again.
-            .withColumn("batch", F.current_timestamp())
+            with_batch_time(user_events(self.arrivals(EVENTS)))
             .groupBy("user_id", "event_id")
             .agg(F.collect_set(copy).alias("copies"))
             .withColumn("times", F.array_distinct("copies.event_ts"))
@@ -66,9 +65,6 @@ class LiveSessions(UpsertJob):
             outcome = F.get(F.lit(list(OUTCOMES)), "progress")
             self.table.revise(stale, sessions.withColumn("outcome", outcome), label)
 
-    def result(self) -> DataFrame:
-        return self.table.current().drop("sightings", "progress", "end_date")
-
     def _sessions_near(self, stretches: DataFrame) -> DataFrame:
         """The stored sessions that reach to within the gap of their user's earliest new event."""
         reach = F.min("session_start") - seconds(SESSION_GAP_SECONDS)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storefront.models import clusters, forecast, markov, recommendations, spend
-from storefront.schema import ORDERS
+from storefront.schema import EVENTS, ORDERS
 from storefront.sources.shop import open_shop
 from tests.tables import assert_same_rows, rows, sql, write_tables
 
@@ -36,7 +36,10 @@ def removal_effects_one_by_one(data_dir: str) -> list[tuple]:
     def conversion(without: int) -> float:
         moves = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
         moves[without], moves[won, won] = 0, 1
-        return np.linalg.matrix_power(moves, 2**20)[start, won]
+        chances = np.eye(len(moves))[start]
+        while chances[[start, *state.values()]].sum() > 1e-15:
+            chances = chances @ moves
+        return chances[won]
 
     effects = {name: float(1 - conversion(i) / conversion(lost)) for name, i in state.items()}
     per_effect = sum(converted for _, converted in journeys) / sum(effects.values())
@@ -50,11 +53,28 @@ def test_markov_attribution(spark, request, folder):
     assert_same_rows(found, removal_effects_one_by_one(data_dir))
 
 
-def test_a_chain_too_large_to_invert_gives_the_same_effects(spark, small_dir):
-    found = markov.markov_attribution(open_shop(spark, small_dir).events, max_inverted=5)
+def test_a_chain_too_large_to_collect_gives_the_same_effects(spark, small_dir):
+    found = markov.markov_attribution(open_shop(spark, small_dir).events, max_dense=5)
     assert_same_rows(found, removal_effects_one_by_one(small_dir))
 
 
+def test_hundreds_of_rare_channels(spark, tmp_path):
+    random = Random(6)
+    events = [
+        {
+            "user_id": str(random.randrange(400)),
+            "event_type": random.choice(["visit"] * 9 + ["purchase"]),
+            "event_ts": datetime(2024, 1, 1) + timedelta(hours=number),
+            "channel": random.choice(["email", "direct", f"tag-{random.randrange(600)}"]),
+        }
+        for number in range(2000)
+    ]
+    data_dir = write_tables(tmp_path, {EVENTS: events})
+    expected = removal_effects_one_by_one(data_dir)
+    assert len(expected) > markov.MAX_DENSE_CHANNELS
+    assert_same_rows(markov.run_markov_channel_attribution(spark, data_dir), expected)
+
+
 def test_without_conversions_there_is_nothing_to_attribute(make):
     events = make.events("event_type", ("visit",))
     assert rows(markov.markov_attribution(events)) == [("x", None, None)]

@@ -58,9 +58,9 @@ def test_an_order_with_the_whole_catalogue_is_not_expanded_into_pairs(spark):
 
 
 def test_components_follow_long_chains_in_any_order(make):
-    chain = Random(2).sample(range(100, 160), 60)
+    chain = Random(2).sample(range(100, 1100), 1000)
     links = [*pairwise(chain), *((9, leaf) for leaf in range(1, 9)), (3, 4), (4, 3), (50, 50)]
     roots = component_roots(make.plain(a=[a for a, _ in links], b=[b for _, b in links]))
     assert_same_rows(
-        roots, [*((node, 100) for node in range(101, 160)), *((node, 1) for node in range(2, 10))]
+        roots, [*((node, 100) for node in range(101, 1100)), *((node, 1) for node in range(2, 10))]
     )

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from storefront.schema import ORDERS
-from storefront.session import shared_folder
+from storefront.session import checkpointed, shared_folder
 from storefront.sources import store
 from storefront.sources.deliveries import deliver, inbox_deliveries, split_deliveries
 from storefront.sources.exports import Exports
@@ -108,6 +108,13 @@ def test_deliveries_hold_every_row_once_and_in_order(spark, make, out):
     assert sum(parts, []) == rows(orders, "order_id")
 
 
+def test_checkpoints_go_to_the_folder_that_the_session_names(make, out, with_settings):
+    with_settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    with_settings({"spark.checkpoint.dir": out})
+    assert all(out in file for file in checkpointed(make.plain(n=[1])).inputFiles())
+    assert files_in(out)
+
+
 def test_a_cluster_never_gets_a_machine_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

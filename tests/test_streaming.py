@@ -15,6 +15,11 @@ from storefront.streaming.sessions import LiveSessions
 from tests.tables import assert_close_counts, assert_same_rows, at, rows, sql
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(with_settings):
+    with_settings({"spark.sql.shuffle.partitions": "2"})
+
+
 @pytest.fixture
 def open_job(spark, tmp_path, out, monkeypatch):
     """Opens a job that compacts its tables all the time, so that the tests cover that as well."""
@@ -116,6 +121,16 @@ def test_a_late_order_resolves_the_purchases_within_five_minutes(make, open_job)
     assert rows(job.result(), "problem", "record_id") == [("purchase_without_order", "too_late")]
 
 
+def test_a_match_is_found_across_midnight_whichever_side_comes_first(make, open_job):
+    job = open_job(PurchaseOrderMismatches)
+    eve, morning = "2024-01-01 23:58", "2024-01-02 00:03"
+    for name, buyer, orderer, moment in (("1", "a", "b", eve), ("2", "b", "a", morning)):
+        deliver(job.inbox_of(ORDERS), name, make.orders("user_id order_ts", (orderer, moment)))
+        feed(job, name, make.events("user_id event_type event_ts", (buyer, "purchase", moment)))
+    assert rows(job.result()) == []
+    assert all_writes(job).where("deleted").count() == 2
+
+
 def test_a_running_stream_writes_only_the_users_that_changed(spark, make, open_job):
     settings = spark.conf.getAll
     job = open_job(UserFunnelState)
