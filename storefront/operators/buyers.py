@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storefront.functions.calendar import date_of, month_name, period_start, year_month
-from storefront.functions.numbers import dollars, mean, percent, percent_of_total, total
+from storefront.functions.calendar import (
+    date_of,
+    month_name,
+    period_start,
+    weeks_since,
+    year_month,
+)
+from storefront.functions.numbers import dollars, mean, percent, percent_of_total, ratio, total
 from storefront.functions.stages import stage_number
 from storefront.operators.facts import distinct_orders, events_of, signups, user_orders
 from storefront.operators.skew import all_present, running_sum, value_block, with_preceding
@@ -93,6 +99,49 @@ def new_vs_returning_buyers(orders: DataFrame) -> DataFrame:
     )
 
 
+def second_order_curve(orders: DataFrame) -> DataFrame:
+    """By weeks since the first order, the estimated share of buyers who have ordered again.
+
+    Only an order on a later day counts. A recent buyer is ``waiting`` only for the weeks that have
+    begun for them (the Kaplan-Meier estimate), so growth doesn't drag the curve down. Weeks in
+    which nobody returns or runs out of time have no row.
+    """
+    today = orders.where(all_present("user_id")).agg(date_of(F.max("order_ts"))).scalar()
+    second = F.get("days", 1)
+    from_then_on, so_far = Window.orderBy(F.desc("week_number")), Window.orderBy("week_number")
+    still_waiting = F.product(1 - ratio("returned", "waiting")).over(so_far)
+    return (
+        orders.where(all_present("user_id", "order_ts"))
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_set(date_of("order_ts"))).alias("days"))
+        .withColumn("week_number", weeks_since(F.coalesce(second, today), F.get("days", 0)))
+        .groupBy("week_number")
+        .agg(F.count("*").alias("leaving"), F.count(second).alias("returned"))
+        .withColumn("waiting", F.sum("leaving").over(from_then_on))
+        .withColumn("returned_by_now_pct", 100 * (1 - still_waiting))
+        .select("week_number", "waiting", "returned", "returned_by_now_pct")
+    )
+
+
+def signup_activation(users: DataFrame, orders: DataFrame, days: int = 30) -> DataFrame:
+    """Per signup month and channel, the share of users who order within ``days`` days.
+
+    Users whose days aren't over by the shop's latest order are left out.
+    """
+    today = orders.agg(date_of(F.max("order_ts"))).scalar()
+    order_days = orders.groupBy("user_id").agg(F.collect_set(date_of("order_ts")).alias("days"))
+    deadline = F.date_add("signup_date", days)
+    in_time = F.exists("days", lambda day: day.between(F.col("signup_date"), deadline))
+    return (
+        signups(users)
+        .where(deadline <= today)
+        .join(order_days, "user_id", "left")
+        .groupBy(year_month("signup_date").alias("year_month"), "channel")
+        .agg(F.count("*").alias("signups"), F.count_if(in_time).alias("activated"))
+        .withColumn("activation_pct", percent("activated", "signups"))
+    )
+
+
 def recency_frequency_spend(orders: DataFrame) -> DataFrame:
     """Each buyer's ``recency_days`` before the shop's latest order, ``orders`` and ``spend``."""
     latest = orders.where(all_present("user_id")).agg(date_of(F.max("order_ts"))).scalar()
@@ -197,6 +246,17 @@ def run_new_vs_returning_buyers(spark: SparkSession, data_dir: str) -> DataFrame
     return new_vs_returning_buyers(open_shop(spark, data_dir).orders)
 
 
+def run_second_order_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how soon first-time buyers order again, to time the post-purchase emails."""
+    return second_order_curve(open_shop(spark, data_dir).orders)
+
+
+def run_signup_activation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which channels' new users go on to buy within 30 days."""
+    shop = open_shop(spark, data_dir)
+    return signup_activation(shop.users, shop.orders)
+
+
 def run_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each buyer on recency, frequency and spend."""
     return rfm_scores(open_shop(spark, data_dir).orders)

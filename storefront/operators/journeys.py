@@ -20,6 +20,7 @@ from storefront.operators.skew import (
 )
 from storefront.sources.shop import open_shop
 
+# The hours after a cart at which it counts as abandoned, and at which its user is reminded.
 ABANDONED_AFTER_HOURS = 1
 RECOVERY_HOURS = (24, 72)
 REMINDER_HOURS = (ABANDONED_AFTER_HOURS, *RECOVERY_HOURS)

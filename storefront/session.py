@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Keeps a sketch per day or per channel and stage in a hash table, where Spark would sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # These three cut the fixed cost of a query: code is compiled once and reused across queries
     # and micro-batches, and building an expression doesn't record its Python call site.
     "spark.sql.codegen.cache.maxEntries": "4000",

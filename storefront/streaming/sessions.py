@@ -49,11 +49,12 @@ class LiveSessions(UpsertJob):
 
     def changes(self) -> DataFrame:
         copy = F.struct("batch", "event_ts", stage_number(_STEPS).alias("progress"))
-        earlier = F.filter("copies", lambda seen: seen["batch"] < F.array_max("copies.batch"))
+        earlier = F.filter("copies", lambda seen: seen["batch"] != F.col("batch"))
         return (
             with_batch_time(user_events(self.arrivals(EVENTS)))
             .groupBy("user_id", "event_id")
             .agg(F.collect_set(copy).alias("copies"))
+            .transform(with_batch_time)
             .withColumn("times", F.array_distinct("copies.event_ts"))
             .withColumn("new_times", F.array_except("times", earlier["event_ts"]))
         )

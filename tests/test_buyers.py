@@ -1,4 +1,7 @@
-"""Buyer, session and cart reports, on cases worked out by hand."""
+"""Buyer, session and cart reports, on cases worked out by hand.
+
+Labels with carriage returns are made up for the test.
+"""
 
 from storefront.operators import buyers, journeys, sessions
 from tests.tables import assert_same_rows, at, rows

@@ -1,4 +1,7 @@
-"""Channel reports and attribution, on cases worked out by hand."""
+"""Channel reports and attribution, on cases worked out by hand.
+
+Labels with carriage returns are made up for the test.
+"""
 
 from storefront.operators import attribution, channels
 from tests.tables import assert_same_rows, rows

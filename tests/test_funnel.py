@@ -1,3 +1,5 @@
+"""Funnel reports, on cases worked out by hand. The damaged labels are made up for the test."""
+
 from storefront.operators import funnel
 from tests.tables import assert_same_rows, rows
 

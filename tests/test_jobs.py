@@ -1,4 +1,7 @@
-"""What the batch jobs leave in their tables, also after a stop or a second run."""
+"""What the batch jobs leave in their tables, also after a stop or a second run.
+
+Labels with carriage returns are made up for the test.
+"""
 
 from datetime import date
 

@@ -1,4 +1,7 @@
-"""The three classifiers: their cases, their accuracy on held-out cases, and no look ahead."""
+"""The three classifiers: their cases, their accuracy on held-out cases, and no look ahead.
+
+Labels with carriage returns are made up for the test.
+"""
 
 from pathlib import Path
 
