@@ -46,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, query in all_queries().items():
+    for name, query in sorted(all_queries().items()):
         print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
 
 
@@ -78,12 +78,14 @@ def _present(result: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _stream(options: argparse.Namespace) -> None:
-    job = STREAMS[options.name]
-    if job.lookups and not options.data:
+    kind = STREAMS[options.name]
+    if kind.lookups and not options.data:
         raise UsageError(f"{options.name} needs --data for the tables that it looks up")
     spark = build_session(options.master)
-    lookups = (open_shop(spark, options.data).read(table) for table in job.lookups)
-    job(spark, options.inbox, options.output, *lookups).start(options.every).awaitTermination()
+    lookups = (open_shop(spark, options.data).read(table) for table in kind.lookups)
+    job = kind(spark, options.inbox, options.output, *lookups)
+    job.start(options.every).awaitTermination()
+    _present(job.result(), options)
 
 
 def _generate(options: argparse.Namespace) -> None:
@@ -112,10 +114,6 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--data", required=True, help="folder of Parquet tables")
     sql.add_argument("--name", default="result", help="name of the export")
 
-    for command in (run, sql):
-        command.add_argument("--csv", help="export the result to this folder instead of showing it")
-        command.add_argument("--rows", type=int, default=40, help="rows to show")
-
     stream = commands.add_parser("stream", help="keep a table current from arriving files")
     stream.set_defaults(command=_stream)
     stream.add_argument("name", choices=STREAMS)
@@ -124,6 +122,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--data", help="folder of the Parquet tables of users and ad spend")
     stream.add_argument("--every", help="like '1 minute'; without it, catch up once and stop")
 
+    for command in (run, sql, stream):
+        command.add_argument("--csv", help="export the result to this folder instead of showing it")
+        command.add_argument("--rows", type=int, default=40, help="rows to show")
+
     generate = commands.add_parser("generate", help="write a made-up shop for trials")
     generate.set_defaults(command=_generate)
     generate.add_argument("--output", required=True)

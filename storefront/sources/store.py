@@ -66,6 +66,16 @@ class StoredTable:
         self.partition_by = list(partition_by)
         self._markers = Folder(spark, f"{self.path}/_batches")
 
+    @staticmethod
+    def open(spark: SparkSession, path: str) -> StoredTable:
+        """A table that a job has written, with the columns that its files have, for reading."""
+        batches = StoredTable(spark, path, StructType()).batches()
+        if not batches:
+            raise FileNotFoundError(f"Nothing has been written to {path}.")
+        folders = [f"{path}/{batch.folder}" for batch in batches]
+        files = spark.read.option("basePath", path).parquet(*folders)
+        return StoredTable(spark, path, files.drop("batch").schema)
+
     def exists(self) -> bool:
         return self._markers.exists()
 
@@ -117,7 +127,7 @@ class StoredTable:
         return len(self.batches()) >= COMPACT_AFTER_BATCHES
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced batches and stopped writes, for a retention policy to clear."""
+        """Folders of replaced batches and stopped writes, to be cleared while no job is running."""
         table = Folder(self.spark, self.path)
         used = {batch.folder for batch in self.batches()}
         return [table.child(name) for name in table.names() if name not in used]

@@ -20,6 +20,7 @@ from storefront.schema import CSV_LINES, SHOP_TABLES, USERS
 from storefront.sources.deliveries import deliver
 from storefront.sources.exports import Exports
 from storefront.sources.shop import open_shop
+from storefront.sources.store import StoredTable
 from tests import csv_by_hand
 from tests.tables import assert_same_rows, files_in, rows, sql, stored_rows, write_tables
 
@@ -142,6 +143,7 @@ def test_late_events_are_filed_under_their_own_date_once(spark, make, out, stop_
         rows(table.read(), "event_id", "channel", "event_date"),
         [("a", "late", date(2024, 1, 1)), ("b", "first", date(2024, 1, 2)), ("n", "first", None)],
     )
+    assert_same_rows(StoredTable.open(spark, table.path).read(), rows(table.read()))
     assert [batch.label for batch in table.batches()] == ["monday", "tuesday", "resent"]
 
 

@@ -46,6 +46,7 @@ def test_publishing_again_removes_no_file_and_disturbs_no_reader(make, out):
     assert rows(publish(make.plain(n=[2]), out)) == [(2,)]
     assert rows(old) == [(1,)]
     assert written < files_in(out)
+    assert rows(StoredTable.open(make.spark, out).read()) == [(2,)]
 
 
 def test_upserts_and_deletes_outlast_compaction(spark, make, out, monkeypatch):
