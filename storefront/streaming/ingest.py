@@ -32,7 +32,9 @@ class EventIngest(StreamJob):
         )
 
     def changes(self) -> DataFrame:
-        checked = self._checked(events_of(self.arrivals(EVENTS)))
+        # The position in the file spreads even exact copies over the tasks that look up users.
+        arrived = self.arrivals(EVENTS).select("*", "_metadata.row_index")
+        checked = self._checked(events_of(arrived)).drop("row_index")
         new_ids = first_seen(checked.where(F.col("outcome").isNull()).select("event_id"))
         return union_all(
             [checked.withColumn("is_row", F.lit(True)), new_ids.withColumn("is_row", F.lit(False))]
@@ -54,7 +56,7 @@ class EventIngest(StreamJob):
         if newest is None:
             looked_up = events.join(known, "user_id", "left")
         else:
-            looked_up = salted_join(events, known, ["user_id"], ["event_id"], "left", newest)
+            looked_up = salted_join(events, known, ["user_id"], ["row_index"], "left", newest)
         outcome = F.coalesce(
             broken_column_rule(EVENTS.fields + EVENTS.undeclared),
             F.when(F.col("known").isNull(), ORPHAN),
