@@ -7,6 +7,8 @@ chains, and the number of edges never grows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,19 +16,22 @@ from storefront.operators.skew import salted_join
 from storefront.session import checkpointed
 
 
-def component_roots(links: DataFrame) -> DataFrame:
+def component_roots(
+    links: DataFrame, contract: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for all nodes but the roots.
 
-    ``links`` has two columns, the ends of an undirected link.
+    ``links`` has two columns, the ends of an undirected link. ``contract`` may stand in for the
+    small-star step, to save passes: it takes and returns edges (``high``, ``low``), keeps the
+    components, and at least joins the smaller neighbours of every node.
     """
     ends = links.columns
-    edges = checkpointed(
-        links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where(
-            F.col("high") != F.col("low")
-        )
+    edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where(
+        F.col("high") != F.col("low")
     )
+    edges = checkpointed(contract(edges) if contract else edges)
     while not _only_stars(edges):
-        edges = checkpointed(_small_star(checkpointed(_large_star(edges))))
+        edges = checkpointed((contract or _small_star)(checkpointed(_large_star(edges))))
     return edges.toDF("node", "root")
 
 

@@ -133,7 +133,7 @@ def running_max(value: Column) -> Running:
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
-    block: Column,
+    block: Column | None,
     order: Sequence[Column | str],
     measures: Mapping[str, Running],
     only: Column | None = None,
@@ -143,7 +143,8 @@ def with_preceding(
     ``block`` cuts a key's rows into runs; it must be non-null and never fall along ``order``.
     Each block is summed up on its own, the blocks' last rows meet to accumulate these subtotals,
     and every block then adds what came before it. A task so sees one block of a key, or one row
-    per block, but never the whole key.
+    per block, but never the whole key. With None for ``block``, the rows are cut into runs of equal
+    size, which costs one more shuffle but also splits a burst of rows with one timestamp.
 
     ``order`` must leave no ties, so that a task that is run again picks the same last rows.
     With ``only``, just the rows that meet it are returned, and the others are let go early.
@@ -162,7 +163,7 @@ def with_preceding(
         carried[carry] = F.when(_ends_block(), measure.aggregate(subtotal).over(earlier_blocks))
         merged[name] = measure.merge(F.col(name), F.max(carry).over(whole_block))
     return (
-        _in_blocks(rows, keys, block)
+        _in_blocks(rows, keys, block, order)
         .withColumn("_lane", F.lead("_block").over(in_block))
         .withColumn("_needs_carry", F.bool_or(wanted).over(in_block))
         .withColumns(within)
@@ -178,7 +179,7 @@ def with_preceding(
 def with_next(
     rows: DataFrame,
     keys: Sequence[str],
-    block: Column,
+    block: Column | None,
     order: Sequence[Column | str],
     value: str,
     name: str,
@@ -187,7 +188,7 @@ def with_next(
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
     from_next_block = F.lead("_opening").over(_across_blocks(keys))
     return (
-        _in_blocks(rows, keys, block)
+        _in_blocks(rows, keys, block, order)
         .withColumns(
             {
                 name: F.lead(value).over(in_block),
@@ -200,7 +201,11 @@ def with_next(
     )
 
 
-def _in_blocks(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
+def _in_blocks(
+    rows: DataFrame, keys: Sequence[str], block: Column | None, order: Sequence[Column | str]
+) -> DataFrame:
+    if block is None:
+        rows, block = rows.repartitionByRange(*keys, *order), F.spark_partition_id()
     # Spark would keep an earlier partitioning by the key alone, and with it the whole hot key.
     return rows.withColumn("_block", block).repartition(*keys, "_block")
 
