@@ -31,6 +31,7 @@ NOTICES = {
     "gpl": (
         "This work is licensed under the GNU General Public License, version 3.",
         "SPDX-License-Identifier: GPL-2.0-or-later",
+        "Licensed under the GPLv3.",
         "This program is free software: you can redistribute it and/or modify it under the terms "
         "of the GNU General Public License as published by the Free Software Foundation",
     ),
@@ -79,6 +80,12 @@ NOTICES = {
     ),
 }
 
+# The words that name a licence. Without them, a notice is that of some other licence.
+NAMES = frozenset(
+    "mit bsd apache mozilla mpl gnu gpl gplv lesser lgpl affero agpl cc commons sa sharealike "
+    "nd noderivatives nc noncommercial".split()
+)
+
 # What often stands before a notice of any family.
 COPYRIGHT_LINE = "Copyright (c) the authors. All rights reserved."
 

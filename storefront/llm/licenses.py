@@ -2,8 +2,8 @@
 
 The classifier is a sparse logistic regression on words and word pairs. Its ``unknown`` class
 learns from lookalike sentences and from a bounded sample of the corpus, and is calibrated on
-held-back examples. A prediction counts only if the paragraph also shares enough word pairs with
-one of that family's known notices.
+held-back examples. A prediction counts only if the paragraph also has the licence's name and
+enough word pairs of one of that family's known notices.
 
 The scan is built-in expressions throughout. A paragraph without a word that speaks for some family
 can only be ``unknown``, so it is settled while being read; the others are joined to the weights,
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import pairwise, product
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from storefront.llm.batches import softmax
 from storefront.llm.corpus import read_table, uniform_draw
-from storefront.llm.license_notices import COPYRIGHT_LINE, LOOKALIKES, NOTICES
+from storefront.llm.license_notices import COPYRIGHT_LINE, LOOKALIKES, NAMES, NOTICES
 
 UNKNOWN = "unknown"
 MAX_BACKGROUND_PARAGRAPHS = 2_000
@@ -34,7 +34,8 @@ MIN_SIMILARITY = 0.5
 
 # A line break ends a paragraph, unless it wraps a sentence that goes on in the next line.
 _PARAGRAPH_BREAK = r"(?<![\p{Ll},])(?<![\p{Ll},]\r)\n|\n(?=[ \t\r]*\n)"
-_WORD = r"[\p{L}\p{N}]+"
+# Numbers are no words, so years and versions don't matter to a family.
+_WORD = r"\p{L}+"
 _SPELLINGS = ("licenc", "licens")
 # Words that say nothing alone; they count only in a pair with another word.
 _FUNCTION_WORDS = frozenset(
@@ -42,6 +43,7 @@ _FUNCTION_WORDS = frozenset(
     "this to was with you".split()
 )
 _SHORTEST_FRAGMENT = 8
+_OTHER_WORD = "?"
 
 _VARIANTS, _HELD_BACK_EVERY = 30, 5
 _DROPOUT, _EXCERPT_WORDS, _COPYRIGHT_SHARE = 0.1, 20, 0.25
@@ -49,16 +51,23 @@ _EPOCHS, _RATE, _SHRINK = 20, 0.3, 0.08
 
 
 @dataclass(frozen=True)
-class LicenseModel:
-    """Calibrated log odds of each family against ``unknown``, as a sum over a paragraph's grams.
+class Template:
+    """A known notice: its word ``pairs``, and the words in it that are ``names`` of a licence."""
 
-    ``templates`` holds the family, name and word pairs of each notice.
-    """
+    family: str
+    id: str
+    pairs: Sequence[str]
+    names: Sequence[str]
+
+
+@dataclass(frozen=True)
+class LicenseModel:
+    """Calibrated log odds of each family against ``unknown``, as a sum over a paragraph's grams."""
 
     families: Sequence[str]
     intercepts: Sequence[float]
     weights: Mapping[str, Sequence[float]]
-    templates: Sequence[tuple[str, str, Sequence[str]]]
+    templates: Sequence[Template]
 
     @property
     def cues(self) -> list[str]:
@@ -78,15 +87,15 @@ def train_license_model(
     Those paragraphs stand for ``unknown``, but for any that resemble a notice.
     """
     families = sorted(notices)
-    known = [
-        (family, f"{family}/{number}", _words_of(text))
-        for family in families
-        for number, text in enumerate(notices[family], 1)
-    ]
-    templates = [(family, name, sorted(_pairs_of(words))) for family, name, words in known]
+    templates, sources = [], [(0, _words_of(text)) for text in LOOKALIKES]
+    for label, family in enumerate(families, 1):
+        for number, words in enumerate(map(_words_of, notices[family]), 1):
+            pairs, names = sorted(_pairs_of(words)), sorted(NAMES.intersection(words))
+            templates.append(Template(family, f"{family}/{number}", pairs, names))
+            sources.append((label, words))
+            if names and len(words) <= _EXCERPT_WORDS:
+                sources.append((0, [_OTHER_WORD if word in names else word for word in words]))
     random = np.random.default_rng(seed)
-    sources = [(families.index(family) + 1, words) for family, _, words in known]
-    sources += [(0, _words_of(text)) for text in LOOKALIKES]
     examples = [
         (label, _grams_of(_variant(words, label > 0, random) if variant else words))
         for label, words in sources
@@ -98,7 +107,7 @@ def train_license_model(
     examples += [
         (0, grams)
         for grams in _background(docs, vocabulary, max_background, seed)
-        if all(len(grams & set(pairs)) < MIN_SIMILARITY * len(pairs) for *_, pairs in templates)
+        if all(len(grams & set(one.pairs)) < MIN_SIMILARITY * len(one.pairs) for one in templates)
     ]
 
     features = [gram for gram in vocabulary if any(map(_is_telling, gram.split()))]
@@ -113,22 +122,24 @@ def license_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
     Returns doc_id, ``paragraph`` (its number from 0), ``family``, ``probability``, the family's
     closest ``template``, their ``similarity``, and whether that has ``confirmed`` the family. The
     similarity is the share of the template's word pairs found, or of the paragraph's if that is a
-    shorter excerpt. Ties go to the family or template that sorts last.
+    shorter excerpt; it is 0 without the template's names. Ties go to what sorts last.
 
     Null and empty texts have no notices, and long ones are scanned in full. Repeated rows count
     once. No rows give no rows, and other columns are ignored.
     """
     classified = _classified(_paragraphs(docs), model)
     templates = _constant(
-        [dict(family=family, name=name, pairs=pairs) for family, name, pairs in model.templates],
-        "array<struct<family: string, name: string, pairs: array<string>>>",
+        list(map(asdict, model.templates)),
+        "array<struct<family: string, id: string, pairs: array<string>, names: array<string>>>",
     )
 
     def compared(template: Column) -> Column:
         own_pairs = F.greatest(F.col("length") - 1, F.lit(_SHORTEST_FRAGMENT))
         shared = F.size(F.array_intersect(template["pairs"], "grams"))
         similarity = shared / F.greatest(F.least(F.size(template["pairs"]), own_pairs), F.lit(1))
-        return F.struct(similarity.alias("similarity"), template["name"].alias("template"))
+        is_named = F.size(F.array_except(template["names"], "grams")) == 0
+        similarity = F.when(is_named, similarity).otherwise(0.0)
+        return F.struct(similarity.alias("similarity"), template["id"].alias("template"))
 
     of_family = F.filter(templates, lambda template: template["family"] == F.col("family"))
     return classified.withColumn("closest", F.array_max(F.transform(of_family, compared))).select(
@@ -194,7 +205,7 @@ def _grams(words: str) -> Column:
 def _classified(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
     """The paragraphs with a probable family, with their ``length`` and their known ``grams``."""
     classes = range(len(model.families))
-    weights = {pair: None for *_, pairs in model.templates for pair in pairs}
+    weights = {gram: None for one in model.templates for gram in (*one.pairs, *one.names)}
     # Every paragraph holds the empty gram, which brings the intercepts and counts repeated rows.
     weights |= {**model.weights, "": model.intercepts}
     rows = [dict(gram=gram, weights=row) for gram, row in weights.items()]
@@ -243,21 +254,24 @@ def _words_of(text: str) -> list[str]:
 
 
 def _pairs_of(words: list[str]) -> set[str]:
-    return set(map(" ".join, pairwise(words)))
+    return {" ".join(pair) for pair in pairwise(words) if _OTHER_WORD not in pair}
 
 
 def _grams_of(words: list[str]) -> set[str]:
-    return set(words) | _pairs_of(words)
+    return (set(words) - {_OTHER_WORD}) | _pairs_of(words)
 
 
 def _is_telling(word: str) -> bool:
-    return len(word) > 1 and not word.isdigit() and word not in _FUNCTION_WORDS
+    return len(word) > 1 and word not in _FUNCTION_WORDS
 
 
 def _variant(words: list[str], is_notice: bool, random: np.random.Generator) -> list[str]:
     """A sentence as it may be met: cut short, with words changed, after a copyright line."""
     start = random.integers(max(len(words) - _EXCERPT_WORDS, 0) + 1)
-    changed = ["?" if random.random() < _DROPOUT else word for word in words[start:]]
+    changed = [
+        word if word in NAMES or random.random() >= _DROPOUT else _OTHER_WORD
+        for word in words[start:]
+    ]
     if is_notice and random.random() < _COPYRIGHT_SHARE:
         return _words_of(COPYRIGHT_LINE) + changed
     return changed
