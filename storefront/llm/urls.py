@@ -33,7 +33,9 @@ def domains_of(host: Column) -> Column:
 def segments_of(url: Column | str) -> Column:
     """The parts of the path, percent-decoded and with ``.`` and ``..`` resolved."""
     raw = F.trim(F.regexp_extract(url, _URL, 2))
-    decoded = F.coalesce(F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2B"))), raw)
+    # A plus and a percent sign that starts no escape stand for themselves.
+    escaped = F.regexp_replace(F.regexp_replace(raw, r"%(?!\p{XDigit}{2})", "%25"), r"\+", "%2B")
+    decoded = F.coalesce(F.try_url_decode(escaped), raw)
     parts = F.array_remove(F.regexp_extract_all(decoded, F.lit(r"[^/\\]+"), 0), ".")
 
     def follow(path: Column, part: Column) -> Column:
