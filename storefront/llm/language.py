@@ -39,7 +39,7 @@ _STEPS, _BATCH_EXAMPLES, _BAG_SUBWORDS = 2_000, 32, 64
 _EMBEDDING_RATE, _OUTPUT_RATE = 1.0, 0.01
 
 _HELD_BACK_EVERY = 5
-_CALIBRATION_CHARS = (8, 16, 32, 64, 128, 256)
+_CALIBRATION_CHARS = (4, 8, 16, 32, 64, 256)
 _COMMON_MASS = 0.9
 _UNFAMILIAR_QUANTILE, _FAMILIARITY_SLACK = 0.05, 0.8
 
@@ -236,7 +236,8 @@ def _common_buckets(bags: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
 
 def _calibrated(model: LanguageModel, texts: np.ndarray, labels: np.ndarray) -> LanguageModel:
     """Fit the temperature and the least familiarity on unseen excerpts, cut to many lengths."""
-    cuts = [text[:chars] for text, chars in zip(texts, np.resize(_CALIBRATION_CHARS, len(texts)))]
+    cuts = [text[-chars:] for text in texts for chars in _CALIBRATION_CHARS]
+    labels = labels.repeat(len(_CALIBRATION_CHARS))
     usable = [place for place, cut in enumerate(cuts) if _has_letter(cut)]
     if not usable:
         return model
