@@ -1,7 +1,14 @@
-"""A daily revenue forecast per channel: its smoothed level times the shop's weekly rhythm."""
+"""A daily revenue forecast per channel: its recent level, with trend and rhythm where proven.
+
+Four models are run side by side: the level alone, with a damped trend, with the channel's own
+rhythm of revenue, and with both. Each is tried from several earlier days on what followed them,
+and a channel gets the one that did best there. A richer model has to win by a margin.
+"""
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,15 +16,17 @@ from storefront.functions.calendar import date_of
 from storefront.functions.numbers import dollars, ratio, total
 from storefront.operators.facts import distinct_orders
 from storefront.operators.skew import all_present
+from storefront.session import checkpointed
 from storefront.sources.shop import open_shop
 
 HORIZON_DAYS = 28
-HALF_LIFE_DAYS = 14
-# The level stays within this share of the recent mean, so that an old spike can't linger in it.
-RECENT_DAYS = 28
-MAX_DEPARTURE = 0.15
-# Each weekday starts with this many orders, so that a thin history gives a flat week.
-PRIOR_WEEKDAY_ORDERS = 200
+# The length of the moving average, in whole weeks so that the rhythm cancels out in it.
+LEVEL_DAYS = 28
+# The share of one day's growth that is expected again on the next.
+TREND_DAMPING = 0.97
+# How many days ago the trial forecasts start, and the extra error charged per addition to a model.
+TRIAL_AGES = (14, 28, 42, 56)
+MARGIN = 0.1
 
 
 def daily_revenue(orders: DataFrame) -> DataFrame:
@@ -33,45 +42,75 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
 def forecast_revenue(daily: DataFrame, today: Column, days: int = HORIZON_DAYS) -> DataFrame:
     """A ``forecast`` for each channel and each of the ``days`` after ``today``.
 
-    Only `daily_revenue` up to ``today`` is used. Days without a row count as 0.
+    Only `daily_revenue` up to ``today`` is used. From a channel's first order on, days without a
+    row count as 0.
     """
-    history = (
-        daily.withColumn("today", today)
-        .withColumn("age", F.datediff("today", "day"))
-        .where(F.col("age") >= 0)
-        .withColumn("span", F.max("age").over(Window.partitionBy()) + 1)
-    )
-    whole_week = F.aggregate("weekday_orders", F.lit(0.0), lambda before, orders: before + orders)
-    rhythm = 7 * F.get("weekday_orders", F.weekday("day")) / whole_week
+    history = daily.select(
+        "channel", "day", F.col("revenue").cast("double"), today.alias("today")
+    ).where(F.col("day") <= F.col("today"))
+
+    growth = TREND_DAMPING * (1 - F.pow(TREND_DAMPING, "ahead")) / (1 - TREND_DAMPING)
+    trended = F.col("level") + F.col("slope") * ((F.col("days") - 1) / 2 + growth)
+    week = F.aggregate("weekdays", F.lit(0.0), lambda before, revenue: before + revenue)
+    rhythm = F.coalesce(ratio(7 * F.get("weekdays", F.weekday("day")), week), F.lit(1.0))
+    actual = F.when(F.col("day") <= F.col("today"), F.coalesce("revenue", F.lit(0.0)))
+    models = []
+    for has_trend, has_rhythm in product((0, 1), repeat=2):
+        guess = (trended if has_trend else F.col("level")) * (rhythm if has_rhythm else 1)
+        guess, additions = F.greatest(guess, F.lit(0.0)), has_trend + has_rhythm
+        error = F.sum(F.abs(guess - actual)).over(Window.partitionBy("channel"))
+        charged = (error * (1 + MARGIN) ** additions).alias("error")
+        models.append(F.struct(charged, F.lit(additions).alias("additions"), guess.alias("guess")))
     return (
-        history.withColumn("weekday_orders", F.array(*map(_orders_on_weekday, range(7))))
-        .groupBy("channel", "today", "weekday_orders")
-        .agg(_level().alias("level"))
-        .withColumn("day", F.explode(F.sequence(F.date_add("today", 1), F.date_add("today", days))))
-        .select("channel", "day", (F.col("level") * rhythm).alias("forecast"))
+        _fits(history)
+        .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days))))
+        .withColumn("day", F.date_add("origin", "ahead"))
+        .join(history.drop("today"), ["channel", "day"], "left")
+        .withColumn("forecast", F.least(*models)["guess"])
+        .where(F.col("origin") == F.col("today"))
+        .select("channel", "day", "forecast")
     )
 
 
-def _level() -> Column:
-    """Aggregate: a channel's exponentially smoothed daily revenue, never below 0."""
-    keep, revenue = 0.5 ** (1 / HALF_LIFE_DAYS), F.col("revenue")
-    # The weights of all days since the shop's first order add up to 1.
-    smoothed = F.sum(revenue * (1 - keep) * F.pow(keep, "age") / (1 - F.pow(keep, "span")))
-    recent = ratio(total(F.when(F.col("age") < RECENT_DAYS, revenue)), F.lit(RECENT_DAYS))
-    capped = F.least(smoothed, recent * (1 + MAX_DEPARTURE))
-    return F.greatest(capped, recent * (1 - MAX_DEPARTURE), F.lit(0.0))
-
+def _fits(history: DataFrame) -> DataFrame:
+    """Each channel's ``level``, ``slope`` and revenue by weekday, as known at each ``origin``.
 
-def _orders_on_weekday(weekday: int) -> Column:
-    """The orders of all channels on this weekday, over the history's whole weeks."""
-    counted = (F.weekday("day") == weekday) & (F.col("age") < F.floor(F.col("span") / 7) * 7)
-    orders = F.when(counted, F.col("orders")).otherwise(0)
-    return F.sum(orders).over(Window.partitionBy()) + PRIOR_WEEKDAY_ORDERS
+    The level is the mean of the last ``days`` days, which are fewer for a young channel. Its very
+    first day is left out, as that has an order by definition: one stray order isn't a daily rate.
+    """
+    age, days, revenue = F.datediff("origin", "day"), F.col("days"), F.col("revenue")
+    lived = F.datediff("origin", "first_day")
+    recent = F.when(age < days, revenue)
+    shop_days = F.least(F.datediff("origin", "shop_first_day") + 1, F.lit(LEVEL_DAYS))
+    level = F.coalesce(ratio(total(recent), days), F.sum(revenue / shop_days))
+
+    # A least-squares slope, shrunk to nothing unless it exceeds twice its standard error.
+    spread = days * (days**2 - 1) / 12
+    slope = ratio(total(recent * ((days - 1) / 2 - age)), spread)
+    unexplained = F.greatest(total(recent**2) - days * level**2 - slope**2 * spread, F.lit(0.0))
+    belief = F.greatest(1 - ratio(4 * unexplained, slope**2 * spread * (days - 2)), F.lit(0.0))
+
+    in_whole_weeks = F.when(age < F.floor(lived / 7) * 7, F.greatest(revenue, F.lit(0.0)))
+    weekdays = [total(F.when(F.weekday("day") == number, in_whole_weeks)) for number in range(7)]
+    origins = F.array(*(F.date_sub("today", ago) for ago in (0, *TRIAL_AGES)))
+    return (
+        history.withColumn("shop_first_day", history.agg(F.min("day")).scalar())
+        .withColumn("first_day", F.min("day").over(Window.partitionBy("channel")))
+        .withColumn("origin", F.explode(origins))
+        .where(age >= 0)
+        .withColumn("days", F.least(lived, F.lit(LEVEL_DAYS)))
+        .groupBy("channel", "today", "origin", "days")
+        .agg(
+            level.alias("level"),
+            F.coalesce(slope * belief, F.lit(0.0)).alias("slope"),
+            F.array(*weekdays).alias("weekdays"),
+        )
+    )
 
 
 def backtest_revenue_forecast(orders: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
     """The forecast of the last ``days`` days as made before them, beside the ``actual`` revenue."""
-    daily = daily_revenue(orders)
+    daily = checkpointed(daily_revenue(orders))
     today = daily.agg(F.date_sub(F.max("day"), days)).scalar()
     return (
         forecast_revenue(daily, today, days)
@@ -83,7 +122,7 @@ def backtest_revenue_forecast(orders: DataFrame, days: int = HORIZON_DAYS) -> Da
 
 def run_revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each channel's daily revenue for the four weeks after the latest order."""
-    daily = daily_revenue(open_shop(spark, data_dir).orders)
+    daily = checkpointed(daily_revenue(open_shop(spark, data_dir).orders))
     return forecast_revenue(daily, daily.agg(F.max("day")).scalar())
 
 

@@ -18,7 +18,7 @@ from storefront.functions.numbers import ratio, total
 from storefront.functions.stages import PURCHASE
 from storefront.operators.attribution import touches
 from storefront.operators.facts import user_events
-from storefront.operators.skew import all_present, salted_join, time_block, union_all, with_next
+from storefront.operators.skew import all_present, salted_join, union_all, with_next
 from storefront.session import checkpointed
 from storefront.sources.shop import open_shop
 
@@ -44,7 +44,7 @@ def journey_steps(events: DataFrame) -> DataFrame:
     )
     order = ["moment", "channel"]
     return (
-        with_next(journeys, ["user_id"], time_block("moment"), order, "channel", "next")
+        with_next(journeys, ["user_id"], None, order, "channel", "next")
         .withColumn("converted", F.col("next").isNull() & bought.isNotNull())
         .groupBy("channel", "next", "converted")
         .count()

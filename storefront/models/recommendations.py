@@ -26,6 +26,7 @@ CATALOGUE_WEIGHT = 1
 
 _CATALOGUE = "all"
 _TIE_BLOCKS = 1024
+_PAGE_PLACES = 1024
 
 
 def purchases(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -46,16 +47,16 @@ def recommend(history: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     on_shelves = shelves.select("product_id", "shelf")
     weight = F.when(F.col("shelf") == _CATALOGUE, CATALOGUE_WEIGHT).otherwise(F.col("count"))
     # Going as many places deeper as the buyer owns products of the shelf leaves enough new ones.
+    # The places are dealt out in pages, since a shared account may own most of the catalogue.
+    last, page = F.col("count") + count - 1, F.col("page")
+    places = F.sequence(page, F.least(page + _PAGE_PLACES - 1, last))
     wanted = (
         salted_join(owned, on_shelves, ["product_id"], ["user_id"])
         .groupBy("user_id", "shelf")
         .count()
-        .select(
-            "user_id",
-            "shelf",
-            weight.alias("weight"),
-            F.explode(F.sequence(F.lit(0), F.col("count") + count - 1)).alias("position"),
-        )
+        .withColumn("page", F.explode(F.sequence(F.lit(0), last, F.lit(_PAGE_PLACES))))
+        .repartition("user_id", "shelf", "page")
+        .select("user_id", "shelf", weight.alias("weight"), F.explode(places).alias("position"))
     )
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (

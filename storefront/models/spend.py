@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import sys
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,19 +18,21 @@ from storefront.session import checkpointed
 from storefront.sources.shop import open_shop
 
 # The candidate curves: the share of a day's effect that lasts into the next, and the exponent
-# by which returns diminish.
-CARRYOVERS = (0.0, 0.15, 0.3, 0.45, 0.6, 0.75)
-ELASTICITIES = (0.3, 0.45, 0.6, 0.75, 0.9)
-MEMORY_DAYS = 21
+# by which returns diminish, up to 1 for not at all.
+CARRYOVERS = (0.0, 0.15, 0.3, 0.45, 0.6, 0.75, 0.9)
+ELASTICITIES = tuple(twentieths / 20 for twentieths in range(1, 21))
 
-MIN_SPEND_DAYS = 28
-TRAINING_SHARE = 0.8
+# What all channels together show counts for each of them like this many days of its own.
+POOLED_DAYS = 7
+# The reported error is that of a trial fit on this share of the days; the curves use all days.
+TRIAL_SHARE = 0.8
 
-# A proposal moves in twentieths of a channel's budget, and at most doubles it: the curves say
-# little about spend far beyond what was tried.
+# A proposal moves in twentieths of a channel's budget. By default it at most doubles it, since the
+# curves say little about spend far beyond what was tried.
 STEPS_PER_BUDGET = 20
-MAX_BUDGET_MULTIPLE = 2
+MAX_BUDGET_MULTIPLE = 2.0
 
+_FITTED_TERMS = 3
 _CURVE = ["channel", "carryover", "elasticity"]
 
 
@@ -106,92 +111,127 @@ def channel_days(ad_spend: DataFrame, orders: DataFrame, events: DataFrame) -> D
 def response_curves(days: DataFrame) -> DataFrame:
     """Per channel, the best fit of ``base + effect * pressure ** elasticity + tide * demand``.
 
-    ``pressure`` is a mean of recent spend whose weights fall by ``carryover`` per day. All
-    candidate curves are fitted side by side on the earlier days. ``holdout_error_pct`` is the
-    winner's mean absolute error on the later days, as a percentage of their visitors.
+    ``pressure`` is a mean of all earlier spend whose weights fall by ``carryover`` per day. All
+    candidate curves are fitted side by side on all days, and shrunk towards what the channels show
+    together; ``own_evidence`` is the share of the effect that rests on the channel itself.
+    ``holdout_error_pct`` is the mean absolute error on the later days, as a percentage of their
+    visitors, when the same is done with the earlier days alone.
     """
-    candidates = _with_exposures(days)
-    fits = _least_squares(candidates.where("is_training"))
-    best = first_per_key(fits, ["channel"], [F.desc("explained"), "carryover", "elasticity"])
-
-    def held_out(value: Column) -> Column:
-        return F.sum(F.when(~F.col("is_training"), value))
-
+    candidates = checkpointed(_with_exposures(days))
+    trial = _best_curves(candidates.where("is_early"))
     visitors = F.col("visitors")
     miss = F.abs(F.expr("base + effect * exposure + tide * demand") - visitors)
-    return (
-        candidates.join(best, _CURVE)
-        .groupBy(*_CURVE, "effect")
-        .agg(percent(held_out(miss), held_out(visitors)).alias("holdout_error_pct"))
+    errors = (
+        candidates.where(~F.col("is_early"))
+        .join(trial, _CURVE)
+        .groupBy("channel")
+        .agg(percent(F.sum(miss), F.sum(visitors)).alias("holdout_error_pct"))
+    )
+    return _best_curves(candidates).drop("base", "tide").join(errors, "channel", "left")
+
+
+def _best_curves(candidates: DataFrame) -> DataFrame:
+    """Each channel's most likely curve, unless no channel's spend has varied enough to tell."""
+    evidence, own = F.col("evidence"), F.col("own_effect")
+
+    def pooled(value: Column) -> Column:
+        same_curve = Window.partitionBy("carryover", "elasticity")
+        return ratio(F.sum(value * evidence).over(same_curve), F.sum(evidence).over(same_curve))
+
+    # Effects may differ between channels by about as much as they are large.
+    trust = F.coalesce(ratio(pooled(own**2), pooled(own**2) + F.col("doubt")), F.lit(0.0))
+    effect = pooled(own) + trust * (own - pooled(own))
+    likelihood = evidence * F.col("gain") + POOLED_DAYS * pooled(F.col("gain"))
+    fits = _least_squares(candidates).withColumns(
+        {"effect": effect, "own_evidence": trust, "likelihood": likelihood}
+    )
+    best_first = [F.desc("likelihood"), "carryover", "elasticity"]
+    tide = F.expr("visitors_by_demand - effect * exposure_by_demand")
+    base = F.expr("mean_visitors - effect * mean_exposure") - tide * F.col("mean_demand")
+    return first_per_key(fits.where(all_present("effect")), ["channel"], best_first).select(
+        *_CURVE, "effect", "own_evidence", base.alias("base"), tide.alias("tide")
     )
 
 
 def _least_squares(candidates: DataFrame) -> DataFrame:
-    """Per curve, the regression of visitors on exposure and demand, with no negative ``effect``."""
+    """Per curve, the regression of visitors on exposure and demand, with no negative effect.
+
+    ``doubt`` is the variance of ``own_effect``, ``gain`` what it adds to the log likelihood of a
+    day, and ``evidence`` the number of days that can bear it out.
+    """
     demand_variance = F.when(_varies("demand"), F.var_pop("demand"))
 
     def slope_on_demand(name: str) -> Column:
         return F.coalesce(ratio(F.covar_pop(name, "demand"), demand_variance), F.lit(0.0))
 
-    def covariance_net_of_demand(name: str) -> Column:
-        through_demand = slope_on_demand(name) * F.covar_pop("exposure", "demand")
-        return F.covar_pop("exposure", name) - through_demand
-
-    with_visitors, with_itself = map(covariance_net_of_demand, ("visitors", "exposure"))
-    effect = F.greatest(ratio(with_visitors, with_itself), F.lit(0.0))
-    tide = slope_on_demand("visitors") - effect * slope_on_demand("exposure")
-    return (
-        candidates.groupBy(*_CURVE)
-        .agg(
-            effect.alias("effect"),
-            tide.alias("tide"),
-            (F.avg("visitors") - effect * F.avg("exposure") - tide * F.avg("demand")).alias("base"),
-            (effect * with_visitors).alias("explained"),
-            F.count_if(F.col("spend") > 0).alias("spend_days"),
-            _varies("spend").alias("varies"),
-        )
-        .where(F.col("varies") & (F.col("spend_days") >= MIN_SPEND_DAYS))
+    def net_of_demand(one: str, other: str) -> Column:
+        return F.covar_pop(one, other) - slope_on_demand(one) * F.covar_pop(other, "demand")
+
+    shared, spread = net_of_demand("exposure", "visitors"), net_of_demand("exposure", "exposure")
+    effect = F.greatest(ratio(shared, spread), F.lit(0.0))
+    # Rounding to whole visitors alone leaves a variance of a twelfth.
+    noise = net_of_demand("visitors", "visitors") + 1 / 12
+    left = F.greatest(noise - effect * shared, F.lit(1 / 12))
+    free_days = F.greatest(F.count("*") - _FITTED_TERMS, F.lit(0))
+    evidence = F.when(_varies("spend") & (spread > 0), free_days).otherwise(0)
+    return candidates.groupBy(*_CURVE).agg(
+        effect.alias("own_effect"),
+        ratio(F.greatest(left, F.avg("visitors")), evidence * spread).alias("doubt"),
+        (F.log(noise / left) / 2).alias("gain"),
+        evidence.alias("evidence"),
+        *(slope_on_demand(name).alias(f"{name}_by_demand") for name in ("visitors", "exposure")),
+        *(F.avg(name).alias(f"mean_{name}") for name in ("visitors", "exposure", "demand")),
     )
 
 
 def _with_exposures(days: DataFrame) -> DataFrame:
     """Each day once per candidate curve, with ``exposure``: its pressure under that curve."""
-    in_order = Window.partitionBy("channel").orderBy("day")
-    recent = F.collect_list(F.greatest("spend", F.lit(0.0))).over(
-        in_order.rowsBetween(1 - MEMORY_DAYS, 0)
-    )
-    carryover = F.col("carryover")
-    pressure = F.aggregate(
-        "recent", F.lit(0.0), lambda held, spend: carryover * held + (1 - carryover) * spend
+    carryover, pressure = F.col("carryover"), F.col("pressure")
+    in_order = Window.partitionBy("channel", "carryover").orderBy("day")
+    days = days.withColumn("carryover", F.explode(F.lit(list(CARRYOVERS)))).withColumns(
+        {
+            "pressure": (1 - carryover) * F.greatest("spend", F.lit(0.0)),
+            "is_early": F.cume_dist().over(in_order) <= TRIAL_SHARE,
+        }
     )
-    return (
-        days.withColumns(
-            {"recent": recent, "is_training": F.cume_dist().over(in_order) <= TRAINING_SHARE}
-        )
-        .withColumn("carryover", F.explode(F.lit(list(CARRYOVERS))))
-        .withColumn("pressure", pressure)
-        .withColumn("elasticity", F.explode(F.lit(list(ELASTICITIES))))
-        .withColumn("exposure", F.pow("pressure", "elasticity"))
+    # The recursion, unrolled by doubling its reach until a double can't hold the weight any more.
+    reach = 1
+    while max(CARRYOVERS) ** reach > sys.float_info.min:
+        earlier = F.lag(pressure, reach, 0.0).over(in_order)
+        days, reach = days.withColumn("pressure", pressure + carryover**reach * earlier), 2 * reach
+    return days.withColumn("elasticity", F.explode(F.lit(list(ELASTICITIES)))).withColumn(
+        "exposure", F.pow("pressure", "elasticity")
     )
 
 
-def budget_reallocation(ad_spend: DataFrame, orders: DataFrame, events: DataFrame) -> DataFrame:
+def budget_reallocation(
+    ad_spend: DataFrame,
+    orders: DataFrame,
+    events: DataFrame,
+    max_multiple: float = MAX_BUDGET_MULTIPLE,
+) -> DataFrame:
     """Each channel's curve, its present and proposed spend, and the revenue that each would cause.
 
     Spend is a total over the channel's period, and the proposals add up to the present budget.
-    Returns diminish, so funding the steps in the order of their return is the best split. A channel
-    without enough history for a curve keeps what it has.
+    Returns diminish, so funding the steps in the order of their return is the best split. No
+    channel gets more than ``max_multiple`` times its spend; ``at_limit`` marks those that get
+    just that. If there is nothing to fit any curve on, all keep what they have.
     """
+    if not 1 <= max_multiple < math.inf:
+        raise ValueError("max_multiple must be at least 1, or the budget couldn't be spent.")
     days = checkpointed(channel_days(ad_spend, orders, events))
+    usual_value = days.agg(ratio(F.sum("revenue"), F.sum("visitors"))).scalar()
+    usual_visitors = days.agg(POOLED_DAYS * F.avg("visitors")).scalar()
+    usual_revenue = usual_visitors * usual_value
+    value = ratio(F.col("revenue") + usual_revenue, F.col("visitors") + usual_visitors)
     channels = (
         days.groupBy("channel")
         .agg(
             F.count("*").alias("days"),
             F.sum("spend").alias("current_spend"),
-            F.greatest(ratio(F.sum("revenue"), F.sum("visitors")), F.lit(0.0)).alias(
-                "revenue_per_visitor"
-            ),
+            *(F.sum(name).alias(name) for name in ("revenue", "visitors")),
         )
+        .withColumn("revenue_per_visitor", F.greatest(value, F.lit(0.0)))
         .join(response_curves(days), "channel", "left")
     )
 
@@ -200,12 +240,15 @@ def budget_reallocation(ad_spend: DataFrame, orders: DataFrame, events: DataFram
         return daily * F.col("days") * F.col("revenue_per_visitor")
 
     current, proposed, step = F.col("current_spend"), F.col("proposed_spend"), F.col("step")
-    cost = F.when(all_present("effect") & (current > 0), current / STEPS_PER_BUDGET)
-    step_return = (revenue_at(step * cost) - revenue_at((step - 1) * cost)) / cost
-    budget = F.sum(F.when(step <= STEPS_PER_BUDGET, cost)).over(Window.partitionBy())
-    claimed = F.sum(cost).over(Window.orderBy(step_return.desc(), "step", "channel"))
+    movable = F.when(all_present("effect") & (current > 0), current)
+    start = movable * (step - 1) / STEPS_PER_BUDGET
+    end = movable * F.least(step / STEPS_PER_BUDGET, F.lit(max_multiple))
+    cost, gain = end - start, revenue_at(end) - revenue_at(start)
+    budget = F.sum(F.when(step == 1, movable)).over(Window.partitionBy())
+    claimed = F.sum(cost).over(Window.orderBy(ratio(gain, cost).desc(), "step", "channel"))
     funded = F.greatest(F.least(cost, budget - claimed + cost), F.lit(0.0))
-    steps = F.sequence(F.lit(1), F.lit(STEPS_PER_BUDGET * MAX_BUDGET_MULTIPLE))
+    steps = F.sequence(F.lit(1), F.lit(math.ceil(STEPS_PER_BUDGET * max_multiple)))
+    at_limit = F.coalesce(F.round(movable * max_multiple - proposed, 3) <= 0, F.lit(False))
     return (
         channels.withColumn("step", F.explode(steps))
         .withColumn("funded", F.when(cost.isNotNull(), funded))
@@ -216,11 +259,13 @@ def budget_reallocation(ad_spend: DataFrame, orders: DataFrame, events: DataFram
             "days",
             "carryover",
             "elasticity",
+            "own_evidence",
             "holdout_error_pct",
             "revenue_per_visitor",
             ratio(F.col("elasticity") * revenue_at(current), current).alias("marginal_roas"),
             "current_spend",
             "proposed_spend",
+            at_limit.alias("at_limit"),
             revenue_at(current).alias("current_ad_revenue"),
             revenue_at(proposed).alias("proposed_ad_revenue"),
         )
@@ -233,7 +278,9 @@ def run_spend_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend_response_fit(shop.ad_spend, shop.events)
 
 
-def run_budget_reallocation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_budget_reallocation_model(
+    spark: SparkSession, data_dir: str, max_multiple: float = MAX_BUDGET_MULTIPLE
+) -> DataFrame:
     """Fit each channel's lagging, flattening return on spend, and split the budget by it."""
     shop = open_shop(spark, data_dir)
-    return budget_reallocation(shop.ad_spend, shop.orders, shop.events)
+    return budget_reallocation(shop.ad_spend, shop.orders, shop.events, max_multiple)

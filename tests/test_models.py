@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from storefront.models import clusters, forecast, markov, recommendations, spend
 from storefront.schema import EVENTS, ORDERS
-from storefront.sources.shop import open_shop
+from storefront.sources.shop import Shop, open_shop
 from tests.tables import assert_same_rows, rows, sql, write_tables
 
 
@@ -152,6 +152,40 @@ def test_the_outlook_continues_a_steady_revenue(spark, tmp_path):
     assert_same_rows(outlook, [(name, day, levels[name]) for name in levels for day in ahead])
 
 
+def outlook_of(make, *sales: tuple) -> dict[str, list[float]]:
+    """Each channel's forecasts in order, from sales given as channel, day number and amount."""
+    start = datetime(2024, 1, 1)
+    dated = ((channel, start + timedelta(day), str(amount)) for channel, day, amount in sales)
+    shop = Shop(lambda _: make.orders("channel order_ts total_amount", *dated))
+    found = defaultdict(list)
+    for channel, _, amount in sorted(rows(forecast.run_revenue_outlook(make.spark, shop))):
+        found[channel].append(amount)
+    return found
+
+
+def test_a_young_shop_and_a_new_channel_are_forecast_at_their_own_level(make):
+    week = [("new", day, 100) for day in range(93, 100)]
+    assert outlook_of(make, *week)["new"] == [pytest.approx(100)] * 28
+    found = outlook_of(make, *week, ("stray", 98, 500), *(("old", day, 5) for day in range(100)))
+    assert found["new"] == [pytest.approx(100)] * 28
+    assert max(found["stray"]) < 20
+
+
+def test_steady_growth_goes_on_but_slows(make):
+    ahead = outlook_of(make, *(("x", day, 10 * day) for day in range(1, 85)))["x"]
+    gains = np.diff([840, *ahead])
+    assert gains[0] == pytest.approx(10, abs=1) and all(gains > 0) and all(np.diff(gains) < 0)
+
+
+@pytest.mark.parametrize("weekend_order", [5, 15])
+def test_the_rhythm_is_that_of_revenue_and_not_of_order_counts(make, weekend_order):
+    def amounts(day: int) -> list[int]:
+        return [weekend_order] * 20 if day % 7 >= 5 else [98 + day % 5]
+
+    ahead = outlook_of(make, *(("x", day, one) for day in range(98) for one in amounts(day)))["x"]
+    assert ahead == pytest.approx([sum(amounts(day)) for day in range(98, 126)], abs=4)
+
+
 def test_constant_visitors_give_a_flat_line_without_a_fit(make):
     days = [datetime(2024, 1, 1) + timedelta(n) for n in range(197)]
     bookings = make.ad_spend("spend_date spend_usd", *((d.date(), f"{d.day}.10") for d in days))
@@ -160,35 +194,61 @@ def test_constant_visitors_give_a_flat_line_without_a_fit(make):
     assert rows(fit) == [("x", 197, 0.0, 7.0, None)]
 
 
-def test_the_budget_model_recovers_known_curves_and_moves_money_to_the_better_one(make):
+CURVES = {"strong": (0.6, 0.6, 12), "weak": (0.0, 0.45, 6), "useless": (0.0, 0.6, 0)}
+
+
+def budget_plan(make, strong_days: int = 200, **options):
+    """The plan for channels that follow the ``CURVES``, and one that was booked just once."""
     random = Random(4)
-    curves = {"strong": (0.6, 0.6, 12), "weak": (0.0, 0.45, 6), "useless": (0.0, 0.6, 0)}
     bookings, audience = [("once", date(2024, 1, 1), "3.00"), (None, date(2024, 1, 1), "1")], []
-    for channel, (carryover, elasticity, effect) in curves.items():
+    for channel, (carryover, elasticity, effect) in CURVES.items():
         pressure = 0
-        for day in (datetime(2024, 1, 1) + timedelta(n) for n in range(200)):
-            amount = random.choice((0, 5, 40, 150))
+        for number in range(200):
+            day, amount = datetime(2024, 1, 1) + timedelta(number), random.choice((0, 5, 40, 150))
             pressure = carryover * pressure + (1 - carryover) * amount
             bookings.append((channel, day.date(), str(amount)))
-            audience.append((channel, day, 3 + round(effect * pressure**elasticity)))
+            if channel != "strong" or number < strong_days:
+                audience.append((channel, day, 3 + round(effect * pressure**elasticity)))
     visits = (("visit", c, day, str(user)) for c, day, users in audience for user in range(users))
     plan = spend.budget_reallocation(
         make.ad_spend("channel spend_date spend_usd", *bookings),
         make.orders("channel order_ts total_amount", *((c, day, str(n)) for c, day, n in audience)),
         make.events("event_type channel event_ts user_id", *visits),
+        **options,
     )
-    plan = plan.toPandas().set_index("channel")
+    return plan.toPandas().set_index("channel")
+
+
+@pytest.fixture(scope="module")
+def plan(make):
+    return budget_plan(make)
 
+
+def test_the_budget_model_recovers_known_curves_and_moves_money_to_the_better_one(plan):
     for channel in ("strong", "weak"):
-        assert tuple(plan.loc[channel, ["carryover", "elasticity"]]) == curves[channel][:2]
+        assert tuple(plan.loc[channel, ["carryover", "elasticity"]]) == CURVES[channel][:2]
         assert plan.holdout_error_pct[channel] < 3
     assert plan.proposed_spend.sum() == pytest.approx(plan.current_spend.sum())
     assert plan.proposed_spend["strong"] == pytest.approx(2 * plan.current_spend["strong"])
     assert plan.proposed_spend["useless"] == pytest.approx(0, abs=1e-6)
-    assert plan.proposed_spend["once"] == 3
+    assert list(plan.at_limit[list(CURVES)]) == [True, False, False]
     assert plan.proposed_ad_revenue.sum() > plan.current_ad_revenue.sum()
 
 
+def test_a_thin_channel_gets_the_curve_of_the_others(plan):
+    assert plan.own_evidence["once"] == 0 and plan.own_evidence["strong"] > 0.99
+    assert 0.3 < plan.elasticity["once"] < 0.7 and plan.current_ad_revenue["once"] > 0
+
+
+def test_the_newest_days_and_the_limit_shape_the_proposal(make, plan):
+    collapsed = budget_plan(make, strong_days=160, max_multiple=2.93)
+    assert collapsed.current_ad_revenue["strong"] != pytest.approx(
+        plan.current_ad_revenue["strong"], rel=0.05
+    )
+    assert collapsed.proposed_spend["strong"] != pytest.approx(plan.proposed_spend["strong"])
+    assert collapsed.proposed_spend.sum() == pytest.approx(plan.current_spend.sum())
+
+
 def test_recommendations_are_new_to_the_buyer_and_beat_the_bestsellers(spark, large_dir):
     query = """
         SELECT DISTINCT user_id, product_id, order_ts::DATE > max(order_ts::DATE) OVER () - 90
