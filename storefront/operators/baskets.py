@@ -1,4 +1,10 @@
-"""Products that are bought together: pairs for cross-selling, and groups for bundles."""
+"""Products that are bought together: pairs for cross-selling, and groups for bundles.
+
+Listing the pairs within each order would be quadratic in a wholesale order, whose products are
+mostly rare ones. A rare product has few pairs of orders instead, and two products share two orders
+just if they share such a pair. Rare products therefore meet by their pairs of orders, which yields
+no candidate in vain, and only the common ones are paired with the rest of their orders.
+"""
 
 from __future__ import annotations
 
@@ -9,11 +15,12 @@ from pyspark.sql import functions as F
 
 from storefront.functions.numbers import ratio
 from storefront.operators.components import component_roots
-from storefront.operators.skew import all_present, salted_join
+from storefront.operators.skew import all_present, salted_join, union_all
 from storefront.session import checkpointed
 from storefront.sources.shop import open_shop
 
 TILE_PRODUCTS = 256
+MAX_RARE_ORDERS = 11
 MIN_BUNDLE_OVERLAP = Fraction(1, 10)
 
 
@@ -23,73 +30,149 @@ def basket_contents(items: DataFrame) -> DataFrame:
     return checkpointed(items.where(all_present(*columns)).select(*columns).distinct())
 
 
-def repeated_pairs(contents: DataFrame, tile_products: int = TILE_PRODUCTS) -> DataFrame:
+def repeated_pairs(
+    contents: DataFrame, tile_products: int = TILE_PRODUCTS, rare_orders: int = MAX_RARE_ORDERS
+) -> DataFrame:
     """The pairs of products that share at least two orders, with exact order counts.
 
-    Such a pair always shares an order that is the largest of neither product. So every product
-    sits out its largest order, its *home*, and candidates come only from what is left. A huge
-    order is the home of its products and yields no candidates at all; a second one yields only
-    pairs that it shares with the first. One lookup per candidate then adds the order left out:
-    only the smaller of the two homes can hold both products.
+    The two sizes only steer how the work is done; the result doesn't depend on them.
+    """
+    rows = _described(contents)
+    rare = _meetings(_order_pairs(rows, rare_orders), F.lit(True), tile_products)
+    # Products that share k orders meet in k (k - 1) / 2 pairs of orders.
+    shared = F.round((1 + F.sqrt(1 + 8 * F.count("*"))) / 2).cast("bigint").alias("orders_both")
+    rare_pairs = _flattened(rare.groupBy("a", "b").agg(shared))
+    return rare_pairs.union(_common_pairs(rows, rare_orders, Fraction(0), tile_products))
+
+
+def _described(contents: DataFrame) -> DataFrame:
+    """``order_id`` and ``product``: its ``id``, its ``orders`` and its ``home``, the largest one.
+
+    Products with one order are left out, as they can't share two.
     """
     sizes = contents.groupBy("order_id").count()
-    products = checkpointed(
+    about = F.struct(
+        F.col("product_id").alias("id"),
+        F.count("*").alias("orders"),
+        F.max(F.struct("count", "order_id")).alias("home"),
+    )
+    products = (
         salted_join(contents, sizes, ["order_id"], ["product_id"])
         .groupBy("product_id")
-        .agg(F.count("*").alias("orders"), F.max(F.struct("count", "order_id")).alias("home"))
+        .agg(about.alias("product"))
+        .where(F.col("product.orders") > 1)
     )
-    homes = products.select("home.order_id", "product_id")
-    away = checkpointed(contents.join(homes, ["order_id", "product_id"], "left_anti"))
-
-    pairs = candidates = checkpointed(_candidate_counts(away, tile_products))
-    for side, other in (("a", "b"), ("b", "a")):
-        described = products.toDF(f"product_{side}", f"orders_{side}", f"home_{side}")
-        pairs = salted_join(
-            pairs, described, [f"product_{side}"], [f"product_{other}"], sized_like=candidates
-        )
+    described = salted_join(contents, products, ["product_id"], ["order_id"])
+    return checkpointed(described.select("order_id", "product"))
+
 
-    visitor = F.when(F.col("home_a") <= F.col("home_b"), F.col("product_b"))
+def _order_pairs(rows: DataFrame, rare_orders: int) -> DataFrame:
+    """Each rare product once per pair of its orders, which takes the place of ``order_id``."""
     return (
-        pairs.withColumns(
-            {
-                "order_id": F.least("home_a", "home_b")["order_id"],
-                "product_id": visitor.otherwise(F.col("product_a")),
-            }
-        )
-        .join(contents.withColumn("at_home", F.lit(1)), ["order_id", "product_id"], "left")
-        .withColumn("orders_both", F.col("count") + F.coalesce("at_home", F.lit(0)))
-        .where(F.col("orders_both") >= 2)
-        .select("product_a", "product_b", "orders_both", "orders_a", "orders_b")
+        rows.where(F.col("product.orders") <= rare_orders)
+        .groupBy("product")
+        .agg(F.collect_list("order_id").alias("own"))
+        .withColumn("first", F.explode("own"))
+        .withColumn("second", F.explode("own"))
+        .where(F.col("first") < F.col("second"))
+        .select(F.struct("first", "second").alias("order_id"), "product")
     )
 
 
-def _candidate_counts(contents: DataFrame, tile_products: int) -> DataFrame:
-    """How many of the orders hold ``product_a`` and ``product_b``.
+def _common_pairs(
+    rows: DataFrame, rare_orders: int, overlap: Fraction, tile_products: int = TILE_PRODUCTS
+) -> DataFrame:
+    """The repeated pairs that hold a common product and share ``overlap`` of their orders.
 
-    An order's products are hashed into chunks of about ``tile_products``, and each pair of chunks
-    is a tile of its own. An ordinary order is one tile; a large one spreads over many tasks.
+    Such a pair always shares an order that is the home of neither. So every product sits out its
+    home, and one lookup per candidate adds the order left out: only the smaller of the two homes
+    can hold both. Pairs whose order counts rule out the overlap never reach a shuffle.
     """
-    chunks = contents.groupBy("order_id").agg(F.ceil(F.count("*") / tile_products).alias("chunks"))
-    own, other = F.pmod(F.xxhash64("product_id"), "chunks"), F.col("other")
-    tiles = (
-        salted_join(contents, chunks, ["order_id"], ["product_id"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .groupBy("order_id", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
-        .agg(
-            F.collect_list(F.when(own <= other, F.col("product_id"))).alias("lefts"),
-            F.collect_list(F.when(own >= other, F.col("product_id"))).alias("rights"),
-        )
+    a, b = F.col("a"), F.col("b")
+
+    def suffices(both: Column) -> Column:
+        either = a["orders"] + b["orders"] - both
+        return (both >= 2) & (both * overlap.denominator >= either * overlap.numerator)
+
+    away = rows.where(F.col("order_id") != F.col("product.home.order_id"))
+    visitor = F.when(a["home"] <= b["home"], b["id"]).otherwise(a["id"])
+    present = rows.select("order_id", F.col("product.id").alias("visitor"), F.lit(1).alias("met"))
+    return _flattened(
+        _meetings(away, F.col("product.orders") > rare_orders, tile_products)
+        .where(suffices(F.least(a["orders"], b["orders"])))
+        .groupBy("a", "b")
+        .count()
+        .where(suffices(F.col("count") + 1))
+        .withColumns({"order_id": F.least(a["home"], b["home"])["order_id"], "visitor": visitor})
+        .join(present, ["order_id", "visitor"], "left")
+        .withColumn("orders_both", F.col("count") + F.coalesce("met", F.lit(0)))
+        .where(suffices(F.col("orders_both")))
     )
+
+
+def _meetings(rows: DataFrame, leads: Column, tile_products: int) -> DataFrame:
+    """Products ``a`` before ``b``, once per order that holds both, if either one ``leads``.
+
+    An order's leading products, and all its products, are hashed into chunks of about
+    ``tile_products``, and each pair of chunks is a tile. A large order spreads over many tasks.
+    """
+    chunks = rows.groupBy("order_id").agg(
+        F.ceil(F.count_if(leads) / tile_products).alias("lefts"),
+        F.ceil(F.count("*") / tile_products).alias("rights"),
+        F.count("*").alias("products"),
+    )
+    worthwhile = chunks.where((F.col("lefts") > 0) & (F.col("products") > 1))
+    is_left, other, left, right = map(F.col, ("is_left", "other", "left", "right"))
+    lefts, rights = F.col("lefts"), F.col("rights")
+    own = F.pmod(F.xxhash64("product.id"), F.when(is_left, lefts).otherwise(rights))
+    opposite = F.when(is_left, rights).otherwise(lefts)
+    partner = F.struct("product", leads.alias("leads"))
     return (
-        tiles.withColumn("left", F.explode("lefts"))
-        .withColumn("right", F.explode("rights"))
-        .where((F.col("low") < F.col("high")) | (F.col("left") < F.col("right")))
-        .groupBy(
-            F.least("left", "right").alias("product_a"),
-            F.greatest("left", "right").alias("product_b"),
+        salted_join(rows, worthwhile, ["order_id"], ["product.id"])
+        .withColumn("is_left", F.explode(F.lit([False, True])))
+        .where(leads | ~is_left)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), opposite - 1)))
+        .groupBy("order_id", F.when(is_left, F.array(own, other)).otherwise(F.array(other, own)))
+        .agg(
+            F.collect_list(F.when(is_left, F.col("product"))).alias("lefts"),
+            F.collect_list(F.when(~is_left, partner)).alias("rights"),
         )
-        .count()
+        .select(F.explode("lefts").alias("left"), "rights")
+        .select(left, F.inline("rights").alias("right", "leads"))
+        .where(~F.col("leads") | (left["id"] < right["id"]))
+        .select(F.least(left, right).alias("a"), F.greatest(left, right).alias("b"))
+    )
+
+
+def _flattened(pairs: DataFrame) -> DataFrame:
+    counts = pairs.select("a.id", "b.id", "orders_both", "a.orders", "b.orders")
+    return counts.toDF("product_a", "product_b", "orders_both", "orders_a", "orders_b")
+
+
+def _stars(members: DataFrame, group: str) -> DataFrame:
+    """Each ``product_id`` with the ``first`` of its group, which links the group without pairs."""
+    firsts = members.groupBy(group).agg(F.min("product_id").alias("first"))
+    return salted_join(members, firsts, [group], ["product_id"]).select("product_id", "first")
+
+
+def _bundle_links(contents: DataFrame, overlap: Fraction) -> DataFrame:
+    """Enough links to connect what all links would.
+
+    Products with the very same orders are one node. Two rare products that share two orders
+    always overlap enough, so all products of a pair of orders are linked as a star.
+    """
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), "order_id")).alias(half) for half in "ab"]
+    order_sets = contents.groupBy("product_id").agg(
+        F.struct(F.count("*").alias("size"), *digest).alias("orders")
     )
+    twins = checkpointed(_stars(order_sets.where(F.col("orders.size") > 1), "orders"))
+    nodes = twins.where(F.col("product_id") == F.col("first")).select("product_id")
+    rows = _described(checkpointed(salted_join(contents, nodes, ["product_id"], ["order_id"])))
+
+    rare_orders = min(MAX_RARE_ORDERS, 1 // overlap + 1) if overlap else MAX_RARE_ORDERS
+    rare = _order_pairs(rows, rare_orders).withColumn("product_id", F.col("product.id"))
+    common = _common_pairs(rows, rare_orders, overlap).select("product_a", "product_b")
+    return union_all([twins, _stars(rare, "order_id"), common.toDF(*twins.columns)])
 
 
 def products_bought_together(items: DataFrame) -> DataFrame:
@@ -108,10 +191,7 @@ def product_bundle_groups(items: DataFrame, overlap: Fraction = MIN_BUNDLE_OVERL
     hold one product or the other. A group is named after its smallest product id.
     """
     contents = basket_contents(items)
-    both = F.col("orders_both")
-    either = F.col("orders_a") + F.col("orders_b") - both
-    links = repeated_pairs(contents).where(both * overlap.denominator >= either * overlap.numerator)
-    roots = component_roots(links.select("product_a", "product_b")).toDF("product_id", "root")
+    roots = component_roots(_bundle_links(contents, overlap).distinct()).toDF("product_id", "root")
     grouped = (
         contents.select("product_id")
         .distinct()

@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import combinations, pairwise
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from storefront.operators import baskets, catalog
@@ -33,7 +34,8 @@ def test_an_order_weighs_once_per_line_in_the_category(make):
     assert rows(catalog.category_order_value(orders, items)) == [("x", 80.0, 2, 10.0)]
 
 
-def test_pairs_equal_brute_force_when_orders_span_many_tiles(make):
+@pytest.mark.parametrize("rare_orders", [1, 4, 99])
+def test_pairs_equal_brute_force_when_orders_span_many_tiles(make, rare_orders):
     random = Random(5)
     sizes = [40, 40, 25, *(random.randint(1, 5) for _ in range(60))]
     orders = [sorted(random.sample(range(60), size)) for size in sizes]
@@ -44,7 +46,7 @@ def test_pairs_equal_brute_force_when_orders_span_many_tiles(make):
         product_id=[product for order in orders for product in order],
     )
     assert_same_rows(
-        baskets.repeated_pairs(contents, tile_products=4),
+        baskets.repeated_pairs(contents, tile_products=4, rare_orders=rare_orders),
         [(a, b, both, singles[a], singles[b]) for (a, b), both in pairs.items() if both >= 2],
     )
 
@@ -57,6 +59,41 @@ def test_an_order_with_the_whole_catalogue_is_not_expanded_into_pairs(spark):
     assert rows(pairs.groupBy("orders_both").count()) == [(2, 50_000)]
 
 
+def test_overlapping_large_orders_yield_no_candidate_in_vain(spark):
+    # Any two of these 600 orders share one product: 107 million pairs, none of them repeated.
+    owners = spark.range(360_000).selectExpr("id as product_id", "id div 600 as a", "id % 600 as b")
+    contents = owners.where("a < b").selectExpr("product_id", "explode(array(a, b)) as order_id")
+    assert rows(baskets.repeated_pairs(contents)) == []
+
+
+@pytest.mark.parametrize("with_other_orders", [False, True])
+def test_a_repeated_wholesale_order_is_one_bundle(spark, with_other_orders):
+    orders = "-1, -2, id div 3" if with_other_orders else "-1, -2"
+    items = spark.range(100_000).selectExpr("id product_id", f"explode(array({orders})) order_id")
+    groups = baskets.product_bundle_groups(items).groupBy("group_id", "group_size").count()
+    assert rows(groups) == [(0, 100_000, 100_000)]
+
+
+def test_bundles_equal_brute_force(make):
+    random = Random(9)
+    counts = [1, 3, 11, 12, 25]
+    orders_of = {n: set(random.sample(range(260), random.choice(counts))) for n in range(90)}
+    orders_of |= {90 + n: orders_of[n] for n in range(10)}
+    group = {product: product for product in orders_of}
+    for (a, own), (b, other) in combinations(orders_of.items(), 2):
+        if len(own & other) >= 2 and 10 * len(own & other) >= len(own | other):
+            low, high = sorted((group[a], group[b]))
+            group = {product: low if old == high else old for product, old in group.items()}
+    sizes = Counter(group.values())
+    assert 20 < len(sizes) < 80
+    items = make.plain(
+        order_id=[order for orders in orders_of.values() for order in orders],
+        product_id=[product for product, orders in orders_of.items() for _ in orders],
+    )
+    expected = [(product, first, sizes[first]) for product, first in group.items()]
+    assert_same_rows(baskets.product_bundle_groups(items), expected)
+
+
 def test_components_follow_long_chains_in_any_order(make):
     chain = Random(2).sample(range(100, 1100), 1000)
     links = [*pairwise(chain), *((9, leaf) for leaf in range(1, 9)), (3, 4), (4, 3), (50, 50)]
