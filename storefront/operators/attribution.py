@@ -20,10 +20,11 @@ from storefront.operators.skew import (
     running_max,
     running_min,
     running_sum,
-    time_block,
+    salted_join,
     union_all,
     with_preceding,
 )
+from storefront.session import checkpointed
 from storefront.sources.shop import open_shop
 
 LOOKBACK_DAYS = 30
@@ -60,8 +61,8 @@ def _sales(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _sweep(visits: DataFrame, marks: DataFrame, read_at: Column, **measures: Running) -> DataFrame:
     """Walk along each user's touches and marks, and return the measures so far at some rows."""
     timeline = union_all([visits.withColumn("kind", F.lit(_TOUCH)), marks])
-    block, order = time_block("moment"), ["moment", "kind", "channel", "order_id"]
-    return with_preceding(timeline, ["user_id"], block, order, measures, only=read_at)
+    order = ["moment", "kind", "channel", "order_id"]
+    return with_preceding(timeline, ["user_id"], None, order, measures, only=read_at)
 
 
 def first_last_touch_attribution(events: DataFrame, orders: DataFrame) -> DataFrame:
@@ -101,11 +102,11 @@ def linear_attribution(
     each touch the shares of all windows that are open at that moment.
     """
     traceable, untraceable = _sales(orders)
-    visits = _near_orders(touches(events), traceable, lookback_days)
+    visits = checkpointed(_near_orders(touches(events), traceable, lookback_days))
     is_touch, sign = F.col("kind") == _TOUCH, F.col("sign")
 
     ends = _window_ends(traceable, lookback_days)
-    counted = (
+    counted = checkpointed(
         _sweep(visits, ends, read_at=~is_touch, seen=running_sum(is_touch.cast("int")))
         .groupBy("order_id", "user_id", "amount")
         .agg(F.max("moment").alias("moment"), F.sum(-sign * F.col("seen")).alias("touches"))
@@ -145,10 +146,10 @@ def _near_orders(visits: DataFrame, sales: DataFrame, lookback_days: int) -> Dat
     """The touches in the weeks that their user's order windows reach into. No other can count."""
     week, opens = 7 * DAY, F.col("moment") - seconds(lookback_days * DAY)
     weeks = F.sequence(time_slot(opens, week), time_slot("moment", week))
-    reached = sales.select("user_id", F.explode(weeks).alias("week"))
-    return visits.withColumn("week", time_slot("moment", week)).join(
-        reached, ["user_id", "week"], "left_semi"
-    )
+    reached = sales.select("user_id", F.explode(weeks).alias("week")).distinct()
+    by_week = visits.withColumn("week", time_slot("moment", week))
+    near = salted_join(by_week, reached, ["user_id", "week"], ["moment", "channel"], "left_semi")
+    return near.drop("week")
 
 
 def _window_ends(sales: DataFrame, lookback_days: int) -> DataFrame:

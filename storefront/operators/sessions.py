@@ -10,7 +10,7 @@ from storefront.functions.numbers import mean, percent, percent_of_total
 from storefront.functions.stages import PURCHASE, is_type
 from storefront.functions.text import clean_labels
 from storefront.operators.facts import earliest_copies, events_of, user_events
-from storefront.operators.skew import all_present, time_block, with_next
+from storefront.operators.skew import all_present, with_next
 from storefront.schema import SESSIONS
 from storefront.sources.shop import open_shop
 
@@ -117,7 +117,7 @@ def stage_transitions(events: DataFrame) -> DataFrame:
     order = ["event_ts", "event_id"]
     departures = F.sum("transitions").over(Window.partitionBy("from_type"))
     return (
-        with_next(steps, ["session_id"], time_block("event_ts"), order, "event_type", "to_type")
+        with_next(steps, ["session_id"], None, order, "event_type", "to_type")
         .groupBy(F.col("event_type").alias("from_type"), "to_type")
         .agg(F.count("*").alias("transitions"))
         .withColumn("share_pct", percent("transitions", departures))

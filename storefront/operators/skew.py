@@ -85,13 +85,21 @@ def lookup_join(
     the facts aren't shuffled at all; beyond that, this is a `salted_join`.
     """
     lookup = checkpointed(lookup)
-    text = F.concat_ws("", *(F.col(name).cast("string") for name in lookup.columns))
-    size = lookup.agg(total(F.octet_length(text) + _BYTES_PER_ROW)).first()[0]
-    if size <= MAX_BROADCAST_BYTES:
+    if lookup.agg(broadcast_bytes(lookup.columns)).first()[0] <= MAX_BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), list(keys), "left")
     return salted_join(facts, lookup, keys, spread_by, "left")
 
 
+def broadcast_bytes(columns: Sequence[str]) -> Column:
+    """Aggregate: about how much memory these columns of the rows would take in a broadcast."""
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in columns))
+    return total(F.octet_length(text) + _BYTES_PER_ROW)
+
+
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    return F.broadcast(rows) if measured_bytes <= MAX_BROADCAST_BYTES else rows
+
+
 def all_present(*names: str) -> Column:
     """True where none of the columns is null, in a form that reaches the Parquet scan."""
     return reduce(and_, (F.col(name).isNotNull() for name in names))

@@ -63,8 +63,9 @@ def test_a_lookup_is_broadcast_only_within_the_limit(facts, lookup, limit, monke
     assert_same_rows(joined, rows(facts.join(lookup, "key", "left")))
 
 
+@pytest.mark.parametrize("by_time", [True, False])
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_with_preceding_equals_the_plain_window(series, keys):
+def test_with_preceding_equals_the_plain_window(series, keys, by_time, as_if_large):
     value = F.col("value")
     measures = {"sum": running_sum(value), "min": running_min(value), "max": running_max(value)}
     before = Window.partitionBy(*keys).orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
@@ -74,14 +75,24 @@ def test_with_preceding_equals_the_plain_window(series, keys):
         F.min(value).over(before),
         F.max(value).over(before),
     )
-    block = F.floor(F.col("time") / 100)
+    block = F.floor(F.col("time") / 100) if by_time else None
     assert_same_rows(with_preceding(series, keys, block, ["time"], measures), rows(expected))
 
 
-def test_with_next_equals_lead(series):
+def test_a_burst_with_one_timestamp_is_split(facts, as_if_large, with_settings):
+    with_settings({"spark.sql.shuffle.partitions": "32"})
+    burst = facts.select("id", F.lit("guest").alias("key"), F.lit(0).alias("time"))
+    counted = with_preceding(burst, ["key"], None, ["time", "id"], {"n": running_sum(F.lit(1))})
+    tasks = rows(counted.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("n") == F.col("id"))))
+    assert sum(size for _, size in tasks) == 60_000
+    assert max(size for _, size in tasks) < 15_000
+
+
+@pytest.mark.parametrize("by_time", [True, False])
+def test_with_next_equals_lead(series, by_time, as_if_large):
     in_order = Window.partitionBy("key").orderBy("time")
     expected = series.withColumn("n", F.lead("value").over(in_order))
-    block = F.floor(F.col("time") / 100)
+    block = F.floor(F.col("time") / 100) if by_time else None
     assert_same_rows(with_next(series, ["key"], block, ["time"], "value", "n"), rows(expected))
 
 
