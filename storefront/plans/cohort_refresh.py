@@ -57,7 +57,7 @@ class RetentionTracker:
 
     def _finish_counts(self) -> None:
         """Carry the newest change of visitors into the counts, unless that is done."""
-        changes = [batch for batch in self.visitors.history() if batch.is_append]
+        changes = [batch for batch in self.visitors.batches()[-1:] if batch.is_append]
         if changes and not self.retention.has(changes[-1].label):
             self.retention.replace(self._counts_after(changes[-1]), label=changes[-1].label)
 

@@ -2,36 +2,57 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storefront.functions.calendar import date_of
-from storefront.operators.constraints import keys_in_range
 from storefront.operators.facts import earliest_copies, events_of
 from storefront.schema import EVENTS
-from storefront.session import work_folder
+from storefront.session import cached, work_folder
 from storefront.sources.deliveries import Deliveries, table_deliveries
+from storefront.sources.key_index import SeenRows
 from storefront.sources.store import StoredTable
 
+_RECEIPTS = "event_id string, received_ts timestamp_ntz"
+
 
 def event_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The merged events, with a folder per event date. Its batches are the merged deliveries."""
+    """The merged events, with a folder per event date. Its labels are the merged deliveries."""
     schema = f"{EVENTS.stored_ddl}, event_date date"
     return StoredTable(spark, f"{output_dir}/events", schema, partition_by=["event_date"])
 
 
 def merge_events(deliveries: Deliveries, table: StoredTable) -> None:
-    """Merge the deliveries that the table doesn't have yet; they must be in order of receipt.
+    """Merge the deliveries that the table doesn't have yet, the first received first."""
+
+    def first_receipt(name: str) -> datetime:
+        return deliveries[name].agg(F.min("received_ts")).first()[0] or datetime.min
+
+    for name in sorted((name for name in deliveries if not table.has(name)), key=first_receipt):
+        merge_delivery(deliveries[name], table, name)
+
+
+def merge_delivery(delivery: DataFrame, table: StoredTable, label: str) -> None:
+    """Store the events of which the delivery holds the earliest copy so far.
 
-    The first copy of an event wins, so stored rows never change and only new ones are written.
+    An index of ids and receipt times beside the table decides that, so the table isn't read.
+    Only if a later copy got in first are the batches from that one on written again.
     """
-    for name, delivery in deliveries.items():
-        if table.has(name):
-            continue
-        events = earliest_copies(delivery)
-        if table.batches():
-            stored = keys_in_range(table.read(), delivery, EVENTS.key)
-            events = events.join(stored, EVENTS.key, "left_anti")
-        table.append(events_of(events).withColumn("event_date", date_of("event_ts")), name)
+    if table.has(label):
+        return
+    key, receipts = EVENTS.key, SeenRows(table.spark, f"{table.path}_receipts", _RECEIPTS)
+    # A copy without a receipt time counts as the earliest, as it does within a delivery.
+    undated = F.lit(datetime.min.isoformat()).cast("timestamp_ntz")
+    first_receipt = F.min(F.coalesce("received_ts", undated)).alias("received_ts")
+    new = receipts.add(delivery.groupBy(key).agg(first_receipt), label)
+    standings = receipts.matching(new).groupBy(key).agg(first_receipt, F.count("*").alias("seen"))
+    with cached(standings.join(new, new.columns, "left_semi")) as won:
+        events = events_of(earliest_copies(delivery).join(won, key, "left_semi"))
+        dated = events.withColumn("event_date", date_of("event_ts"))
+        table.compact_if_due()
+        table.append_displacing(dated, label, won.where(F.col("seen") > 1).select(key))
 
 
 def run_events_incremental_merge(

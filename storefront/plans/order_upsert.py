@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefront.functions.text import clean_labels
-from storefront.operators.skew import first_per_key
+from storefront.operators.skew import first_per_key, lookup_join
 from storefront.schema import ORDER_REVISIONS, ORDERS
 from storefront.session import work_folder
 from storefront.sources.deliveries import table_deliveries
+from storefront.sources.key_index import rows_with_keys
 from storefront.sources.shop import read_table
 from storefront.sources.store import StoredTable
 
@@ -25,8 +26,8 @@ class OrderBook:
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.versions = StoredTable(spark, f"{output_dir}/orders", ORDER_REVISIONS.ddl)
 
-    def open_with(self, orders: DataFrame) -> None:
-        """Store the original orders, once. Any revision takes precedence over them."""
+    def open_with(self, orders: DataFrame, name: str = "original-orders") -> None:
+        """Store original orders, once. Any revision takes precedence, even one that came first."""
         originals = orders.withColumns(
             {
                 "revision_id": F.lit(None).cast("bigint"),
@@ -34,26 +35,42 @@ class OrderBook:
                 "cancelled": F.lit(False),
             }
         )
-        self.apply(originals, "original-orders")
+        self.apply(originals, name)
 
     def apply(self, revisions: DataFrame, name: str) -> None:
         """Update, insert and cancel orders by one batch of revisions."""
+        self.versions.compact_if_due(_latest)
         self.versions.append(_latest(clean_labels(revisions, ORDERS)), name)
-        if self.versions.needs_compaction():
-            self.compact()
 
     def compact(self) -> None:
-        """Rewrite the table with one version per order."""
+        """Rewrite the whole table with one version per order. No run needs this."""
         if len(self.versions.batches()) > 1:
             self.versions.replace(_latest(self.versions.read()))
 
     def orders(self) -> DataFrame:
-        """The orders in force. ``revision_id`` is null for those that were never revised."""
+        """The orders in force. ``revision_id`` is null for those that were never revised.
+
+        Of the first batch, which holds most orders, only those with a later version are shuffled.
+        """
         batches = self.versions.batches()
-        versions = self.versions.read(batches)
-        if len(batches) > 1:
-            versions = _latest(versions)
-        return versions.where(~F.col("cancelled")).select(*ORDERS.columns, "revision_id")
+        first, later = self.versions.read(batches[:1]), self.versions.read(batches[1:])
+        if len(batches) <= 1:
+            return _in_force(first)
+        touched = later.select(ORDERS.key, F.lit(True).alias("touched")).distinct()
+        marked = lookup_join(first, touched, [ORDERS.key], [ORDERS.key])
+        contested = _latest(marked.where("touched").drop("touched").unionByName(later))
+        return _in_force(marked.where(F.col("touched").isNull())).union(_in_force(contested))
+
+    def last_change(self) -> tuple[DataFrame, DataFrame]:
+        """The orders that the newest batch names, as in force before it and after it."""
+        *older, newest = self.versions.batches()
+        changes = self.versions.read([newest])
+        before = rows_with_keys(self.versions.read(older), changes, ORDERS.key)
+        return _in_force(_latest(before)), _in_force(_latest(before.unionByName(changes)))
+
+
+def _in_force(versions: DataFrame) -> DataFrame:
+    return versions.where(~F.col("cancelled")).select(*ORDERS.columns, "revision_id")
 
 
 def _latest(versions: DataFrame) -> DataFrame:
@@ -69,5 +86,4 @@ def run_orders_upsert(
     book.open_with(read_table(spark, data_dir, ORDERS))
     for name, batch in table_deliveries(spark, data_dir, ORDER_REVISIONS).items():
         book.apply(batch, name)
-    book.compact()
     return book.orders()

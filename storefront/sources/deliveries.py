@@ -23,9 +23,10 @@ INBOX_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 
 def table_deliveries(spark: SparkSession, data_dir: str, table: Table) -> Deliveries:
-    """The deliveries in ``data_dir/inbox/<table name>``, or else a replay of the stored table."""
-    arrived = inbox_deliveries(spark, f"{data_dir}/inbox/{table.name}", table)
-    return arrived or replay(spark, data_dir, table)
+    """The deliveries in ``data_dir/inbox/<table name>``; without an inbox, a `replay`."""
+    if Folder(spark, data_dir).has("inbox"):
+        return inbox_deliveries(spark, f"{data_dir}/inbox/{table.name}", table)
+    return replay(spark, data_dir, table)
 
 
 def replay(spark: SparkSession, data_dir: str, table: Table) -> Deliveries:
@@ -39,12 +40,6 @@ def inbox_deliveries(spark: SparkSession, inbox: str, table: Table) -> Deliverie
     return {name: reader.parquet(f"{inbox}/{name}") for name in Folder(spark, inbox).names()}
 
 
-def newest_delivery(spark: SparkSession, inbox: str, table: Table) -> DataFrame | None:
-    """The last of the `inbox_deliveries`, if there is any."""
-    names = Folder(spark, inbox).names()
-    return spark.read.schema(table.stored_ddl).parquet(f"{inbox}/{names[-1]}") if names else None
-
-
 def split_deliveries(rows: DataFrame, by: str, count: int = REPLAY_DELIVERIES) -> Deliveries:
     """Cut all rows into deliveries that cover equal, successive ranges of the column ``by``.
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Stores without a true rename, where an upload appears whole or not at all.
+_OBJECT_STORES = ("s3", "s3a", "gs", "oss")
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. It offers no way to delete."""
@@ -13,7 +16,9 @@ class Folder:
         self._jvm = spark._jvm
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
-        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._files = self._root.getFileSystem(self._settings)
+        self._gateway = spark.sparkContext._gateway
 
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -35,6 +40,13 @@ class Folder:
         found = (path.rpartition("/")[2] for path in listing.split("\0"))
         return sorted(name for name in found if name and not name.startswith(("_", ".")))
 
+    def depth(self) -> int:
+        """How many folders deep it lies in its file system."""
+        return self._files.makeQualified(self._root).depth()
+
+    def size_of(self, name: str) -> int:
+        return self._files.getContentSummary(self._resolve(name)).getLength()
+
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
@@ -48,5 +60,29 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(self._resolve(name), target):
             raise OSError(f"Could not move {self.child(name)} to {self.child(new_name)}.")
 
+    def copy(self, name: str, new_name: str, over: bool = False) -> None:
+        source, target = self._resolve(name), self._resolve(new_name)
+        getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+            self._files, source, self._files, target, False, over, self._settings
+        )
+
+    def swap_in(self, name: str, new_name: str) -> None:
+        """Put a file in another's place in one step: readers get the old one or the new one."""
+        source, target = self._resolve(name), self._resolve(new_name)
+        scheme = self._files.getUri().getScheme()
+        if scheme in _OBJECT_STORES:
+            self.copy(name, new_name, over=True)
+        elif scheme == "file":
+            # Without the checksum layer, whose second file couldn't change in the same step.
+            if not self._files.getRawFileSystem().rename(source, target):
+                raise OSError(f"Could not move {self.child(name)} to {self.child(new_name)}.")
+        else:
+            option = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+            options = self._gateway.new_array(option, 1)
+            options[0] = option.OVERWRITE
+            context = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+            files = context.getFileContext(self._files.getUri(), self._settings)
+            files.rename(source, target, options)
+
     def _resolve(self, name: str):
         return self._hadoop_path(self.child(name))

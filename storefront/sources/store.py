@@ -3,12 +3,14 @@
 Every write goes to a new folder, and counts only once an empty marker file names that folder.
 A stopped write has no marker and is never read. A write carries a label, such as the name of a
 delivery, and is skipped if that label is there already. One job at a time may write a table.
+
+The markers of replaced batches are filed away by label, so a listing holds only those in force.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
@@ -22,6 +24,8 @@ from storefront.sources.folders import Folder
 DELETED = "deleted"
 COMPACT_AFTER_BATCHES = 32
 
+_REPLACED = "_replaced"
+
 
 @dataclass(frozen=True, order=True)
 class Batch:
@@ -84,20 +88,19 @@ class StoredTable:
         self._markers.create()
 
     def history(self) -> list[Batch]:
-        return sorted(map(Batch.from_marker, self._markers.names()))
+        """Every batch ever written. This walks the whole file of markers, so it is for audits."""
+        labels = Folder(self.spark, self._markers.child(_REPLACED)).names()
+        filed = (batch for label in labels for batch in self._marked(f"{_REPLACED}/{label}"))
+        return sorted([*filed, *self._marked()])
 
     def batches(self) -> list[Batch]:
         """The batches that make up the table now."""
-        current: list[Batch] = []
-        for batch in self.history():
-            while current and current[-1].number >= batch.replaces_from:
-                current.pop()
-            current.append(batch)
-        return current
+        return _in_force(self._marked())
 
     def batch(self, label: str) -> Batch | None:
         """The batch that was written under this label, even if it has been replaced since."""
-        return next((batch for batch in self.history() if batch.label == label), None)
+        found = [batch for batch in self._marked() if batch.label == label]
+        return next(iter(found or self._marked(_filed_under(label))), None)
 
     def has(self, label: str) -> bool:
         return self.batch(label) is not None
@@ -122,9 +125,20 @@ class StoredTable:
         """Put the rows in the place of all batches, or of those from ``since`` on."""
         return self._write(rows, label, since.number if since else 0)
 
-    def needs_compaction(self) -> bool:
-        """Whether so many batches have piled up that they should be replaced by one."""
-        return len(self.batches()) >= COMPACT_AFTER_BATCHES
+    def append_displacing(self, rows: DataFrame, label: str, keys: DataFrame) -> Batch:
+        """Add the rows, and in the same step take out stored ones by the one-column ``keys``."""
+        (key,) = keys.columns
+        lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+        first = lowest is not None and self.first_batch_with(F.col(key).between(lowest, highest))
+        if not first:
+            return self.append(rows, label)
+        affected = self.read([batch for batch in self.batches() if batch >= first])
+        return self.replace(union_all([affected.join(keys, key, "left_anti"), rows]), first, label)
+
+    def compact_if_due(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Once many batches have piled up, replace the small ones by their ``merge``."""
+        if batches := self._due_for_compaction():
+            self.replace(merge(self.read(batches)), batches[0])
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced batches and stopped writes, to be cleared while no job is running."""
@@ -132,6 +146,22 @@ class StoredTable:
         used = {batch.folder for batch in self.batches()}
         return [table.child(name) for name in table.names() if name not in used]
 
+    def _due_for_compaction(self) -> list[Batch]:
+        """A batch is left alone until the later ones outweigh it.
+
+        A row is so rewritten only when its batch can double, however long the history grows.
+        """
+        batches = self.batches()
+        if len(batches) < COMPACT_AFTER_BATCHES:
+            return []
+        sizes = [Folder(self.spark, self.path).size_of(batch.folder) for batch in batches]
+        outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return batches[next(outweighed, -2) :]
+
+    def _marked(self, folder: str | None = None) -> list[Batch]:
+        markers = Folder(self.spark, self._markers.child(folder)) if folder else self._markers
+        return sorted(map(Batch.from_marker, markers.names()))
+
     def _scan(self, batches: Sequence[Batch]) -> DataFrame:
         schema = StructType([*self.schema]).add("batch", "string")
         if not batches:
@@ -142,8 +172,10 @@ class StoredTable:
         return reader.parquet(*folders).select(*schema.names)
 
     def _write(self, rows: DataFrame, label: str | None, replaces_from: int | None) -> Batch:
-        history = self.history()
-        number = history[-1].number + 1 if history else 1
+        marked = self._marked()
+        for old in sorted(set(marked) - set(_in_force(marked))):
+            self._markers.move(old.marker, f"{_filed_under(old.label)}/{old.marker}")
+        number = marked[-1].number + 1 if marked else 1
         batch = Batch(
             number,
             number if replaces_from is None else replaces_from,
@@ -162,8 +194,8 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table with one row per key, whose updates cost only as much as the rows they change.
 
-    Batches hold changed rows, and `current` takes each key's newest. They are merged into one
-    batch from time to time, so that reading stays cheap.
+    Batches hold changed rows, and `current` takes each key's newest. Small batches are merged
+    from time to time, so that reading stays cheap.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
@@ -172,11 +204,11 @@ class KeyedTable(StoredTable):
 
     def upsert(self, changes: DataFrame, label: str) -> Batch:
         """Insert or update a row per key, or delete it if its ``deleted`` column is true."""
-        if self.needs_compaction():
-            self.compact()
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        return self.append(changes, label)
+        if batches := self._due_for_compaction():
+            # A deletion must stay as long as an older batch may hold its key.
+            merged = self.current() if batches == self.batches() else self._newest(batches)
+            self.replace(_with_deleted(merged).sortWithinPartitions(*self.keys), batches[0])
+        return self.append(_with_deleted(changes), label)
 
     def revise(self, stale: DataFrame, fresh: DataFrame, label: str) -> Batch:
         """Put ``fresh`` rows in the place of ``stale`` ones, writing only what differs."""
@@ -195,16 +227,30 @@ class KeyedTable(StoredTable):
 
     def current(self) -> DataFrame:
         """The newest row of every key. Filters on key columns reach the files."""
-        batches = self.batches()
+        return self._newest(self.batches()).where(~F.col(DELETED)).drop(DELETED)
+
+    def _newest(self, batches: Sequence[Batch]) -> DataFrame:
         rows = self._scan(batches)
         if len(batches) > 1:
             rows = first_per_key(rows, self.keys, [F.desc("batch")])
-        return rows.where(~F.col(DELETED)).drop(DELETED, "batch")
+        return rows.drop("batch")
+
+
+def _in_force(marked: Sequence[Batch]) -> list[Batch]:
+    current: list[Batch] = []
+    for batch in marked:
+        while current and current[-1].number >= batch.replaces_from:
+            current.pop()
+        current.append(batch)
+    return current
+
+
+def _filed_under(label: str) -> str:
+    return f"{_REPLACED}/label={quote(label, safe='')}"
+
 
-    def compact(self) -> None:
-        """Merge all batches into one, in key order so that filters on the first key can skip."""
-        rows = self.current().withColumn(DELETED, F.lit(False))
-        self.replace(rows.sortWithinPartitions(*self.keys))
+def _with_deleted(rows: DataFrame) -> DataFrame:
+    return rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

@@ -11,7 +11,8 @@ from storefront.operators.facts import events_of, user_events
 from storefront.operators.sketches import user_sketch
 from storefront.operators.skew import all_present, union_all
 from storefront.schema import EVENTS
-from storefront.streaming.job import UpsertJob, first_seen, time_literal
+from storefront.sources.key_index import SeenRows
+from storefront.streaming.job import UpsertJob, time_literal
 
 FIRST_REACHED = (
     "first_visit_ts",
@@ -36,16 +37,22 @@ class HourlyStageCounts(UpsertJob):
     keys = ("day", "hour_start", "stage")
     internal = ("sketch", "day")
 
+    def __init__(self, spark: SparkSession, inbox: str, output_dir: str) -> None:
+        super().__init__(spark, inbox, output_dir)
+        counted = "event_id string, hour_start timestamp_ntz, stage string"
+        self.counted = SeenRows(spark, f"{output_dir}/counted", counted)
+
     def changes(self) -> DataFrame:
         events = events_of(self.arrivals(EVENTS).where(all_present("event_ts")), *STAGES)
         cell = [hour_start("event_ts").alias("hour_start"), F.col("event_type").alias("stage")]
-        new_events = first_seen(events.select(*cell, "event_id"))
-        # Users come from every copy, since a redelivery may name one where the first copy didn't.
-        return union_all([new_events, events.select(*cell, "user_id")])
+        return events.select(*cell, "event_id", "user_id")
 
     def write(self, changes: DataFrame, label: str) -> None:
-        added = changes.groupBy(date_of("hour_start").alias("day"), "hour_start", "stage").agg(
-            F.count("event_id").alias("events"), user_sketch().alias("sketch")
+        # Users come from every copy, since a redelivery may name one where the first copy didn't.
+        added = (
+            union_all([self.counted.add(changes, label), changes.drop("event_id")])
+            .groupBy(date_of("hour_start").alias("day"), "hour_start", "stage")
+            .agg(F.count("event_id").alias("events"), user_sketch().alias("sketch"))
         )
         first_day = date_of(time_literal(changes, F.min("hour_start")))
         totals = self.merged_with_stored(

@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.operators.constraints import ORPHAN, broken_column_rule
-from storefront.operators.facts import earliest_copies, events_of
-from storefront.operators.skew import salted_join, union_all
+from storefront.operators.constraints import broken_column_rule, flag_orphans
+from storefront.operators.facts import events_of
+from storefront.plans.event_merge import merge_delivery
 from storefront.schema import EVENTS, USERS
-from storefront.sources.deliveries import newest_delivery
+from storefront.sources.key_index import rows_with_keys
 from storefront.sources.store import StoredTable
-from storefront.streaming.job import StreamJob, first_seen
+from storefront.streaming.job import StreamJob
 
 
 class EventIngest(StreamJob):
-    """Appends the earliest valid copy of each event, and quarantines invalid rows with the reason.
+    """Stores the earliest valid copy of each event, and quarantines invalid rows with the reason.
 
-    Files must arrive in order of receipt. Spark's state holds only the ids seen so far, and names
-    those that a batch brings for the first time, so the stored table is never read.
+    Only a batch's distinct users are looked up, so a shared account is one key like any other.
     """
 
     lookups = (USERS,)
@@ -33,36 +32,20 @@ class EventIngest(StreamJob):
 
     def changes(self) -> DataFrame:
         # The position in the file spreads even exact copies over the tasks that look up users.
-        arrived = self.arrivals(EVENTS).select("*", "_metadata.row_index")
-        checked = self._checked(events_of(arrived)).drop("row_index")
-        new_ids = first_seen(checked.where(F.col("outcome").isNull()).select("event_id"))
-        return union_all(
-            [checked.withColumn("is_row", F.lit(True)), new_ids.withColumn("is_row", F.lit(False))]
-        )
+        arrived = events_of(self.arrivals(EVENTS).select("*", "_metadata.row_index"))
+        return arrived.withColumn("outcome", broken_column_rule(EVENTS.fields + EVENTS.undeclared))
 
     def write(self, changes: DataFrame, label: str) -> None:
-        rows, new_ids = changes.where("is_row"), changes.where(~F.col("is_row")).select("event_id")
+        known = rows_with_keys(self.users.select(USERS.key), changes, USERS.key)
+        checked = flag_orphans(changes, EVENTS, known, ["row_index"])
         valid = F.col("outcome").isNull()
-        self.events.append(earliest_copies(rows.where(valid)).join(new_ids, "event_id"), label)
-        self.quarantine.append(rows.where(~valid), label)
+        merge_delivery(checked.where(valid), self.events, label)
+        self.quarantine.compact_if_due()
+        self.quarantine.append(checked.where(~valid), label)
 
     def result(self) -> DataFrame:
         return self.events.read()
 
-    def _checked(self, events: DataFrame) -> DataFrame:
-        """Add the ``outcome``. The newest delivery in the inbox shows which users are hot."""
-        known = self.users.select("user_id").distinct().withColumn("known", F.lit(True))
-        newest = newest_delivery(self.spark, self.inbox_of(EVENTS), EVENTS)
-        if newest is None:
-            looked_up = events.join(known, "user_id", "left")
-        else:
-            looked_up = salted_join(events, known, ["user_id"], ["row_index"], "left", newest)
-        outcome = F.coalesce(
-            broken_column_rule(EVENTS.fields + EVENTS.undeclared),
-            F.when(F.col("known").isNull(), ORPHAN),
-        )
-        return looked_up.withColumn("outcome", outcome).drop("known")
-
 
 def run_stream_event_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

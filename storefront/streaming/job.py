@@ -39,6 +39,8 @@ class StreamJob(ABC):
     sources: ClassVar[tuple[Table, ...]] = (EVENTS,)
     # The static tables that the job takes after its folders, in this order.
     lookups: ClassVar[tuple[Table, ...]] = ()
+    # A backlog is worked off in batches of at most this much input, or of one larger file.
+    batch_bytes: int = 8 * 2**30
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str) -> None:
         self.spark = spark
@@ -63,7 +65,7 @@ class StreamJob(ABC):
     def arrivals(self, table: Table) -> DataFrame:
         Folder(self.spark, self.inbox_of(table)).create()
         reader = self.spark.readStream.schema(table.stored_ddl).options(**INBOX_OPTIONS)
-        return reader.parquet(self.inbox_of(table))
+        return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(self.inbox_of(table))
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as '1 minute', or else only once."""
@@ -142,25 +144,6 @@ class UpsertJob(StreamJob):
         )
 
 
-def with_batch_time(stream: DataFrame) -> DataFrame:
-    """Add ``batch``: the current time, which is fixed per batch, also when it is run again."""
-    return stream.withColumn("batch", F.current_timestamp())
-
-
-def first_seen(stream: DataFrame) -> DataFrame:
-    """The distinct rows that no earlier batch had.
-
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them first.
-    """
-    return (
-        with_batch_time(stream)
-        .groupBy(*stream.columns)
-        .agg((F.min("batch") == F.max("batch")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-
-
 def time_literal(rows: DataFrame, aggregate: Column) -> Column:
     """Work out one time now, for use as a constant.
 

@@ -54,8 +54,7 @@ class PurchaseOrderMismatches(UpsertJob):
         )
 
     def write(self, changes: DataFrame, label: str) -> None:
-        if self.cover.needs_compaction():
-            self.cover.replace(self.cover.read().orderBy("until"))
+        self.cover.compact_if_due(lambda old: old.orderBy("until"))
         self.cover.append(_cover_of(changes), label)
 
         reach = time_literal(changes, F.min("record_ts") - seconds(TOLERANCE_SECONDS))

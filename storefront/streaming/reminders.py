@@ -49,8 +49,7 @@ class CartReminders(UpsertJob):
         return user_events(self.arrivals(EVENTS)).select("user_id", "event_type", "event_ts")
 
     def write(self, changes: DataFrame, label: str) -> None:
-        if self.hours.needs_compaction():
-            self.hours.replace(_dated(merge_cart_hours(self.hours.read()), "hour").orderBy("hour"))
+        self.hours.compact_if_due(lambda old: _dated(merge_cart_hours(old), "hour").orderBy("hour"))
         before, now = self._advance_clock(changes, label)
         new_hours = self.hours.read([self.hours.append(_dated(cart_hours(changes), "hour"), label)])
         touched = new_hours.groupBy("user_id").agg(F.min("hour").alias("touched"))

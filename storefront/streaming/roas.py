@@ -10,8 +10,11 @@ from storefront.functions.numbers import dollars, total
 from storefront.functions.text import clean_labels
 from storefront.operators.channels import return_on_spend
 from storefront.operators.skew import all_present
-from storefront.schema import AD_SPEND, ORDERS
-from storefront.streaming.job import UpsertJob, first_seen
+from storefront.schema import AD_SPEND, MONEY, ORDERS
+from storefront.sources.key_index import SeenRows
+from storefront.streaming.job import UpsertJob
+
+_ORDER = f"order_id string, order_ts timestamp_ntz, channel string, total_amount {MONEY}"
 
 
 class DailyChannelRoas(UpsertJob):
@@ -32,14 +35,14 @@ class DailyChannelRoas(UpsertJob):
     ) -> None:
         super().__init__(spark, inbox, output_dir)
         self.ad_spend = ad_spend
+        self.counted = SeenRows(spark, f"{output_dir}/counted", _ORDER)
 
     def changes(self) -> DataFrame:
-        orders = self.arrivals(ORDERS).where(all_present("order_ts", "channel"))
-        return first_seen(orders.select("order_id", "order_ts", "channel", "total_amount"))
+        return self.arrivals(ORDERS).where(all_present("order_ts", "channel"))
 
     def write(self, changes: DataFrame, label: str) -> None:
         added = (
-            clean_labels(changes, ORDERS)
+            clean_labels(self.counted.add(changes, label), ORDERS)
             .groupBy(date_of("order_ts").alias("order_date"), "channel")
             .agg(F.count("*").alias("orders"), total("total_amount").alias("earned"))
         )

@@ -12,8 +12,9 @@ from storefront.operators.sessions import SESSION_GAP_SECONDS, session_slot
 from storefront.operators.skew import union_all
 from storefront.schema import EVENTS
 from storefront.session import cached
+from storefront.sources.key_index import SeenRows
 from storefront.sources.store import KeyedTable
-from storefront.streaming.job import UpsertJob, time_literal, with_batch_time
+from storefront.streaming.job import UpsertJob, time_literal
 
 # How a session ended, by its progress: neither of the two steps, a cart, or a purchase.
 OUTCOMES = ("browsed", "abandoned_cart", "purchased")
@@ -24,9 +25,9 @@ class LiveSessions(UpsertJob):
     """Each user's sessions with their number of distinct events and their outcome.
 
     Stored sessions and new events are merged as stretches of time, so earlier events are never
-    read again, even for an account whose session never ends. Spark's state remembers the times
-    under which each event was seen, and a session adds up these ``sightings``. The rare event that
-    was sent with several times is kept aside, to be counted only once in a session.
+    read again, even for an account whose session never ends. An index remembers the times under
+    which each event was seen, and a session adds up these ``sightings``. The rare event that was
+    sent with several times is kept aside, to be counted only once in a session.
     """
 
     name = "sessions"
@@ -40,6 +41,11 @@ class LiveSessions(UpsertJob):
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str) -> None:
         super().__init__(spark, inbox, output_dir)
+        self.sightings = SeenRows(
+            spark,
+            f"{output_dir}/sightings",
+            "event_id string, user_id string, event_ts timestamp_ntz",
+        )
         self.retimed = KeyedTable(
             spark,
             f"{output_dir}/retimed_events",
@@ -48,20 +54,15 @@ class LiveSessions(UpsertJob):
         )
 
     def changes(self) -> DataFrame:
-        copy = F.struct("batch", "event_ts", stage_number(_STEPS).alias("progress"))
-        earlier = F.filter("copies", lambda seen: seen["batch"] != F.col("batch"))
-        return (
-            with_batch_time(user_events(self.arrivals(EVENTS)))
-            .groupBy("user_id", "event_id")
-            .agg(F.collect_set(copy).alias("copies"))
-            .transform(with_batch_time)
-            .withColumn("times", F.array_distinct("copies.event_ts"))
-            .withColumn("new_times", F.array_except("times", earlier["event_ts"]))
-        )
+        progress = stage_number(_STEPS).alias("progress")
+        return user_events(self.arrivals(EVENTS)).select(*self.sightings.schema.names, progress)
 
     def write(self, changes: DataFrame, label: str) -> None:
-        self.retimed.upsert(changes.where(F.size("times") > 1), label)
-        with cached(_stretches(changes)) as new, cached(self._sessions_near(new)) as stale:
+        sighted = self.sightings.add(changes, label)
+        events = self.sightings.matching(sighted).groupBy("user_id", "event_id")
+        times = events.agg(F.collect_list("event_ts").alias("times"))
+        self.retimed.upsert(times.where(F.size("times") > 1), label)
+        with cached(_stretches(changes, sighted)) as new, cached(self._sessions_near(new)) as stale:
             sessions = self._with_event_counts(_merge(union_all([stale, new])))
             outcome = F.get(F.lit(list(OUTCOMES)), "progress")
             self.table.revise(stale, sessions.withColumn("outcome", outcome), label)
@@ -96,17 +97,16 @@ class LiveSessions(UpsertJob):
         )
 
 
-def _stretches(changes: DataFrame) -> DataFrame:
+def _stretches(changes: DataFrame, sighted: DataFrame) -> DataFrame:
     """The batch's events as small sessions, one per user and slot."""
-    progress = F.filter("copies", lambda copy: copy["event_ts"] == F.col("event_ts"))["progress"]
     return (
-        changes.withColumn("event_ts", F.explode("times"))
+        union_all([changes, sighted.withColumn("is_new", F.lit(True))])
         .groupBy("user_id", session_slot(SESSION_GAP_SECONDS))
         .agg(
             F.min("event_ts").alias("session_start"),
             F.max("event_ts").alias("session_end"),
-            F.count_if(F.array_contains("new_times", F.col("event_ts"))).alias("sightings"),
-            F.max(F.array_max(progress)).alias("progress"),
+            F.count("is_new").alias("sightings"),
+            F.max("progress").alias("progress"),
         )
     )
 

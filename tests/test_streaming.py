@@ -1,18 +1,25 @@
 """What the streams do with late rows, and with a stop in the middle of a batch."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from storefront.schema import EVENTS, ORDERS
 from storefront.sources import store
 from storefront.sources.deliveries import deliver
-from storefront.streaming.funnel import UserFunnelState, run_stream_hourly_stage_counts
+from storefront.sources.shop import open_shop
+from storefront.streaming.funnel import (
+    HourlyStageCounts,
+    UserFunnelState,
+    run_stream_hourly_stage_counts,
+)
 from storefront.streaming.ingest import EventIngest
 from storefront.streaming.mismatches import PurchaseOrderMismatches
 from storefront.streaming.reminders import CartReminders
 from storefront.streaming.roas import DailyChannelRoas
 from storefront.streaming.sessions import LiveSessions
-from tests.tables import assert_close_counts, assert_same_rows, at, rows, sql
+from tests.tables import assert_close_counts, assert_same_rows, at, files_in, rows, sql
 
 
 @pytest.fixture(autouse=True)
@@ -149,6 +156,49 @@ def test_a_running_stream_writes_only_the_users_that_changed(spark, make, open_j
     assert spark.conf.getAll == settings
 
 
+def test_a_batch_writes_what_it_holds_however_long_the_history(
+    spark, make, medium_dir, open_job, out, monkeypatch
+):
+    def bytes_written() -> int:
+        return sum(Path(file).stat().st_size for file in files_in(out))
+
+    monkeypatch.setattr(store, "COMPACT_AFTER_BATCHES", 3)
+    job = open_job(LiveSessions)
+    feed(job, "history", open_shop(spark, medium_dir).events)
+    history = before = bytes_written()
+    for number in range(4):
+        late = (f"late-{number}", "latecomer", f"2020-01-01 10:0{number}")
+        feed(job, str(number), make.events("event_id user_id event_ts", late))
+        assert bytes_written() - before < history / 20
+        before = bytes_written()
+    assert rows(job.result().where("user_id = 'latecomer'"), "events") == [(4,)]
+    assert not Path(out, "checkpoint", "state").exists()
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(make, open_job):
+    job = open_job(HourlyStageCounts)
+    job.batch_bytes = 1
+    for name, ids in (("1", "ab"), ("2", "bc")):
+        events = make.events("event_id event_type", *((one, "visit") for one in ids))
+        deliver(job.inbox_of(EVENTS), name, events.coalesce(1))
+    job.catch_up()
+    assert sorted(rows(all_writes(job), "events")) == [(2,), (3,)]
+
+
+def test_ingest_shuffles_no_event_by_its_user(make, open_job, monkeypatch, as_if_large, capsys):
+    job = open_job(EventIngest, make.users("user_id", ("guest",)))
+    monkeypatch.setattr(job.quarantine, "append", lambda checked, _: checked.explain())
+    query = job.start(every="100 milliseconds")
+    try:
+        deliver(job.inbox_of(EVENTS), "1", make.events("user_id", *[("guest",)] * 20))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "hashpartitioning(user_id" not in plan
+    assert job.result().count() == 20
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
 def test_hourly_counts(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
