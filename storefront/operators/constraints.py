@@ -66,12 +66,3 @@ def rejected_rows(checked: DataFrame, accepted: DataFrame, position: Sequence[st
     return checked.join(accepted.select(*position), list(position), "left_anti").fillna(
         DUPLICATE, ["outcome"]
     )
-
-
-def keys_in_range(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
-    """The stored keys that the delivery could repeat: those within the range of its own.
-
-    Only the key column is read. Where keys rise with time, Parquet's statistics skip most of it.
-    """
-    lowest, highest = delivery.agg(F.min(key), F.max(key)).first()
-    return stored.select(key).where(F.col(key).between(lowest, highest))

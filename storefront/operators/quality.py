@@ -143,11 +143,15 @@ def order_total_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame
 
 
 def late_arrival_report(events: DataFrame) -> DataFrame:
-    """Per event date: events that first came on a later day, or came again, and the worst delay."""
+    """Per event date: events that first came on a later day, or came again, and the worst delay.
+
+    It fails on events without ``received_ts``, such as those loaded from CSV files.
+    """
+    unknown = F.raise_error("Late arrivals need received_ts, which some events don't have.")
     return (
         events.groupBy("event_id")
         .agg(
-            F.min_by("event_ts", "received_ts").alias("happened"),
+            F.min_by("event_ts", F.coalesce("received_ts", unknown)).alias("happened"),
             F.min("received_ts").alias("received"),
             F.count("*").alias("copies"),
         )

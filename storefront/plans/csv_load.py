@@ -2,13 +2,15 @@
 
 Lines are loaded in deliveries: ranges of ``line_id`` that are fixed before any work on them
 begins. A stopped load so repeats the same decisions, and a later one reads only the new lines.
+Orphans wait, and are judged again with every delivery, so it makes no difference how the lines
+were split into deliveries.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +20,9 @@ from storefront.functions.calendar import date_of
 from storefront.functions.text import clean_labels
 from storefront.operators.constraints import (
     MALFORMED,
+    ORPHAN,
     accepted_rows,
     flag_orphans,
-    keys_in_range,
     rejected_rows,
 )
 from storefront.operators.skew import running_sum, union_all, with_preceding
@@ -30,6 +32,7 @@ from storefront.session import cached, concurrently, work_folder
 from storefront.sources.csv_files import delivered_lines
 from storefront.sources.csv_format import is_blank, is_header, parse_records
 from storefront.sources.deliveries import Deliveries
+from storefront.sources.key_index import rows_with_keys
 from storefront.sources.shop import Shop, read_table
 from storefront.sources.store import StoredTable
 
@@ -62,37 +65,71 @@ def line_deliveries(lines: DataFrame, output_dir: str) -> Deliveries:
 
 @dataclass(frozen=True)
 class TableLoad:
-    """The load of one table. ``finish`` is applied to the accepted rows before they are stored."""
+    """The load of one table. ``finish`` is applied to the accepted rows before they are stored.
+
+    A table with ``parents`` also has lines that are ``waiting``: the orphans, and the loaded lines
+    that an earlier orphan with their key would turn into duplicates.
+    """
 
     table: Table
     rows: StoredTable
     quarantine: StoredTable
     parents: StoredTable | None = None
+    waiting: StoredTable | None = None
     finish: Callable[[DataFrame], DataFrame] | None = None
 
     def load(self, lines: DataFrame, delivery: str) -> None:
         """Load the delivery's lines for this table, unless that is done."""
-        if self.quarantine.has(delivery):
+        if (self.waiting or self.quarantine).has(delivery):
             return
         records = lines.where((F.col("target_table") == self.table.name) & ~is_header())
+        if self.waiting:
+            records = union_all([records, self.waiting.read().drop("outcome")])
         with cached(parse_records(records, self.table)) as checked:
             if self.parents:
                 checked = flag_orphans(checked, self.table, self.parents.read(), ["line_id"])
             if not self.rows.has(delivery):
-                self.rows.append(self._new_rows(checked), delivery)
-            loaded = self.rows.read([self.rows.batch(delivery)])
-            self.quarantine.append(rejected_rows(checked, loaded, ["line_id"]), delivery)
-
-    def _new_rows(self, checked: DataFrame) -> DataFrame:
+                self._store(checked, delivery)
+            loaded = self._loaded(checked, delivery)
+            rejected = rejected_rows(checked, loaded, ["line_id"])
+            self.quarantine.append(rejected.where(F.col("outcome") != ORPHAN), delivery)
+            if self.waiting:
+                self.waiting.replace(self._undecided(checked, loaded), label=delivery)
+
+    def _store(self, checked: DataFrame, delivery: str) -> None:
         key, sound = self.table.key, checked.where(F.col("outcome").isNull())
         if self.table.generated_key:
-            rows = self._numbered(sound)
-        else:
-            rows = accepted_rows(checked, self.table, ["line_id"])
-            if self.rows.batches():
-                rows = rows.join(keys_in_range(self.rows.read(), sound, key), key, "left_anti")
+            self.rows.append(self._finished(self._numbered(sound)), delivery)
+            return
+        rows = accepted_rows(checked, self.table, ["line_id"])
+        if not self.rows.batches():
+            self.rows.append(self._finished(rows), delivery)
+            return
+        holders = self.rows.read().select(key, F.col("line_id").alias("holder"))
+        rows = rows.join(rows_with_keys(holders, sound, key), key, "left")
+        is_earlier = F.col("line_id") < F.col("holder")
+        winners = self._finished(rows.where(F.col("holder").isNull() | is_earlier))
+        self.rows.append_displacing(winners, delivery, rows.where(is_earlier).select(key))
+
+    def _finished(self, rows: DataFrame) -> DataFrame:
+        if self.rows.partition_by:
+            rows = rows.withColumn(self.table.filed_under, date_of(self.table.dated_by))
         return self.finish(rows) if self.finish else rows
 
+    def _loaded(self, checked: DataFrame, delivery: str) -> DataFrame:
+        """The stored rows among which are all that came from these lines."""
+        if self.waiting and self.waiting.batches():
+            sound = checked.where(F.col("outcome").isNull())
+            return rows_with_keys(self.rows.read(), sound, self.table.key)
+        return self.rows.read([self.rows.batch(delivery)])
+
+    def _undecided(self, checked: DataFrame, loaded: DataFrame) -> DataFrame:
+        key, orphans = self.table.key, checked.where(F.col("outcome") == ORPHAN)
+        claims = orphans.groupBy(key).agg(F.min("line_id").alias("claimant"))
+        contested = loaded.join(claims, key).where(F.col("claimant") < F.col("line_id"))
+        holders = checked.join(contested.select("line_id"), "line_id", "left_semi")
+        return union_all([orphans, holders.withColumn("outcome", F.lit(LOADED))])
+
     def _numbered(self, rows: DataFrame) -> DataFrame:
         """Keys that follow the largest stored one without gaps, in line order."""
         key = self.table.key
@@ -111,14 +148,22 @@ class Warehouse:
         self._unknown = self.quarantine("unknown")
 
     def table(self, table: Table) -> StoredTable:
-        path = f"{self.path}/tables/{table.name}"
-        return StoredTable(self.spark, path, f"{table.ddl}, line_id bigint")
+        """A loaded table. The events, by far the largest, have a folder per date."""
+        path, schema = f"{self.path}/tables/{table.name}", f"{table.ddl}, line_id bigint"
+        if table is EVENTS:
+            return StoredTable(self.spark, path, f"{schema}, event_date date", ["event_date"])
+        return StoredTable(self.spark, path, schema)
 
     def quarantine(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.path}/quarantine/{name}", _QUARANTINE)
 
+    def waiting(self, table: Table) -> StoredTable | None:
+        """The quarantined lines whose outcome a later parent may change; see `TableLoad`."""
+        return self.quarantine(f"{table.name}_waiting") if table.parent else None
+
     def shop(self) -> Shop:
-        return Shop(lambda table: self.table(table).read())
+        """The tables as they are when each is first read."""
+        return Shop(cache(lambda table: self.table(table).read()))
 
     def create_tables(self) -> None:
         for table in SHOP_TABLES:
@@ -142,16 +187,18 @@ class Warehouse:
             for table in SHOP_TABLES
         ]
         rejected = [self.quarantine(table.name).read() for table in SHOP_TABLES]
+        waiting = union_all(self.waiting(table).read() for table in SHOP_TABLES if table.parent)
+        orphans = waiting.where(F.col("outcome") == ORPHAN)
         return union_all(
             rows.select("line_id", "target_table", "outcome")
-            for rows in (*loaded, *rejected, self._unknown.read())
+            for rows in (*loaded, *rejected, orphans, self._unknown.read())
         )
 
     def _load_delivery(self, records: DataFrame, name: str) -> None:
         def load(table: Table) -> None:
             parents = self.table(table.parent) if table.parent else None
-            job = TableLoad(table, self.table(table), self.quarantine(table.name), parents)
-            job.load(records, name)
+            rows, quarantine = self.table(table), self.quarantine(table.name)
+            TableLoad(table, rows, quarantine, parents, self.waiting(table)).load(records, name)
 
         for tables in LOAD_ORDER:
             concurrently(self.spark, load, tables)
@@ -168,15 +215,10 @@ def _load_alone(job: TableLoad, lines: DataFrame, output_dir: str) -> DataFrame:
 
 def load_events(lines: DataFrame, output_dir: str) -> DataFrame:
     """Load event lines, cleaned, into a table with a folder per date. Users aren't looked up."""
-
-    def finish(events: DataFrame) -> DataFrame:
-        return clean_labels(events, EVENTS).withColumn("event_date", date_of("event_ts"))
-
-    spark = lines.sparkSession
-    schema = f"{EVENTS.ddl}, line_id bigint, event_date date"
-    rows = StoredTable(spark, f"{output_dir}/tables/{EVENTS.name}", schema, ["event_date"])
-    quarantine = Warehouse(spark, output_dir).quarantine(EVENTS.name)
-    return _load_alone(TableLoad(EVENTS, rows, quarantine, finish=finish), lines, output_dir)
+    house = Warehouse(lines.sparkSession, output_dir)
+    finish = partial(clean_labels, table=EVENTS)
+    job = TableLoad(EVENTS, house.table(EVENTS), house.quarantine(EVENTS.name), finish=finish)
+    return _load_alone(job, lines, output_dir)
 
 
 def load_orders(lines: DataFrame, output_dir: str) -> DataFrame:

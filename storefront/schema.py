@@ -25,6 +25,8 @@ class Table:
 
     ``parent`` is the table that its foreign key points to; that column has the name of the
     parent's key. ``undeclared`` fields are stored with the table but are under no rule.
+    ``dated_by`` places a row in a reporting period, and ``filed_under`` names the date column of a
+    stored copy that has a folder per day.
     """
 
     name: str
@@ -33,6 +35,8 @@ class Table:
     parent: Table | None = None
     generated_key: bool = False
     undeclared: tuple[Field, ...] = ()
+    dated_by: str | None = None
+    filed_under: str | None = None
 
     @property
     def key(self) -> str:
@@ -88,6 +92,7 @@ SESSIONS = Table(
         Field("duration_sec", "int", required=False, default=0),
     ),
     parent=USERS,
+    dated_by="session_date",
 )
 
 EVENTS = Table(
@@ -104,6 +109,8 @@ EVENTS = Table(
     ),
     parent=USERS,
     undeclared=(Field("received_ts", "timestamp_ntz"),),
+    dated_by="event_ts",
+    filed_under="event_date",
 )
 
 ORDERS = Table(
@@ -120,6 +127,8 @@ ORDERS = Table(
         Field("coupon_code", max_length=20, required=False),
     ),
     parent=USERS,
+    dated_by="order_ts",
+    filed_under="order_date",
 )
 
 ORDER_ITEMS = Table(
@@ -134,6 +143,7 @@ ORDER_ITEMS = Table(
         Field("quantity", "int", default=1),
     ),
     parent=ORDERS,
+    filed_under="order_date",
 )
 
 AD_SPEND = Table(
@@ -146,6 +156,7 @@ AD_SPEND = Table(
         Field("spend_usd", MONEY),
     ),
     generated_key=True,
+    dated_by="spend_date",
 )
 
 SHOP_TABLES = (USERS, SESSIONS, EVENTS, ORDERS, ORDER_ITEMS, AD_SPEND)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -11,16 +13,34 @@ from storefront.sources.folders import Folder
 from storefront.sources.shop import read_table
 from storefront.sources.store import StoredTable
 
-# A file or its folder is named after its table: events.csv, events_17.csv.gz or events/part-0.csv.
-_TABLE_NAME = f"({'|'.join(table.name for table in SHOP_TABLES)})"
-_TABLE_IN_PATH = rf".*/{_TABLE_NAME}[._/-][^/]*\z"
+# A file or a folder above it has its table's name as a word: events2024.csv, shop_events.CSV or
+# events/dt=2024-01-01/part-0.csv.gz. Of several such names, the last one counts.
+_TABLE_NAMES = [table.name for table in SHOP_TABLES]
+_TABLE_IN_PATH = rf".*(?<![a-z])({'|'.join(_TABLE_NAMES)})(?![a-z])"
+_CSV_FILES = "*.[cC][sS][vV]{,.gz,.bz2}"
+_FILES_NAMED_IN_WARNING = 5
+
+
+class UnassignedFiles(UserWarning):
+    """Some files belong to no table, so all their records are quarantined as malformed."""
 
 
 def delivered_lines(spark: SparkSession, input_dir: str, intake_dir: str) -> DataFrame:
     """All lines delivered so far: the folder's ``csv_lines`` table, or else its CSV files."""
     if Folder(spark, input_dir).has(f"{CSV_LINES.stored_as}.parquet"):
         return read_table(spark, input_dir, CSV_LINES)
-    return take_in_files(spark, input_dir, intake_dir)
+    lines = take_in_files(spark, input_dir, intake_dir)
+    strays = unassigned_files(lines)
+    if count := strays.count():
+        names = ", ".join(name for (name,) in strays.take(_FILES_NAMED_IN_WARNING))
+        warnings.warn(f"{count} files name no table, such as {names}", UnassignedFiles, 2)
+    return lines
+
+
+def unassigned_files(lines: DataFrame) -> DataFrame:
+    """The names of the files that belong to no table."""
+    strays = lines.where(~F.col("target_table").isin(_TABLE_NAMES))
+    return strays.select("file_name").distinct().orderBy("file_name")
 
 
 def take_in_files(spark: SparkSession, input_dir: str, intake_dir: str) -> DataFrame:
@@ -32,10 +52,11 @@ def take_in_files(spark: SparkSession, input_dir: str, intake_dir: str) -> DataF
 
     def store(lines: DataFrame, batch_id: int) -> None:
         last_id = stored.read().agg(F.max("line_id")).first()[0] or 0
-        stored.append(_numbered(lines, last_id), f"files-{batch_id}")
+        table = _table_of_file(Folder(spark, input_dir).depth())
+        stored.append(_numbered(lines, last_id, table), f"files-{batch_id}")
 
     (
-        spark.readStream.options(**INBOX_OPTIONS, pathGlobFilter="*.{csv,csv.gz,csv.bz2}")
+        spark.readStream.options(**INBOX_OPTIONS, pathGlobFilter=_CSV_FILES)
         .text(input_dir, lineSep="\n")
         .select(
             F.col("_metadata.file_path").alias("file_name"),
@@ -51,7 +72,17 @@ def take_in_files(spark: SparkSession, input_dir: str, intake_dir: str) -> DataF
     return stored.read()
 
 
-def _numbered(lines: DataFrame, last_id: int) -> DataFrame:
+def _table_of_file(input_depth: int) -> Column:
+    """The table named below the input folder, or else the one that this folder is named exactly."""
+    # The first part is the scheme, with the host if there is one.
+    parts = F.split(F.lower(F.regexp_replace("file_name", "://", ":")), "/")
+    below = F.array_join(F.slice(parts, input_depth + 2, F.size(parts)), "/")
+    named = F.nullif(F.regexp_extract(below, _TABLE_IN_PATH, 1), F.lit(""))
+    folder = F.get(parts, input_depth)
+    return F.coalesce(named, F.when(folder.isin(_TABLE_NAMES), folder), F.lit(""))
+
+
+def _numbered(lines: DataFrame, last_id: int, table: Column) -> DataFrame:
     """Number the lines within each split of a file, and add the lengths of the splits before."""
 
     def lines_before(window: WindowSpec) -> Column:
@@ -60,6 +91,7 @@ def _numbered(lines: DataFrame, last_id: int) -> DataFrame:
     splits = (
         lines.groupBy("file_name", "split")
         .count()
+        .withColumn("target_table", table)
         .withColumn("in_file", lines_before(Window.partitionBy("file_name").orderBy("split")))
         .withColumn("in_all", lines_before(Window.orderBy("file_name", "split")))
     )
@@ -71,7 +103,6 @@ def _numbered(lines: DataFrame, last_id: int) -> DataFrame:
             {
                 "line_id": last_id + F.col("in_all") + in_split,
                 "line_no": F.col("in_file") + in_split,
-                "target_table": F.regexp_extract("file_name", _TABLE_IN_PATH, 1),
             }
         )
     )

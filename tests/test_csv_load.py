@@ -7,10 +7,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from storefront.operators.quality import run_late_arrival_report
 from storefront.plans import csv_load
 from storefront.plans.csv_load import Warehouse
 from storefront.schema import AD_SPEND, CSV_LINES, EVENTS, ORDERS, SHOP_TABLES, USERS
-from storefront.sources.csv_files import take_in_files
+from storefront.sources.csv_files import UnassignedFiles, delivered_lines, take_in_files
 from storefront.sources.csv_format import parse_records
 from storefront.sources.shop import read_table
 from tests import csv_by_hand
@@ -65,7 +66,8 @@ def test_warehouse_holds_exactly_the_loaded_records(spark, medium_dir, out):
     assert len({outcome for *_, outcome in outcomes}) == 7
     assert_same_rows(csv_load.run_csv_load_warehouse(spark, medium_dir, out), outcomes)
     for table, records in tables.items():
-        assert_same_rows(Warehouse(spark, out).table(table).read(), values(records))
+        stored = Warehouse(spark, out).table(table).read()
+        assert_same_rows(stored.drop("event_date"), values(records))
 
     written = files_in(out)
     assert_same_rows(csv_load.run_csv_load_warehouse(spark, medium_dir, out), outcomes)
@@ -98,7 +100,7 @@ def test_rejections_cascade_and_a_stopped_delivery_ends_as_planned(spark, make,
     warehouse.load(first.union(later))
 
     assert [outcome for *_, outcome in sorted(rows(warehouse.outcomes()))] == [
-        *("loaded", "orphan", "orphan", "loaded", "orphan", "loaded", "missing", "malformed"),
+        *("loaded", "loaded", "orphan", "loaded", "loaded", "loaded", "missing", "malformed"),
         *("loaded", "duplicate"),
     ]
     assert_same_rows(
@@ -107,6 +109,62 @@ def test_rejections_cascade_and_a_stopped_delivery_ends_as_planned(spark, make,
     )
 
 
+def test_a_readmitted_orphan_takes_its_key_back(spark, make, out, stop_at):
+    deliveries = [
+        [("orders", "o,late,2024-01-01 00:00:00,1,first,mobile,,")],
+        [("orders", "o,u,2024-01-01 00:00:00,2,second,mobile,,"), ("users", "u,2024-01-01,a,b,")],
+        [("order_items", "i,o,p,toys,1.00,1")],
+        [("users", "late,2024-01-01,a,b,")],
+    ]
+    warehouse = Warehouse(spark, out)
+    stop_at("orders_waiting/.*lines-to-40")
+    with pytest.raises(InterruptedError):
+        for number, lines in enumerate(deliveries, 1):
+            warehouse.load(lines_of(make, *lines, first_id=10 * number))
+    warehouse.load(lines_of(make, *deliveries[-1], first_id=40))
+
+    assert rows(warehouse.table(ORDERS).read(), "order_id", "channel") == [("o", "first")]
+    assert rows(warehouse.outcomes().where("outcome != 'loaded'")) == [(20, "orders", "duplicate")]
+    assert rows(warehouse.quarantine("orders").read(), "line_text") == [(deliveries[1][0][1],)]
+    assert warehouse.outcomes().count() == 5
+
+
+def test_any_split_into_runs_ends_like_one_run(spark, make, small_dir, out):
+    lines = stored_rows(small_dir, CSV_LINES)
+    Random(7).shuffle(lines)
+    lines = [line | {"line_id": number} for number, line in enumerate(lines, 1)]
+    outcomes, tables = csv_by_hand.load_warehouse(lines)
+
+    warehouse, third = Warehouse(spark, out), len(lines) // 3 + 1
+    for start in range(0, len(lines), third):
+        warehouse.load(make.of(CSV_LINES, lines[start : start + third]))
+    assert_same_rows(warehouse.outcomes(), outcomes)
+    for table, records in tables.items():
+        assert_same_rows(warehouse.table(table).read().drop("event_date"), values(records))
+
+    with pytest.raises(Exception, match="need received_ts"):
+        run_late_arrival_report(spark, f"{out}/tables").collect()
+
+
+def test_files_are_assigned_by_any_part_of_their_path(spark, tmp_path, out):
+    tables = {
+        "events/dt=2024-01-01/part-0.csv": "events",
+        "shop_events.csv": "events",
+        "events2024.csv": "events",
+        "Orders.CSV": "orders",
+        "orders/order_items-1.csv": "order_items",
+        "my exports/user_sessions.csv": "sessions",
+        "borders.csv": "",
+    }
+    inbox = tmp_path / "users" / "all events"
+    for name in tables:
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_text(name)
+    with pytest.warns(UnassignedFiles, match="1 files .*borders.csv"):
+        lines = delivered_lines(spark, str(inbox), out)
+    assert dict(rows(lines, "line_text", "target_table")) == tables
+
+
 def test_events_are_cleaned_and_filed_by_date(spark, small_dir, out):
     outcomes, records = csv_by_hand.load_table(stored_rows(small_dir, CSV_LINES), EVENTS)
     expected = [csv_by_hand.cleaned(r, EVENTS) | {"date": r["event_ts"].date()} for r in records]
