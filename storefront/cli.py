@@ -5,14 +5,17 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from storefront.functions.calendar import Period
+from storefront.operators.spellings import with_unified_spellings
 from storefront.plans.export import SECTIONS
-from storefront.registry import all_queries
+from storefront.registry import all_queries, holds_for_a_period, is_report
 from storefront.session import build_session
-from storefront.sources.exports import Exports
-from storefront.sources.shop import open_shop
+from storefront.sources.exports import Exports, write_csv_parts
+from storefront.sources.shop import Shop, open_shop
 from storefront.sources.synthetic import SyntheticShop
 from storefront.streaming.funnel import HourlyStageCounts, UserFunnelState
 from storefront.streaming.ingest import EventIngest
@@ -31,6 +34,9 @@ STREAMS = {
     "purchase_order_mismatches": PurchaseOrderMismatches,
 }
 
+# Options of ``run``, and the parameters of a query that they fill.
+_PASSED_ON = {"output": "output_dir", "section": "section", "max_multiple": "max_multiple"}
+
 
 class UsageError(ValueError):
     """The options don't fit the chosen job."""
@@ -54,25 +60,49 @@ def _run(options: argparse.Namespace) -> None:
     query = all_queries().get(options.name)
     if query is None:
         raise UsageError(f"there is no query {options.name!r}; 'list' shows them all")
-    extras = {}
-    for flag, parameter in (("output", "output_dir"), ("section", "section")):
-        if value := getattr(options, flag):
-            if parameter not in inspect.signature(query).parameters:
-                raise UsageError(f"{options.name} takes no --{flag}")
+    parameters, extras = inspect.signature(query).parameters, {}
+    for flag, parameter in _PASSED_ON.items():
+        if (value := getattr(options, flag)) is not None:
+            if parameter not in parameters:
+                raise UsageError(f"{options.name} takes no --{flag.replace('_', '-')}")
             extras[parameter] = value
 
-    _present(query(build_session(options.master), options.data, **extras), options)
+    period = _period(options)
+    if period != Period() and "period" in parameters:
+        extras["period"] = period
+    elif period != Period() and not holds_for_a_period(query):
+        raise UsageError(f"{options.name} needs the whole history, so it takes no --from or --to")
+    if options.ignore_case and not is_report(query):
+        raise UsageError(f"{options.name} takes no --ignore-case")
+
+    spark = build_session(options.master)
+    data = _shop(spark, options) if is_report(query) else options.data
+    _present(query(spark, data, **extras), options)
 
 
 def _sql(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
-    open_shop(spark, options.data).create_views()
+    _shop(spark, options).create_views()
     _present(spark.sql(options.statement), options)
 
 
+def _period(options: argparse.Namespace) -> Period:
+    try:
+        return Period(options.first, options.last)
+    except ValueError as error:
+        raise UsageError(str(error)) from error
+
+
+def _shop(spark: SparkSession, options: argparse.Namespace) -> Shop:
+    shop = open_shop(spark, options.data, _period(options))
+    return with_unified_spellings(shop) if options.ignore_case else shop
+
+
 def _present(result: DataFrame, options: argparse.Namespace) -> None:
     if options.csv:
         Exports(result.sparkSession, options.csv).write(options.name, result)
+    elif options.csv_parts:
+        write_csv_parts(result, options.csv_parts)
     else:
         result.show(options.rows, truncate=40)
 
@@ -106,7 +136,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("name")
     run.add_argument("--data", required=True, help="folder of Parquet tables or of CSV files")
     run.add_argument("--output", help="where a job keeps its tables; reuse it to resume")
-    run.add_argument("--section", choices=SECTIONS, help="for analysis_export: only this section")
+    run.add_argument("--section", choices=SECTIONS, help="for the exports: only this section")
+    run.add_argument("--max-multiple", type=float, help="for the budget: most growth of a channel")
 
     sql = commands.add_parser("sql", help="run Spark SQL on users, sessions, events, orders, ...")
     sql.set_defaults(command=_sql)
@@ -122,8 +153,16 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--data", help="folder of the Parquet tables of users and ad spend")
     stream.add_argument("--every", help="like '1 minute'; without it, catch up once and stop")
 
+    for command in (run, sql):
+        day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+        command.add_argument("--from", dest="first", help="first day to report on", **day)
+        command.add_argument("--to", dest="last", help="last day to report on", **day)
+        command.add_argument("--ignore-case", action="store_true", help="and accents, in labels")
+
     for command in (run, sql, stream):
-        command.add_argument("--csv", help="export the result to this folder instead of showing it")
+        saved = command.add_mutually_exclusive_group()
+        saved.add_argument("--csv", help="save the result as one file in this folder")
+        saved.add_argument("--csv-parts", help="save a large result as a new folder of files")
         command.add_argument("--rows", type=int, default=40, help="rows to show")
 
     generate = commands.add_parser("generate", help="write a made-up shop for trials")

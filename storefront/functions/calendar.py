@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +16,37 @@ DAY = 24 * HOUR
 _THURSDAY = 3
 
 
+@dataclass(frozen=True)
+class Period:
+    """The days from ``first`` through ``last``. An end that is None is open."""
+
+    first: date | None = None
+    last: date | None = None
+
+    def __post_init__(self) -> None:
+        if self.first and self.last and self.first > self.last:
+            raise ValueError(f"A period can't begin on {self.first} and end on {self.last}.")
+
+    @classmethod
+    def quarter_of(cls, day: date) -> Period:
+        first = date(day.year, day.month - (day.month - 1) % 3, 1)
+        if first.month == 10:
+            return cls(first, date(day.year, 12, 31))
+        return cls(first, first.replace(month=first.month + 3) - timedelta(1))
+
+    @property
+    def name(self) -> str:
+        """Like '2024-Q1' for a calendar quarter, else like '2024-01-15_to_end'."""
+        if self.first and self == Period.quarter_of(self.first):
+            return f"{self.first.year:04d}-Q{self.first.month // 3 + 1}"
+        return f"{self.first or 'start'}_to_{self.last or 'end'}"
+
+    def holds(self, day: Column) -> Column:
+        """Whether the date lies in the period. A null date does only if both ends are open."""
+        since = day >= date_of(F.lit(self.first.isoformat())) if self.first else F.lit(True)
+        return since & (day <= date_of(F.lit(self.last.isoformat())) if self.last else F.lit(True))
+
+
 def date_of(moment: Column | str) -> Column:
     return as_column(moment).cast("date")
 

@@ -13,14 +13,13 @@ from storefront.functions.calendar import period_start, year_month
 from storefront.functions.numbers import (
     dollars,
     exact_ratio,
-    mean,
     percent,
     percent_of_total,
     ratio,
     total,
 )
 from storefront.functions.stages import PURCHASE, VISIT
-from storefront.operators.facts import distinct_orders, events_of
+from storefront.operators.facts import distinct_orders, events_of, mean_order_value, order_measures
 from storefront.operators.funnel import conversion_pct, stage_users
 from storefront.operators.skew import all_present, union_all
 from storefront.sources.shop import open_shop
@@ -40,14 +39,14 @@ def _audience(events: DataFrame) -> DataFrame:
 
 
 def _sales(orders: DataFrame) -> DataFrame:
-    return (
-        distinct_orders(orders, "channel", "total_amount")
-        .groupBy("channel")
-        .agg(
-            F.count("*").alias("orders"),
-            F.sum("total_amount").alias("revenue"),
-            mean("total_amount").alias("avg_order_value"),
-        )
+    return _sales_of(order_measures(orders, "channel"))
+
+
+def _sales_of(measures: DataFrame) -> DataFrame:
+    return measures.groupBy("channel").agg(
+        F.sum("orders").alias("orders"),
+        F.sum("revenue").alias("revenue"),
+        mean_order_value().alias("avg_order_value"),
     )
 
 
@@ -91,8 +90,13 @@ def channel_performance(events: DataFrame, orders: DataFrame, ad_spend: DataFram
 
 def channel_revenue_share(orders: DataFrame) -> DataFrame:
     """Revenue, its share, orders and order value by the order's own channel."""
+    return revenue_share_of(order_measures(orders, "channel"))
+
+
+def revenue_share_of(measures: DataFrame) -> DataFrame:
+    """`channel_revenue_share` from `order_measures` with a ``channel``."""
     return (
-        _sales(orders)
+        _sales_of(measures)
         .withColumn("revenue_share_pct", percent_of_total("revenue"))
         .select(
             "channel",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storefront.functions.calendar import month_name, period_start, weeks_since, year_month
 from storefront.functions.numbers import dollars, percent, ratio, total
-from storefront.operators.facts import signups, user_orders, visit_calendars
+from storefront.operators.facts import signups, user_orders, visit_calendars, visits
 from storefront.sources.shop import open_shop
 
 TRACKED_WEEKS = 12
@@ -31,10 +31,21 @@ def cohort_size(*cohort: str) -> Column:
     return F.max("active_users").over(Window.partitionBy(*cohort))
 
 
-def _weekly_retention(events: DataFrame) -> DataFrame:
-    """Retention by week and by the month name of the first visit, whatever the year."""
+def _newcomers(events: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The `visit_calendars` of those who have no visit among the ``earlier`` events."""
+    calendars = visit_calendars(events)
+    if earlier is None:
+        return calendars
+    return calendars.join(visits(earlier).select("user_id").distinct(), "user_id", "left_anti")
+
+
+def weekly_retention(events: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Retention by week and by the month name of the first visit, whatever the year.
+
+    If the events cover only a period, pass the ``earlier`` ones too, or returning users look new.
+    """
     return (
-        visit_calendars(events)
+        _newcomers(events, earlier)
         .withColumn("week_number", F.explode(active_weeks()))
         .groupBy(F.month("first_visit_date").alias("month"), "week_number")
         .agg(
@@ -56,18 +67,24 @@ def _heatmap_position(cohorts: Sequence[str]) -> Column:
     return F.array_position(F.lit(list(cohorts)), F.col("cohort_month"))
 
 
-def cohort_retention_long(events: DataFrame) -> DataFrame:
+def cohort_retention_long(events: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Retention of every cohort, with a row for each tracked week that has a visit."""
-    return _weekly_retention(events).orderBy(
-        _heatmap_position(HEATMAP_COHORTS), "cohort_month", "week_number"
-    )
+    return retention_lines(weekly_retention(events, earlier))
+
 
+def cohort_retention_wide(events: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Retention of the January to March cohorts, with a column per week."""
+    return retention_heatmap(weekly_retention(events, earlier))
 
-def cohort_retention_wide(events: DataFrame, cohorts: Sequence[str] = HEATMAP_COHORTS) -> DataFrame:
-    """Retention of the named cohorts with a column per week; an empty week shows 0."""
+
+def retention_lines(retention: DataFrame) -> DataFrame:
+    return retention.orderBy(_heatmap_position(HEATMAP_COHORTS), "cohort_month", "week_number")
+
+
+def retention_heatmap(retention: DataFrame, cohorts: Sequence[str] = HEATMAP_COHORTS) -> DataFrame:
+    """The `weekly_retention` of the named cohorts, week beside week; an empty week shows 0."""
     return (
-        _weekly_retention(events)
-        .where(F.col("cohort_month").isin(*cohorts))
+        retention.where(F.col("cohort_month").isin(*cohorts))
         .groupBy("cohort_month", "cohort_size")
         .pivot("week_number", list(range(TRACKED_WEEKS)))
         .max("retention_pct")
@@ -89,15 +106,17 @@ def unpivot_retention(heatmap: DataFrame) -> DataFrame:
     )
 
 
-def retention_by_acquisition_channel(users: DataFrame, events: DataFrame) -> DataFrame:
+def retention_by_acquisition_channel(
+    users: DataFrame, events: DataFrame, earlier: DataFrame | None = None
+) -> DataFrame:
     """Weekly retention by signup channel, among the visitors for whom that week is over.
 
     Users are counted per channel and first visit date first, since all who share that date become
     eligible together.
     """
     weekly = [F.count_if(F.array_contains("weeks", week)) for week in range(TRACKED_WEEKS)]
-    calendars = visit_calendars(events)
-    latest_visit = calendars.agg(F.max("last_visit_date")).scalar()
+    calendars = _newcomers(events, earlier)
+    latest_visit = visit_calendars(events).agg(F.max("last_visit_date")).scalar()
     week_end = F.date_add("first_visit_date", F.col("week_number") * 7 + 6)
     return (
         calendars.select("user_id", "first_visit_date", active_weeks().alias("weeks"))
@@ -155,18 +174,20 @@ def cohort_lifetime_value(orders: DataFrame) -> DataFrame:
 
 def run_cohort_retention_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the twelve-week retention heatmap of the January to March cohorts."""
-    return cohort_retention_wide(open_shop(spark, data_dir).events)
+    shop = open_shop(spark, data_dir)
+    return cohort_retention_wide(shop.events, shop.earlier_events)
 
 
 def run_cohort_retention_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the weekly retention of all cohorts, a row per point of a line chart."""
-    return cohort_retention_long(open_shop(spark, data_dir).events)
+    shop = open_shop(spark, data_dir)
+    return cohort_retention_long(shop.events, shop.earlier_events)
 
 
 def run_retention_by_acquisition_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which signup channels bring users who stay."""
     shop = open_shop(spark, data_dir)
-    return retention_by_acquisition_channel(shop.users, shop.events)
+    return retention_by_acquisition_channel(shop.users, shop.events, shop.earlier_events)
 
 
 def run_cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefront.functions.calendar import date_of
+from storefront.functions.numbers import ratio
 from storefront.functions.stages import VISIT
 from storefront.functions.text import clean_labels, has_carriage_return
 from storefront.operators.skew import all_present, first_per_key
 from storefront.schema import EVENTS, ORDER_ITEMS, ORDERS, USERS
 
+ORDER_MEASURES = ("orders", "priced_orders", "revenue")
+
 
 def events_of(events: DataFrame, *types: str) -> DataFrame:
     """Events with clean labels: those of the given types, or all of them."""
@@ -60,6 +63,22 @@ def distinct_orders(orders: DataFrame, *columns: str) -> DataFrame:
     return clean_labels(orders.select("order_id", *columns), ORDERS).distinct()
 
 
+def order_measures(orders: DataFrame, *columns: str) -> DataFrame:
+    """`distinct_orders` with the ``ORDER_MEASURES``.
+
+    These add up, so a report made from them can be made from stored subtotals as well.
+    """
+    amount = F.col("total_amount")
+    return distinct_orders(orders, "total_amount", *columns).withColumns(
+        {"orders": F.lit(1), "priced_orders": amount.isNotNull().cast("int"), "revenue": amount}
+    )
+
+
+def mean_order_value() -> Column:
+    """Aggregate over `order_measures`."""
+    return ratio(F.sum("revenue"), F.sum("priced_orders"), 2)
+
+
 def user_orders(orders: DataFrame, *columns: str) -> DataFrame:
     """Like `distinct_orders`, but only orders that have a user and a time, and with both."""
     known = orders.where(all_present("user_id", "order_ts"))

@@ -80,11 +80,15 @@ def funnel(events: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
 
     The funnel is open: a user counts at a stage whether or not they passed the earlier ones.
     """
+    return funnel_of(_users_per_stage(events, stages))
+
+
+def funnel_of(stage_counts: DataFrame) -> DataFrame:
+    """`funnel` from the ``position``, ``stage`` and ``users`` of each stage that has events."""
     previous = F.lag("users").over(Window.orderBy("position"))
     entered = F.max(F.when(F.col("position") == 1, F.col("users"))).over(Window.orderBy("position"))
     return (
-        _users_per_stage(events, stages)
-        .withColumns(
+        stage_counts.withColumns(
             {
                 "stage_cvr_pct": percent("users", previous, 1),
                 "overall_cvr_pct": percent("users", entered, 2),
@@ -122,27 +126,33 @@ def funnel_dropoff(events: DataFrame, stages: Sequence[str] = STAGES) -> DataFra
 def cart_abandonment(events: DataFrame) -> DataFrame:
     """Cart users, buyers, and the gap between the two counts."""
     stages = (ADD_TO_CART, PURCHASE)
-    return stage_users(events_of(events, *stages), [], stages).withColumns(
-        {
-            "abandoned": F.col("atc_users") - F.col("purchasers"),
-            "abandonment_rate_pct": abandonment_pct(),
-        }
+    return abandonment_of(stage_users(events_of(events, *stages), [], stages))
+
+
+def abandonment_of(users: DataFrame) -> DataFrame:
+    """`cart_abandonment` from a row of `stage_users`."""
+    return users.select(
+        "atc_users",
+        "purchasers",
+        (F.col("atc_users") - F.col("purchasers")).alias("abandoned"),
+        abandonment_pct().alias("abandonment_rate_pct"),
     )
 
 
 def funnel_by(events: DataFrame, dimension: str) -> DataFrame:
     """Conversion and abandonment for every value that ``dimension`` has on any event."""
-    return (
-        stage_users(events_of(events), [dimension], CONVERSION_STAGES)
-        .select(
-            dimension,
-            "visitors",
-            "purchasers",
-            conversion_pct().alias("cvr_pct"),
-            abandonment_pct().alias("cart_abandonment_pct"),
-        )
-        .orderBy(F.desc("cvr_pct"), dimension)
-    )
+    return conversion_of(stage_users(events_of(events), [dimension], CONVERSION_STAGES), dimension)
+
+
+def conversion_of(users: DataFrame, dimension: str) -> DataFrame:
+    """`funnel_by` from the `stage_users` of each value."""
+    return users.select(
+        dimension,
+        "visitors",
+        "purchasers",
+        conversion_pct().alias("cvr_pct"),
+        abandonment_pct().alias("cart_abandonment_pct"),
+    ).orderBy(F.desc("cvr_pct"), dimension)
 
 
 def funnel_cube(events: DataFrame) -> DataFrame:

@@ -14,7 +14,13 @@ from storefront.functions.calendar import (
 )
 from storefront.functions.numbers import dollars, mean, percent, ratio, total
 from storefront.functions.text import clean_label
-from storefront.operators.facts import distinct_orders, events_of, user_orders
+from storefront.operators.facts import (
+    distinct_orders,
+    events_of,
+    mean_order_value,
+    order_measures,
+    user_orders,
+)
 from storefront.operators.funnel import (
     CONVERSION_STAGES,
     abandonment_pct,
@@ -27,18 +33,19 @@ from storefront.sources.shop import open_shop
 
 def revenue_summary(orders: DataFrame) -> DataFrame:
     """One row for all orders. Zero and negative amounts count, null ones are skipped."""
-    return (
-        distinct_orders(orders, "total_amount", "coupon_used")
-        .agg(
-            F.count("*").alias("total_orders"),
-            dollars(F.sum("total_amount")).alias("total_revenue"),
-            mean("total_amount").alias("avg_order_value"),
-            dollars(F.min("total_amount")).alias("min_order"),
-            dollars(F.max("total_amount")).alias("max_order"),
-            F.sum("coupon_used").alias("orders_with_coupon"),
-        )
-        .withColumn("coupon_usage_pct", percent("orders_with_coupon", "total_orders", 1))
-    )
+    return summary_of(order_measures(orders, "coupon_used"))
+
+
+def summary_of(measures: DataFrame) -> DataFrame:
+    """`revenue_summary` from `order_measures` and ``coupon_used``, per order or per amount."""
+    return measures.agg(
+        total("orders").alias("total_orders"),
+        dollars(F.sum("revenue")).alias("total_revenue"),
+        mean_order_value().alias("avg_order_value"),
+        dollars(F.min("total_amount")).alias("min_order"),
+        dollars(F.max("total_amount")).alias("max_order"),
+        F.sum("coupon_used").alias("orders_with_coupon"),
+    ).withColumn("coupon_usage_pct", percent("orders_with_coupon", "total_orders", 1))
 
 
 def headline_figures(events: DataFrame, orders: DataFrame) -> DataFrame:
@@ -76,18 +83,23 @@ def monthly_arpu(orders: DataFrame) -> DataFrame:
 
 def weekly_revenue(orders: DataFrame) -> DataFrame:
     """Orders and revenue per week of a calendar year; a week across New Year gives two rows."""
-    day = date_of("order_ts")
+    dated = order_measures(orders.where(all_present("order_ts")), "order_ts")
+    return weeks_of(dated.withColumn("day", date_of("order_ts")))
+
+
+def weeks_of(measures: DataFrame) -> DataFrame:
+    """`weekly_revenue` from `order_measures` with a ``day``."""
     return (
-        distinct_orders(orders.where(all_present("order_ts")), "order_ts", "total_amount")
+        measures.where(all_present("day"))
         .groupBy(
-            F.year(day).alias("year"),
-            week_in_year(day).alias("week_num"),
-            period_start(day, "week").alias("week_start"),
+            F.year("day").alias("year"),
+            week_in_year("day").alias("week_num"),
+            period_start("day", "week").alias("week_start"),
         )
         .agg(
-            F.count("*").alias("orders"),
-            dollars(F.sum("total_amount")).alias("weekly_revenue"),
-            mean("total_amount").alias("avg_order_value"),
+            F.sum("orders").alias("orders"),
+            dollars(F.sum("revenue")).alias("weekly_revenue"),
+            mean_order_value().alias("avg_order_value"),
         )
         .orderBy("year", "week_num")
     )

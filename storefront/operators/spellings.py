@@ -8,18 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cache
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storefront.functions.stages import STAGES
 from storefront.functions.text import clean_labels
 from storefront.operators.channels import channel_performance
 from storefront.operators.skew import all_present, lookup_join, union_all
-from storefront.schema import AD_SPEND, EVENTS, ORDERS, SHOP_TABLES, Table
+from storefront.schema import AD_SPEND, EVENTS, ORDER_ITEMS, ORDERS, SESSIONS, USERS, Table
 from storefront.session import checkpointed
 from storefront.sources.shop import Shop, open_shop
 
 GROUPING_COLUMNS = ("event_type", "channel", "device_type", "category")
+# Where tables disagree on a spelling, the one named first here decides.
+BY_AUTHORITY = (EVENTS, ORDERS, AD_SPEND, ORDER_ITEMS, SESSIONS, USERS)
 
 _IGNORING_CASE_AND_ACCENTS = "UNICODE_CI_AI"
 
@@ -29,37 +33,56 @@ def _grouping_columns(table: Table) -> list[str]:
 
 
 def spelling_variants(shop: Shop, tables: Sequence[Table]) -> DataFrame:
-    """Every spelling in the tables' grouping columns, and the commonest one that is like it."""
+    """Every spelling in the tables' grouping columns, and the ``canonical`` one that is like it.
 
-    def spellings(table: Table) -> DataFrame:
+    That is the commonest in the first table to hold any, and on a tie the first by code point.
+    """
+
+    def spellings(rank: int, table: Table) -> DataFrame:
         columns = _grouping_columns(table)
         combinations = clean_labels(shop.read(table).groupBy(*columns).count(), table)
-        return combinations.unpivot("count", columns, "column_name", "spelling")
+        found = combinations.unpivot("count", columns, "column_name", "spelling")
+        return found.withColumn("rank", F.lit(rank))
 
-    alike = Window.partitionBy("column_name", F.collate("spelling", _IGNORING_CASE_AND_ACCENTS))
-    commonest = F.min_by("spelling", F.struct(-F.col("row_count"), "spelling"))
+    alike = Window.partitionBy("column_name", _blind(F.col("spelling")))
+    canonical = F.min_by("spelling", F.struct("standing", "spelling"))
     return (
-        union_all(map(spellings, tables))
+        union_all(spellings(*ranked) for ranked in enumerate(tables))
         .where(all_present("spelling"))
+        .groupBy("column_name", "spelling", "rank")
+        .agg(F.sum("count").alias("rows"))
         .groupBy("column_name", "spelling")
-        .agg(F.sum("count").alias("row_count"))
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.min(F.struct("rank", -F.col("rows"))).alias("standing"),
+        )
         .withColumns(
-            {"canonical": commonest.over(alike), "merged_rows": F.sum("row_count").over(alike)}
+            {"canonical": canonical.over(alike), "merged_rows": F.sum("row_count").over(alike)}
         )
+        .drop("standing")
     )
 
 
-def with_unified_spellings(shop: Shop, tables: Sequence[Table] = SHOP_TABLES) -> Shop:
-    """The shop with each label cleaned and spelled as is commonest across the given tables."""
-    variants = spelling_variants(shop, tables)
-    fixes = checkpointed(variants.where(F.col("spelling") != F.col("canonical")))
+def with_unified_spellings(shop: Shop, tables: Sequence[Table] = BY_AUTHORITY) -> Shop:
+    """The shop with each label cleaned, and spelled as is canonical in the given tables.
 
-    def read(table: Table) -> DataFrame:
+    An event type that is like a funnel stage gets the stage's name, however it is mostly logged.
+    """
+
+    @cache
+    def fixes() -> DataFrame:
+        spelling, is_type = F.col("spelling"), F.col("column_name") == "event_type"
+        stages = (F.when(is_type & (_blind(spelling) == stage), stage) for stage in STAGES)
+        variants = spelling_variants(shop, tables)
+        named = variants.withColumn("canonical", F.coalesce(*stages, "canonical"))
+        return checkpointed(named.where(spelling != F.col("canonical")))
+
+    @cache
+    def unified(table: Table) -> DataFrame:
         rows = clean_labels(shop.read(table), table)
         for name in _grouping_columns(table):
-            lookup = fixes.where(F.col("column_name") == name).select(
-                F.col("spelling").alias(name), "canonical"
-            )
+            lookup = fixes().where(F.col("column_name") == name)
+            lookup = lookup.select(F.col("spelling").alias(name), "canonical")
             rows = (
                 lookup_join(rows, lookup, [name], [table.key])
                 .withColumn(name, F.coalesce("canonical", name))
@@ -67,7 +90,17 @@ def with_unified_spellings(shop: Shop, tables: Sequence[Table] = SHOP_TABLES) ->
             )
         return rows
 
-    return Shop(cache(read))
+    one_at_a_time = Lock()
+
+    def read(table: Table) -> DataFrame:
+        with one_at_a_time:
+            return unified(table)
+
+    return Shop(read, shop.before and with_unified_spellings(shop.before, [EVENTS]))
+
+
+def _blind(text: Column) -> Column:
+    return F.collate(text, _IGNORING_CASE_AND_ACCENTS)
 
 
 def run_label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

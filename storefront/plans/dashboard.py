@@ -11,7 +11,7 @@ from storefront.operators.funnel import CONVERSION_STAGES, abandonment_pct, conv
 from storefront.operators.skew import union_all
 from storefront.plans.cleanup import LABELLED_TABLES, repair_labels
 from storefront.plans.csv_load import Warehouse
-from storefront.plans.export import ANALYSES
+from storefront.plans.export import write_analyses
 from storefront.plans.journal import Journal
 from storefront.session import concurrently, work_folder
 from storefront.sources.csv_files import delivered_lines
@@ -37,11 +37,7 @@ def build_dashboard(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     journal = Journal(spark, f"{output_dir}/steps/{deliveries[-1] if deliveries else 'no-lines'}")
     journal.once("clean", clean_warehouse, warehouse)
     journal.once("balance", check_balance, lines, warehouse)
-
-    def export(name: str) -> None:
-        exports.write(name, ANALYSES[name](warehouse.shop()))
-
-    concurrently(spark, lambda name: journal.once(name, export, name), ANALYSES)
+    write_analyses(warehouse.shop(), exports, done=journal)
     return exported_headline(exports)
 
 

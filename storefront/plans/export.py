@@ -2,18 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cached_property
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from storefront.operators import buyers, catalog, channels, cohorts, engagement, funnel, revenue
 from storefront.operators.skew import union_all
-from storefront.session import concurrently, work_folder
-from storefront.sources.exports import Exports
+from storefront.operators.spellings import with_unified_spellings
+from storefront.plans.journal import Journal
+from storefront.schema import AD_SPEND, EVENTS, ORDER_ITEMS, ORDERS
+from storefront.session import checkpointed, concurrently, work_folder
+from storefront.sources.exports import Exports, read_exports
 from storefront.sources.shop import Shop, open_shop
 
-Analysis = Callable[[Shop], DataFrame]
+
+class Inputs(Shop):
+    """A shop, and what several of its exports share."""
+
+    def __init__(self, shop: Shop) -> None:
+        super().__init__(shop.read, shop.before)
+        self._one_at_a_time = Lock()
+
+    @property
+    def retention(self) -> DataFrame:
+        with self._one_at_a_time:
+            return self._retention
+
+    @cached_property
+    def _retention(self) -> DataFrame:
+        return checkpointed(cohorts.weekly_retention(self.events, self.earlier_events))
+
+
+Analysis = Callable[[Inputs], DataFrame]
+
+EXPORTED_TABLES = (EVENTS, ORDERS, AD_SPEND, ORDER_ITEMS)
 
 # The exports of each section, under the names by which the dashboard knows them.
 SECTIONS: dict[str, dict[str, Analysis]] = {
@@ -29,8 +55,8 @@ SECTIONS: dict[str, dict[str, Analysis]] = {
         "result_arpu": lambda shop: revenue.monthly_arpu(shop.orders),
     },
     "retention": {
-        "result_cohort_wide": lambda shop: cohorts.cohort_retention_wide(shop.events),
-        "result_cohort_long": lambda shop: cohorts.cohort_retention_long(shop.events),
+        "result_cohort_wide": lambda shop: cohorts.retention_heatmap(shop.retention),
+        "result_cohort_long": lambda shop: cohorts.retention_lines(shop.retention),
     },
     "channels": {
         "result_channels": lambda shop: channels.channel_performance(
@@ -50,17 +76,53 @@ SECTIONS: dict[str, dict[str, Analysis]] = {
 
 ANALYSES = {name: analysis for section in SECTIONS.values() for name, analysis in section.items()}
 
+# The columns that tell an export's records apart. The exports not named have a single record.
+KEYS = {
+    "result_funnel": ("stage",),
+    "result_funnel_device": ("device_type",),
+    "result_mau": ("year_month",),
+    "result_dau_mau": ("month",),
+    "result_arpu": ("year_month",),
+    "result_cohort_wide": ("cohort_month",),
+    "result_cohort_long": ("cohort_month", "week_number"),
+    "result_channels": ("channel",),
+    "result_channel_revenue": ("channel",),
+    "result_categories": ("category",),
+    "result_top_10_products": ("product_id", "category"),
+    "result_buyer_segments": ("buyer_segment",),
+    "result_weekly_trend": ("year", "week_num"),
+}
 
-def export_analyses(shop: Shop, exports: Exports, section: str | None = None) -> DataFrame:
-    """Write all exports or one section's, and describe each one as it is read back.
+CELLS = (
+    "export_name string, key_1 string, key_2 string, column_name string, number_value double, "
+    "text_value string"
+)
+
+
+def write_analyses(
+    shop: Shop, exports: Exports, sections: Iterable[str] = SECTIONS, done: Journal | None = None
+) -> dict[str, StructType]:
+    """Write the sections' exports, but for those ``done``; returns the schemas of those written.
 
     Every analysis cleans the labels that it reads before it does anything else.
     """
-    if section is not None and section not in SECTIONS:
-        raise ValueError(f"Unknown section {section!r}; choose from {', '.join(SECTIONS)}.")
+    inputs, schemas = Inputs(shop), {}
+
+    def write(name: str) -> None:
+        report = ANALYSES[name](inputs)
+        exports.write(name, report)
+        schemas[name] = report.schema
+
+    names = [name for section in sections for name in SECTIONS[section]]
+    job = (lambda name: done.once(name, write, name)) if done else write
+    concurrently(exports.spark, job, names)
+    return {name: schemas[name] for name in names if name in schemas}
+
+
+def export_analyses(shop: Shop, exports: Exports, section: str | None = None) -> DataFrame:
+    """Write all exports or one section's, and describe each one as it is read back."""
 
-    def export(name: str) -> DataFrame:
-        exports.write(name, ANALYSES[name](shop))
+    def describe(name: str) -> DataFrame:
         written = exports.read(name)
         return written.agg(
             F.lit(name).alias("export_name"),
@@ -68,8 +130,39 @@ def export_analyses(shop: Shop, exports: Exports, section: str | None = None) ->
             F.count("*").alias("row_count"),
         )
 
-    names = SECTIONS[section] if section else ANALYSES
-    return union_all(concurrently(exports.spark, export, names))
+    names = write_analyses(shop, exports, _chosen(section))
+    return union_all(concurrently(exports.spark, describe, names))
+
+
+def exported_cells(folders: Sequence[Exports], schemas: Mapping[str, StructType]) -> DataFrame:
+    """The exports as read back: the ``folder`` name and the ``CELLS``, a row per non-key cell."""
+
+    def cell(field: StructField) -> Column:
+        value, is_number = F.col(field.name), F.lit(isinstance(field.dataType, NumericType))
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.when(is_number, value.cast("string").cast("double")).alias("number_value"),
+            F.when(~is_number, value.cast("string")).alias("text_value"),
+        )
+
+    def cells(name: str) -> DataFrame:
+        paths, key = [folder.path_of(name) for folder in folders], KEYS.get(name, ())
+        key_1, key_2, *_ = *map(F.col, key), F.lit(None), F.lit(None)
+        return read_exports(folders[0].spark, paths, schemas[name]).select(
+            F.element_at(F.split("_metadata.file_path", "/"), -2).alias("folder"),
+            F.lit(name).alias("export_name"),
+            key_1.cast("string").alias("key_1"),
+            key_2.cast("string").alias("key_2"),
+            F.inline(F.array(*(cell(field) for field in schemas[name] if field.name not in key))),
+        )
+
+    return union_all(map(cells, schemas))
+
+
+def _chosen(section: str | None) -> list[str]:
+    if section is not None and section not in SECTIONS:
+        raise ValueError(f"Unknown section {section!r}; choose from {', '.join(SECTIONS)}.")
+    return [section] if section else list(SECTIONS)
 
 
 def run_analysis_export(
@@ -80,11 +173,21 @@ def run_analysis_export(
     return export_analyses(open_shop(spark, data_dir), exports, section)
 
 
+def run_case_blind_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, section: str | None = None
+) -> DataFrame:
+    """Write the dashboard's exports with case and accents ignored in every label."""
+    exports = Exports(spark, output_dir or work_folder(spark, "exports"))
+    shop = with_unified_spellings(open_shop(spark, data_dir), EXPORTED_TABLES)
+    return exported_cells([exports], write_analyses(shop, exports, _chosen(section))).drop("folder")
+
+
 def run_cohort_unpivot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the retention heatmap, and read it back as one typed row per cohort and week."""
     exports = Exports(spark, output_dir or work_folder(spark, "exports"))
-    heatmap = cohorts.cohort_retention_wide(open_shop(spark, data_dir).events)
+    shop = open_shop(spark, data_dir)
+    heatmap = cohorts.cohort_retention_wide(shop.events, shop.earlier_events)
     exports.write("result_cohort_wide", heatmap)
     return cohorts.unpivot_retention(exports.read("result_cohort_wide", heatmap.schema))

@@ -14,6 +14,15 @@ Query = Callable[..., DataFrame]
 
 _PREFIX = "run_"
 
+# The reports of these modules mean the same on a period's rows, but for the two named after them.
+# All others look for someone's first order or visit, or at what followed it.
+_PERIOD_MODULES = (
+    "overview funnel engagement revenue cohorts channels catalog baskets sessions sketches "
+    "spellings export"
+).split()
+_NEED_HISTORY = ("run_coupon_code_performance", "run_cohort_lifetime_value")
+_PERIOD_REPORTS = ("run_buyer_segments", "run_one_time_buyer_share")
+
 
 def all_queries() -> dict[str, Query]:
     found = {}
@@ -23,3 +32,15 @@ def all_queries() -> dict[str, Query]:
                 if name.startswith(_PREFIX):
                     found[name.removeprefix(_PREFIX)] = member
     return found
+
+
+def is_report(query: Query) -> bool:
+    """Whether the query only reads the shop's tables, and so takes a `Shop` for its folder too."""
+    *_, package, module = query.__module__.split(".")
+    return package in ("operators", "models") or module == "export"
+
+
+def holds_for_a_period(query: Query) -> bool:
+    if query.__module__.rpartition(".")[2] in _PERIOD_MODULES:
+        return is_report(query) and query.__name__ not in _NEED_HISTORY
+    return query.__name__ in _PERIOD_REPORTS

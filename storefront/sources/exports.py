@@ -20,26 +20,43 @@ _FORMAT = {
 
 
 class Exports:
-    """A folder with one subfolder of CSV files per export."""
+    """A folder with one CSV file per export, such as ``result_funnel.csv``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Write the export aside, then move it into place, so that it is never seen half written.
+    def path_of(self, name: str) -> str:
+        return self.folder.child(f"{name}.csv")
 
-        The export that it replaces is kept under ``_previous``.
+    def write(self, name: str, report: DataFrame) -> None:
+        """Write a finished report aside, then put it in the old one's place in a single step.
+
+        The file is thus never absent or half written. A copy of the old one goes to ``_previous``.
+        One task writes it; for results that grow with the data, use `write_csv_parts`.
         """
-        version = f"{name}-{uuid.uuid4().hex[:12]}"
-        rows.write.options(**_FORMAT).csv(self.folder.child(f"_writing/{version}"))
-        if self.folder.has(name):
-            self.folder.move(name, f"_previous/{version}")
-        self.folder.move(f"_writing/{version}", name)
+        version, file = f"{name}-{uuid.uuid4().hex[:12]}", f"{name}.csv"
+        draft = Folder(self.spark, self.folder.child(f"_writing/{version}"))
+        write_csv_parts(report.coalesce(1), draft.path)
+        (part,) = draft.names()
+        if self.folder.has(file):
+            self.folder.copy(file, f"_previous/{version}.csv")
+        self.folder.swap_in(f"_writing/{version}/{part}", file)
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """Read an export as text under its own header, or with a schema that the header matches."""
-        reader = self.spark.read.options(**_FORMAT, enforceSchema=False, multiLine=True)
-        # An empty field is null under any null text; with the default one, "" would be null too.
-        unused_text = uuid.uuid4().hex
-        return reader.csv(self.folder.child(name), schema, nullValue=unused_text, mode="FAILFAST")
+        return read_exports(self.spark, [self.path_of(name)], schema)
+
+
+def write_csv_parts(rows: DataFrame, path: str) -> None:
+    """Write a new folder with a CSV file per task, each with the header."""
+    rows.write.options(**_FORMAT, maxRecordsPerFile=0).csv(path)
+
+
+def read_exports(
+    spark: SparkSession, paths: list[str], schema: StructType | str | None = None
+) -> DataFrame:
+    """Read exports as text under their own header, or with a schema that the header matches."""
+    reader = spark.read.options(**_FORMAT, enforceSchema=False, multiLine=True)
+    # An empty field is null under any null text; with the default one, "" would be null too.
+    unused_text = uuid.uuid4().hex
+    return reader.csv(paths, schema, nullValue=unused_text, mode="FAILFAST")

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from storefront import schema
+from storefront.functions.calendar import Period, date_of
 from storefront.functions.text import clean_labels
+from storefront.operators.skew import salted_join
 from storefront.schema import Table
+from storefront.sources.folders import Folder
 from storefront.sources.store import StoredTable
 
 
@@ -23,17 +27,18 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
     It is either a plain Parquet file or folder, or a stored table that one of the jobs wrote.
     """
-    stored = StoredTable(spark, f"{data_dir}/{table.name}", table.stored_ddl)
-    if stored.exists():
-        return stored.read()
-    return spark.read.schema(stored.schema).parquet(table_path(data_dir, table))
+    return _during(partial(_read_filed, spark, data_dir), Period(), table)
 
 
 @dataclass(frozen=True)
 class Shop:
-    """The six tables, wherever ``read`` finds them: a folder, a warehouse or a catalog."""
+    """The six tables, wherever ``read`` finds them: a folder, a warehouse or a catalog.
+
+    If they cover only a period, ``before`` is the shop up to then, which tells who is new.
+    """
 
     read: Callable[[Table], DataFrame]
+    before: Shop | None = None
 
     @property
     def users(self) -> DataFrame:
@@ -47,6 +52,10 @@ class Shop:
     def events(self) -> DataFrame:
         return self.read(schema.EVENTS)
 
+    @property
+    def earlier_events(self) -> DataFrame | None:
+        return self.before.events if self.before else None
+
     @property
     def orders(self) -> DataFrame:
         return self.read(schema.ORDERS)
@@ -65,6 +74,47 @@ class Shop:
             clean_labels(self.read(table), table).createOrReplaceTempView(table.name)
 
 
-def open_shop(spark: SparkSession, data_dir: str) -> Shop:
-    """The shop whose tables lie in ``data_dir``."""
-    return Shop(partial(read_table, spark, data_dir))
+def open_shop(spark: SparkSession, data_dir: str | Shop, period: Period = Period()) -> Shop:
+    """The shop whose tables lie in ``data_dir``, by default with all their rows.
+
+    A `Shop` may stand in for the folder, so any ``run_`` report also takes a prepared one.
+    """
+    if isinstance(data_dir, Shop):
+        return data_dir if period == Period() else shop_during(data_dir.read, period)
+    return shop_during(partial(_read_filed, spark, data_dir), period)
+
+
+def shop_during(read: Callable[[Table], DataFrame], period: Period) -> Shop:
+    """The rows dated in the period, the lines of its orders, and all users.
+
+    Where ``read`` brings the date that a table is filed under, other days' folders aren't read.
+    """
+    before = None
+    if period.first and period.first > date.min:
+        before = shop_during(read, Period(last=period.first - timedelta(1)))
+    return Shop(partial(_during, read, period), before)
+
+
+def _during(read: Callable[[Table], DataFrame], period: Period, table: Table) -> DataFrame:
+    rows = read(table)
+    if table.filed_under and table.filed_under in rows.columns:
+        return rows.where(period.holds(rows[table.filed_under])).drop(table.filed_under)
+    if period == Period() or table is schema.USERS:
+        return rows
+    if table.dated_by:
+        return rows.where(period.holds(date_of(table.dated_by)))
+    parents = _during(read, period, table.parent).select(table.parent.key).distinct()
+    own = salted_join(rows, parents, parents.columns, [table.key], "left_semi")
+    return own.select(rows.columns)
+
+
+def _read_filed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """The declared columns, and the date column too if the table has a folder per day."""
+    stored = StoredTable(spark, f"{data_dir}/{table.name}", table.stored_ddl)
+    if not stored.exists():
+        return spark.read.schema(stored.schema).parquet(table_path(data_dir, table))
+    folders = (Folder(spark, f"{stored.path}/{batch.folder}") for batch in stored.batches())
+    first_entry = next((name for folder in folders for name in folder.names()), "")
+    if first_entry.startswith(f"{table.filed_under}="):
+        stored = StoredTable(spark, stored.path, f"{table.stored_ddl}, {table.filed_under} date")
+    return stored.read()

@@ -13,7 +13,7 @@ from storefront.sources.exports import Exports
 from storefront.sources.shop import open_shop
 from storefront.sources.synthetic import SyntheticShop
 from storefront.streaming.roas import DailyChannelRoas
-from tests.tables import assert_same_rows, rows
+from tests.tables import assert_same_rows, rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +29,15 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert listed.keys() == all_queries().keys()
 
 
-@pytest.mark.parametrize("arguments", ["run nothing --data d", "run funnel --data d --output o"])
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        "run nothing --data d",
+        "run funnel --data d --output o",
+        "run new_vs_returning_buyers --data d --from 2024-01-01",
+        "run csv_load_orders --data d --ignore-case",
+    ],
+)
 def test_wrong_usage_is_explained(arguments, capsys):
     with pytest.raises(SystemExit):
         main(arguments.split())
@@ -38,10 +46,25 @@ def test_wrong_usage_is_explained(arguments, capsys):
 
 def test_a_report_can_be_saved_as_one_csv_file(generated, out):
     main(["run", "funnel", "--data", generated, "--csv", out])
-    (file,) = Path(out, "funnel").glob("*.csv")
+    file = Path(out, "funnel.csv")
     assert [line.split(",")[0] for line in file.read_text().splitlines()][:2] == ["stage", "visit"]
 
 
+def test_any_report_takes_a_period_and_can_ignore_case(spark, tmp_path, out):
+    days = {"old": "2023-12-31", "a": "2024-01-01", "b": "2024-03-31", "late": "2024-04-01"}
+    events = [
+        {"user_id": user, "event_type": "VISIT", "event_ts": day}
+        for user, day in (*days.items(), ("old", "2024-01-02"))
+    ]
+    data_dir = write_tables(tmp_path / "shop", {EVENTS: events})
+    options = f"--data {data_dir} --csv {out} --ignore-case"
+    for name in ("funnel", "cohort_retention_long"):
+        main(f"run {name} {options} --from 2024-01-01 --to 2024-03-31".split())
+    assert rows(Exports(spark, out).read("funnel"))[0][:2] == ("visit", "3")
+    cohorts = rows(Exports(spark, out).read("cohort_retention_long"))
+    assert [row[:3] for row in cohorts] == [("January", "0", "1"), ("March", "0", "1")]
+
+
 def test_own_sql_sees_clean_labels(spark, awkward_dir, out):
     query = "select count_if(contains(channel, chr(13))) dirty, count(*) > 0 filled from events"
     main(["sql", query, "--data", awkward_dir, "--csv", out])

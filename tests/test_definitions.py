@@ -19,11 +19,13 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_nt
 ROWS_WITHOUT_DATA = {
     "analysis_export": 15,
     "cart_abandonment": 1,
+    "case_blind_dashboard": 11,
     "date_range": 1,
     "executive_kpis": 1,
     "files_to_dashboard": 1,
     "one_time_buyer_share": 1,
     "ordered_funnel": 5,
+    "overview_incremental_refresh": 11,
     "required_value_check": 31,
     "revenue_summary": 1,
     "row_counts": 6,

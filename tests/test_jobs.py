@@ -15,32 +15,23 @@ from storefront.plans.cohort_refresh import RetentionTracker
 from storefront.plans.csv_load import Warehouse
 from storefront.plans.event_merge import event_table, merge_events, run_events_incremental_merge
 from storefront.plans.gate import Gate, run_constraint_gate
-from storefront.plans.order_upsert import OrderBook
-from storefront.schema import CSV_LINES, SHOP_TABLES, USERS
+from storefront.plans.order_upsert import OrderBook, run_orders_upsert
+from storefront.registry import all_queries
+from storefront.schema import CSV_LINES, ORDERS, SHOP_TABLES, USERS
 from storefront.sources.deliveries import deliver
 from storefront.sources.exports import Exports
 from storefront.sources.shop import open_shop
 from storefront.sources.store import StoredTable
 from tests import csv_by_hand
-from tests.tables import assert_same_rows, files_in, rows, sql, stored_rows, write_tables
-
-EXPORTED_QUERIES = {
-    "result_funnel": "funnel",
-    "result_cart_abandonment": "cart_abandonment",
-    "result_funnel_device": "funnel_by_device",
-    "result_revenue_summary": "revenue_summary",
-    "result_mau": "monthly_active_users",
-    "result_dau_mau": "stickiness",
-    "result_arpu": "monthly_arpu",
-    "result_cohort_wide": "cohort_retention_wide",
-    "result_cohort_long": "cohort_retention_long",
-    "result_channels": "channel_performance",
-    "result_channel_revenue": "channel_revenue_share",
-    "result_categories": "category_performance",
-    "result_top_10_products": "top_products",
-    "result_buyer_segments": "buyer_segments",
-    "result_weekly_trend": "weekly_revenue",
-}
+from tests.tables import (
+    EXPORTED_QUERIES,
+    assert_same_rows,
+    files_in,
+    rows,
+    sql,
+    stored_rows,
+    write_tables,
+)
 
 
 def assert_exports_match(spark, exports_dir, data_dir) -> list[tuple]:
@@ -48,7 +39,7 @@ def assert_exports_match(spark, exports_dir, data_dir) -> list[tuple]:
     definitions, described = sql_definitions(), []
     for name, query in EXPORTED_QUERIES.items():
         expected = sql(data_dir, definitions[query])
-        schema = export.ANALYSES[name](open_shop(spark, data_dir)).schema
+        schema = all_queries()[query](spark, data_dir).schema
         assert_same_rows(Exports(spark, exports_dir).read(name, schema), expected.fetchall())
         described.append((name, ",".join(expected.columns), len(expected)))
     return described
@@ -62,7 +53,7 @@ def test_exports_hold_their_analyses(spark, awkward_dir, out):
 def test_one_section_can_be_exported_alone(spark, empty_dir, out):
     summary = export.run_analysis_export(spark, empty_dir, out, "products")
     names = ["result_categories", "result_top_10_products"]
-    assert Exports(spark, out).folder.names() == names
+    assert Exports(spark, out).folder.names() == [f"{name}.csv" for name in names]
     assert rows(summary, "export_name", "row_count") == [(name, 0) for name in names]
 
 
@@ -78,7 +69,8 @@ def test_the_dashboard_resumes_and_redoes_nothing(spark, small_dir, tmp_path, ou
     _, tables = csv_by_hand.load_warehouse(stored_rows(small_dir, CSV_LINES))
     for table, records in tables.items():
         expected = [tuple(csv_by_hand.cleaned(record, table).values()) for record in records]
-        assert_same_rows(Warehouse(spark, f"{out}/warehouse").table(table).read(), expected)
+        stored = Warehouse(spark, f"{out}/warehouse").table(table).read()
+        assert_same_rows(stored.drop("event_date"), expected)
     loaded_dir = write_tables(tmp_path / "loaded", tables)
     assert_exports_match(spark, f"{out}/exports", loaded_dir)
 
@@ -154,6 +146,30 @@ def test_deliveries_are_taken_from_an_inbox_as_they_come(spark, make, tmp_path,
     assert_same_rows(rows(merged, "event_id"), list(zip("abc")))
 
 
+@pytest.mark.parametrize("in_one_run", [True, False])
+def test_the_earliest_copy_stays_whatever_the_order(spark, make, tmp_path, out, in_one_run):
+    for day in (10, 9):
+        copies = ((name, f"2024-01-{day:02d}", str(day)) for name in ("both", f"only-{day}"))
+        events = make.events("event_id received_ts channel", *copies)
+        deliver(f"{tmp_path}/inbox/events", f"day-{day}", events)
+        if day == 9 or not in_one_run:
+            merged = run_events_incremental_merge(spark, str(tmp_path), out)
+    assert_same_rows(
+        rows(merged, "event_id", "channel"), [("both", "9"), ("only-9", "9"), ("only-10", "10")]
+    )
+    assert all(batch.is_append for batch in event_table(spark, out).batches()) == in_one_run
+
+
+def test_one_revision_writes_one_order(spark, make, tmp_path, out):
+    data_dir = write_tables(tmp_path / "shop", {ORDERS: [{}] * 50})
+    revision = make.order_revisions("order_id channel", ("0007", "revised"))
+    deliver(f"{data_dir}/inbox/order_revisions", "1", revision)
+    channels = run_orders_upsert(spark, data_dir, out).groupBy("channel").count()
+    assert_same_rows(channels, [("x", 49), ("revised", 1)])
+    versions = OrderBook(spark, out).versions
+    assert [versions.read([batch]).count() for batch in versions.history()] == [50, 1]
+
+
 def test_an_older_revision_neither_overwrites_nor_revives(spark, make, out):
     columns = "revision_id order_id revised_ts cancelled channel"
     newer = make.order_revisions(

@@ -40,3 +40,14 @@ def test_one_spelling_holds_across_tables(make, monkeypatch, max_broadcast_bytes
         rows(report, "channel", "visitors", "revenue", "ad_spend"),
         [("email", 3, 80.0, 10.0), (None, 0, None, 0.0)],
     )
+
+
+def test_stages_count_however_they_are_mostly_spelled(spark, make):
+    types = ("VISIT", "VISIT", "visit", "purchase", "PURCHASE")
+    tables = {
+        EVENTS: make.events("user_id event_type channel", *zip("abcab", types, ["Mail"] * 5)),
+        ORDERS: make.orders("channel", *[("mail",)] * 9),
+        AD_SPEND: make.ad_spend("channel"),
+    }
+    report = spellings.run_case_blind_channel_performance(spark, Shop(tables.get))
+    assert rows(report, "channel", "visitors", "purchasers", "revenue") == [("Mail", 3, 2, 90.0)]

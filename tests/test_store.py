@@ -1,12 +1,16 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from storefront.operators import skew
 from storefront.schema import ORDERS
 from storefront.session import checkpointed, shared_folder
 from storefront.sources import store
 from storefront.sources.deliveries import deliver, inbox_deliveries, split_deliveries
 from storefront.sources.exports import Exports
+from storefront.sources.folders import Folder
+from storefront.sources.key_index import SeenRows, rows_with_keys
 from storefront.sources.store import KeyedTable, StoredTable, publish
 from tests.tables import assert_same_rows, files_in, rows
 
@@ -60,6 +64,38 @@ def test_upserts_and_deletes_outlast_compaction(spark, make, out, monkeypatch):
     assert len(table.batches()) <= 2
 
 
+def test_compaction_leaves_a_large_base_alone_and_keeps_deletions(spark, make, out, monkeypatch):
+    monkeypatch.setattr(store, "COMPACT_AFTER_BATCHES", 4)
+    table = KeyedTable(spark, out, "key bigint, n bigint", ["key"])
+    base = table.upsert(spark.range(50_000).selectExpr("id as key", "xxhash64(id) as n"), "base")
+    for number in range(9):
+        table.upsert(make.plain(key=[number], n=[0], deleted=[True]), f"_{number}")
+    assert table.batches()[0] == base and table.current().count() == 50_000 - 9
+    assert len(Folder(spark, f"{out}/_batches").names()) <= 4
+    assert all(table.has(f"_{number}") for number in range(9))
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, skew.MAX_BROADCAST_BYTES])
+def test_one_old_key_adds_only_its_own_range(spark, out, monkeypatch, capsys, max_broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    stored = publish(spark.range(100_000).selectExpr("id", "format_string('e%08d', id) key"), out)
+    found = rows_with_keys(stored, stored.where("id = 7 or id >= 99500"), "key")
+    assert sorted(rows(found, "id")) == list(zip([7, *range(99_500, 100_000)]))
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(key,e00099500)" in capsys.readouterr().out
+    assert rows_with_keys(stored, stored.where("id % 1000 = 0"), "key").count() == 100
+
+
+def test_seen_rows_tell_what_a_label_brought_first(spark, make, out, monkeypatch):
+    monkeypatch.setattr(store, "COMPACT_AFTER_BATCHES", 2)
+    seen = SeenRows(spark, out, "key string, n bigint")
+    first = make.plain(key=["a", "a", "b"], n=[None, None, 1])
+    assert_same_rows(seen.add(first, "1"), [("a", None), ("b", 1)])
+    assert rows(seen.add(make.plain(key=["a", "b"], n=[None, 2]), "2")) == [("b", 2)]
+    assert rows(seen.add(first, "3")) == []
+    assert_same_rows(seen.add(first, "1"), [("a", None), ("b", 1)])
+
+
 def test_a_filter_on_a_key_reaches_the_files(spark, make, out, capsys):
     table = KeyedTable(spark, out, "day date, n int", ["day"])
     for number in (1, 2):
@@ -95,7 +131,32 @@ def test_a_failed_export_leaves_the_previous_one(spark, make, out):
     assert rows(exports.read("sample", "n int")) == [(1,)]
     exports.write("sample", make.plain(n=[2]))
     assert rows(exports.read("sample", "n int")) == [(2,)]
-    assert exports.folder.names() == ["sample"]
+    assert exports.folder.names() == ["sample.csv"]
+
+
+@pytest.mark.parametrize("step", ["copy", "swap_in"])
+def test_a_stop_at_any_step_leaves_a_whole_export(spark, make, out, monkeypatch, step):
+    exports, carry_out = Exports(spark, out), getattr(Folder, step)
+    exports.write("sample", make.plain(n=[1]))
+
+    def and_stop(*arguments):
+        carry_out(*arguments)
+        raise InterruptedError("stopped by the test")
+
+    monkeypatch.setattr(Folder, step, and_stop)
+    with pytest.raises(InterruptedError):
+        exports.write("sample", make.plain(n=[2]))
+    assert Path(out, "sample.csv").read_text() == ("n\n1\n" if step == "copy" else "n\n2\n")
+    assert [file.read_text() for file in Path(out, "_previous").glob("*.csv")] == ["n\n1\n"]
+
+
+def test_exports_are_replaced_on_other_file_systems_too(spark, make, tmp_path):
+    link = "fs.viewfs.mounttable.exports.link./shared"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    exports = Exports(spark, "viewfs://exports/shared/reports")
+    for number in (1, 2):
+        exports.write("sample", make.plain(n=[number]))
+    assert rows(exports.read("sample", "n int")) == [(2,)]
 
 
 def test_deliveries_hold_every_row_once_and_in_order(spark, make, out):
