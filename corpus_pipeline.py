@@ -30,7 +30,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove texts that have no letter, or aren't clearly in one of the labelled languages."""
+    """Remove texts that have no letter, or aren't recognisably in the labelled languages."""
     model = language.train_language_model(read_table(spark, sf_dir, "documents"))
     return language.keep_identified(docs, model)
 

@@ -5,8 +5,9 @@ trained by stochastic gradient descent on a bounded sample, and then reads whole
 without a shuffle.
 
 A softmax always names some language, so a fifth of the sample is held back to calibrate two
-reasons for rejecting its answer: the probability is low, under a temperature that rises for short
-texts, or too few of the text's subwords are common in any learned language.
+reasons for rejecting its answer: too few of the text's subwords are common in any learned language,
+or the text is too short for a probable answer, under a temperature that rises for short texts.
+A long, familiar text with a low score mixes learned languages, and is accepted.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ _EMBEDDING_RATE, _OUTPUT_RATE = 1.0, 0.01
 
 _HELD_BACK_EVERY = 5
 _CALIBRATION_CHARS = (4, 8, 16, 32, 64, 256)
+_LONG_TEXT_SUBWORDS = 500
 _COMMON_MASS = 0.9
 _UNFAMILIAR_QUANTILE, _FAMILIARITY_SLACK = 0.05, 0.8
 
@@ -76,7 +78,8 @@ class LanguageModel:
             logits, familiarity, subwords = self._read(text)
             chances = softmax(logits / (self.temperature + self.short_text_heat / subwords))
             language, score = self.languages[chances.argmax()], float(chances.max())
-            accepted = score >= min_confidence and familiarity >= self.min_familiarity
+            is_telling = score >= min_confidence or subwords >= _LONG_TEXT_SUBWORDS
+            accepted = is_telling and familiarity >= self.min_familiarity
         return dict(lang_pred=language, score=score, familiarity=familiarity, accepted=accepted)
 
     def _read(self, text: str) -> tuple[np.ndarray, float, int]:

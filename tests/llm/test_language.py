@@ -53,6 +53,12 @@ def test_unlearned_languages_are_rejected(spark, model):
     assert {name for (name,) in rows(found, "lang_pred")} <= set(model.languages)
 
 
+def test_a_split_vote_rejects_a_short_text_but_not_a_long_mixed_one(spark, model, sample_of):
+    mixed = " ".join(text[:3000] for text in sample_of.values())
+    found = documents(spark, [(1, "e"), (2, mixed)]).select(model.predict("text", 0.99).alias("it"))
+    assert rows(found, F.col("it.score") < 0.99, "it.accepted") == [(True, False), (True, True)]
+
+
 def test_odd_rows_have_their_stated_fate(spark, model, sample_of):
     # The long text opens in French, so only reading all of it gives English.
     long = sample_of["fr"][:80_000] + sample_of["en"][:900_000]
@@ -72,7 +78,8 @@ def test_a_filter_reads_each_text_once_and_shuffles_nothing(corpus, model):
 
 
 def test_a_few_examples_are_enough_and_none_give_no_language(spark):
-    docs = documents(spark, [(1, "aaa aa", "a"), (2, "bbb bb", "b"), (3, "ccc", None), (4, "1", "d")])
+    records = [(1, "aaa aa", "a"), (2, "bbb bb", "b"), (3, "ccc", None), (4, "1", "d")]
+    docs = documents(spark, records)
     found = language.identify_languages(docs, language.train_language_model(docs))
     assert rows(found, "lang_pred")[:2] == [("a",), ("b",)]
     # Nothing speaks for either language, which is a tie.
