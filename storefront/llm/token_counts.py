@@ -1,35 +1,34 @@
 """Token counts under a unigram model, by dynamic programming that pre-tokens share in a trie.
 
 A unigram tokenizer (Kudo, 2018) cuts a pre-token into the pieces with the highest sum of scores.
-The best cut of a prefix doesn't depend on what follows it. Each task therefore inserts the
-distinct pre-tokens it meets into a trie, and computes the forward score of a node once, for all
-pre-tokens below it. The node at which a pre-token ends holds its count, so the next occurrence is
-one lookup. No text is shuffled, and no token ids are ever listed.
+The best cut of a prefix doesn't depend on what follows it. The distinct pre-tokens of each batch of
+texts therefore go into a trie, where the forward score of a node is computed once for all
+pre-tokens below it. The node at which a pre-token ends holds its count, and a text is the sum of
+these. No text is shuffled, and no token ids are ever listed.
 """
 
 from __future__ import annotations
 
 import math
 import os
-import re
-from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from storefront.llm.batches import strings
 from storefront.llm.corpus import read_table
+from storefront.llm.unigram_trie import Pieces, PreTokenTrie
 
 DEFAULT_VOCABULARY = "piece_bpe_32k.model"
-MAX_TRIE_NODES = 1_000_000
+TRIE_CHARS = 100_000
 
-_SPACE = "▁"
-_UNKNOWN_PENALTY = 10.0
-_CHAR_BITS = 21
+_SPACE = "\u2581"
 
 
 @dataclass(frozen=True)
@@ -69,64 +68,55 @@ def load_vocabulary(path: str) -> UnigramVocabulary:
     return UnigramVocabulary(dict(zip(map(model.id_to_piece, ids), scores)), byte_fallback, model)
 
 
-class PreTokenTrie(dict):
-    """Maps a pre-token to its terminal node, and inserts it when it is first asked for.
+class TokenCounter:
+    """Measures batches of texts.
 
-    ``scores`` and ``counts`` hold each node's best cut. A trie with over ``max_nodes`` nodes
-    starts afresh before the next text, which bounds its memory and changes no result.
+    The sorted pre-tokens are taken in branches of about ``trie_chars`` characters, which bounds
+    the memory of a trie and changes no result.
     """
 
-    def __init__(self, vocabulary: UnigramVocabulary, max_nodes: int = MAX_TRIE_NODES) -> None:
-        self._vocabulary, self._max_nodes = vocabulary, max_nodes
-        self._unknown_score = min(vocabulary.scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        # Every ending of a piece is a key, so a search backwards knows when to stop.
-        endings = (piece[cut:] for piece in vocabulary.scores for cut in range(1, len(piece)))
-        self._endings = dict.fromkeys(endings, -math.inf) | dict(vocabulary.scores)
-        # A line break also ends a pre-token, unless a piece could span it.
-        ends = "" if any("\n" in piece for piece in vocabulary.scores) else "\n"
-        self._pre_token = re.compile(f"{_SPACE}*[^{_SPACE}{ends}]+|{_SPACE}+|\n")
-        self._start()
-
-    def measure(self, text: str) -> tuple[int, int, float]:
-        """The number of pre-tokens and of tokens in a text, and the tokens' log probability."""
-        if len(self.scores) > self._max_nodes:
-            self._start()
-        pre_tokens = self._pre_token.findall(self._vocabulary.normalized(text))
-        nodes = list(map(self.__getitem__, pre_tokens))
-        tokens = sum(map(self.counts.__getitem__, nodes))
-        return len(nodes), tokens, sum(map(self.scores.__getitem__, nodes), 0.0)
-
-    def __missing__(self, pre_token: str) -> int:
-        path, node = [0], 0
-        for char in pre_token:
-            node = self._children.setdefault(node << _CHAR_BITS | ord(char), len(self.scores))
-            if node == len(self.scores):
-                self._score_new_node(pre_token, path)
-            path.append(node)
-        self[pre_token] = node
-        return node
-
-    def _start(self) -> None:
-        self.clear()
-        self._children: dict[int, int] = {}
-        self.scores, self.counts = array("d", [0.0]), array("q", [0])
-
-    def _score_new_node(self, pre_token: str, path: list[int]) -> None:
-        """Extend the best cut of an ancestor by one piece. On a tie the longer piece wins."""
-        end, scores = len(path), self.scores
-        best, origin = -math.inf, None
-        for start in range(end - 1, -1, -1):
-            piece = self._endings.get(pre_token[start:end])
-            if piece is None:
-                break
-            if (score := scores[path[start]] + piece) >= best:
-                best, origin = score, path[start]
-        tokens = 1
-        if (unknown := scores[path[-1]] + self._unknown_score) > best:
-            best, origin = unknown, path[-1]
-            tokens = len(pre_token[end - 1].encode()) if self._vocabulary.byte_fallback else 1
-        scores.append(best)
-        self.counts.append(self.counts[origin] + tokens)
+    def __init__(self, vocabulary: UnigramVocabulary, trie_chars: int = TRIE_CHARS) -> None:
+        self._vocabulary, self._trie_chars = vocabulary, trie_chars
+        self._pieces = Pieces(vocabulary.scores, vocabulary.byte_fallback)
+        self._pieces_span_lines = any("\n" in piece for piece in vocabulary.scores)
+
+    def measure(self, texts: Iterable[str]) -> pa.StructArray:
+        """The number of pre-tokens and of tokens in each text, and the tokens' log probability."""
+        pre_tokens, per_text = self._pre_tokens(texts)
+        known = pre_tokens.dictionary_encode()
+        occurrences = np.split(known.indices.to_numpy(), per_text.cumsum())[:-1]
+        counts, scores = self._terminal_values(known.dictionary)
+        columns = {
+            "n_pre_tokens": per_text,
+            "n_tokens": np.array([counts[own].sum() for own in occurrences], int),
+            "log_probability": np.array([scores[own].sum() for own in occurrences], float),
+        }
+        return pa.record_batch(columns).to_struct_array()
+
+    def _pre_tokens(self, texts: Iterable[str]) -> tuple[pa.Array, np.ndarray]:
+        """Cut before each run of spaces and around line breaks; also counts the cuts per text."""
+        encoded = [self._vocabulary.normalized(text).encode() for text in texts]
+        borders = np.cumsum([0, *map(len, encoded)])
+        data = np.frombuffer(b"".join([*encoded, bytes(3)]), np.uint8)
+        first, second, third = _SPACE.encode()
+        is_cut = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
+        is_cut[3:] &= ~is_cut[:-3]
+        if not self._pieces_span_lines:
+            breaks = np.flatnonzero(data == ord("\n"))
+            is_cut[breaks] = is_cut[breaks + 1] = True
+        is_cut[borders] = True
+        cuts = np.flatnonzero(is_cut)
+        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
+        return pieces, np.diff(np.searchsorted(cuts, borders))
+
+    def _terminal_values(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        counts, scores = np.zeros(len(distinct), int), np.zeros(len(distinct))
+        order = pc.sort_indices(distinct).to_numpy()
+        branch = pc.utf8_length(distinct).to_numpy()[order].cumsum() // self._trie_chars
+        for members in filter(len, np.split(order, np.flatnonzero(np.diff(branch)) + 1)):
+            trie = PreTokenTrie(distinct.take(members).to_numpy(zero_copy_only=False))
+            counts[members], scores[members] = trie.best_cuts(self._pieces)
+        return counts, scores
 
 
 def token_measures(text: Column | str, vocabulary: UnigramVocabulary) -> Column:
@@ -134,13 +124,11 @@ def token_measures(text: Column | str, vocabulary: UnigramVocabulary) -> Column:
 
     A null or empty text gives zeros. The string of a special token is ordinary text.
     """
-    fields = {"n_pre_tokens": pa.int64(), "n_tokens": pa.int64(), "log_probability": pa.float64()}
+    counter = TokenCounter(vocabulary)
 
     @F.arrow_udf("n_pre_tokens long, n_tokens long, log_probability double")
-    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        trie = PreTokenTrie(vocabulary)
-        for texts in batches:
-            yield pa.array([trie.measure(one) for one in strings(texts)], pa.struct(fields))
+    def measure(texts: pa.Array) -> pa.Array:
+        return counter.measure(strings(texts))
 
     return measure(text)
 
@@ -155,7 +143,9 @@ def token_counts(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     return docs.select("doc_id", measures).select("doc_id", "measures.*")
 
 
-def run_token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def run_token_counts(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Each document's size in tokens. The default vocabulary lies in the folder TOKENIZER_DIR."""
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     return token_counts(read_table(spark, data_dir, "documents"), load_vocabulary(model_path))

@@ -7,7 +7,8 @@ from tokenizers.models import Unigram
 
 from storefront.llm import token_counts
 from storefront.llm.corpus import read_table
-from storefront.llm.token_counts import PreTokenTrie, UnigramVocabulary
+from storefront.llm.token_counts import TokenCounter, UnigramVocabulary
+from storefront.llm.unigram_trie import PreTokenTrie
 from tests.llm.corpora import documents, plan_of, with_clashing_columns
 from tests.tables import assert_same_rows, rows
 
@@ -34,29 +35,32 @@ def best_cut(text: str, scores: dict[str, float]) -> tuple[float, int]:
     return max(((own + score, count + 1) for own, (score, count) in rests), default=(0.0, 0))
 
 
-@pytest.mark.parametrize("max_nodes", [5, 10_000])
-def test_the_trie_finds_the_best_of_all_cuts(max_nodes):
+@pytest.mark.parametrize("trie_chars", [5, 10_000])
+def test_the_trie_finds_the_best_of_all_cuts(trie_chars):
     random = Random(1)
     pieces = ["▁", "a", "b", "▁a", "ab", "ba", "aab", "▁bb", "abab", "▁▁"]
     scores = {piece: -random.uniform(1, 6) for piece in pieces}
-    trie = PreTokenTrie(UnigramVocabulary(scores), max_nodes)
-    for _ in range(300):
-        text = "".join(random.choices("aabb ", k=random.randint(1, 12)))
+    texts = ["".join(random.choices("aabb ", k=random.randint(1, 12))) for _ in range(300)]
+    measured = TokenCounter(UnigramVocabulary(scores), trie_chars).measure(texts).to_pylist()
+    for text, found in zip(texts, measured, strict=True):
         score, count = best_cut(f" {text}".replace(" ", "▁"), scores)
-        assert trie.measure(text)[1:] == (count, pytest.approx(score))
+        assert (found["n_tokens"], found["log_probability"]) == (count, pytest.approx(score))
 
 
 def test_a_shared_prefix_is_scored_once():
-    trie = PreTokenTrie(UnigramVocabulary({"a": -1.0}))
-    trie.measure("token tokens tokenize token")
-    assert len(trie) == 3 and len(trie.scores) == 1 + len("▁token") + len("s") + len("ize")
+    trie = PreTokenTrie(["to", "token", "tokenize", "tokens", "top"])
+    assert len(trie) == 1 + len("token") + len("ize") + len("s") + len("p")
 
 
 def test_ties_and_unknown_characters():
-    scores = {"▁": -1.0, "a": -1.0, "▁a": -2.0}
-    assert PreTokenTrie(UnigramVocabulary(scores)).measure("a") == (1, 1, -2.0)
-    assert PreTokenTrie(UnigramVocabulary(scores)).measure("a€")[1] == 4
-    assert PreTokenTrie(UnigramVocabulary(scores, byte_fallback=False)).measure("a€")[1] == 2
+    def measured(text: str, **options) -> tuple:
+        vocabulary = UnigramVocabulary({"▁": -1.0, "a": -1.0, "▁a": -2.0}, **options)
+        return tuple(TokenCounter(vocabulary).measure([text])[0].as_py().values())
+
+    assert measured("") == (0, 0, 0.0)
+    assert measured("a") == (1, 1, -2.0)
+    assert measured("a€")[1] == 4
+    assert measured("a€", byte_fallback=False)[1] == 2
 
 
 def test_the_sample_corpus_equals_another_tokenizer(spark, small_dir, vocabulary, count_by_library):
