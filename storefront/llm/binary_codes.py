@@ -67,6 +67,6 @@ def bands_needed(key_bits: int, cosine: float, miss_rate: float) -> int:
     """
     bits, differs = 2 * MIN_CODE_BITS, math.acos(cosine) / math.pi
     apart = range(bits + 1)
-    chance = np.array([math.comb(bits, n) * differs**n * (1 - differs) ** (bits - n) for n in apart])
+    chance = [math.comb(bits, n) * differs**n * (1 - differs) ** (bits - n) for n in apart]
     shared = np.array([math.comb(bits - n, key_bits) / math.comb(bits, key_bits) for n in apart])
-    return next(bands for bands in count(1) if (chance * (1 - shared) ** bands).sum() <= miss_rate)
+    return next(bands for bands in count(1) if ((1 - shared) ** bands * chance).sum() <= miss_rate)

@@ -112,8 +112,8 @@ def bucket_masks(fingerprints: int, max_distance: int) -> list[int]:
 
     More fingerprints get more and wider masks, so that the usual bucket stays small.
     """
-    blocks = max_distance + 1
-    while blocks < 64 and fingerprints > _USUAL_BUCKET_ROWS * 2 ** (64 - 64 * max_distance / blocks):
+    blocks, buckets = max_distance + 1, fingerprints / _USUAL_BUCKET_ROWS
+    while blocks < 64 and 2 ** (64 - 64 * max_distance / blocks) < buckets:
         blocks += 1
     block_masks = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
     masks = map(sum, combinations(block_masks, blocks - max_distance))

@@ -1,4 +1,4 @@
-"""Column expressions that take a URL apart. The scheme, user, port, query and fragment are let go."""
+"""The host and the path of a URL, as column expressions that are blind to how it is spelled."""
 
 from __future__ import annotations
 
@@ -24,9 +24,8 @@ def host_of(url: Column | str) -> Column:
 def domains_of(host: Column) -> Column:
     """A host and the domains above it: a.b.org, b.org and org. An IP address has none above."""
     depth = F.when(host.rlike(_ADDRESS), 1).otherwise(F.array_size(F.split(host, r"\.")))
-    above = F.transform(
-        F.sequence(F.lit(1), depth), lambda cuts: F.element_at(F.split(host, F.lit(r"\."), cuts), -1)
-    )
+    places = F.sequence(F.lit(1), depth)
+    above = F.transform(places, lambda place: F.element_at(F.split(host, F.lit(r"\."), place), -1))
     return F.when(host.isNotNull(), above)
 
 

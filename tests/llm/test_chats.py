@@ -42,7 +42,7 @@ def test_maximal_logs_equal_brute_force(spark, as_if_large, part_turns):
 
 
 def test_the_longest_snapshot_is_rendered_with_its_spans(spark):
-    said = [("user", "Hi \U0001f600"), ("assistant", "Hello"), ("user", "<|im_end|>"), ("assistant", "")]
+    said = list(zip(["user", "assistant"] * 2, ["Hi \U0001f600", "Hello", "<|im_end|>", ""]))
     turns = [(length, n, *said[n]) for length in range(1, 5) for n in range(length)]
     (found,) = chats.format_chats(frame(spark, TURNS, turns)).collect()
     assert found.conv_id == 4 and found.text == (
@@ -62,10 +62,10 @@ def test_a_long_conversation_comes_in_parts_that_add_up(spark):
 
 
 def test_odd_rows_have_their_stated_fate(spark):
-    turns = [(1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None), (1, None, "user", "first")]
-    turns += [(2, 0, "assistant", "x"), (2, 0, "user", "y"), (2, 0, "user", "z"), (2, -3, "tool", "")]
+    turns = [(1, 0, "user", "a")] * 2 + [(1, 1, None, None), (1, None, "user", "first")]
+    turns += [(2, 0, "assistant", "x"), (2, 0, "user", "y"), (2, 0, "user", "z")]
     turns += [(3, 0, "user", "long " * 200_000), (None, 0, "user", "lost"), (4, 7, "user", "first")]
-    turns += [(5, 0, "a:b", "c"), (6, 0, "a", "b:c")]
+    turns += [(2, -3, "tool", ""), (5, 0, "a:b", "c"), (6, 0, "a", "b:c")]
     turns = with_clashing_columns(frame(spark, TURNS, turns))
     assert_same_rows(
         rows(chats.maximal_conversations(turns), "conv_id", "n_turns"),

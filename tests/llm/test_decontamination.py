@@ -72,8 +72,8 @@ def test_spans_cover_the_passage_whatever_its_case_and_punctuation(spark):
 def test_odd_rows_have_their_stated_fate(spark):
     long, short, tiny = prose(1, 20), prose(2, 9), prose(3, 4)
     benchmark = items(spark, (9, long), (4, long), (4, long), (None, short), (5, tiny), (6, None))
-    records = [(1, None), (2, ""), (3, tiny), (4, f"{short}x"), (5, f"a {short}"), (6, long), (6, long)]
-    docs = with_clashing_columns(documents(spark, [*records, (None, long)]))
+    records = [(1, None), (2, ""), (3, tiny), (4, f"{short}x"), (5, f"a {short}"), (6, long)]
+    docs = with_clashing_columns(documents(spark, [*records, (6, long), (None, long)]))
     found = benchmark_overlaps(docs, with_clashing_columns(benchmark))
     assert_same_rows(
         rows(found, "doc_id", "item_id", "words"), [(5, None, 9), (6, 4, 20), (None, 4, 20)]

@@ -50,7 +50,8 @@ def test_groups_equal_brute_force_around_the_threshold(spark, bucket_rows):
     centres = random.normal(size=(60, 32))
     # A third of the rows lies around one centre, which crowds its buckets.
     picks = np.where(random.random(700) < 1 / 3, 0, random.integers(60, size=700))
-    vectors = centres[picks] + random.normal(size=(700, 32)) * random.choice([0, 0.2, 0.3], (700, 1))
+    noise = random.normal(size=(700, 32)) * random.choice([0, 0.2, 0.3], (700, 1))
+    vectors = centres[picks] + noise
     labels = (random.random(700) < 0.2).astype(int)
     records = list(zip(random.permutation(700).tolist(), vectors.tolist(), labels.tolist()))
     found = near_duplicate_vectors(frame(spark, VECTORS, records), bucket_rows=bucket_rows)

@@ -78,10 +78,9 @@ def test_odd_rows_have_their_stated_fate(spark):
     records += [(4, "x y", None, "a")] * 2 + [(None, "z", None, "a"), (5, "", None, "blank")]
     docs = with_clashing_columns(documents(spark, [*records, (6, "w", None, "unweighted")]))
     mix = mixing.plan_mix(docs, weights(spark, a=1, blank=5), share=9, quality=F.lit(None))
-    assert_same_rows(
-        rows(mix.decisions(), "doc_id", "size", "copies"),
-        [(1, 0, 0), (2, 0, 0), (3, 100_000, 3), *[(4, 2, 3)] * 2, (None, 1, 3), (5, 0, 0), (6, 1, 0)],
-    )
+    taken = [(3, 100_000, 3), (4, 2, 3), (4, 2, 3), (None, 1, 3)]
+    left = [(1, 0, 0), (2, 0, 0), (5, 0, 0), (6, 1, 0)]
+    assert_same_rows(rows(mix.decisions(), "doc_id", "size", "copies"), taken + left)
     corpus = mix.corpus()
     assert corpus.columns == [*docs.columns, "epoch"]
     assert Counter(rows(corpus, "epoch", "key")) == {(epoch, "own key"): 4 for epoch in range(3)}

@@ -47,7 +47,8 @@ def test_a_site_decides_borderline_texts_in_proportion_to_its_evidence(spark):
     records += site("good0", "forum", 6, 34)
     asked = [("good1", "a"), ("farm", "a"), ("farm", "new"), ("tiny", "a"), ("new", "a")]
     records += [(n, *place, 0.0) for n, place in enumerate([*asked, ("good0", "forum")], 1)]
-    scores = quality.with_site_priors(frame(spark, EVIDENCE, [*records, (7, "farm", "a", 6.0)]), 0.5)
+    records.append((7, "farm", "a", 6.0))
+    scores = quality.with_site_priors(frame(spark, EVIDENCE, records), 0.5)
     judged = sorted(rows(scores.where("doc_id > 0"), "doc_id", "score", "kept"))
     good, farm, new_path, tiny, unseen, forum, _ = (score for _, score, _ in judged)
 
@@ -66,7 +67,8 @@ def test_sites_that_differ_only_by_chance_change_nothing(spark):
 
 def test_odd_rows_have_their_stated_fate(spark, model, good_texts):
     good, long = good_texts[0], "\n".join(dict.fromkeys(good_texts))
-    records = [(1, None), (2, ""), (3, " \n"), (4, "spam " * 200_000), (5, long), (6, good), (6, good)]
+    records = [(1, None), (2, ""), (3, " \n"), (4, "spam " * 200_000)]
+    records += [(5, long), (6, good), (6, good)]
     docs = with_clashing_columns(documents(spark, [*records, (None, good)]))
     scores = quality.quality_scores(docs, model)
     assert_same_rows(

@@ -24,7 +24,8 @@ def blocked_by_hand(url: str, moment: int, changes: list[tuple]) -> bool:
     decided = {}
     for (name, pattern), action in entries.items():
         domain, *prefix = pattern.split("/")
-        if action != "remove" and f".{host}".endswith(f".{domain}") and path[: len(prefix)] == prefix:
+        covers = f".{host}".endswith(f".{domain}") and path[: len(prefix)] == prefix
+        if covers and action != "remove":
             decided[name] = max(decided.get(name, ()), (len(domain), len(prefix), action))
     return any(action == "block" for *_, action in decided.values())
 
@@ -46,7 +47,8 @@ def test_verdicts_equal_a_replay_of_the_log(spark, as_if_large, monkeypatch, max
     captures = [(f"https://{place()}", random.randrange(-5, 205)) for _ in range(1500)]
     expected = [(*capture, blocked_by_hand(*capture, changes)) for capture in captures]
     assert 200 < sum(blocked for *_, blocked in expected) < 1300
-    found = url_lists.judge_captures(frame(spark, CAPTURES, captures), frame(spark, CHANGES, changes))
+    log = frame(spark, CHANGES, changes)
+    found = url_lists.judge_captures(frame(spark, CAPTURES, captures), log)
     assert_same_rows(rows(found, "url", "fetched_at", "blocked"), expected)
 
 
@@ -86,8 +88,8 @@ def test_urls_are_taken_apart_as_a_browser_would(spark):
         "x" * 300: (None, []),
         None: (None, None),
     }
-    found = frame(spark, "url string", zip(parts)).select(urls.host_of("url"), urls.segments_of("url"))
-    assert rows(found) == list(parts.values())
+    pages = frame(spark, "url string", zip(parts))
+    assert rows(pages, urls.host_of("url"), urls.segments_of("url")) == list(parts.values())
     hosts = frame(spark, "host string", [("a.b.test",), ("10.0.0.1",), (None,)])
     assert rows(hosts.select(urls.domains_of(F.col("host")))) == [
         (["a.b.test", "b.test", "test"],),
@@ -104,7 +106,8 @@ def test_odd_rows_have_their_stated_fate(spark):
     changes = frame(spark, CHANGES, [(name, "a.test", "block", 1, 9) for name in "yx"])
     assert_same_rows(url_lists.drop_blocked(captures, changes), rows(captures)[:5])
     judged = url_lists.judge_captures(captures, changes).where("blocked")
-    assert rows(judged, "list_name", "action", "valid_to", "host") == [("x", "block", 9, "own host")] * 3
+    verdicts = rows(judged, "list_name", "action", "valid_to", "host")
+    assert verdicts == [("x", "block", 9, "own host")] * 3
 
 
 def test_empty_tables(spark):
