@@ -59,9 +59,9 @@ def near_duplicate_vectors(
     if not (0 < threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("threshold and miss_rate must lie between 0 and 1.")
     search = _Search(threshold, miss_rate / 2, seed)
-    rows = embeddings.select("vec_id", "label", "embedding", _digest().alias("digest"))
+    rows = embeddings.select("vec_id", "embedding", _digest().alias("digest"))
     members = checkpointed(rows.groupBy("vec_id").agg(F.min("digest").alias("digest")))
-    nodes = checkpointed(_coded(_distinct_vectors(rows, members), search, bucket_rows))
+    nodes = checkpointed(_coded(_distinct_vectors(rows, members, bucket_rows), search))
 
     tiles = _tiles(nodes, bucket_rows)
     # A tile is small but slow, so the partitions are fixed instead of being merged by size.
@@ -174,32 +174,33 @@ class _Search:
 
 
 def _digest() -> Column:
-    """128 bits that name a label and a vector; null for a row that can't link."""
+    """The label, and the length and 128-bit hash of the vector; null if the row can't link."""
     usable = (
         F.col("vec_id").isNotNull()
         & F.col("label").isNotNull()
         & F.forall("embedding", lambda value: F.abs(value) < float("inf"))
         & F.exists("embedding", lambda value: value != 0)
     )
-    halves = [F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("low", "high")]
-    return F.when(usable, F.struct(halves))
+    halves = [F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("low", "high")]
+    return F.when(usable, F.struct(*halves, "label", F.size("embedding").alias("dimensions")))
 
 
-def _distinct_vectors(rows: DataFrame, members: DataFrame) -> DataFrame:
+def _distinct_vectors(rows: DataFrame, members: DataFrame, bucket_rows: int) -> DataFrame:
+    """Each vector once, with its ``copies`` and the ``key_bits`` for its label's size."""
     classes = members.groupBy("digest").agg(
         F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies")
     )
+    classes = classes.select("*", "digest.label", "digest.dimensions")
+    key_bits = F.greatest(F.ceil(F.log2(F.count("*") / bucket_rows)), F.lit(0))
+    sizes = classes.groupBy("label", "dimensions").agg(key_bits.alias("key_bits"))
     vectors = rows.drop("vec_id").dropDuplicates(["digest"]).join(classes, "digest")
-    return vectors.withColumn("dimensions", F.size("embedding"))
+    return lookup_join(vectors, sizes, ["label", "dimensions"], ["node"])
 
 
-def _coded(vectors: DataFrame, search: _Search, bucket_rows: int) -> DataFrame:
-    key_bits = F.greatest(F.ceil(F.log2(F.count("*") / bucket_rows)), F.lit(0))
-    sizes = vectors.groupBy("label", "dimensions").agg(key_bits.alias("key_bits"))
-    sized = lookup_join(vectors, sizes, ["label", "dimensions"], ["node"])
-    return sized.mapInArrow(
+def _coded(vectors: DataFrame, search: _Search) -> DataFrame:
+    return vectors.mapInArrow(
         lambda batches: search.encode(batches),
-        f"{sized.schema.toDDL()}, codes binary, factors array<float>, buckets array<long>",
+        f"{vectors.schema.toDDL()}, codes binary, factors array<float>, buckets array<long>",
     )
 
 
