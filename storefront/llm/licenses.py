@@ -127,11 +127,13 @@ def license_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
     Null and empty texts have no notices, and long ones are scanned in full. Repeated rows count
     once. No rows give no rows, and other columns are ignored.
     """
-    classified = _classified(_paragraphs(docs), model)
-    templates = _constant(
-        list(map(asdict, model.templates)),
-        "array<struct<family: string, id: string, pairs: array<string>, names: array<string>>>",
-    )
+    by_family = [
+        dict(family=name, templates=[asdict(one) for one in model.templates if one.family == name])
+        for name in model.families
+    ]
+    fields = "id: string, pairs: array<string>, names: array<string>"
+    templates = _model_table(docs, by_family, f"family: string, templates: array<struct<{fields}>>")
+    classified = _classified(_paragraphs(docs), model).join(templates, "family")
 
     def compared(template: Column) -> Column:
         own_pairs = F.greatest(F.col("length") - 1, F.lit(_SHORTEST_FRAGMENT))
@@ -141,8 +143,7 @@ def license_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
         similarity = F.when(is_named, similarity).otherwise(0.0)
         return F.struct(similarity.alias("similarity"), template["id"].alias("template"))
 
-    of_family = F.filter(templates, lambda template: template["family"] == F.col("family"))
-    return classified.withColumn("closest", F.array_max(F.transform(of_family, compared))).select(
+    return classified.withColumn("closest", F.array_max(F.transform("templates", compared))).select(
         "doc_id",
         "paragraph",
         "family",
@@ -181,9 +182,10 @@ def run_license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(docs, train_license_model(docs))
 
 
-def _constant(value: list, schema: str) -> Column:
-    """A nested literal, which is parsed once when the query is planned."""
-    return F.from_json(F.lit(json.dumps(value)), schema)
+def _model_table(beside: DataFrame, rows: list[dict], fields: str) -> DataFrame:
+    """Part of the model as a table to broadcast, which ``MAX_GRAMS`` bounds."""
+    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
+    return F.broadcast(beside.sparkSession.range(1, numPartitions=1).select(F.inline(parsed)))
 
 
 def _paragraphs(docs: DataFrame) -> DataFrame:
@@ -209,9 +211,7 @@ def _classified(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
     # Every paragraph holds the empty gram, which brings the intercepts and counts repeated rows.
     weights |= {**model.weights, "": model.intercepts}
     rows = [dict(gram=gram, weights=row) for gram, row in weights.items()]
-    table = paragraphs.sparkSession.range(0, 1, 1, 1).select(
-        F.inline(_constant(rows, "array<struct<gram: string, weights: array<double>>>"))
-    )
+    table = _model_table(paragraphs, rows, "gram: string, weights: array<double>")
 
     copies = F.count_if(F.col("gram") == "")
     logits = F.array(*(F.round(F.sum(F.col("weights")[k]) / copies, 9) for k in classes))
@@ -221,10 +221,10 @@ def _classified(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
     cues = model.cues
     return (
         paragraphs.where(F.exists(_words("text"), lambda word: word.isin(cues)))
-        .select("doc_id", "paragraph", F.xxhash64("text").alias("hash"), _words("text").alias("words"))
+        .withColumns({"hash": F.xxhash64("text"), "words": _words("text")})
         .withColumn("length", F.size("words"))
         .withColumn("gram", F.explode(F.array_append(_grams("words"), "")))
-        .join(F.broadcast(table), "gram")
+        .join(table, "gram")
         .groupBy("doc_id", "paragraph", "hash", "length")
         .agg(logits.alias("logits"), F.collect_set("gram").alias("grams"))
         .withColumn("family", F.element_at(F.lit(list(model.families)), -place))
@@ -237,7 +237,7 @@ def _background(docs: DataFrame, vocabulary: list[str], rows: int, seed: int) ->
     """The known grams of one paragraph from each of at most ``rows`` documents."""
     pieces = F.split("text", _PARAGRAPH_BREAK)
     draw = uniform_draw(F.lit(seed), "doc_id")
-    known = F.array_intersect(_constant(vocabulary, "array<string>"), _grams("words"))
+    known = F.array_intersect(F.split(F.lit(",".join(vocabulary)), ","), _grams("words"))
     drawn = (
         docs.where(F.col("text").isNotNull() & (draw * docs.count() < rows))
         .select(draw.alias("draw"), pieces[F.pmod(F.hash("text"), F.size(pieces))].alias("text"))
