@@ -214,10 +214,10 @@ def _classified(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
     table = _model_table(paragraphs, rows, "gram: string, weights: array<double>")
 
     copies = F.count_if(F.col("gram") == "")
-    logits = F.array(*(F.round(F.sum(F.col("weights")[k]) / copies, 9) for k in classes))
-    top = F.greatest(F.array_max("logits"), F.lit(0.0))
+    logits = F.array(*(F.sum(F.col("weights")[k]) / copies for k in classes))
+    top = F.array_max("logits")
     odds = F.aggregate("logits", F.exp(-top), lambda total, logit: total + F.exp(logit - top))
-    place = F.array_position(F.reverse("logits"), F.array_max("logits")).cast("int")
+    place = F.array_position(F.reverse("logits"), top).cast("int")
     cues = model.cues
     return (
         paragraphs.where(F.exists(_words("text"), lambda word: word.isin(cues)))
@@ -227,8 +227,9 @@ def _classified(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
         .join(table, "gram")
         .groupBy("doc_id", "paragraph", "hash", "length")
         .agg(logits.alias("logits"), F.collect_set("gram").alias("grams"))
+        .where(top > 0)
         .withColumn("family", F.element_at(F.lit(list(model.families)), -place))
-        .withColumn("probability", F.exp(F.array_max("logits") - top) / odds)
+        .withColumn("probability", F.round(1 / odds, 9))
         .where(F.col("probability") >= MIN_PROBABILITY)
     )
 
