@@ -6,7 +6,7 @@ it. A log whose last hash occurs inside another log is a prefix of it, and an an
 What remains is rendered with a chat template.
 
 Everything runs as built-in expressions. Hashes and texts are handled in parts of ``PART_TURNS``
-turn numbers, so no conversation, however long, has to fit one task, and the texts are shuffled once.
+turn numbers, so no conversation has to fit one task, and the texts are shuffled only once.
 """
 
 from __future__ import annotations
@@ -88,7 +88,7 @@ def format_chats(
         "pieces", lambda one: F.concat(one["head"], one["body"], F.lit(template.after_turn))
     )
     return (
-        numbered.join(kept_parts, _PART)
+        _with_order(numbered.join(kept_parts, _PART))
         .groupBy(*_PART, "n_turns", "n_copies")
         .agg(F.sort_array(F.collect_set(piece)).alias("pieces"))
         .select(
@@ -107,15 +107,22 @@ def run_formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _numbered(turns: DataFrame, part_turns: int) -> DataFrame:
-    role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
     return turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.coalesce(F.floor(F.greatest("turn", F.lit(0)) / part_turns), F.lit(0)).alias("part"),
         "turn",
-        F.array_position(F.lit(list(ROLES)), role).alias("role_rank"),
-        F.md5(F.concat_ws(":", F.length(role), role, text)).alias("digest"),
-        role.alias("role"),
-        text.alias("text"),
+        F.coalesce("role", F.lit("unknown")).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
+    )
+
+
+def _with_order(numbered: DataFrame) -> DataFrame:
+    """Add what breaks ties between turns. It is cheaper to work out again than to shuffle."""
+    return numbered.withColumns(
+        {
+            "role_rank": F.array_position(F.lit(list(ROLES)), F.col("role")),
+            "digest": F.unhex(F.md5(F.concat_ws(":", F.length("role"), "role", "text"))),
+        }
     )
 
 
@@ -125,7 +132,7 @@ def _prefix_hashes(numbered: DataFrame) -> DataFrame:
     The hash rolls by XOR of each turn's content hashed with its position, so parts can be hashed
     on their own and then combined.
     """
-    turns = numbered.select(*_PART, *_ORDER).repartition(*_PART).distinct()
+    turns = _with_order(numbered).select(*_PART, *_ORDER).repartition(*_PART).distinct()
     placed = _accumulated(turns, {"position": F.lit(1)}, F.sum, lambda a, b: a + b)
     terms = {name: F.xxhash64(F.lit(name), "position", "digest") for name in _HASHES}
     before = (F.col(name).bitwiseXOR(term).alias(name) for name, term in terms.items())
