@@ -226,7 +226,7 @@ def _probability(logit: Column) -> Column:
 
 
 def _spread(paths: DataFrame) -> _Spread:
-    """Moment estimates from the nested analysis of variance; one row reaches the driver."""
+    """Moment estimates from the nested analysis of variance; only one row of sums is collected."""
     n, total = F.col("n"), F.col("total")
     hosts = paths.groupBy("host").agg(
         F.count("*").alias("paths"),
