@@ -215,7 +215,8 @@ def budget_reallocation(
     Spend is a total over the channel's period, and the proposals add up to the present budget.
     Returns diminish, so funding the steps in the order of their return is the best split. No
     channel gets more than ``max_multiple`` times its spend; ``at_limit`` marks those that get
-    just that. If there is nothing to fit any curve on, all keep what they have.
+    just that. ``is_linear`` marks a curve that shows no diminishing return at all, so that only
+    the limit and the budget can stop it. With nothing to fit any curve on, all keep what they have.
     """
     if not 1 <= max_multiple < math.inf:
         raise ValueError("max_multiple must be at least 1, or the budget couldn't be spent.")
@@ -259,6 +260,7 @@ def budget_reallocation(
             "days",
             "carryover",
             "elasticity",
+            (F.col("elasticity") == 1).alias("is_linear"),
             "own_evidence",
             "holdout_error_pct",
             "revenue_per_visitor",

@@ -227,7 +227,7 @@ def plan(make):
 def test_the_budget_model_recovers_known_curves_and_moves_money_to_the_better_one(plan):
     for channel in ("strong", "weak"):
         assert tuple(plan.loc[channel, ["carryover", "elasticity"]]) == CURVES[channel][:2]
-        assert plan.holdout_error_pct[channel] < 3
+        assert plan.holdout_error_pct[channel] < 3 and not plan.is_linear[channel]
     assert plan.proposed_spend.sum() == pytest.approx(plan.current_spend.sum())
     assert plan.proposed_spend["strong"] == pytest.approx(2 * plan.current_spend["strong"])
     assert plan.proposed_spend["useless"] == pytest.approx(0, abs=1e-6)
