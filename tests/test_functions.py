@@ -57,6 +57,6 @@ def test_elapsed_seconds_round_down_and_ignore_clock_changes(make):
 
 
 def test_an_hour_that_the_session_zone_skips_still_exists(make):
-    frame = make.plain(moment=[at("2021-03-14 00:59:59.999999"), at("1969-12-31 23:59:59.5")])
-    starts = frame.select(hour_start(F.col("moment")).cast("string"))
+    frame = make.events("event_ts", ("2021-03-14 00:59:59.999999",), ("1969-12-31 23:59:59.5",))
+    starts = frame.select(hour_start(F.col("event_ts")).cast("string"))
     assert rows(starts) == [("2021-03-14 00:00:00",), ("1969-12-31 23:00:00",)]
