@@ -33,11 +33,15 @@ class DisjointSets:
                 self.root = above
 
 
+def star_links(links: DataFrame) -> DataFrame:
+    """The same components by the fewest links: from each ``node`` to the smallest, its ``root``."""
+    return component_roots(links, _contracted)
+
+
 def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component_id``, the smallest ``node`` that the two-column ``links`` lead to."""
-    roots = component_roots(links, _contracted)
     return (
-        nodes.join(roots, "node", "left")
+        nodes.join(star_links(links), "node", "left")
         .withColumn("component_id", F.coalesce("root", "node"))
         .drop("root")
     )

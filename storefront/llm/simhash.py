@@ -3,10 +3,12 @@
 1. Equal fingerprints become one node, so any number of copies costs one search.
 2. The 64 bits are cut into blocks. Fingerprints within the radius agree on all but that many
    blocks, so they share a bucket under some choice of blocks (Manku et al., 2007).
-3. A bucket is one shard, or several if it is crowded. Each shard becomes a BK-tree and is searched
-   with its own fingerprints where it was built. The trees of a crowded bucket are then broadcast
-   to the bucket's other shards, or shuffled to them if they are too large for that.
-4. A search returns a spanning forest of its matches, and these are merged into components.
+3. A bucket is one shard, or is cut into runs of similar fingerprints if it is crowded. Each shard
+   becomes a BK-tree and is searched with its own fingerprints where it was built. A search returns
+   a spanning forest of its matches, and these are merged into components.
+4. A crowded bucket is mostly one group of near copies, which step 3 has largely connected. It is
+   sharded again by component, and only shards that may still be apart meet: their trees are
+   broadcast, or shuffled if they are too large for that.
 """
 
 from __future__ import annotations
@@ -17,13 +19,13 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storefront.llm.batches import strings, whole_groups
 from storefront.llm.bk_tree import BKForest, grow_forest
 from storefront.llm.corpus import read_table, without_ids
-from storefront.llm.groups import DisjointSets, with_component_ids
+from storefront.llm.groups import DisjointSets, star_links, with_component_ids
 from storefront.operators.skew import first_per_key, lookup_join, salted_join
 from storefront.session import checkpointed
 
@@ -35,6 +37,7 @@ _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 60_000
 _ROWS_AT_ONCE = 50_000
 _USUAL_BUCKET_ROWS = 256
+_RUN_OVERLAP = 0.125
 _LINKS = "node long, linked long"
 
 
@@ -141,18 +144,71 @@ def _in_buckets(nodes: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _links(entries: DataFrame, radius: int, shard_rows: int) -> DataFrame:
-    crowded = checkpointed(
-        entries.groupBy("bucket")
+    entries = entries.withColumn("shard", F.lit(0))
+    crowded = checkpointed(entries.groupBy("bucket").count().where(F.col("count") > shard_rows))
+    if crowded.isEmpty():
+        return _links_within_shards(entries, radius)
+    counted = lookup_join(entries, crowded, ["bucket"], ["fingerprint"])
+    crowds = counted.where(F.col("count").isNotNull())
+    sharded = counted.where(F.col("count").isNull()).unionByName(_in_runs(crowds, shard_rows))
+    known = star_links(_links_within_shards(sharded, radius))
+    crowds = crowds.join(known, "node", "left").select(
+        "bucket", "node", "fingerprint", F.coalesce("root", "node").alias("root")
+    )
+    shards = checkpointed(_shards_by_component(checkpointed(crowds), shard_rows))
+    return _links_across_shards(shards, radius).union(known)
+
+
+def _in_runs(crowds: DataFrame, shard_rows: int) -> DataFrame:
+    """Overlapping runs of similar fingerprints. Where they are cut affects only the speed.
+
+    The order is that of the Gray code, in which neighbours differ in few bits. Each bucket reads
+    the bits from another place on, so the runs of different buckets cross.
+    """
+    turned = F.expr(
+        "shiftleft(fingerprint, int(bucket & 63))"
+        " | shiftrightunsigned(fingerprint, 64 - int(bucket & 63))"
+    )
+    ranked, rank = crowds.withColumn("rank", turned), F.col("rank")
+    for shift in (1, 2, 4, 8, 16, 32):
+        ranked = ranked.withColumn("rank", rank.bitwiseXOR(F.shiftrightunsigned(rank, shift)))
+    place = F.col("place") / min(shard_rows, _USUAL_BUCKET_ROWS)
+    return (
+        ranked.repartitionByRange("bucket", "rank")
+        .sortWithinPartitions("bucket", "rank")
+        .withColumn("place", F.monotonically_increasing_id())
+        .withColumn("shard", F.explode(F.sequence(F.floor(place), F.floor(place + _RUN_OVERLAP))))
+        .drop("rank", "place")
+    )
+
+
+def _shards_by_component(crowds: DataFrame, shard_rows: int) -> DataFrame:
+    """A row per shard: its members, and how many of its bucket's first shards it has to ``meet``.
+
+    A component that fills a shard is a party of its own, whose shards meet only earlier parties.
+    The rest of a bucket is its first party, whose shards also meet themselves and each other.
+    """
+    large = crowds.groupBy("bucket", "root").count().where(F.col("count") >= shard_rows)
+    is_linked = F.col("count").isNotNull()
+    members = lookup_join(crowds, large, ["bucket", "root"], ["node"]).withColumns(
+        {"is_linked": is_linked, "root": F.when(is_linked, F.col("root")).otherwise(0)}
+    )
+    party = ["bucket", "is_linked", "root"]
+    largest_last = Window.partitionBy("bucket").orderBy("is_linked", "shards", "root")
+    parties = (
+        members.groupBy(party)
         .agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
-        .where(F.col("shards") > 1)
+        .withColumn("first", F.sum("shards").over(largest_last) - F.col("shards"))
     )
-    sharded = lookup_join(entries, crowded, ["bucket"], ["fingerprint"]).withColumn(
-        "shard", F.pmod(F.xxhash64("fingerprint"), F.coalesce("shards", F.lit(1)))
+    meet = F.when(F.col("is_linked"), F.col("first")).otherwise(F.col("shard") + 1)
+    return (
+        lookup_join(members, parties, party, ["node"])
+        .withColumn("shard", F.col("first") + F.pmod(F.xxhash64("node"), F.col("shards")))
+        .withColumn("meet", meet)
+        .groupBy("bucket", "shard", "meet")
+        .agg(F.array_sort(F.collect_list(F.struct("node", "fingerprint"))).alias("members"))
+        .select("bucket", "shard", "meet", "members.node", "members.fingerprint")
     )
-    links = _links_within_shards(sharded, radius)
-    if crowded.isEmpty():
-        return links
-    return links.unionByName(_links_across_shards(sharded.where(F.col("shards") > 1), radius))
 
 
 def _links_within_shards(sharded: DataFrame, radius: int) -> DataFrame:
@@ -173,8 +229,8 @@ def _links_within_shards(sharded: DataFrame, radius: int) -> DataFrame:
     )
 
 
-def _links_across_shards(sharded: DataFrame, radius: int) -> DataFrame:
-    """Probe each shard's tree with the later shards of its bucket."""
+def _links_across_shards(shards: DataFrame, radius: int) -> DataFrame:
+    """Probe with each shard the trees of the shards that it has to meet."""
 
     @F.arrow_udf("values array<long>, edges array<long>, children array<long>")
     def grow(shards: pa.Array) -> pa.Array:
@@ -191,12 +247,9 @@ def _links_across_shards(sharded: DataFrame, radius: int) -> DataFrame:
                     sets.merge(len(tree_nodes) + probing, matches)
                 yield _spanning_links(np.concatenate([tree_nodes, probe_nodes]), sets)
 
-    shards = checkpointed(
-        sharded.groupBy("bucket", "shard")
-        .agg(F.array_sort(F.collect_list(F.struct("node", "fingerprint"))).alias("members"))
-        .select("bucket", "shard", "members.node", "members.fingerprint")
-    )
-    trees = shards.select(
+    visited = shards.groupBy("bucket").agg(F.max("meet").alias("visited"))
+    targets = lookup_join(shards, visited, ["bucket"], ["shard"])
+    trees = targets.where(F.col("shard") < F.col("visited")).select(
         "bucket",
         F.col("shard").alias("target"),
         F.col("node").alias("tree_nodes"),
@@ -205,8 +258,8 @@ def _links_across_shards(sharded: DataFrame, radius: int) -> DataFrame:
     # A visit is small but slow, so the partitions are fixed instead of being merged by size.
     tasks = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     visits = (
-        shards.where(F.col("shard") > 0)
-        .withColumn("target", F.explode(F.sequence(F.lit(0), F.col("shard") - 1)))
+        shards.where(F.col("meet") > 0)
+        .withColumn("target", F.explode(F.sequence(F.lit(0), F.col("meet") - 1)))
         .repartition(tasks, "bucket", "shard", "target")
     )
     return (

@@ -1,5 +1,5 @@
 import re
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 from random import Random
 
 import numpy as np
@@ -87,6 +87,37 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch, max_broadcast_bytes):
     assert dict(rows(found, "doc_id", "component_id")) == groups_by_hand(prints)
 
 
+def test_a_large_group_of_distinct_near_copies_is_not_searched_against_itself(spark, monkeypatch):
+    search, visits = simhash._links_across_shards, []
+
+    def counting(shards, radius):
+        visits.extend(meet for (meet,) in rows(shards, "meet"))
+        return search(shards, radius)
+
+    monkeypatch.setattr(simhash, "_links_across_shards", counting)
+    stored = spark.range(2**11).selectExpr("id as doc_id", "id as fingerprint")
+    found = simhash.fingerprint_groups(stored, shard_rows=16)
+    assert rows(found.groupBy("component_id").count()) == [(0, 2**11)]
+    assert len(visits) > 500 and sum(visits) < len(visits)
+
+
+def test_shards_meet_unless_they_lie_in_one_component(spark):
+    # Two large components and a small one, then nodes on their own, all in one bucket.
+    roots = [0] * 40 + [40] * 25 + [65] * 3 + list(range(68, 90))
+    crowd = [(7, node, node, root) for node, root in enumerate(roots)]
+    crowds = frame(spark, "bucket long, node long, fingerprint long, root long", crowd)
+    shards = rows(simhash._shards_by_component(crowds, 8), "shard", "meet", "node")
+    met = {
+        frozenset(pair)
+        for _, meet, probes in shards
+        for target, _, tree in shards
+        if target < meet
+        for pair in product(probes, tree)
+    }
+    for a, b in combinations(range(90), 2):
+        assert ({a, b} in met) == (roots[a] != roots[b] or a >= 65)
+
+
 @pytest.mark.parametrize("corpus_size", [0, 10**6, 10**8, 10**11])
 def test_close_fingerprints_share_a_bucket_at_every_corpus_size(corpus_size):
     masks, random = simhash.bucket_masks(corpus_size, 4), Random(0)
