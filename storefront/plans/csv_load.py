@@ -140,11 +140,15 @@ class TableLoad:
 
 
 class Warehouse:
-    """The six tables and their quarantines in one folder. Rows keep the id of their line."""
+    """The six tables and their quarantines in one folder. Rows keep the id of their line.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    With ``clean``, labels lose their carriage returns after the checks and before they are stored.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, clean: bool = False) -> None:
         self.spark = spark
         self.path = path
+        self.clean = clean
         self._unknown = self.quarantine("unknown")
 
     def table(self, table: Table) -> StoredTable:
@@ -198,7 +202,9 @@ class Warehouse:
         def load(table: Table) -> None:
             parents = self.table(table.parent) if table.parent else None
             rows, quarantine = self.table(table), self.quarantine(table.name)
-            TableLoad(table, rows, quarantine, parents, self.waiting(table)).load(records, name)
+            finish = partial(clean_labels, table=table) if self.clean else None
+            job = TableLoad(table, rows, quarantine, parents, self.waiting(table), finish)
+            job.load(records, name)
 
         for tables in LOAD_ORDER:
             concurrently(self.spark, load, tables)

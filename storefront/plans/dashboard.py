@@ -30,7 +30,7 @@ def build_dashboard(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     nothing if all is done, and refreshes everything if new lines have come.
     """
     lines = delivered_lines(spark, input_dir, f"{output_dir}/intake")
-    warehouse = Warehouse(spark, f"{output_dir}/warehouse")
+    warehouse = Warehouse(spark, f"{output_dir}/warehouse", clean=True)
     exports = Exports(spark, f"{output_dir}/exports")
 
     deliveries = warehouse.load(lines)
@@ -42,6 +42,7 @@ def build_dashboard(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
 
 
 def clean_warehouse(warehouse: Warehouse) -> None:
+    """Repair batches that a plain load left in the folder; clean ones aren't rewritten."""
     concurrently(
         warehouse.spark, lambda table: repair_labels(warehouse.table(table), table), LABELLED_TABLES
     )

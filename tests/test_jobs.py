@@ -20,7 +20,7 @@ from storefront.registry import all_queries
 from storefront.schema import CSV_LINES, ORDERS, SHOP_TABLES, USERS
 from storefront.sources.deliveries import deliver
 from storefront.sources.exports import Exports
-from storefront.sources.shop import open_shop
+from storefront.sources.shop import open_shop, read_table
 from storefront.sources.store import StoredTable
 from tests import csv_by_hand
 from tests.tables import (
@@ -58,7 +58,7 @@ def test_one_section_can_be_exported_alone(spark, empty_dir, out):
 
 
 def test_the_dashboard_resumes_and_redoes_nothing(spark, small_dir, tmp_path, out, stop_at):
-    for step in ("tables/events/", "events/_batches/.*rewrite", "steps/.*/balance", "/result_mau"):
+    for step in ("tables/events/", "steps/.*/clean", "steps/.*/balance", "/result_mau"):
         stop_at(step)
         with pytest.raises(InterruptedError):
             dashboard.build_dashboard(spark, small_dir, out)
@@ -69,8 +69,9 @@ def test_the_dashboard_resumes_and_redoes_nothing(spark, small_dir, tmp_path, ou
     _, tables = csv_by_hand.load_warehouse(stored_rows(small_dir, CSV_LINES))
     for table, records in tables.items():
         expected = [tuple(csv_by_hand.cleaned(record, table).values()) for record in records]
-        stored = Warehouse(spark, f"{out}/warehouse").table(table).read()
-        assert_same_rows(stored.drop("event_date"), expected)
+        stored = Warehouse(spark, f"{out}/warehouse").table(table)
+        assert_same_rows(stored.read().drop("event_date"), expected)
+        assert len(stored.history()) == 1
     loaded_dir = write_tables(tmp_path / "loaded", tables)
     assert_exports_match(spark, f"{out}/exports", loaded_dir)
 
@@ -82,6 +83,20 @@ def test_the_dashboard_resumes_and_redoes_nothing(spark, small_dir, tmp_path, ou
     ]
 
 
+def test_the_dashboard_repairs_a_plain_load_even_after_a_stop(spark, small_dir, out, stop_at):
+    warehouse = Warehouse(spark, f"{out}/warehouse")
+    warehouse.load(read_table(spark, small_dir, CSV_LINES))
+    for step in ("events/_batches/.*rewrite", "steps/.*/balance"):
+        stop_at(step)
+        with pytest.raises(InterruptedError):
+            dashboard.build_dashboard(spark, small_dir, out)
+
+    _, tables = csv_by_hand.load_warehouse(stored_rows(small_dir, CSV_LINES))
+    for table, records in tables.items():
+        expected = [tuple(csv_by_hand.cleaned(record, table).values()) for record in records]
+        assert_same_rows(warehouse.table(table).read().drop("event_date"), expected)
+
+
 def test_lines_that_were_never_loaded_fail_the_balance(spark, make, out):
     with pytest.raises(dashboard.UnbalancedLoad):
         dashboard.check_balance(make.csv_lines("line_no", (2,)), Warehouse(spark, out))
