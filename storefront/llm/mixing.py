@@ -18,8 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storefront.functions.numbers import total
 from storefront.llm.corpus import read_table, uniform_draw
-from storefront.operators.skew import lookup_join
+from storefront.operators.skew import lookup_join, running_sum, with_preceding
 from storefront.session import checkpointed
 
 MAX_EPOCHS = 3
@@ -76,9 +77,10 @@ def word_variety(text: Column | str) -> Column:
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float] = WEIGHT_CYCLE) -> DataFrame:
     """``source`` and ``weight``: the cycle, dealt to the sources in code point order, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(weight) for weight in cycle])[place % len(cycle)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources, order = docs.select("source").distinct(), [F.asc_nulls_last("source")]
+    placed = with_preceding(sources, [], None, order, {"place": running_sum(F.lit(1))})
+    weight = F.lit([float(weight) for weight in cycle])[F.col("place") % len(cycle)]
+    return placed.select("source", weight.alias("weight"))
 
 
 def plan_mix(
@@ -116,7 +118,7 @@ def plan_mix(
         (exponential / F.least(quality, F.lit(_MOST_QUALITY))).alias("key"),
     )
     keys = checkpointed(keyed_rows.drop("row"))
-    targets = checkpointed(_targets(keys, weights, share, max_epochs))
+    targets = _targets(keys, weights, share, max_epochs)
     return Mix(targets.join(_cutoffs(keys, targets), "source_key", "left"), keys, keyed_rows)
 
 
@@ -136,35 +138,40 @@ def _source_key() -> Column:
 
 
 def _targets(keys: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
-    """Each source's target, as complete ``epochs`` and a ``remainder``.
-
-    Sources reach their ceiling in the order of ceiling per weight. If those before some source
-    are full, the others get what is left per unit of weight; the true level is the highest of
-    these, so no iteration is needed. The windows see one row per source.
-    """
+    """Each source's target, as complete ``epochs`` and a ``remainder``."""
     given = weights.groupBy(_source_key()).agg(F.max("weight").cast("double").alias("weight"))
     ceiling, weight = F.col("source_size") * float(max_epochs), F.col("weight")
-    everything = Window.partitionBy()
-    filling = Window.orderBy(F.try_divide(ceiling, weight).asc_nulls_last(), "source_key")
-    in_full = F.sum(ceiling).over(filling.rowsBetween(Window.unboundedPreceding, 0)) - ceiling
-    open_weight = F.sum(weight).over(
-        Window.orderBy(F.try_divide(ceiling, weight).desc_nulls_first(), F.desc("source_key"))
-    )
-    budget = share * F.sum("source_size").over(everything)
-    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    return (
+    sources = checkpointed(
         keys.groupBy("source_key", "source")
         .agg(F.sum("size").alias("source_size"))
         .join(given, "source_key", "left")
         .withColumn("weight", F.greatest(F.nanvl(weight, F.lit(0.0)), F.lit(0.0)))
-        .withColumn("level", F.coalesce(F.try_divide(budget - in_full, open_weight), F.lit(0.0)))
-        .withColumn("target", F.least(weight * F.max("level").over(everything), ceiling))
+    )
+    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
+    return (
+        sources.withColumn("target", F.least(weight * _level(sources, share, ceiling), ceiling))
         .withColumn("epochs", epochs)
         .withColumn("remainder", F.col("target") - F.col("epochs") * F.col("source_size"))
-        .drop("level")
     )
 
 
+def _level(sources: DataFrame, share: float, ceiling: Column) -> float:
+    """The target per unit of weight, for the sources that stay below their ceiling.
+
+    Each pass is one sum over the sources, and shares among the open ones what the full ones leave.
+    This is Newton's method on a concave function, so the level only rises and soon stops.
+    """
+    level = 0.0
+    while True:
+        is_full = F.col("weight") * level >= ceiling
+        left = share * F.sum("source_size") - total(F.when(is_full, ceiling))
+        open_weight = F.sum(F.when(~is_full, F.col("weight")))
+        (raised,) = sources.agg(F.try_divide(left, open_weight)).first()
+        if raised is None or not raised > level:
+            return level
+        level = raised
+
+
 def _cutoffs(keys: DataFrame, targets: DataFrame) -> DataFrame:
     """The last key that each source takes: a document is in if its middle is within the budget."""
     # Both the number of ranges and the rows in one grow with the square root of the corpus.

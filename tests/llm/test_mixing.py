@@ -64,6 +64,16 @@ def test_small_sources_stop_at_three_epochs_and_the_excess_is_shared_again(spark
     assert_same_rows(again, rows(decisions))
 
 
+def test_many_sources_of_all_sizes_get_their_targets_over_many_tasks(spark, as_if_large):
+    sizes = {f"site-{n:04d}": int(1.01 ** (n * 7 % 1500)) for n in range(1500)}
+    records = [(n, "", source, size) for n, (source, size) in enumerate(sizes.items())]
+    docs = frame(spark, "doc_id long, text string, source string, tokens long", records)
+    cycle = {source: place % 3 + 1 for place, source in enumerate(sizes)}
+    mix = mixing.plan_mix(docs, mixing.cycling_weights(docs), share=2.5, size=F.col("tokens"))
+    expected = targets_by_hand(sizes, cycle, 2.5 * sum(sizes.values()))
+    assert dict(rows(mix.plan, "source", "target")) == pytest.approx(expected)
+
+
 def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     docs = documents(spark, ((n, "word", "en", "a") for n in range(20_000)))
     quality = F.when(F.col("doc_id") % 2 == 0, 4).otherwise(1)
