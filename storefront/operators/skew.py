@@ -42,7 +42,7 @@ def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     how: str = "inner",
     sized_like: DataFrame | None = None,
 ) -> DataFrame:
@@ -50,7 +50,8 @@ def salted_join(
 
     A key with more than one ``MAX_HOT_KEYS``-th of the facts is cut into slices of that size by
     a hash of ``spread_by``, and only its lookup rows are repeated, once per slice. Fewer than
-    ``MAX_HOT_KEYS`` keys can be that large, which bounds the broadcast list.
+    ``MAX_HOT_KEYS`` keys can be that large, which bounds the broadcast list. Facts that no column
+    tells apart can be spread by ``spark_partition_id()``, the part of the input they come from.
 
     Keys are counted in ``sized_like`` if that is given, since a stream can't be counted ahead.
     """
@@ -77,7 +78,7 @@ def salted_join(
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str]
 ) -> DataFrame:
     """A left join to a lookup that is usually small, such as a list of exceptions.
 
