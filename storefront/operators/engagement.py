@@ -15,17 +15,19 @@ TRAILING_DAYS = {"dau": 1, "wau": 7, "mau": 30}
 
 def monthly_active_users(events: DataFrame) -> DataFrame:
     """Distinct visitors per calendar month."""
-    return (
-        visits(events)
-        .groupBy(period_start("day", "month").alias("start"))
-        .agg(F.count_distinct("user_id").alias("mau"))
-        .select(year_month("start").alias("year_month"), month_name("start").alias("month"), "mau")
-        .orderBy("year_month")
-    )
+    months = visits(events).groupBy(period_start("day", "month").alias("start"))
+    return active_users_of(months.agg(F.count_distinct("user_id").alias("mau")))
 
 
-def stickiness(events: DataFrame) -> DataFrame:
-    """Mean and peak daily visitors against monthly visitors; days without visits don't count.
+def active_users_of(months: DataFrame) -> DataFrame:
+    """`monthly_active_users` from each month's ``start`` and ``mau``."""
+    return months.select(
+        year_month("start").alias("year_month"), month_name("start").alias("month"), "mau"
+    ).orderBy("year_month")
+
+
+def monthly_visits(events: DataFrame) -> DataFrame:
+    """Per month: its visitors, their days with a visit, the days with any, and the busiest day's.
 
     A user's month is one integer with a bit per day, so one shuffle serves both grains.
     """
@@ -42,17 +44,25 @@ def stickiness(events: DataFrame) -> DataFrame:
             F.bit_count(F.bit_or("days")).alias("open_days"),
             F.greatest(*daily_users).alias("peak_dau"),
         )
-        .select(
-            year_month("start").alias("month"),
-            exact_ratio("user_days", "open_days", 0).cast("bigint").alias("avg_dau"),
-            "peak_dau",
-            "mau",
-            percent("user_days", F.col("open_days") * F.col("mau"), 1).alias("dau_mau_ratio_pct"),
-        )
-        .orderBy("month")
     )
 
 
+def stickiness(events: DataFrame) -> DataFrame:
+    """Mean and peak daily visitors against monthly visitors; days without visits don't count."""
+    return stickiness_of(monthly_visits(events))
+
+
+def stickiness_of(months: DataFrame) -> DataFrame:
+    """`stickiness` from the `monthly_visits`."""
+    return months.select(
+        year_month("start").alias("month"),
+        exact_ratio("user_days", "open_days", 0).cast("bigint").alias("avg_dau"),
+        "peak_dau",
+        "mau",
+        percent("user_days", F.col("open_days") * F.col("mau"), 1).alias("dau_mau_ratio_pct"),
+    ).orderBy("month")
+
+
 def rolling_active_users(events: DataFrame) -> DataFrame:
     """Distinct visitors in the 1, 7 and 30 days ending with each day of the period.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storefront.functions.calendar import period_start, year_month, year_quarter
-from storefront.functions.numbers import exact_ratio, mean, percent, ratio
+from storefront.functions.numbers import exact_ratio, mean, percent, ratio, total
 from storefront.functions.stages import (
     ADD_TO_CART,
     PURCHASE,
@@ -56,7 +56,7 @@ def abandonment_pct() -> Column:
     return percent(F.col("atc_users") - F.col("purchasers"), "atc_users", 1)
 
 
-def _users_per_stage(events: DataFrame, stages: Sequence[str]) -> DataFrame:
+def users_per_stage(events: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
     """One row per stage that has any event: ``position``, ``stage`` and ``users``."""
     known = all_present("user_id").cast("bigint")
     counts = [
@@ -75,12 +75,18 @@ def _users_per_stage(events: DataFrame, stages: Sequence[str]) -> DataFrame:
     )
 
 
+def stage_totals(stages: Sequence[str] = CONVERSION_STAGES) -> list[Column]:
+    """Aggregates that turn rows of ``stage`` and ``users`` into the columns of `stage_users`."""
+    users = F.col("users").cast("bigint")
+    return [total(F.when(F.col("stage") == one, users)).alias(STAGE_USERS[one]) for one in stages]
+
+
 def funnel(events: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
     """Users per stage, as a share of the previous stage with events and of the first stage.
 
     The funnel is open: a user counts at a stage whether or not they passed the earlier ones.
     """
-    return funnel_of(_users_per_stage(events, stages))
+    return funnel_of(users_per_stage(events, stages))
 
 
 def funnel_of(stage_counts: DataFrame) -> DataFrame:
@@ -104,7 +110,7 @@ def funnel_dropoff(events: DataFrame, stages: Sequence[str] = STAGES) -> DataFra
     in_order = Window.orderBy("position")
     lost = F.col("users") - F.col("kept")
     return (
-        _users_per_stage(events, stages)
+        users_per_stage(events, stages)
         .withColumns(
             {"to_stage": F.lead("stage").over(in_order), "kept": F.lead("users").over(in_order)}
         )

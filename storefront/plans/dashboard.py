@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.functions.numbers import total
-from storefront.functions.stages import STAGE_USERS
-from storefront.operators.funnel import CONVERSION_STAGES, abandonment_pct, conversion_pct
+from storefront.operators.funnel import abandonment_pct, conversion_pct, stage_totals
 from storefront.operators.skew import union_all
 from storefront.plans.cleanup import LABELLED_TABLES, repair_labels
 from storefront.plans.csv_load import Warehouse
@@ -59,18 +57,12 @@ def check_balance(lines: DataFrame, warehouse: Warehouse) -> None:
 
 def exported_headline(exports: Exports) -> DataFrame:
     """The headline row, taken from the exports so that it always agrees with them."""
-    stage_users = (
-        total(F.when(F.col("stage") == stage, F.col("users").cast("bigint"))).alias(
-            STAGE_USERS[stage]
-        )
-        for stage in CONVERSION_STAGES
-    )
     return (
         union_all([exports.read("result_revenue_summary"), exports.read("result_funnel")])
         .agg(
             F.max("total_orders").cast("bigint").alias("total_orders"),
             F.max("total_revenue").cast("double").alias("total_revenue"),
-            *stage_users,
+            *stage_totals(),
         )
         .withColumns({"cvr_pct": conversion_pct(), "cart_abandonment_pct": abandonment_pct()})
     )

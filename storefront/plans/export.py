@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import cached_property
+from functools import cache
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,16 +25,20 @@ class Inputs(Shop):
 
     def __init__(self, shop: Shop) -> None:
         super().__init__(shop.read, shop.before)
-        self._one_at_a_time = Lock()
+        self.stages = _shared(lambda: funnel.users_per_stage(shop.events))
+        self.months = _shared(lambda: engagement.monthly_visits(shop.events))
+        self.retention = _shared(lambda: cohorts.weekly_retention(shop.events, shop.earlier_events))
 
-    @property
-    def retention(self) -> DataFrame:
-        with self._one_at_a_time:
-            return self._retention
 
-    @cached_property
-    def _retention(self) -> DataFrame:
-        return checkpointed(cohorts.weekly_retention(self.events, self.earlier_events))
+def _shared(summary: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """The first export to ask for the summary stores it, and the others wait for that."""
+    stored, one_at_a_time = cache(lambda: checkpointed(summary())), Lock()
+
+    def read() -> DataFrame:
+        with one_at_a_time:
+            return stored()
+
+    return read
 
 
 Analysis = Callable[[Inputs], DataFrame]
@@ -44,19 +48,21 @@ EXPORTED_TABLES = (EVENTS, ORDERS, AD_SPEND, ORDER_ITEMS)
 # The exports of each section, under the names by which the dashboard knows them.
 SECTIONS: dict[str, dict[str, Analysis]] = {
     "funnel": {
-        "result_funnel": lambda shop: funnel.funnel(shop.events),
-        "result_cart_abandonment": lambda shop: funnel.cart_abandonment(shop.events),
+        "result_funnel": lambda shop: funnel.funnel_of(shop.stages()),
+        "result_cart_abandonment": lambda shop: funnel.abandonment_of(
+            shop.stages().agg(*funnel.stage_totals())
+        ),
         "result_funnel_device": lambda shop: funnel.funnel_by(shop.events, "device_type"),
     },
     "growth": {
         "result_revenue_summary": lambda shop: revenue.revenue_summary(shop.orders),
-        "result_mau": lambda shop: engagement.monthly_active_users(shop.events),
-        "result_dau_mau": lambda shop: engagement.stickiness(shop.events),
+        "result_mau": lambda shop: engagement.active_users_of(shop.months()),
+        "result_dau_mau": lambda shop: engagement.stickiness_of(shop.months()),
         "result_arpu": lambda shop: revenue.monthly_arpu(shop.orders),
     },
     "retention": {
-        "result_cohort_wide": lambda shop: cohorts.retention_heatmap(shop.retention),
-        "result_cohort_long": lambda shop: cohorts.retention_lines(shop.retention),
+        "result_cohort_wide": lambda shop: cohorts.retention_heatmap(shop.retention()),
+        "result_cohort_long": lambda shop: cohorts.retention_lines(shop.retention()),
     },
     "channels": {
         "result_channels": lambda shop: channels.channel_performance(
