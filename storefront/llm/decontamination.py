@@ -8,10 +8,16 @@ hit is then verified word by word.
 
 The corpus has six seeds per word, far too many to shuffle. Tasks first test them against a Bloom
 filter of the benchmark's seeds, which has a bounded size and lets every true hit through.
+
+Items made from one template share seeds, and so do the documents that quote them. Such a crowded
+seed is replaced by dense ones that ignore at most two single places. One item per dense seed is
+enough to find the closest, so a window meets a bounded number of items, however many are alike.
 """
 
 from __future__ import annotations
 
+import json
+import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -21,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storefront.llm.batches import list_column, strings
@@ -67,6 +73,15 @@ class OverlapRule:
             for pair in combinations(range(groups), 2)
         ]
 
+    def gaps(self) -> list[tuple[int, ...]]:
+        """Every set of places that may be replaced; each is what one dense seed ignores."""
+        sizes = range(self.substitutions + 1)
+        return [places for size in sizes for places in combinations(range(self.window), size)]
+
+    @property
+    def gap_count(self) -> int:
+        return sum(math.comb(self.window, size) for size in range(self.substitutions + 1))
+
 
 def benchmark_overlaps(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
@@ -84,8 +99,7 @@ def benchmark_overlaps(
     hits = checkpointed(_seed_hits(docs, seeds, rule))
     # A passage that many documents share is joined and verified once.
     windows = hits.select("tokens", "seeds").distinct()
-    probes = windows.select("tokens", F.explode("seeds").alias("seed"))
-    verdicts = _verified(lookup_join(probes, seeds, ["seed"], ["tokens"]), rule)
+    verdicts = _verified(_candidates(windows, seeds, rule), rule)
     matches = lookup_join(hits, verdicts, ["tokens"], ["doc_id", "position"])
     return _passages(matches.where(F.col("first").isNotNull()))
 
@@ -243,6 +257,40 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple[pa.Scalar, s
         yield run
 
 
+def _candidates(windows: DataFrame, seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each window beside some of the benchmark's, among which is the closest that it overlaps.
+
+    A seed is crowded once meeting all its windows costs more than trying every dense seed.
+    """
+    probes = windows.select("tokens", F.explode("seeds").alias("seed"))
+    crowded = checkpointed(seeds.groupBy("seed").count().where(F.col("count") > rule.gap_count))
+    if not crowded.isEmpty():
+        is_crowded = F.col("count").isNotNull()
+        asking = lookup_join(probes, crowded, ["seed"], ["tokens"]).where(is_crowded)
+        probes = probes.unionByName(_with_dense_seeds(asking.select("tokens"), "tokens", rule))
+
+        counted = lookup_join(seeds, crowded, ["seed"], ["item_tokens"])
+        in_crowd = is_crowded & (F.size("item_tokens") == rule.window)
+        item = ["item_id", "item_tokens"]
+        firsts = (
+            _with_dense_seeds(counted.where(in_crowd).select(item), "item_tokens", rule)
+            .groupBy("seed")
+            .agg(F.min(F.struct(item)).alias("first"))
+            .select("seed", "first.*")
+        )
+        seeds = counted.where(~in_crowd).drop("count").unionByName(firsts)
+    return lookup_join(probes, seeds, ["seed"], ["tokens"])
+
+
+def _with_dense_seeds(windows: DataFrame, tokens: str, rule: OverlapRule) -> DataFrame:
+    def seed(gaps: Column) -> Column:
+        read = F.filter(tokens, lambda _, place: ~F.array_contains(gaps, place))
+        return F.xxhash64(gaps, read)
+
+    all_gaps = F.from_json(F.lit(json.dumps(rule.gaps())), "array<array<int>>")
+    return windows.distinct().withColumn("seed", F.explode(F.transform(all_gaps, seed)))
+
+
 def _verified(pairs: DataFrame, rule: OverlapRule) -> DataFrame:
     """For each window that truly overlaps: its item, and the first and last place that agree."""
     agree = F.zip_with("tokens", "item_tokens", lambda own, other: own == other)

@@ -49,6 +49,34 @@ def test_edited_passages_equal_brute_force(spark, monkeypatch, is_large):
     assert sorted(rows(found, "doc_id", "contaminated")) == list(enumerate(expected))
 
 
+def test_items_of_one_template_are_not_paired_with_all_who_quote_it(spark, monkeypatch):
+    random, template, verified = Random(5), prose("template", 13).split(), decontamination._verified
+
+    def filled(*places: int) -> list[str]:
+        return [f"w{random.randrange(40)}" if n in places else w for n, w in enumerate(template)]
+
+    benchmark = [filled(4, 8) for _ in range(1200)]
+    texts = [filled(4, 8, *random.sample(range(13), n % 3)) for n in range(300)]
+    expected = []
+    for doc_id, words in enumerate(texts):
+        replaced = (sum(map(str.__ne__, words, item)) for item in benchmark)
+        fewest, item_id = min(zip(replaced, range(len(benchmark))))
+        expected += [(doc_id, item_id)] * (fewest <= 2)
+    assert 200 < len(expected) < 300
+
+    pair_counts = []
+
+    def counting(pairs, rule):
+        pair_counts.append(pairs.dropna(subset="item_tokens").count())
+        return verified(pairs, rule)
+
+    monkeypatch.setattr(decontamination, "_verified", counting)
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = benchmark_overlaps(docs, items(spark, *enumerate(map(" ".join, benchmark))))
+    assert_same_rows(rows(found, "doc_id", "item_id"), expected)
+    assert sum(pair_counts) <= len(texts) * OverlapRule().gap_count
+
+
 def test_whole_items_in_the_sample_corpus_are_found_and_little_else(spark, medium_dir):
     benchmark = rows(read_table(spark, medium_dir, "benchmark"), "text")
     texts = rows(read_table(spark, medium_dir, "documents"), "doc_id", "text")
