@@ -27,5 +27,5 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """
     listed = unwanted.select("doc_id", F.lit(True).alias("listed")).distinct()
     rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
-    marked = lookup_join(rows, listed, ["doc_id"], ["doc_id"])
+    marked = lookup_join(rows, listed, ["doc_id"], [F.spark_partition_id()])
     return marked.where(F.col("listed").isNull()).select("row.*")

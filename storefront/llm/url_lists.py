@@ -92,6 +92,11 @@ def _before(moment: Column, end: Column) -> Column:
     return end.isNull() | (moment < end)
 
 
+def _spread() -> list[Column | str]:
+    """What splits a hot key, also when it is one capture that is repeated many times."""
+    return [*_CAPTURE, F.spark_partition_id()]
+
+
 def _with_verdicts(captures: DataFrame, changes: DataFrame) -> DataFrame:
     intervals = checkpointed(validity_intervals(changes))
     in_force = _as_of(_listed(captures.select(_CAPTURE).dropna(), intervals), intervals)
@@ -109,7 +114,7 @@ def _with_verdicts(captures: DataFrame, changes: DataFrame) -> DataFrame:
         .agg(F.min_by("entry", F.struct(~_is_blocked(), "list_name")).alias("entry"))
     )
     rows = captures.select(*_CAPTURE, F.struct("*").alias("row"))
-    return lookup_join(rows, verdicts, _CAPTURE, _CAPTURE)
+    return lookup_join(rows, verdicts, _CAPTURE, _spread())
 
 
 def _listed(captures: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -121,12 +126,12 @@ def _listed(captures: DataFrame, intervals: DataFrame) -> DataFrame:
         "host", F.explode(domains_of(F.col("host")))
     )
     by_prefix = (
-        lookup_join(by_domain, depths, ["host"], _CAPTURE)
+        lookup_join(by_domain, depths, ["host"], _spread())
         .where(F.col("depth").isNotNull())
         .withColumn("path", F.slice(segments_of("url"), 1, F.col("depth")))
     )
     return (
-        lookup_join(by_prefix, entries, ["host", "path"], _CAPTURE)
+        lookup_join(by_prefix, entries, ["host", "path"], _spread())
         .where(F.col("list_name").isNotNull())
         .select(*_ENTRY, *_CAPTURE)
         .distinct()

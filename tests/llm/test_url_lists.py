@@ -52,6 +52,19 @@ def test_verdicts_equal_a_replay_of_the_log(spark, as_if_large, monkeypatch, max
     assert_same_rows(rows(found, "url", "fetched_at", "blocked"), expected)
 
 
+@pytest.mark.parametrize("url", ["http://a.test/", None])
+def test_one_capture_repeated_many_times_is_split_over_tasks(spark, as_if_large, monkeypatch, url):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+    capture = {"url": F.lit(url).cast("string"), "fetched_at": F.lit(5)}
+    captures = spark.range(60_000, numPartitions=32).withColumns(capture)
+    changes = frame(spark, CHANGES, [("x", "a.test", "block", 1)])
+    judged = url_lists.judge_captures(captures, changes)
+    right = F.count_if(F.col("blocked") == (url is not None))
+    sizes = [size for _, size in rows(judged.groupBy(F.spark_partition_id()).agg(right))]
+    assert sum(sizes) == 60_000
+    assert max(sizes) < 30_000
+
+
 def test_changes_become_intervals(spark):
     log = [
         ("x", "A.test", "block", at("2024-01-01")),
