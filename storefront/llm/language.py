@@ -8,6 +8,9 @@ A softmax always names some language, so a fifth of the sample is held back to c
 reasons for rejecting its answer: too few of the text's subwords are common in any learned language,
 or the text is too short for a probable answer, under a temperature that rises for short texts.
 A long, familiar text with a low score mixes learned languages, and is accepted.
+
+The share of common subwords scatters widely in a few letters and hardly at all in a paragraph, so
+its floor is calibrated by length. One that suits snippets would let related languages through.
 """
 
 from __future__ import annotations
@@ -43,12 +46,15 @@ _HELD_BACK_EVERY = 5
 _CALIBRATION_CHARS = (4, 8, 16, 32, 64, 256)
 _LONG_TEXT_SUBWORDS = 500
 _COMMON_MASS = 0.9
-_UNFAMILIAR_QUANTILE, _FAMILIARITY_SLACK = 0.05, 0.8
+_UNFAMILIAR_QUANTILE, _FAMILIARITY_SLACK = 0.05, 0.9
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vectors`` holds a row per subword bucket: its embedding, then 1 if it is common."""
+    """``vectors`` holds a row per subword bucket: its embedding, then 1 if it is common.
+
+    ``floors`` holds a row per language: the least familiarity at each of ``floor_subwords``.
+    """
 
     languages: tuple[str, ...]
     letters: np.ndarray
@@ -56,7 +62,8 @@ class LanguageModel:
     output: np.ndarray
     temperature: float = 1.0
     short_text_heat: float = 0.0
-    min_familiarity: float = 0.0
+    floor_subwords: np.ndarray | None = None
+    floors: np.ndarray | None = None
 
     def predict(self, text: Column | str, min_confidence: float = MIN_CONFIDENCE) -> Column:
         """A struct of ``lang_pred``, its probability ``score``, ``familiarity`` and ``accepted``.
@@ -77,11 +84,17 @@ class LanguageModel:
         if self.languages and _has_letter(text):
             logits, familiarity, subwords = self._read(text)
             chances = softmax(logits / (self.temperature + self.short_text_heat / subwords))
-            language, score = self.languages[chances.argmax()], float(chances.max())
+            label = chances.argmax()
+            language, score = self.languages[label], float(chances[label])
             is_telling = score >= min_confidence or subwords >= _LONG_TEXT_SUBWORDS
-            accepted = is_telling and familiarity >= self.min_familiarity
+            accepted = is_telling and familiarity >= self._min_familiarity(label, subwords)
         return dict(lang_pred=language, score=score, familiarity=familiarity, accepted=accepted)
 
+    def _min_familiarity(self, label: int, subwords: int) -> float:
+        if self.floors is None:
+            return 0.0
+        return float(np.interp(subwords, self.floor_subwords, self.floors[label]))
+
     def _read(self, text: str) -> tuple[np.ndarray, float, int]:
         """The logits of a text with a letter, its share of common subwords, and their number."""
         total, subwords = np.zeros(self.vectors.shape[1]), 0
@@ -245,6 +258,7 @@ def _calibrated(model: LanguageModel, texts: np.ndarray, labels: np.ndarray) ->
     if not usable:
         return model
     logits, familiarity, subwords = map(np.array, zip(*(model._read(cuts[i]) for i in usable)))
+    sizes, floors = _floors(familiarity, subwords, labels[usable], len(model.languages))
     # Platt's smoothed targets: a few right answers are no proof of certainty.
     doubt = 1 / (len(usable) + 2)
     truth = np.eye(len(model.languages))[labels[usable]] * (1 - doubt) + doubt / logits.shape[1]
@@ -255,7 +269,26 @@ def _calibrated(model: LanguageModel, texts: np.ndarray, labels: np.ndarray) ->
 
     grid = product(np.geomspace(0.05, 20, 18), [0, *np.geomspace(1, 1000, 16)])
     temperature, heat = min(grid, key=loss)
-    least = _FAMILIARITY_SLACK * np.quantile(familiarity, _UNFAMILIAR_QUANTILE)
     return replace(
-        model, temperature=temperature, short_text_heat=heat, min_familiarity=float(least)
+        model, temperature=temperature, short_text_heat=heat, floor_subwords=sizes, floors=floors
     )
+
+
+def _floors(
+    familiarity: np.ndarray, subwords: np.ndarray, labels: np.ndarray, languages: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Typical sizes of the cuts, and the least familiarity by language (rows) and size.
+
+    A language with few examples or many letters is less familiar even to a model that learned it,
+    so its own cuts may lower its floor. One without any cuts gets the lowest floor of all.
+    """
+    bands = min(len(_CALIBRATION_CHARS), len(subwords))
+    sizes, lows = np.zeros(bands), np.zeros((languages, bands))
+    for band, cuts in enumerate(np.array_split(np.argsort(subwords, kind="stable"), bands)):
+        sizes[band] = np.median(subwords[cuts])
+        lows[:, band] = np.quantile(familiarity[cuts], _UNFAMILIAR_QUANTILE)
+        for label in np.unique(labels[cuts]):
+            own = np.quantile(familiarity[cuts[labels[cuts] == label]], _UNFAMILIAR_QUANTILE)
+            lows[label, band] = min(lows[label, band], own)
+    lows[np.bincount(labels, minlength=languages) == 0] = lows.min()
+    return sizes, _FAMILIARITY_SLACK * lows

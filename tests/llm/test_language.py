@@ -53,6 +53,30 @@ def test_unlearned_languages_are_rejected(spark, model):
     assert {name for (name,) in rows(found, "lang_pred")} <= set(model.languages)
 
 
+@pytest.mark.parametrize("left_out", ["de", "en", "es", "fr"])
+def test_a_language_left_out_is_rejected_and_the_learned_ones_stay(corpus, left_out):
+    is_learned = F.col("lang") != left_out
+    model = language.train_language_model(corpus.where("doc_id % 2 = 0").where(is_learned))
+    accepted = F.avg(model.predict("text")["accepted"].cast("int"))
+    shares = dict(rows(corpus.where("doc_id % 2 = 1").groupBy(is_learned).agg(accepted)))
+    assert shares[False] < 0.03 and shares[True] > 0.99
+
+
+def test_a_language_with_few_examples_is_not_held_to_the_floor_of_the_others(corpus):
+    labelled = corpus.where("doc_id % 2 = 0")
+    few = labelled.where("lang = 'es'").orderBy("doc_id").limit(5)
+    model = language.train_language_model(labelled.where("lang != 'es'").union(few))
+    unseen = corpus.where("doc_id % 2 = 1 and lang = 'es'")
+    assert language.keep_identified(unseen, model).count() > 0.95 * unseen.count()
+
+
+def test_short_texts_of_learned_languages_are_not_held_to_the_floor_of_long_ones(corpus, model):
+    snippets = corpus.where("doc_id % 2 = 1 and n_chars > 400").select(
+        F.substring("text", 300, 12).alias("text")
+    )
+    assert language.keep_identified(snippets, model).count() > 0.95 * snippets.count()
+
+
 def test_a_split_vote_rejects_a_short_text_but_not_a_long_mixed_one(spark, model, sample_of):
     mixed = " ".join(text[:3000] for text in sample_of.values())
     found = documents(spark, [(1, "e"), (2, mixed)]).select(model.predict("text", 0.99).alias("it"))
