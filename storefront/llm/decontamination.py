@@ -4,7 +4,8 @@ A document overlaps a benchmark item where a window of 13 words agrees in all bu
 places of a window are dealt into four interleaved groups, and each pair of groups is a spaced
 seed: a fixed mask whose hash ignores the other places. Two replaced words spoil at most two
 groups, so one seed always survives, and joining the hashes of both sides misses no overlap. Each
-hit is then verified word by word.
+hit is then verified word by word. An item of 8 to 12 words is one shorter window, which may differ
+in one place and is dealt into three groups.
 
 The corpus has six seeds per word, far too many to shuffle. Tasks first test them against a Bloom
 filter of the benchmark's seeds, which has a bounded size and lets every true hit through.
@@ -50,9 +51,10 @@ _FILTER_SHIFTS = (37, 25, 13, 1)
 class OverlapRule:
     """``window`` words in a row must agree but for ``substitutions``.
 
-    An item shorter than the window must appear whole and unchanged. One with fewer than
-    ``min_item_words`` words is no evidence of a leak and is ignored. Case and punctuation never
-    matter, and a window may hang over a document's end by as many words as may be replaced.
+    An item shorter than the window is compared whole, with its share of the substitutions, rounded
+    down. One with fewer than ``min_item_words`` words is no evidence of a leak and is ignored. Case
+    and punctuation never matter, and a window may hang over a document's end by as many words as
+    may be replaced.
     """
 
     window: int = 13
@@ -63,20 +65,22 @@ class OverlapRule:
         if not 0 <= self.substitutions <= self.window - 2 or self.min_item_words < 1:
             raise ValueError("An overlap needs at least two words that agree.")
 
+    def allowed(self, words: int) -> int:
+        """How many words may be replaced, in an item's window of so many words."""
+        return min(self.substitutions * words // self.window, max(words - 2, 0))
+
     def masks(self, words: int) -> list[tuple[int, ...]]:
         """The places that each seed reads, in an item's window of so many words."""
-        if words < self.window:
-            return [tuple(range(words))]
-        groups = self.substitutions + 2
+        groups = self.allowed(words) + 2
         return [
-            tuple(place for place in range(self.window) if place % groups in pair)
+            tuple(place for place in range(words) if place % groups in pair)
             for pair in combinations(range(groups), 2)
         ]
 
-    def gaps(self) -> list[tuple[int, ...]]:
+    def gaps(self, words: int) -> list[tuple[int, ...]]:
         """Every set of places that may be replaced; each is what one dense seed ignores."""
-        sizes = range(self.substitutions + 1)
-        return [places for size in sizes for places in combinations(range(self.window), size)]
+        sizes = range(self.allowed(words) + 1)
+        return [places for size in sizes for places in combinations(range(words), size)]
 
     @property
     def gap_count(self) -> int:
@@ -207,7 +211,7 @@ def _passing(seeds: np.ndarray, cells: np.ndarray) -> np.ndarray:
 def _seed_hits(docs: DataFrame, seeds: DataFrame, rule: OverlapRule) -> DataFrame:
     """The windows of the documents that may share a seed with the benchmark."""
     counts = dict(seeds.groupBy(F.size("item_tokens")).count().collect())
-    masks = [mask for words in sorted({rule.window, *counts}) for mask in rule.masks(words)]
+    masks = sorted({mask for words in {rule.window, *counts} for mask in rule.masks(words)})
     cells = _bloom_filter(seeds, sum(counts.values()))
     gap = np.full(rule.window, _NO_WORD)
 
@@ -263,39 +267,50 @@ def _candidates(windows: DataFrame, seeds: DataFrame, rule: OverlapRule) -> Data
     A seed is crowded once meeting all its windows costs more than trying every dense seed.
     """
     probes = windows.select("tokens", F.explode("seeds").alias("seed"))
-    crowded = checkpointed(seeds.groupBy("seed").count().where(F.col("count") > rule.gap_count))
+    words = F.size("item_tokens")
+    crowded = checkpointed(
+        seeds.groupBy("seed")
+        .agg(F.count("*").alias("count"), F.collect_set(words).alias("lengths"))
+        .where(F.col("count") > rule.gap_count)
+    )
     if not crowded.isEmpty():
         is_crowded = F.col("count").isNotNull()
         asking = lookup_join(probes, crowded, ["seed"], ["tokens"]).where(is_crowded)
-        probes = probes.unionByName(_with_dense_seeds(asking.select("tokens"), "tokens", rule))
+        asking = asking.select("tokens", F.explode("lengths").alias("words"))
+        probes = probes.unionByName(_with_dense_seeds(asking, "tokens", rule))
 
         counted = lookup_join(seeds, crowded, ["seed"], ["item_tokens"])
-        in_crowd = is_crowded & (F.size("item_tokens") == rule.window)
         item = ["item_id", "item_tokens"]
+        in_crowd = counted.where(is_crowded).select(*item, words.alias("words"))
         firsts = (
-            _with_dense_seeds(counted.where(in_crowd).select(item), "item_tokens", rule)
+            _with_dense_seeds(in_crowd, "item_tokens", rule)
             .groupBy("seed")
             .agg(F.min(F.struct(item)).alias("first"))
             .select("seed", "first.*")
         )
-        seeds = counted.where(~in_crowd).drop("count").unionByName(firsts)
+        seeds = counted.where(~is_crowded).drop("count", "lengths").unionByName(firsts)
     return lookup_join(probes, seeds, ["seed"], ["tokens"])
 
 
 def _with_dense_seeds(windows: DataFrame, tokens: str, rule: OverlapRule) -> DataFrame:
+    """A row for each dense ``seed`` of a window's first ``words`` tokens."""
+
     def seed(gaps: Column) -> Column:
-        read = F.filter(tokens, lambda _, place: ~F.array_contains(gaps, place))
-        return F.xxhash64(gaps, read)
+        window = F.slice(tokens, 1, F.col("words"))
+        return F.xxhash64(gaps, F.filter(window, lambda _, place: ~F.array_contains(gaps, place)))
 
-    all_gaps = F.from_json(F.lit(json.dumps(rule.gaps())), "array<array<int>>")
-    return windows.distinct().withColumn("seed", F.explode(F.transform(all_gaps, seed)))
+    by_length = json.dumps([rule.gaps(words) for words in range(rule.window + 1)])
+    all_gaps = F.from_json(F.lit(by_length), "array<array<array<int>>>")[F.col("words")]
+    seeds = F.explode(F.transform(all_gaps, seed))
+    return windows.distinct().withColumn("seed", seeds).drop("words")
 
 
 def _verified(pairs: DataFrame, rule: OverlapRule) -> DataFrame:
     """For each window that truly overlaps: its item, and the first and last place that agree."""
     agree = F.zip_with("tokens", "item_tokens", lambda own, other: own == other)
     replaced = F.array_size(F.filter("agree", lambda same: ~same))
-    allowed = F.when(F.size("item_tokens") == rule.window, rule.substitutions).otherwise(0)
+    by_length = F.lit([rule.allowed(words) for words in range(rule.window + 1)])
+    allowed = F.get(by_length, F.size("item_tokens"))
     fit = F.struct(
         replaced.alias("replaced"),
         "item_id",

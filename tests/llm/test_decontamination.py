@@ -77,6 +77,53 @@ def test_items_of_one_template_are_not_paired_with_all_who_quote_it(spark, monke
     assert sum(pair_counts) <= len(texts) * OverlapRule().gap_count
 
 
+def test_short_items_are_found_with_any_one_word_replaced_but_not_two(spark):
+    benchmark, texts, expected = {n: prose(n, n) for n in range(8, 13)}, [], []
+    for length, item in benchmark.items():
+        for places in (places for size in range(3) for places in combinations(range(length), size)):
+            expected += [(len(texts), length)] * (len(places) <= 1)
+            edited = ["other" if n in places else word for n, word in enumerate(item.split())]
+            texts.append(" ".join([prose(0, len(texts) % 3), *edited, prose(1, len(texts) % 2)]))
+    found = benchmark_overlaps(documents(spark, enumerate(texts)), items(spark, *benchmark.items()))
+    assert_same_rows(rows(found, "doc_id", "item_id"), expected)
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_short_items_of_one_template_equal_brute_force_with_few_pairs(spark, monkeypatch, is_large):
+    if is_large:
+        monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    random, template, verified = Random(7), prose("template", 13).split(), decontamination._verified
+
+    def filled(*places: int) -> list[str]:
+        return [f"w{random.randrange(400)}" if n in places else w for n, w in enumerate(template)]
+
+    benchmark = [filled(1, 4)[: random.randint(8, 13)] for _ in range(900)]
+    texts = [filled(1, 4, *random.sample(range(13), n % 3)) for n in range(200)]
+    expected, pair_counts = [], []
+    for doc_id, words in enumerate(texts):
+        fits = [(sum(map(str.__ne__, words, item)), n) for n, item in enumerate(benchmark)]
+        fits = [(count, n) for count, n in fits if count <= (2 if len(benchmark[n]) == 13 else 1)]
+        expected += [(doc_id, min(fits)[1])] if fits else []
+    assert 50 < len(expected) < 200
+
+    def counting(pairs, rule):
+        pair_counts.append(pairs.dropna(subset="item_tokens").count())
+        return verified(pairs, rule)
+
+    monkeypatch.setattr(decontamination, "_verified", counting)
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = benchmark_overlaps(docs, items(spark, *enumerate(map(" ".join, benchmark))))
+    assert_same_rows(rows(found, "doc_id", "item_id"), expected)
+    assert sum(pair_counts) <= len(texts) * OverlapRule().gap_count
+
+
+def test_a_lower_minimum_finds_unchanged_copies_of_very_short_items(spark):
+    tiny = prose(3, 4)
+    docs = documents(spark, [(1, f"a {tiny} b"), (2, f"a {tiny}x b")])
+    found = benchmark_overlaps(docs, items(spark, (5, tiny)), OverlapRule(min_item_words=1))
+    assert rows(found, "doc_id", "item_id", "words") == [(1, 5, 4)]
+
+
 def test_whole_items_in_the_sample_corpus_are_found_and_little_else(spark, medium_dir):
     benchmark = rows(read_table(spark, medium_dir, "benchmark"), "text")
     texts = rows(read_table(spark, medium_dir, "documents"), "doc_id", "text")
@@ -104,9 +151,10 @@ def test_odd_rows_have_their_stated_fate(spark):
     docs = with_clashing_columns(documents(spark, [*records, (6, long), (None, long)]))
     found = benchmark_overlaps(docs, with_clashing_columns(benchmark))
     assert_same_rows(
-        rows(found, "doc_id", "item_id", "words"), [(5, None, 9), (6, 4, 20), (None, 4, 20)]
+        rows(found, "doc_id", "item_id", "words"),
+        [(4, None, 8), (5, None, 9), (6, 4, 20), (None, 4, 20)],
     )
-    assert_same_rows(decontamination.drop_contaminated(docs, benchmark), rows(docs)[:4])
+    assert_same_rows(decontamination.drop_contaminated(docs, benchmark), rows(docs)[:3])
 
 
 def test_empty_tables_overlap_nothing(spark):
