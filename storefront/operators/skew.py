@@ -97,8 +97,12 @@ def broadcast_bytes(columns: Sequence[str]) -> Column:
     return total(F.octet_length(text) + _BYTES_PER_ROW)
 
 
+def fits_broadcast(measured_bytes: int) -> bool:
+    return measured_bytes <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
-    return F.broadcast(rows) if measured_bytes <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if fits_broadcast(measured_bytes) else rows
 
 
 def all_present(*names: str) -> Column:

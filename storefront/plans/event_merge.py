@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from storefront.functions.calendar import date_of
 from storefront.operators.facts import earliest_copies, events_of
+from storefront.operators.skew import union_all
 from storefront.schema import EVENTS
 from storefront.session import cached, work_folder
 from storefront.sources.deliveries import Deliveries, table_deliveries
@@ -39,20 +40,39 @@ def merge_delivery(delivery: DataFrame, table: StoredTable, label: str) -> None:
 
     An index of ids and receipt times beside the table decides that, so the table isn't read.
     Only if a later copy got in first are the batches from that one on written again.
+    Copies are compared only for ids that repeat; all other events go straight to the table.
     """
     if table.has(label):
         return
     key, receipts = EVENTS.key, SeenRows(table.spark, f"{table.path}_receipts", _RECEIPTS)
     # A copy without a receipt time counts as the earliest, as it does within a delivery.
     undated = F.lit(datetime.min.isoformat()).cast("timestamp_ntz")
-    first_receipt = F.min(F.coalesce("received_ts", undated)).alias("received_ts")
-    new = receipts.add(delivery.groupBy(key).agg(first_receipt), label)
-    standings = receipts.matching(new).groupBy(key).agg(first_receipt, F.count("*").alias("seen"))
-    with cached(standings.join(new, new.columns, "left_semi")) as won:
-        events = events_of(earliest_copies(delivery).join(won, key, "left_semi"))
-        dated = events.withColumn("event_date", date_of("event_ts"))
-        table.compact_if_due()
-        table.append_displacing(dated, label, won.where(F.col("seen") > 1).select(key))
+    receipt = F.coalesce("received_ts", undated)
+    repeats = receipts.repeats(delivery)
+    copies, lone = repeats.split(delivery)
+    with cached(copies):
+        known = receipts.matching(copies)
+        firsts = copies.groupBy(key).agg(F.min(receipt).alias("received_ts"))
+        new = receipts.add(firsts, label, unseen=lone.withColumn("received_ts", receipt))
+        with cached(_winners(repeats.pick(new), known)) as won:
+            events = union_all([lone, earliest_copies(copies).join(won, key, "left_semi")])
+            dated = events_of(events).withColumn("event_date", date_of("event_ts"))
+            table.compact_if_due()
+            table.append_displacing(dated, label, won.where("displaces").select(key))
+
+
+def _winners(new: DataFrame, known: DataFrame) -> DataFrame:
+    """The ids whose new receipt is their earliest, and whether it ``displaces`` a later one."""
+    first = F.min("received_ts")
+    return (
+        union_all([known, new.withColumn("new_ts", F.col("received_ts"))])
+        .groupBy(EVENTS.key)
+        .agg(
+            (F.min("new_ts") == first).alias("wins"),
+            (F.max("received_ts") > first).alias("displaces"),
+        )
+        .where("wins")
+    )
 
 
 def run_events_incremental_merge(

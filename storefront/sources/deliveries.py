@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ Deliveries = dict[str, DataFrame]
 REPLAY_DELIVERIES = 3
 ARRIVAL_ORDER = {EVENTS: "received_ts", ORDERS: "order_ts", ORDER_REVISIONS: "revision_id"}
 
+# A row group is read by one task, so a delivery in a few large files would leave cores idle.
+ROWS_PER_FILE = 250_000
+
 # By default, a file stream skips files that are dated a week before the newest one it has seen.
 INBOX_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
@@ -59,8 +63,14 @@ def split_deliveries(rows: DataFrame, by: str, count: int = REPLAY_DELIVERIES) -
 
 def deliver(inbox: str, name: str, rows: DataFrame) -> None:
     """Put the rows into the inbox as one complete folder, unless that delivery is there."""
+    prepare_delivery(inbox, name, rows)()
+
+
+def prepare_delivery(inbox: str, name: str, rows: DataFrame) -> Callable[[], None]:
+    """Write the rows where the inbox's readers don't look, and return the step that shows them."""
     folder = Folder(rows.sparkSession, inbox)
-    if not folder.has(name):
-        hidden = f"_arriving-{uuid.uuid4().hex}"
-        rows.write.parquet(folder.child(hidden))
-        folder.move(hidden, name)
+    if folder.has(name):
+        return lambda: None
+    hidden = f"_arriving-{uuid.uuid4().hex}"
+    rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder.child(hidden))
+    return lambda: folder.move(hidden, name)

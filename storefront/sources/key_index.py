@@ -5,16 +5,18 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefront.operators.skew import broadcast_bytes, broadcast_if_small
+from storefront.operators.key_filter import KeyFilter
+from storefront.operators.skew import broadcast_bytes, broadcast_if_small, fits_broadcast
 from storefront.sources.store import StoredTable
 
 MAX_KEY_RANGES = 64
 
 # Keys form a range if they differ only in so many last characters; the finest cut that fits counts.
 _SUFFIX_LENGTHS = (3, 5, 7, 2**30)
+_RANGES_PER_GROUP = 8
 
 
 def rows_with_keys(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
@@ -25,17 +27,47 @@ def rows_with_keys(stored: DataFrame, delivery: DataFrame, key: str) -> DataFram
     with the keys themselves, without a shuffle unless these are too many to broadcast.
     """
     keys = delivery.select(key).dropna()
-    for suffix in _SUFFIX_LENGTHS:
-        by_prefix = keys.groupBy(F.left(key, F.length(key) - suffix))
-        summary = by_prefix.agg(F.min(key), F.max(key), broadcast_bytes([key]))
-        ranges = summary.limit(MAX_KEY_RANGES + 1).collect()
-        if len(ranges) <= MAX_KEY_RANGES:
-            break
-    near = reduce(or_, (F.col(key).between(low, high) for _, low, high, _ in ranges), F.lit(False))
-    wanted = broadcast_if_small(keys.distinct(), sum(size for *_, size in ranges))
+    near, size = _key_ranges(keys, key)
+    wanted = broadcast_if_small(keys.distinct(), size)
     return stored.where(near).join(wanted, key, "left_semi").select(stored.columns)
 
 
+def _key_ranges(keys: DataFrame, key: str) -> tuple[Column, int]:
+    """A condition that all the keys meet, and their size in a broadcast, from one pass."""
+
+    def prefix(name: str, suffix: Column | int) -> Column:
+        return F.left(name, F.length(name) - suffix)
+
+    size = broadcast_bytes([key])
+    summary = (
+        keys.groupBy(prefix(key, _SUFFIX_LENGTHS[0]))
+        .agg(F.min(key).alias("low"), F.max(key).alias("high"), size.alias("size"))
+        .withColumn("suffix", F.explode(F.lit(list(_SUFFIX_LENGTHS))))
+        .groupBy("suffix", prefix("low", F.col("suffix")))
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("size").alias("size"))
+        .orderBy(F.desc("suffix"))
+        .take(len(_SUFFIX_LENGTHS) * MAX_KEY_RANGES + 1)
+    )
+    # Coarse cuts come first, so every cut is complete up to the first that has too many ranges.
+    ranges = []
+    for suffix in reversed(_SUFFIX_LENGTHS):
+        finer = [one for one in summary if one.suffix == suffix]
+        if len(finer) > MAX_KEY_RANGES:
+            break
+        ranges = finer
+    near = _in_ranges(F.col(key), sorted((one.low, one.high) for one in ranges))
+    return near, sum(one.size for one in ranges)
+
+
+def _in_ranges(key: Column, ranges: list[tuple[str, str]]) -> Column:
+    """The sorted ranges are tested in groups, so that a row is compared with only a few."""
+    if len(ranges) <= _RANGES_PER_GROUP:
+        return reduce(or_, (key.between(low, high) for low, high in ranges), F.lit(False))
+    group, rest = ranges[:_RANGES_PER_GROUP], ranges[_RANGES_PER_GROUP:]
+    highest = max(high for _, high in group)
+    return ((key <= highest) & _in_ranges(key, group)) | _in_ranges(key, rest)
+
+
 class SeenRows(StoredTable):
     """The distinct rows that deliveries have brought, sorted and found by their first column.
 
@@ -50,12 +82,28 @@ class SeenRows(StoredTable):
         """The remembered rows that share their key with any of these."""
         return rows_with_keys(self.read(), rows, self.key)
 
-    def add(self, rows: DataFrame, label: str) -> DataFrame:
-        """Remember the rows, and return those that were new when this label was first added."""
+    def repeats(self, rows: DataFrame) -> KeyFilter:
+        """A filter for the keys that these rows have twice, or that are remembered already."""
+        keys = rows.select(self.key).dropna()
+        if self.batches():
+            near, size = _key_ranges(keys, self.key)
+            stored = self.read().where(near).select(self.key)
+            if fits_broadcast(size):
+                stored = stored.join(F.broadcast(keys), self.key, "left_semi")
+            keys = stored.union(keys)
+        return KeyFilter.of_repeats(keys, self.key)
+
+    def add(self, rows: DataFrame, label: str, unseen: DataFrame | None = None) -> DataFrame:
+        """Remember the rows, and return those that were new when this label was first added.
+
+        ``unseen`` are further rows that `repeats` didn't pick, and that so need no comparing.
+        """
         if not self.has(label):
             self.compact_if_due(lambda stored: stored.orderBy(self.key))
             new = rows.select(self.schema.names).distinct()
             if self.batches():
                 new = new.subtract(self.matching(rows))
+            if unseen is not None:
+                new = new.union(unseen.select(self.schema.names))
             self.append(new.sortWithinPartitions(self.key), label)
         return self.read([self.batch(label)])

@@ -9,6 +9,7 @@ from storefront.operators.constraints import broken_column_rule, flag_orphans
 from storefront.operators.facts import events_of
 from storefront.plans.event_merge import merge_delivery
 from storefront.schema import EVENTS, USERS
+from storefront.session import cached
 from storefront.sources.key_index import rows_with_keys
 from storefront.sources.store import StoredTable
 from storefront.streaming.job import StreamJob
@@ -36,8 +37,9 @@ class EventIngest(StreamJob):
         return arrived.withColumn("outcome", broken_column_rule(EVENTS.fields + EVENTS.undeclared))
 
     def write(self, changes: DataFrame, label: str) -> None:
-        known = rows_with_keys(self.users.select(USERS.key), changes, USERS.key)
-        checked = flag_orphans(changes, EVENTS, known, ["row_index"])
+        with cached(changes.select(USERS.key).distinct()) as named:
+            known = rows_with_keys(self.users.select(USERS.key), named, USERS.key)
+            checked = flag_orphans(changes, EVENTS, known, ["row_index"])
         valid = F.col("outcome").isNull()
         merge_delivery(checked.where(valid), self.events, label)
         self.quarantine.compact_if_due()

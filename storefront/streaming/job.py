@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import ClassVar
 
@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storefront.operators.skew import union_all
 from storefront.schema import EVENTS, Table
-from storefront.session import cached, is_single_machine, work_folder
-from storefront.sources.deliveries import INBOX_OPTIONS, deliver, replay
+from storefront.session import cached, concurrently, is_single_machine, work_folder
+from storefront.sources.deliveries import INBOX_OPTIONS, prepare_delivery, replay
 from storefront.sources.folders import Folder
 from storefront.sources.shop import read_table
 from storefront.sources.store import KeyedTable
@@ -28,6 +28,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A batch is cached only while it is written, which is too short for compressing it to pay.
+BATCH_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 class StreamJob(ABC):
     """A stream over the files in ``inbox/<table name>``, with its results in ``output_dir``.
@@ -70,7 +73,7 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as '1 minute', or else only once."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        settings = dict(STATE_SETTINGS)
+        settings = {**STATE_SETTINGS, **BATCH_SETTINGS}
         if is_single_machine(self.spark):
             # Each partition is a state store of its own, and Spark never merges them.
             cores = self.spark.sparkContext.defaultParallelism
@@ -95,13 +98,18 @@ class StreamJob(ABC):
         output_dir = output_dir or work_folder(spark, "stream")
         lookups = (read_table(spark, data_dir, table) for table in cls.lookups)
         job = cls(spark, f"{output_dir}/inbox", output_dir, *lookups)
-        feeds = [replay(spark, data_dir, table).items() for table in cls.sources]
-        for deliveries in zip(*feeds):
-            for table, (name, rows) in zip(cls.sources, deliveries):
-                deliver(job.inbox_of(table), name, rows)
+        feeds = [job._prepare_replay(data_dir, table) for table in cls.sources]
+        for arrivals in zip(*feeds):
+            for arrive in arrivals:
+                arrive()
             job.catch_up()
         return job.result()
 
+    def _prepare_replay(self, data_dir: str, table: Table) -> list[Callable[[], None]]:
+        """Write the deliveries side by side, since each may lie in few of the table's files."""
+        inbox, deliveries = self.inbox_of(table), replay(self.spark, data_dir, table).items()
+        return concurrently(self.spark, lambda named: prepare_delivery(inbox, *named), deliveries)
+
     def _on_batch(self, changes: DataFrame, batch_id: int) -> None:
         with cached(changes):
             # Spark saves its state only as the batch is read, which a repeated write might skip.

@@ -94,6 +94,23 @@ def as_if_large(with_settings):
     with_settings(AS_IF_LARGE)
 
 
+@pytest.fixture
+def rows_given_to(monkeypatch):
+    """``rows_given_to(module, name)`` lists the sizes of the frames that the function is given."""
+
+    def watch(module, name: str, argument: int = 0) -> list[int]:
+        function, counts = getattr(module, name), []
+
+        def counting(*arguments):
+            counts.append(arguments[argument].count())
+            return function(*arguments)
+
+        monkeypatch.setattr(module, name, counting)
+        return counts
+
+    return watch
+
+
 @pytest.fixture
 def stop_at(monkeypatch):
     """``stop_at(pattern)`` makes the job fail once, just before it records a matching write."""
