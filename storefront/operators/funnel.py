@@ -24,6 +24,9 @@ from storefront.sources.shop import open_shop
 
 CONVERSION_STAGES = (VISIT, ADD_TO_CART, PURCHASE)
 
+# A task of the cube holds up to eight rows for each event of its users.
+CUBE_EVENTS_PER_TASK = 200_000
+
 
 def stage_users(events: DataFrame, by: Sequence[str], stages: Sequence[str]) -> DataFrame:
     """The distinct users of each stage side by side, per group of cleaned events.
@@ -166,7 +169,8 @@ def funnel_cube(events: DataFrame) -> DataFrame:
 
     ``rolled_up`` has a bit for each dimension left out: 4 month, 2 channel, 1 device. A user's few
     rows of flags are brought together first and only then copied to the eight groupings, so that,
-    unlike with ``cube``, the copies are never shuffled.
+    unlike with ``cube``, the copies are never shuffled. Spark would size the tasks by the
+    shuffled bytes, not knowing of the copies, so the events are counted now to size them.
     """
     bits = {"month": 4, "channel": 2, "device_type": 1}
     kept = {
@@ -174,13 +178,20 @@ def funnel_cube(events: DataFrame) -> DataFrame:
         for name, bit in bits.items()
     }
     monthly = user_events(events, *STAGES).withColumn("month", period_start("event_ts", "month"))
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, events.count() // CUBE_EVENTS_PER_TASK + 1)
+    reached = {
+        stage: F.col("stages").bitwiseAND(2**number) > 0 for number, stage in enumerate(STAGES, 1)
+    }
     flags = (
-        _stage_flags(monthly, list(bits), STAGES)
-        .repartition("user_id")
+        monthly.groupBy(*bits, "user_id")
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), stage_number())).alias("stages"))
+        .repartition(tasks, "user_id")
         .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(bits))))))
         .withColumns(kept)
         .groupBy("user_id", "rolled_up", *bits)
-        .agg(*(F.bool_or(stage).alias(stage) for stage in STAGES))
+        .agg(F.bit_or("stages").alias("stages"))
+        .withColumns(reached)
     )
     return _count_flags(flags, ["rolled_up", *bits], STAGES).select(
         "rolled_up",

@@ -1,5 +1,7 @@
 """Funnel reports, on cases worked out by hand. The damaged labels are made up for the test."""
 
+import re
+
 from storefront.operators import funnel
 from tests.tables import assert_same_rows, rows
 
@@ -77,3 +79,14 @@ def test_subtotals_count_a_user_once(make):
         rows(cube, "rolled_up", "channel", "visitors"),
         [(5, "email", 1), (5, None, 1), (7, None, 1)],
     )
+
+
+def test_the_tasks_that_copy_users_to_the_subtotals_grow_with_the_events(spark, make, capsys):
+    def tasks(count: int) -> int:
+        users = spark.range(count).selectExpr("cast(id as string) as user_id")
+        visit = make.events("event_type", ("visit",)).drop("user_id")
+        funnel.funnel_cube(users.crossJoin(visit)).explain()
+        return int(re.search(r"hashpartitioning\(user_id#\d+, (\d+)\)", capsys.readouterr().out)[1])
+
+    full = spark.sparkContext.defaultParallelism * 250_000
+    assert tasks(4 * full) > 3 * tasks(full)
