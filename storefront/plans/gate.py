@@ -11,9 +11,10 @@ from storefront.operators.constraints import (
     flag_orphans,
     rejected_rows,
 )
+from storefront.operators.key_filter import KeyFilter
 from storefront.operators.skew import union_all
 from storefront.schema import LOAD_ORDER, SHOP_TABLES, Table
-from storefront.session import concurrently, work_folder
+from storefront.session import cached, concurrently, work_folder
 from storefront.sources.shop import Shop, open_shop
 from storefront.sources.store import StoredTable
 
@@ -45,7 +46,8 @@ class Gate:
     def publish(self, raw: Shop) -> None:
         """Check Parquet tables as they are, parents first, and replace the outputs.
 
-        Of several sound rows with one key, the first in the files is kept.
+        Of several sound rows with one key, the first in the files is kept. Only rows that break a
+        rule or may share their key are shuffled; the others go straight to the trusted table.
         """
         for tables in LOAD_ORDER:
             concurrently(self.spark, lambda table: self._publish_table(raw, table), tables)
@@ -71,11 +73,14 @@ class Gate:
             *(F.col(source).alias(name) for name, source in _ORIGIN.items()),
             broken_column_rule(table.fields).alias("outcome"),
         )
+        repeats = KeyFilter.of_repeats(checked, table.key)
         if table.parent:
             checked = flag_orphans(checked, table, self.trusted(table.parent).read(), origin)
-        trusted = self.trusted(table)
-        trusted.replace(accepted_rows(checked, table, origin))
-        self.quarantine(table).replace(rejected_rows(checked, trusted.read(), origin))
+        doubtful, sound = repeats.split(checked, also=F.col("outcome").isNotNull())
+        with cached(doubtful):
+            kept = accepted_rows(doubtful, table, origin)
+            self.trusted(table).replace(union_all([sound, kept]))
+            self.quarantine(table).replace(rejected_rows(doubtful, kept, origin))
 
 
 def run_constraint_gate(
