@@ -210,8 +210,13 @@ class KeyedTable(StoredTable):
             self.replace(_with_deleted(merged).sortWithinPartitions(*self.keys), batches[0])
         return self.append(_with_deleted(changes), label)
 
-    def revise(self, stale: DataFrame, fresh: DataFrame, label: str) -> Batch:
-        """Put ``fresh`` rows in the place of ``stale`` ones, writing only what differs."""
+    def revise(
+        self, stale: DataFrame, fresh: DataFrame, label: str, added: DataFrame | None = None
+    ) -> Batch:
+        """Put ``fresh`` rows in the place of ``stale`` ones, writing only what differs.
+
+        ``added`` are further rows, each with a key of its own, that are written without comparing.
+        """
         columns = [name for name in self.schema.names if name != DELETED]
         both = union_all(
             rows.select(*columns, F.lit(gone).alias(DELETED))
@@ -223,7 +228,10 @@ class KeyedTable(StoredTable):
             .agg(F.count("*").alias("_sides"), F.bool_and(DELETED).alias(DELETED))
             .where(F.col("_sides") == 1)
         )
-        return self.upsert(first_per_key(differing, self.keys, [DELETED]), label)
+        changes = first_per_key(differing, self.keys, [DELETED])
+        if added is not None:
+            changes = union_all([changes, _with_deleted(added.select(*columns))])
+        return self.upsert(changes, label)
 
     def current(self) -> DataFrame:
         """The newest row of every key. Filters on key columns reach the files."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from storefront.functions.calendar import date_of, seconds, time_slot
 from storefront.functions.stages import ADD_TO_CART, PURCHASE, stage_number
 from storefront.operators.facts import user_events
+from storefront.operators.key_filter import KeyFilter
 from storefront.operators.sessions import SESSION_GAP_SECONDS, session_slot
 from storefront.operators.skew import union_all
 from storefront.schema import EVENTS
@@ -28,6 +29,9 @@ class LiveSessions(UpsertJob):
     read again, even for an account whose session never ends. An index remembers the times under
     which each event was seen, and a session adds up these ``sightings``. The rare event that was
     sent with several times is kept aside, to be counted only once in a session.
+
+    Only events whose id repeats are compared with the index, and only the sessions of users with a
+    stored session in reach, or with such a rare event, are compared with the table.
     """
 
     name = "sessions"
@@ -58,14 +62,23 @@ class LiveSessions(UpsertJob):
         return user_events(self.arrivals(EVENTS)).select(*self.sightings.schema.names, progress)
 
     def write(self, changes: DataFrame, label: str) -> None:
-        sighted = self.sightings.add(changes, label)
-        events = self.sightings.matching(sighted).groupBy("user_id", "event_id")
-        times = events.agg(F.collect_list("event_ts").alias("times"))
-        self.retimed.upsert(times.where(F.size("times") > 1), label)
-        with cached(_stretches(changes, sighted)) as new, cached(self._sessions_near(new)) as stale:
-            sessions = self._with_event_counts(_merge(union_all([stale, new])))
-            outcome = F.get(F.lit(list(OUTCOMES)), "progress")
-            self.table.revise(stale, sessions.withColumn("outcome", outcome), label)
+        repeats = self.sightings.repeats(changes)
+        copies, lone = repeats.split(changes)
+        with cached(copies):
+            known = self.sightings.matching(copies)
+            with cached(repeats.pick(self.sightings.add(copies, label, unseen=lone))) as sighted:
+                self.retimed.upsert(_retimed(sighted, known), label)
+                with cached(_stretches(copies, union_all([lone, sighted]))) as new:
+                    self._store(new, label)
+
+    def _store(self, new: DataFrame, label: str) -> None:
+        """Merge the batch's stretches into the stored sessions."""
+        with cached(self._sessions_near(new)) as stale:
+            users = union_all(rows.select("user_id") for rows in (stale, self.retimed.current()))
+            involved, apart = KeyFilter.of(users, "user_id").split(new)
+            fresh = self._with_event_counts(_merge(union_all([stale, involved])))
+            added = _merge(apart).withColumn("events", F.col("sightings"))
+            self.table.revise(stale, fresh, label, added)
 
     def _sessions_near(self, stretches: DataFrame) -> DataFrame:
         """The stored sessions that reach to within the gap of their user's earliest new event."""
@@ -97,10 +110,20 @@ class LiveSessions(UpsertJob):
         )
 
 
-def _stretches(changes: DataFrame, sighted: DataFrame) -> DataFrame:
-    """The batch's events as small sessions, one per user and slot."""
+def _retimed(sighted: DataFrame, known: DataFrame) -> DataFrame:
+    """All ``times`` of the events that have gained one and now have several."""
+    return (
+        union_all([known, sighted.withColumn("is_new", F.lit(True))])
+        .groupBy("user_id", "event_id")
+        .agg(F.collect_set("event_ts").alias("times"), F.bool_or("is_new").alias("is_new"))
+        .where(F.col("is_new") & (F.size("times") > 1))
+    )
+
+
+def _stretches(copies: DataFrame, sighted: DataFrame) -> DataFrame:
+    """The batch's events as small sessions, one per user and slot. Only ``sighted`` ones count."""
     return (
-        union_all([changes, sighted.withColumn("is_new", F.lit(True))])
+        union_all([copies, sighted.withColumn("is_new", F.lit(True))])
         .groupBy("user_id", session_slot(SESSION_GAP_SECONDS))
         .agg(
             F.min("event_ts").alias("session_start"),
@@ -126,6 +149,7 @@ def _merge(stretches: DataFrame) -> DataFrame:
             F.max("progress").alias("progress"),
         )
         .withColumn("end_date", date_of("session_end"))
+        .withColumn("outcome", F.get(F.lit(list(OUTCOMES)), "progress"))
     )
 
 

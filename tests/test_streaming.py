@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from storefront.schema import EVENTS, ORDERS
-from storefront.sources import store
+from storefront.sources import key_index, store
 from storefront.sources.deliveries import deliver
 from storefront.sources.shop import open_shop
 from storefront.streaming.funnel import (
@@ -118,6 +118,20 @@ def test_a_late_event_joins_two_sessions_that_share_a_retimed_event(make, open_j
     ]
 
 
+def test_sessions_compare_only_repeated_events_and_returning_users(make, open_job, rows_given_to):
+    columns, start = "event_id user_id event_ts", "2024-01-01 10:00"
+    job = open_job(LiveSessions)
+    feed(job, "1", make.events(columns, ("a", "u", start)))
+    looked_up = rows_given_to(key_index, "rows_with_keys", 1)
+    revised = rows_given_to(job.table, "revise", 1)
+    others = ((name, name, start) for name in "cdefgh")
+    feed(job, "2", make.events(columns, ("a", "u", start), ("b", "u", "2024-01-01 10:20"), *others))
+    assert_same_rows(
+        rows(job.result(), "user_id", "events"), [("u", 2), *((name, 1) for name in "cdefgh")]
+    )
+    assert (max(looked_up), revised) == (1, [1])
+
+
 def test_a_late_order_resolves_the_purchases_within_five_minutes(make, open_job):
     job = open_job(PurchaseOrderMismatches)
     times = {"before": "09:55:00", "after": "10:05:00", "too_late": "10:05:01"}
