@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from storefront.definitions import sql_definitions
 from storefront.operators import quality
-from storefront.plans import cleanup, dashboard, export
+from storefront.plans import cleanup, dashboard, event_merge, export
 from storefront.plans.cohort_refresh import RetentionTracker
 from storefront.plans.csv_load import Warehouse
 from storefront.plans.event_merge import event_table, merge_events, run_events_incremental_merge
@@ -18,6 +18,7 @@ from storefront.plans.gate import Gate, run_constraint_gate
 from storefront.plans.order_upsert import OrderBook, run_orders_upsert
 from storefront.registry import all_queries
 from storefront.schema import CSV_LINES, ORDERS, SHOP_TABLES, USERS
+from storefront.sources import key_index
 from storefront.sources.deliveries import deliver
 from storefront.sources.exports import Exports
 from storefront.sources.shop import open_shop, read_table
@@ -175,6 +176,20 @@ def test_the_earliest_copy_stays_whatever_the_order(spark, make, tmp_path, out,
     assert all(batch.is_append for batch in event_table(spark, out).batches()) == in_one_run
 
 
+def test_a_merge_compares_only_the_events_whose_id_repeats(spark, make, out, rows_given_to):
+    def received(day: int, ids: str):
+        copies = ((name, f"2024-01-0{day}", str(day)) for name in ids)
+        return make.events("event_id received_ts channel", *copies)
+
+    table = event_table(spark, out)
+    event_merge.merge_delivery(received(2, "abc"), table, "first")
+    ranked = rows_given_to(event_merge, "earliest_copies")
+    looked_up = rows_given_to(key_index, "rows_with_keys", 1)
+    event_merge.merge_delivery(received(1, "ad").union(received(3, "bdefgh")), table, "second")
+    assert_same_rows(rows(table.read(), "event_id", "channel"), list(zip("abcdefgh", "12213333")))
+    assert (ranked, max(looked_up)) == ([4], 4)
+
+
 def test_one_revision_writes_one_order(spark, make, tmp_path, out):
     data_dir = write_tables(tmp_path / "shop", {ORDERS: [{}] * 50})
     revision = make.order_revisions("order_id channel", ("0007", "revised"))
