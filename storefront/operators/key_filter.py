@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storefront.operators.sizing import tasks_for
 from storefront.session import checkpointed
 
 # The most rows that a filter's broadcast can have, however many keys it holds.
@@ -33,9 +37,14 @@ class KeyFilter:
         return cls._of_hashes(rows.select(F.xxhash64(key).alias("hash")), key)
 
     @classmethod
-    def of_repeats(cls, rows: DataFrame, key: str) -> KeyFilter:
-        """The keys that several rows have, computed now. Only their hashes are shuffled."""
-        counts = rows.groupBy(F.xxhash64(key).alias("hash")).count()
+    def of_repeats(cls, rows: DataFrame, key: str, count: int | None = None) -> KeyFilter:
+        """The keys that several rows have, computed now. Only their hashes are shuffled.
+
+        The rows are counted to size the tasks, unless their rough ``count`` is given.
+        """
+        tasks = tasks_for(rows.sparkSession, rows.count() if count is None else count)
+        hashes = _twice_per_batch(rows.select(F.xxhash64(key).alias("hash")))
+        counts = hashes.repartition(tasks, "hash").groupBy("hash").count()
         return cls._of_hashes(counts.where(F.col("count") > 1), key)
 
     @classmethod
@@ -56,6 +65,20 @@ class KeyFilter:
         return self.split(rows)[0]
 
 
+def _twice_per_batch(hashes: DataFrame) -> DataFrame:
+    """Keep two copies of a hash per Arrow batch, which still shows that it repeats.
+
+    That thins out a hot key as a partial count would, but without a table of all the task's keys.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, counts = np.unique(batch["hash"].to_numpy(), return_counts=True)
+            yield pa.record_batch({"hash": np.concatenate([values, values[counts > 1]])})
+
+    return hashes.mapInArrow(thin, hashes.schema)
+
+
 def _word(hashed: Column) -> Column:
     return F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % FILTER_WORDS
 

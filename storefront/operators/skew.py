@@ -93,8 +93,13 @@ def lookup_join(
 
 def broadcast_bytes(columns: Sequence[str]) -> Column:
     """Aggregate: about how much memory these columns of the rows would take in a broadcast."""
+    return total(row_bytes(columns))
+
+
+def row_bytes(columns: Sequence[str]) -> Column:
+    """One row's part of `broadcast_bytes`."""
     text = F.concat_ws("", *(F.col(name).cast("string") for name in columns))
-    return total(F.octet_length(text) + _BYTES_PER_ROW)
+    return F.octet_length(text) + _BYTES_PER_ROW
 
 
 def fits_broadcast(measured_bytes: int) -> bool:

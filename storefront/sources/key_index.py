@@ -2,49 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefront.operators.key_filter import KeyFilter
-from storefront.operators.skew import broadcast_bytes, broadcast_if_small, fits_broadcast
+from storefront.operators.sizing import sorted_in_runs
+from storefront.operators.skew import broadcast_if_small, fits_broadcast, row_bytes
 from storefront.sources.store import StoredTable
 
 MAX_KEY_RANGES = 64
 
-# Keys form a range if they differ only in so many last characters; the finest cut that fits counts.
+# Keys form a range if they differ only in so many last bytes; the finest cut that fits counts.
 _SUFFIX_LENGTHS = (3, 5, 7, 2**30)
 _RANGES_PER_GROUP = 8
 
+# What is known of a range, and the aggregate that merges it.
+_RANGE = {"low": "min", "high": "max", "size": "sum", "keys": "sum"}
+
 
 def rows_with_keys(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
     """The stored rows whose text ``key`` occurs in the delivery.
 
     The delivery's keys are summed up in a few narrow ranges, by which Parquet's statistics skip
     the rest; an old key among new ones only adds a range of its own. What is read is then matched
-    with the keys themselves, without a shuffle unless these are too many to broadcast.
+    with the keys themselves, without a shuffle unless these are too many to broadcast. In that
+    case a `KeyFilter` keeps most other stored rows out of the shuffle.
     """
     keys = delivery.select(key).dropna()
-    near, size = _key_ranges(keys, key)
+    near, size, _ = _key_ranges(keys, key)
+    candidates = stored.where(near)
+    if not fits_broadcast(size):
+        candidates = KeyFilter.of(keys, key).pick(candidates)
     wanted = broadcast_if_small(keys.distinct(), size)
-    return stored.where(near).join(wanted, key, "left_semi").select(stored.columns)
-
+    return candidates.join(wanted, key, "left_semi").select(stored.columns)
 
-def _key_ranges(keys: DataFrame, key: str) -> tuple[Column, int]:
-    """A condition that all the keys meet, and their size in a broadcast, from one pass."""
 
-    def prefix(name: str, suffix: Column | int) -> Column:
-        return F.left(name, F.length(name) - suffix)
-
-    size = broadcast_bytes([key])
+def _key_ranges(keys: DataFrame, key: str) -> tuple[Column, int, int]:
+    """A condition that all keys meet, their size in a broadcast and their number, from one pass."""
     summary = (
-        keys.groupBy(prefix(key, _SUFFIX_LENGTHS[0]))
-        .agg(F.min(key).alias("low"), F.max(key).alias("high"), size.alias("size"))
-        .withColumn("suffix", F.explode(F.lit(list(_SUFFIX_LENGTHS))))
-        .groupBy("suffix", prefix("low", F.col("suffix")))
-        .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("size").alias("size"))
+        _ranges_per_batch(keys, key)
+        .groupBy("suffix", "prefix")
+        .agg(*(F.call_function(merge, F.col(name)).alias(name) for name, merge in _RANGE.items()))
         .orderBy(F.desc("suffix"))
         .take(len(_SUFFIX_LENGTHS) * MAX_KEY_RANGES + 1)
     )
@@ -56,7 +61,33 @@ def _key_ranges(keys: DataFrame, key: str) -> tuple[Column, int]:
             break
         ranges = finer
     near = _in_ranges(F.col(key), sorted((one.low, one.high) for one in ranges))
-    return near, sum(one.size for one in ranges)
+    return near, sum(one.size for one in ranges), sum(one.keys for one in ranges)
+
+
+def _ranges_per_batch(keys: DataFrame, key: str) -> DataFrame:
+    """The ranges of each Arrow batch, since Spark sorts all rows to find a group's least text.
+
+    Of a cut with too many ranges, only enough are returned to rule it out.
+    """
+    suffixes, merges, enough = _SUFFIX_LENGTHS, list(_RANGE.items()), MAX_KEY_RANGES + 1
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, sizes = batch.columns
+            text, ones = values.cast(pa.string()).cast(pa.binary()), pa.repeat(1, len(batch))
+            ranges = pa.table(dict(prefix=text, low=values, high=values, size=sizes, keys=ones))
+            for done, suffix in pairwise((0, *suffixes)):
+                prefix = pc.binary_slice(ranges["prefix"], 0, done - suffix)
+                finer = ranges.set_column(0, "prefix", prefix)
+                merged = finer.group_by("prefix", use_threads=False).aggregate(merges)
+                measures = {name: merged[f"{name}_{merge}"] for name, merge in merges}
+                ranges = pa.table({"prefix": merged["prefix"], **measures})
+                cut = ranges.slice(0, enough)
+                yield from cut.append_column("suffix", pa.repeat(suffix, len(cut))).to_batches()
+
+    kind = keys.schema[key].dataType.simpleString()
+    schema = f"prefix binary, low {kind}, high {kind}, size bigint, keys bigint, suffix bigint"
+    return keys.select(key, row_bytes([key]).alias("_size")).mapInArrow(summarise, schema)
 
 
 def _in_ranges(key: Column, ranges: list[tuple[str, str]]) -> Column:
@@ -69,7 +100,7 @@ def _in_ranges(key: Column, ranges: list[tuple[str, str]]) -> Column:
 
 
 class SeenRows(StoredTable):
-    """The distinct rows that deliveries have brought, sorted and found by their first column.
+    """The distinct rows that deliveries have brought, in runs sorted by their first column.
 
     It remembers for ever, as a stream's state would, but takes no memory and needs no watermark.
     """
@@ -84,14 +115,16 @@ class SeenRows(StoredTable):
 
     def repeats(self, rows: DataFrame) -> KeyFilter:
         """A filter for the keys that these rows have twice, or that are remembered already."""
-        keys = rows.select(self.key).dropna()
+        keys, count = rows.select(self.key).dropna(), None
         if self.batches():
-            near, size = _key_ranges(keys, self.key)
+            near, size, count = _key_ranges(keys, self.key)
             stored = self.read().where(near).select(self.key)
             if fits_broadcast(size):
                 stored = stored.join(F.broadcast(keys), self.key, "left_semi")
+            else:
+                count += stored.count()
             keys = stored.union(keys)
-        return KeyFilter.of_repeats(keys, self.key)
+        return KeyFilter.of_repeats(keys, self.key, count)
 
     def add(self, rows: DataFrame, label: str, unseen: DataFrame | None = None) -> DataFrame:
         """Remember the rows, and return those that were new when this label was first added.
@@ -103,7 +136,8 @@ class SeenRows(StoredTable):
             new = rows.select(self.schema.names).distinct()
             if self.batches():
                 new = new.subtract(self.matching(rows))
+            new = new.sortWithinPartitions(self.key)
             if unseen is not None:
-                new = new.union(unseen.select(self.schema.names))
-            self.append(new.sortWithinPartitions(self.key), label)
+                new = new.union(sorted_in_runs(unseen.select(self.schema.names), self.key))
+            self.append(new, label)
         return self.read([self.batch(label)])

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from storefront.operators.sizing import clustered
 from storefront.operators.skew import first_per_key, union_all
 from storefront.sources.folders import Folder
 
@@ -184,8 +185,7 @@ class StoredTable:
         )
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         if self.partition_by:
-            # Gives a small partition one file, and splits a large one among many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = clustered(rows, self.partition_by)
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{batch.folder}")
         self._markers.mark(batch.marker)
         return batch
