@@ -35,12 +35,17 @@ def merge_events(deliveries: Deliveries, table: StoredTable) -> None:
         merge_delivery(deliveries[name], table, name)
 
 
-def merge_delivery(delivery: DataFrame, table: StoredTable, label: str) -> None:
+def merge_delivery(
+    delivery: DataFrame, table: StoredTable, label: str, arrived: DataFrame | None = None
+) -> None:
     """Store the events of which the delivery holds the earliest copy so far.
 
     An index of ids and receipt times beside the table decides that, so the table isn't read.
     Only if a later copy got in first are the batches from that one on written again.
     Copies are compared only for ids that repeat; all other events go straight to the table.
+
+    If the delivery is what a join leaves of the rows that ``arrived``, repeats are looked for
+    among those, which spares these passes the join.
     """
     if table.has(label):
         return
@@ -48,12 +53,12 @@ def merge_delivery(delivery: DataFrame, table: StoredTable, label: str) -> None:
     # A copy without a receipt time counts as the earliest, as it does within a delivery.
     undated = F.lit(datetime.min.isoformat()).cast("timestamp_ntz")
     receipt = F.coalesce("received_ts", undated)
-    repeats = receipts.repeats(delivery)
+    repeats = receipts.repeats(delivery if arrived is None else arrived)
     copies, lone = repeats.split(delivery)
     with cached(copies):
-        known = receipts.matching(copies)
         firsts = copies.groupBy(key).agg(F.min(receipt).alias("received_ts"))
-        new = receipts.add(firsts, label, unseen=lone.withColumn("received_ts", receipt))
+        unknown, known = receipts.compare(firsts, keys=copies)
+        new = receipts.add(unknown, label, lone.withColumn("received_ts", receipt), compared=True)
         with cached(_winners(repeats.pick(new), known)) as won:
             events = union_all([lone, earliest_copies(copies).join(won, key, "left_semi")])
             dated = events_of(events).withColumn("event_date", date_of("event_ts"))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from storefront.operators.key_filter import KeyFilter
 from storefront.operators.sizing import sorted_in_runs
-from storefront.operators.skew import broadcast_if_small, fits_broadcast, row_bytes
+from storefront.operators.skew import broadcast_if_small, fits_broadcast, row_bytes, union_all
+from storefront.session import checkpointed
 from storefront.sources.store import StoredTable
 
 MAX_KEY_RANGES = 64
@@ -113,6 +114,21 @@ class SeenRows(StoredTable):
         """The remembered rows that share their key with any of these."""
         return rows_with_keys(self.read(), rows, self.key)
 
+    def compare(
+        self, rows: DataFrame, keys: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The distinct rows not yet remembered, and the `matching` ones, from one lookup now.
+
+        ``keys`` may be a frame with the same keys as the rows that is cheaper to read.
+        """
+        names, is_new = self.schema.names, F.col("_is_new")
+        both = rows.select(*names, F.lit(True).alias("_is_new"))
+        if self.batches():
+            known = self.matching(rows if keys is None else keys)
+            both = union_all([both, known.withColumn("_is_new", F.lit(False))])
+        found = checkpointed(both.groupBy(*names).agg(F.bool_and(is_new).alias("_is_new")))
+        return found.where(is_new).select(names), found.where(~is_new).select(names)
+
     def repeats(self, rows: DataFrame) -> KeyFilter:
         """A filter for the keys that these rows have twice, or that are remembered already."""
         keys, count = rows.select(self.key).dropna(), None
@@ -126,18 +142,27 @@ class SeenRows(StoredTable):
             keys = stored.union(keys)
         return KeyFilter.of_repeats(keys, self.key, count)
 
-    def add(self, rows: DataFrame, label: str, unseen: DataFrame | None = None) -> DataFrame:
+    def add(
+        self, rows: DataFrame, label: str, unseen: DataFrame | None = None, compared: bool = False
+    ) -> DataFrame:
         """Remember the rows, and return those that were new when this label was first added.
 
         ``unseen`` are further rows that `repeats` didn't pick, and that so need no comparing.
+        ``compared`` says that the rows are the new ones of `compare`. They aren't looked up again,
+        and are returned without the ``unseen`` ones, unless the label was added before.
         """
-        if not self.has(label):
-            self.compact_if_due(lambda stored: stored.orderBy(self.key))
-            new = rows.select(self.schema.names).distinct()
+        if batch := self.batch(label):
+            return self.read([batch])
+        self.compact_if_due(lambda stored: stored.orderBy(self.key))
+        new = rows.select(self.schema.names)
+        if compared:
+            runs = sorted_in_runs(new, self.key)
+        else:
+            new = new.distinct()
             if self.batches():
                 new = new.subtract(self.matching(rows))
-            new = new.sortWithinPartitions(self.key)
-            if unseen is not None:
-                new = new.union(sorted_in_runs(unseen.select(self.schema.names), self.key))
-            self.append(new, label)
-        return self.read([self.batch(label)])
+            runs = new.sortWithinPartitions(self.key)
+        if unseen is not None:
+            runs = runs.union(sorted_in_runs(unseen.select(self.schema.names), self.key))
+        batch = self.append(runs, label)
+        return new if compared else self.read([batch])

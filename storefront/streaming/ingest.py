@@ -41,7 +41,7 @@ class EventIngest(StreamJob):
             known = rows_with_keys(self.users.select(USERS.key), named, USERS.key)
             checked = flag_orphans(changes, EVENTS, known, ["row_index"])
         valid = F.col("outcome").isNull()
-        merge_delivery(checked.where(valid), self.events, label)
+        merge_delivery(checked.where(valid), self.events, label, arrived=changes.where(valid))
         self.quarantine.compact_if_due()
         self.quarantine.append(checked.where(~valid), label)
 

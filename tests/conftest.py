@@ -111,6 +111,23 @@ def rows_given_to(monkeypatch):
     return watch
 
 
+@pytest.fixture
+def labels_read(monkeypatch):
+    """``labels_read(kind)`` lists the labels of the batches that are read from such tables."""
+
+    def watch(kind: type) -> list[str]:
+        scan, labels = kind._scan, []
+
+        def listing(table, batches):
+            labels.extend(batch.label for batch in batches)
+            return scan(table, batches)
+
+        monkeypatch.setattr(kind, "_scan", listing)
+        return labels
+
+    return watch
+
+
 @pytest.fixture
 def stop_at(monkeypatch):
     """``stop_at(pattern)`` makes the job fail once, just before it records a matching write."""

@@ -1,9 +1,13 @@
 """The ingest sorts only the rows that need it, and can be read by many tasks."""
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from storefront.plans import event_merge
 from storefront.schema import EVENTS
-from storefront.sources import deliveries
+from storefront.sources import deliveries, key_index
 from storefront.streaming import ingest
+from tests.tables import assert_same_rows, rows
 
 
 def test_only_distinct_users_and_repeated_events_are_compared(spark, make, out, rows_given_to):
@@ -16,6 +20,53 @@ def test_only_distinct_users_and_repeated_events_are_compared(spark, make, out,
     assert (users, copies, job.result().count()) == ([1], [2], 8)
 
 
+def test_a_batch_looks_up_its_repeats_once_and_reads_no_receipts_back(
+    spark, make, out, rows_given_to, labels_read
+):
+    job = ingest.EventIngest(spark, f"{out}/inbox", out, make.users("user_id", ("x",)))
+    looked_up = rows_given_to(key_index, "rows_with_keys", 1)
+    read = labels_read(key_index.SeenRows)
+    for name, ids in (("1", "aab"), ("2", "aaccd")):
+        deliveries.deliver(job.inbox_of(EVENTS), name, make.events("event_id", *zip(ids)))
+        job.catch_up()
+    assert_same_rows(rows(job.result(), "event_id"), list(zip("abcd")))
+    assert (looked_up, set(read)) == ([4], {"batch-0"})
+
+
+def test_odd_copies_keep_their_order_despite_a_stop_after_the_receipts(spark, make, out, stop_at):
+    def feed(name, *events):
+        arrived = make.events("event_id user_id channel received_ts", *events)
+        deliveries.deliver(job.inbox_of(EVENTS), name, arrived)
+        job.catch_up()
+
+    job = ingest.EventIngest(spark, f"{out}/inbox", out, make.users("user_id", ("u",)))
+    feed("1", ("a", "u", "late", "2024-01-05"), (None, "u", "no id", "2024-01-01"))
+    stop_at("events/_batches")
+    with pytest.raises(StreamingQueryException):
+        feed(
+            "2",
+            *[("a", "u", "early", "2024-01-03")] * 2,
+            ("a", "u", "undated", None),
+            ("b", "stranger", "orphan", "2024-01-01"),
+            ("b", "u", "valid", "2024-01-02"),
+        )
+    job.catch_up()
+    assert_same_rows(rows(job.result(), "event_id", "channel"), [("a", "early"), ("b", "valid")])
+    assert_same_rows(
+        rows(job.quarantine.read(), "channel", "outcome"),
+        [("no id", "missing"), ("undated", "missing"), ("orphan", "orphan")],
+    )
+
+
+def test_a_merge_prefers_an_undated_copy_and_skips_events_without_an_id(spark, make, out):
+    columns, table = "event_id received_ts", event_merge.event_table(spark, out)
+    dated = make.events(columns, ("a", "2024-01-01"), (None, "2024-01-01"))
+    undated = make.events(columns, ("a", "2024-01-02"), ("a", None), (None, None))
+    for label, delivery in (("dated", dated), ("empty", dated.limit(0)), ("undated", undated)):
+        event_merge.merge_delivery(delivery, table, label)
+    assert rows(table.read(), *columns.split()) == [("a", None)]
+
+
 def test_a_delivery_is_cut_into_files_and_hidden_until_it_arrives(spark, make, out, monkeypatch):
     monkeypatch.setattr(deliveries, "ROWS_PER_FILE", 2)
     events = make.events("event_id", *zip("abcde")).coalesce(1)
