period_dashboard: file large tables by date without spilling

Symptom: From about 50 million events on, filing them by day spilled nearly the whole shuffle to disk.
Evidence: Over 200 write tasks, Spark buffers a shuffle in the scan tasks, which are sized by compressed bytes. On a copy with 52 million events, 13 scan tasks held 4 million rows each, and that stage made all the spill.
Fix: A table that large is read with a task per 250,000 rows and written before the others. Its row count comes from the pass that already labels the input files, so no scan is added.
Effect: at 1 GB of input CPU 2032 -> 2204 s, shuffle 4.67 -> 4.67 GB, spill 2.01 -> 0.00 GB, read 4.74 -> 4.74 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 805 -> 139 MB; at 6 GB of input CPU 7762 -> 6184 s, shuffle 30.61 -> 30.63 GB, spill 14.83 -> 0.00 GB, read 29.05 -> 29.05 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 906 -> 571 MB; with hot keys, at 1 GB of input CPU 2400 -> 2130 s, shuffle 4.61 -> 4.61 GB, spill 2.28 -> 0.00 GB, read 4.62 -> 4.62 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 839 -> 139 MB.

@@ -7,6 +7,7 @@ them, and a sort or a hash table of all its rows then goes through the disk.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,12 +17,41 @@ from storefront.session import checkpointed
 
 ROWS_PER_TASK = 250_000
 
+_MIN_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+_MAX_UNBUFFERED_TASKS = "spark.shuffle.sort.bypassMergeThreshold"
+
 
 def tasks_for(spark: SparkSession, count: int) -> int:
     """Enough tasks for so many rows, and for all cores."""
     return max(spark.sparkContext.defaultParallelism, count // ROWS_PER_TASK + 1)
 
 
+def is_buffered(spark: SparkSession, count: int) -> bool:
+    """Whether a scan task holds all its rows in memory when so many are `clustered`.
+
+    Spark writes a shuffle straight to disk only if it has few enough tasks to deal the rows to.
+    """
+    most = spark.sparkContext.getConf().get(_MAX_UNBUFFERED_TASKS, "200")
+    return tasks_for(spark, count) > int(most)
+
+
+@contextmanager
+def scans_sized_for(spark: SparkSession, count: int) -> Iterator[None]:
+    """In the block, files are read by `tasks_for` so many rows, as far as their row groups allow.
+
+    This is a setting of the session, so it also holds for jobs that run beside the block.
+    """
+    before = spark.conf.get(_MIN_SCAN_TASKS, None)
+    spark.conf.set(_MIN_SCAN_TASKS, max(tasks_for(spark, count), int(before or 0)))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_MIN_SCAN_TASKS)
+        else:
+            spark.conf.set(_MIN_SCAN_TASKS, before)
+
+
 def clustered(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Deal the rows to the tasks of a write that is partitioned ``by`` these columns.
 

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefront.functions.calendar import Period, date_of, period_start
+from storefront.functions.numbers import total
 from storefront.functions.stages import VISIT
 from storefront.operators.facts import user_events
+from storefront.operators.sizing import is_buffered, scans_sized_for
 from storefront.operators.skew import salted_join, union_all
 from storefront.plans.export import CELLS, EXPORTED_TABLES, exported_cells, write_analyses
 from storefront.schema import AD_SPEND, EVENTS, ORDER_ITEMS, ORDERS, Table
@@ -33,18 +35,27 @@ class PeriodDashboard:
         self._read = cache(lambda table: self._stored(table).read())
 
     def store(self, shop: Shop) -> None:
-        """File the shop's tables by date, unless that was done for the same input files."""
-        version = _version_of(shop)
+        """File the shop's tables by date, unless that was done for the same input files.
+
+        A table so large that its shuffle is buffered is written alone, from small scan tasks.
+        """
+        version, counts = _version_of(shop)
         visits = user_events(shop.events, VISIT).groupBy("user_id", "event_type")
         first_visits = visits.agg(F.min("event_ts").alias("event_ts"))
-        copies = [(self._stored(table), _dated(shop, table)) for table in EXPORTED_TABLES]
-        copies.append((self._first_visits, union_all([first_visits, shop.events.limit(0)])))
+        copies = [(self._first_visits, union_all([first_visits, shop.events.limit(0)]))]
 
         def write(copy: tuple[StoredTable, DataFrame]) -> None:
             stored, rows = copy
             if [batch.label for batch in stored.batches()] != [version]:
                 stored.replace(rows, label=version)
 
+        for table, count in zip(EXPORTED_TABLES, counts):
+            copy = (self._stored(table), _dated(shop, table))
+            if is_buffered(self.spark, count):
+                with scans_sized_for(self.spark, count):
+                    write(copy)
+            else:
+                copies.append(copy)
         concurrently(self.spark, write, copies)
         self._read.cache_clear()
 
@@ -86,11 +97,23 @@ def _dated(shop: Shop, table: Table) -> DataFrame:
     return rows
 
 
-def _version_of(shop: Shop) -> str:
-    """A label that changes whenever an input file does; no column is read for it."""
+def _version_of(shop: Shop) -> tuple[str, list[int]]:
+    """A label that changes whenever an input file does, and the rows of each exported table.
+
+    No column is read for either.
+    """
     about = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    files = union_all(shop.read(table).select(*about) for table in EXPORTED_TABLES).distinct()
-    return f"files-{files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]}"
+    rows = union_all(
+        shop.read(table).select(F.lit(place).alias("table"), F.xxhash64(*about).alias("file"))
+        for place, table in enumerate(EXPORTED_TABLES)
+    )
+    files = rows.groupBy("table", "file").count()
+    sizes = (
+        total(F.when(F.col("table") == place, F.col("count")))
+        for place in range(len(EXPORTED_TABLES))
+    )
+    digest, *counts = files.agg(F.hex(F.bit_xor("file")), *sizes).first()
+    return f"files-{digest}", counts
 
 
 def run_period_dashboard(
