@@ -10,7 +10,7 @@ from storefront.functions.stages import ADD_TO_CART, PURCHASE, stage_number
 from storefront.operators.facts import user_events
 from storefront.operators.key_filter import KeyFilter
 from storefront.operators.sessions import SESSION_GAP_SECONDS, session_slot
-from storefront.operators.skew import union_all
+from storefront.operators.skew import first_per_key, union_all
 from storefront.schema import EVENTS
 from storefront.session import cached
 from storefront.sources.key_index import SeenRows
@@ -65,36 +65,38 @@ class LiveSessions(UpsertJob):
         repeats = self.sightings.repeats(changes)
         copies, lone = repeats.split(changes)
         with cached(copies):
-            known = self.sightings.matching(copies)
-            with cached(repeats.pick(self.sightings.add(copies, label, unseen=lone))) as sighted:
-                self.retimed.upsert(_retimed(sighted, known), label)
-                with cached(_stretches(copies, union_all([lone, sighted]))) as new:
-                    self._store(new, label)
+            unknown, known = self.sightings.compare(copies)
+            sighted = repeats.pick(self.sightings.add(unknown, label, lone, compared=True))
+            self.retimed.upsert(_retimed(sighted, known), label)
+            with cached(_merge(_stretches(copies, union_all([lone, sighted])))) as new:
+                self._store(new, label)
 
     def _store(self, new: DataFrame, label: str) -> None:
-        """Merge the batch's stretches into the stored sessions."""
+        """Merge the batch's own sessions, which lie together by user, into the stored ones."""
         with cached(self._sessions_near(new)) as stale:
-            users = union_all(rows.select("user_id") for rows in (stale, self.retimed.current()))
+            # A retimed event is never deleted, so its older versions name no other users.
+            users = union_all(rows.select("user_id") for rows in (stale, self.retimed.read()))
             involved, apart = KeyFilter.of(users, "user_id").split(new)
             fresh = self._with_event_counts(_merge(union_all([stale, involved])))
-            added = _merge(apart).withColumn("events", F.col("sightings"))
-            self.table.revise(stale, fresh, label, added)
+            self.table.revise(stale, fresh, label, apart.withColumn("events", F.col("sightings")))
 
-    def _sessions_near(self, stretches: DataFrame) -> DataFrame:
+    def _sessions_near(self, new: DataFrame) -> DataFrame:
         """The stored sessions that reach to within the gap of their user's earliest new event."""
-        reach = F.min("session_start") - seconds(SESSION_GAP_SECONDS)
+        reach = F.col("session_start") - seconds(SESSION_GAP_SECONDS)
+        # This sort also serves the join, where an aggregate would hold its hash tables beside it.
+        earliest = first_per_key(new, ["user_id"], ["session_start"])
         return (
             self.table.current()
-            .where(F.col("end_date") >= date_of(time_literal(stretches, reach)))
-            .join(stretches.groupBy("user_id").agg(reach.alias("reach")), "user_id")
+            .where(F.col("end_date") >= date_of(time_literal(new, F.min(reach))))
+            .join(earliest.select("user_id", reach.alias("reach")), "user_id")
             .where(F.col("session_end") >= F.col("reach"))
         )
 
     def _with_event_counts(self, sessions: DataFrame) -> DataFrame:
         """Add ``events``: the sightings, less those that repeat an event within the session."""
-        retimed = self.retimed.current()
-        if retimed.isEmpty():
+        if self.retimed.read().isEmpty():
             return sessions.withColumn("events", F.col("sightings"))
+        retimed = self.retimed.current()
         first = time_slot("session_start", SESSION_GAP_SECONDS)
         last = time_slot("session_end", SESSION_GAP_SECONDS)
         covered_slots = sessions.withColumn("slot", F.explode(F.sequence(first, last)))

@@ -132,6 +132,39 @@ def test_sessions_compare_only_repeated_events_and_returning_users(make, open_jo
     assert (max(looked_up), revised) == (1, [1])
 
 
+def test_sessions_look_up_repeats_once_and_read_no_sightings_back(
+    spark, make, out, rows_given_to, labels_read
+):
+    job = LiveSessions(spark, f"{out}/inbox", out)
+    looked_up = rows_given_to(key_index, "rows_with_keys", 1)
+    merged = rows_given_to(job, "_sessions_near")
+    read = labels_read(key_index.SeenRows)
+    a, b, c = ("a", "2024-01-01 10:20"), ("b", "2024-01-01 10:40"), ("c", "2024-01-01 11:10")
+    feed(job, "1", make.events("event_id event_ts", a, a, b))
+    feed(job, "2", make.events("event_id event_ts", b, c))
+    assert rows(job.result()) == [("x", at(a[1]), at(c[1]), 3, "browsed")]
+    assert (looked_up, merged, set(read)) == ([1], [1, 1], {"batch-0"})
+
+
+def test_sessions_take_missing_values_copies_and_an_empty_delivery(spark, make, out):
+    job = LiveSessions(spark, f"{out}/inbox", out)
+    odd = make.events(
+        "event_id user_id event_type event_ts",
+        ("a", "u", None, "2024-01-01 10:00"),
+        ("a", "u", "add_to_cart", "2024-01-01 10:00"),
+        ("a", "u", "visit", "2024-01-01 10:30"),
+        ("b", None, "purchase", "2024-01-01 10:00"),
+        ("c", "u", "purchase", None),
+        *[(None, "v", "visit", "2024-01-01 10:00")] * 2,
+    )
+    for name, events in (("1", odd), ("2", odd.limit(0)), ("3", odd.dropna(subset="event_id"))):
+        feed(job, name, events)
+        assert_same_rows(
+            rows(job.result(), "user_id", "events", "outcome"),
+            [("u", 1, "abandoned_cart"), ("v", 1, "browsed")],
+        )
+
+
 def test_a_late_order_resolves_the_purchases_within_five_minutes(make, open_job):
     job = open_job(PurchaseOrderMismatches)
     times = {"before": "09:55:00", "after": "10:05:00", "too_late": "10:05:01"}
